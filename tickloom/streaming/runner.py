@@ -1,0 +1,43 @@
+"""Starting streams, and writing their batches so that a repeated batch does no harm."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from tickloom.sources.folders import Folder
+
+
+def start_stream(writer: DataStreamWriter, checkpoint: str | None, every: str | None) -> StreamingQuery:
+    if not checkpoint:
+        raise ValueError("a stream needs a checkpoint folder to resume from")
+    timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return timed.option("checkpointLocation", checkpoint).start()
+
+
+def append_parquet(rows: DataFrame, target: str, checkpoint: str, every: str | None) -> StreamingQuery:
+    return start_stream(rows.writeStream.format("parquet").option("path", target), checkpoint, every)
+
+
+def for_each_batch(
+    rows: DataFrame,
+    handle: Callable[[DataFrame, int], object],
+    targets: list[str],
+    checkpoint: str,
+    every: str | None,
+    mode: str = "append",
+) -> StreamingQuery:
+    """Start a stream that hands its batches to ``handle``. The targets are readable from the start."""
+    for target in targets:
+        Folder(rows.sparkSession, target).create()
+    return start_stream(rows.writeStream.outputMode(mode).foreachBatch(handle), checkpoint, every)
+
+
+def write_batch(rows: DataFrame, target: str, batch_id: int) -> None:
+    """Store a batch as its own partition of ``target``, which a repeat of the batch replaces."""
+    rows.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+
+
+def batch_name(batch: DataFrame, batch_id: int) -> str:
+    """A name that a repeat of this batch shares, and no batch of a stream with another checkpoint."""
+    return f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"

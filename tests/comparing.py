@@ -7,7 +7,7 @@ from collections.abc import Iterable
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("quote_responses", "tick_messages", "csv_bar_lines", "json_bar_lines", "tick_history", "bar_history")
+from tests.building import TABLES
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "BLOB": "binary"}
 

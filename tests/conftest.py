@@ -3,6 +3,7 @@ import time
 
 import pytest
 
+from tests.building import awkward_tables, write_archive
 from tickloom.session import build_session
 
 # Spark converts collected timestamps to the process's zone.
@@ -12,7 +13,13 @@ time.tzset()
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false", "spark.driver.memory": "6g"}
+    """The session's zone is not UTC, so that every test also shows that results do not depend on it."""
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": "America/St_Johns",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "6g",
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
@@ -31,3 +38,13 @@ def tiny_archive(data_root) -> str:
 @pytest.fixture(scope="session")
 def archive(data_root) -> str:
     return f"{data_root}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def awkward_archive(tmp_path_factory) -> str:
+    return write_archive(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+
+
+@pytest.fixture(scope="session", params=["archive", "awkward_archive"])
+def any_archive(request) -> str:
+    return request.getfixturevalue(request.param)

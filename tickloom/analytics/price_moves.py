@@ -25,7 +25,7 @@ from tickloom.plans.slicing import Slicer
 
 _OUTCOMES = "symbol string, slice int, position bigint, price double, last_anchor double, events bigint"
 _ENTRIES = "symbol string, slice int, anchor double, events_before bigint"
-_EVENTS = "symbol string, event_no bigint, tick_id bigint, event_timestamp timestamp, price double, direction int"
+_EVENTS = "symbol string, event_no bigint, tick_id bigint, event_timestamp bigint, price double, direction int"
 
 
 def price_moves(ticks: DataFrame, share: float = 0.005, slice_rows: int | None = None) -> DataFrame:
@@ -33,6 +33,8 @@ def price_moves(ticks: DataFrame, share: float = 0.005, slice_rows: int | None =
     limit = share + TOLERANCE
     slicer = Slicer.fit(ticks, ["symbol"], TICK_ORDER, slice_rows)
     ticks = slicer.assign(usable_ticks(ticks).select("symbol", *TICK_ORDER, "price"))
+    # Times cross into Python as plain numbers, to which Arrow cannot attach the session's zone.
+    ticks = ticks.withColumn("event_timestamp", F.unix_micros("event_timestamp"))
 
     if slicer.cuts is None:
         ticks = ticks.withColumns({"anchor": F.lit(None).cast("double"), "events_before": F.lit(0)})
@@ -40,7 +42,7 @@ def price_moves(ticks: DataFrame, share: float = 0.005, slice_rows: int | None =
         entries = (
             ticks.where(F.col("last_slice") > 0)
             .groupBy("symbol", "slice")
-            .applyInArrow(lambda slice_ticks: _slice_outcomes(slice_ticks, limit), _OUTCOMES)
+            .applyInArrow(lambda part: _slice_outcomes(part, limit), _OUTCOMES)
             .repartition("symbol")
             .sortWithinPartitions("symbol", "slice", "position")
             .mapInArrow(lambda outcomes: _slice_entries(outcomes, limit), _ENTRIES)
@@ -49,9 +51,8 @@ def price_moves(ticks: DataFrame, share: float = 0.005, slice_rows: int | None =
         ticks = ticks.join(F.broadcast(entries), ["symbol", "slice"], "left").where(
             (F.col("last_slice") == 0) | F.col("events_before").isNotNull()
         )
-    return ticks.groupBy("symbol", "slice").applyInArrow(
-        lambda slice_ticks: _slice_events(slice_ticks, limit), _EVENTS
-    )
+    events = ticks.groupBy("symbol", "slice").applyInArrow(lambda part: _slice_events(part, limit), _EVENTS)
+    return events.withColumn("event_timestamp", F.timestamp_micros("event_timestamp"))
 
 
 def _in_order(ticks: pa.Table) -> pa.Table:

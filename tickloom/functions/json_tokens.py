@@ -4,7 +4,7 @@ A *token* is the JSON text of one value, such as ``12.5``, ``"12.5"`` or ``null`
 apart what a typed ``from_json`` merges: an absent key and a null value, or a number and a quoted number.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,39 +13,20 @@ from tickloom.functions.checks import is_finite
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
+_STRING_CONTENT = r'(?:[^"\\]++|\\.?)*+'
+
 # A flat object on one line whose strings hold no escape, comma or closing brace. Feeds send little else.
 _PLAIN_STRING = r'"[^"\\,}\x00-\x1f]*+"'
-_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
 _PLAIN_MEMBER = rf"{_PLAIN_STRING}: ?+(?:{_NUMBER}|{_PLAIN_STRING}|null|true|false)"
-_PLAIN_OBJECT = rf"^\{{{_PLAIN_MEMBER}(?:, ?+{_PLAIN_MEMBER}){{0,63}}+\}}\z"
-
-_SEAL = "_seal"
-
-
-def _parse_object(text: Column, schema: str) -> Column:
-    """Parse text that is exactly one standard JSON object; anything else gives null.
-
-    ``from_json`` stops after the first value and overlooks what trails it. So the text is parsed as the
-    first item of an array whose second item is a seal: the text's own hash, which the text cannot imitate.
-    """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]'))
-    return _using(
-        F.from_json(sealed, f"array<{schema}>", _STANDARD_JSON),
-        lambda items: F.when(F.get(items, 1)[_SEAL].cast("string") == seal, F.get(items, 0)),
-    )
-
-
-def _using(value: Column, body) -> Column:
-    """``body(value)``, evaluating ``value`` once however often ``body`` mentions it."""
-    return F.transform(F.array(value), body)[0]
+_PLAIN_OBJECT = rf"^\{{{_PLAIN_MEMBER}(?:, ?+{_PLAIN_MEMBER})*+\}}\z"
 
 
 def json_tokens(text: Column, keys: Sequence[str]) -> Column:
     """A struct with the token of each top-level key, null where the key is absent.
 
     The struct itself is null unless ``text`` is one standard JSON object. Of a repeated key the last value
-    counts. Plain flat objects are cut at their commas, which is several times faster than parsing them.
+    counts. Plain flat objects are cut at their commas, which is much faster than parsing them.
     """
 
     def cut(key: str) -> Column:
@@ -53,28 +34,45 @@ def json_tokens(text: Column, keys: Sequence[str]) -> Column:
         token = F.substring_index(F.substring_index(text, label, -1), ",", 1)
         return F.when(text.contains(label), F.ltrim(F.substring_index(token, "}", 1))).alias(key)
 
-    def printed(fields: Column) -> Column:
-        return F.when(fields.isNotNull(), F.struct(*(F.to_json(fields[key]).alias(key) for key in keys)))
+    def look_up(members: Column) -> Column:
+        return F.when(members.isNotNull(), F.struct(*(members[key].alias(key) for key in keys)))
 
-    schema = f"struct<{', '.join(f'`{key}`: variant' for key in (*keys, _SEAL))}>"
-    parsed = _using(_parse_object(text, schema), printed)
+    parsed = _using(json_members(text), look_up)
     return F.when(text.rlike(_PLAIN_OBJECT), F.struct(*map(cut, keys))).otherwise(parsed)
 
 
-def json_members(text: Column, value_type: str) -> Column:
-    """All top-level ``key``/``value`` pairs, the last of a repeated key; null unless ``text`` is one object.
+def json_members(text: Column) -> Column:
+    """A map from each top-level key to its last token; null unless ``text`` is one standard JSON object.
 
-    As ``variant`` the values keep their JSON types; as ``string`` numbers keep their digits.
+    Two gaps in ``from_json`` are closed. It would give ``"12"`` and ``12`` as the same text, so they are first
+    marked as ``"|12"`` and ``"12|"``. And it overlooks whatever trails the first value, so the text is parsed
+    as the first item of an array whose second is a seal, with an unmarked key that the text cannot contain.
     """
+    marked = F.regexp_replace(text, rf'(?s)"({_STRING_CONTENT})"?|(?<=:)[ \t\r\n]*+({_NUMBER})', '"$2|$1"')
+    sealed = F.concat(F.lit("["), marked, F.lit(',{"seal":true}]'))
+
+    def first_if_sealed(items: Column) -> Column:
+        return F.when(F.get(items, 1)["seal"].isNotNull(), _unmarked(F.map_entries(F.get(items, 0))))
+
+    return _using(F.from_json(sealed, "array<map<string, string>>", _STANDARD_JSON), first_if_sealed)
+
 
-    def last_of_each_key(members: Column) -> Column:
-        keys = F.map_keys(members)
-        return F.filter(
-            F.map_entries(members),
-            lambda member, index: ~F.array_contains(F.slice(keys, index + 2, F.size(keys)), member["key"]),
-        )
+def _unmarked(members: Column) -> Column:
+    def is_last_of_its_key(member: Column, index: Column) -> Column:
+        return ~F.array_contains(F.slice(members["key"], index + 2, F.size(members)), member["key"])
 
-    return _using(_parse_object(text, f"map<string, {value_type}>"), last_of_each_key)
+    def restored(member: Column) -> Column:
+        value = F.coalesce(member["value"], F.lit("null"))
+        marked_token = F.when(value.startswith("|") | value.endswith("|"), text_token(value)).otherwise(value)
+        token = F.regexp_replace(marked_token, rf'(")\|({_STRING_CONTENT}")|"({_NUMBER})\|"', "$1$2$3")
+        return F.struct(F.substr(member["key"], F.lit(2)), token)
+
+    return F.map_from_entries(F.transform(F.filter(members, is_last_of_its_key), restored))
+
+
+def _using(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, evaluating ``value`` once however often ``body`` mentions it."""
+    return F.transform(F.array(value), body)[0]
 
 
 def token_number(token: Column) -> Column:

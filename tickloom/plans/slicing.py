@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.plans.barrier import with_columns_once
 from tickloom.plans.workspace import materialize, shuffle_partitions
 
 MIN_SLICE_ROWS = 500_000
@@ -76,8 +77,9 @@ class Slicer:
             {"slice": F.lit(0), "last_slice": F.coalesce(F.array_size("cut_points"), F.lit(0))}
         )
         # A binary search for the number of cuts at or before the row, unrolled so that it is compiled.
+        # Each step is fenced off, or a filter on the result would inline the steps into an exponential plan.
         for power in reversed(range(self.most_cuts.bit_length())):
             further = F.col("slice") + 2**power
             passed = F.get("cut_points", further - 1) <= F.struct(*self.order)
-            sliced = sliced.withColumn("slice", F.when(passed, further).otherwise(F.col("slice")))
+            sliced = with_columns_once(sliced, slice=F.when(passed, further).otherwise(F.col("slice")))
         return sliced.drop(*self.cuts.columns)

@@ -19,7 +19,6 @@ from tickloom.operators.raw_bars import (
 )
 from tickloom.operators.revisions import BAR_KEY
 from tickloom.operators.stamps import with_trade_date
-from tickloom.plans.barrier import with_columns_once
 from tickloom.plans.workspace import materialize
 from tickloom.schemas import PRICES
 
@@ -130,26 +129,21 @@ def reconcile_feeds(csv_lines: DataFrame, json_lines: DataFrame) -> DataFrame:
 
 def profile_json_fields(json_lines: DataFrame) -> DataFrame:
     """Per top-level key of the JSON feed: its type, how its values are mixed, and when it first appeared."""
-    members = json_lines.where(is_json_bar()).select(
-        "landed_at", "line", F.posexplode(json_members(F.col("line"), "variant")).alias("position", "member")
+    token, kind = F.col("token"), F.col("kind")
+    kind_of_token = (
+        F.when(token == "null", None)
+        .when(token.startswith('"'), "text")
+        .when(token.isin("true", "false"), "boolean")
+        .when(token.startswith("["), "array")
+        .when(token.startswith("{"), "object")
+        .when(token.rlike("[.eE]"), "number")
+        .otherwise("integer")
     )
-    members = with_columns_once(members, stored_as=F.schema_of_variant("member.value"))
-    stored_as, kind = F.col("stored_as"), F.col("kind")
-    # A variant marks integers only up to 64 bits; beyond that the digits themselves have to be looked at.
-    digits = F.get(json_members(F.col("line"), "string"), "position")["value"]
-    is_long_integer = (F.abs(F.col("member.value").cast("double")) >= 2.0**63) & digits.rlike(r"^-?\d+$")
-    members = members.withColumn(
-        "kind",
-        F.when(stored_as == "VOID", None)
-        .when(stored_as == "STRING", "text")
-        .when(stored_as == "BOOLEAN", "boolean")
-        .when(stored_as.startswith("ARRAY"), "array")
-        .when(stored_as.startswith("OBJECT"), "object")
-        .when((stored_as == "BIGINT") | is_long_integer, "integer")
-        .otherwise("number"),
-    )
-    kinds = members.groupBy(F.col("member.key").alias("field"), kind).agg(
-        F.count("*").alias("lines"), F.min("landed_at").alias("landed_at")
+    kinds = (
+        json_lines.where(is_json_bar())
+        .select("landed_at", F.explode(json_members(F.col("line"))).alias("field", "token"))
+        .groupBy("field", kind_of_token.alias("kind"))
+        .agg(F.count("*").alias("lines"), F.min("landed_at").alias("landed_at"))
     )
 
     def lines(condition: Column) -> Column:

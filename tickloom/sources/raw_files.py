@@ -14,6 +14,9 @@ from tickloom.sources.folders import Folder
 # Restored deliveries are named <landing time in microseconds>_<file id>_<part>_<original name>.
 _RESTORED_NAME = r"/delivery=(-?\d+)_(-?\d+)_\d+_"
 
+# By default a stream overlooks a new file that is dated a week before the newest, such as a dated copy.
+_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 def _read_deliveries(spark: SparkSession, reader: DataFrameReader, folder: str, pattern: str) -> DataFrame:
     """A folder without deliveries reads as no rows; a missing folder is an error."""
@@ -48,13 +51,13 @@ def read_typed_json_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 def watch_bars_csv(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """:func:`read_bars_csv` as a stream of new files, with the origin of each row."""
-    reader = spark.readStream.schema(CSV_SCHEMA).options(header="true", **CSV_DIALECT, **options)
+    reader = spark.readStream.schema(CSV_SCHEMA).options(header="true", **(CSV_DIALECT | _ANY_AGE | options))
     return type_csv_fields(reader.csv(f"{folder}/*.csv").withColumns(_origin()))
 
 
 def watch_typed_json_bars(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """:func:`read_typed_json_bars` as a stream of new files, with the origin of each row."""
-    lines = spark.readStream.schema("line string").options(**options).text(f"{folder}/*.json")
+    lines = spark.readStream.schema("line string").options(**(_ANY_AGE | options)).text(f"{folder}/*.json")
     return parse_json_lines(lines.withColumns(_origin())).drop("line")
 
 

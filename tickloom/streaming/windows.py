@@ -30,6 +30,10 @@ NO_SKEW = timedelta(0)
 # Sessions are shuffled by symbol alone, so each task should first merge its own ticks into partial sessions.
 _MERGE_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
+# A session can end on any microsecond, but watermarks move in milliseconds. So sessions run on a clock that is
+# this many times faster, which is also the clock that their query's progress reports show.
+_FINE_CLOCK = 1000
+
 
 def _total(*durations: Duration) -> timedelta:
     return timedelta(microseconds=sum(map(micros, durations)))
@@ -93,8 +97,10 @@ def run_feed_sessions(
 ) -> StreamingQuery:
     """Append each symbol's finished stretches of ticks that are at most ``max_gap`` apart."""
     sessions = (
-        _priced_ticks(messages, lateness, read_skew)
-        .groupBy("symbol", F.session_window("event_timestamp", interval(max_gap)))
+        usable_ticks(timely_ticks(messages, lateness))
+        .withColumn("fine_clock", F.timestamp_micros(F.unix_micros("event_timestamp") * _FINE_CLOCK))
+        .withWatermark("fine_clock", interval(_total(lateness, read_skew) * _FINE_CLOCK))
+        .groupBy("symbol", F.session_window("fine_clock", interval(_total(max_gap) * _FINE_CLOCK)))
         .agg(
             F.min("event_timestamp").alias("first_tick"),
             F.max("event_timestamp").alias("last_tick"),

@@ -12,8 +12,6 @@ from tickloom.sources.archive import load, table_path
 from tickloom.sources.folders import Folder
 from tickloom.sources.lake import read_table
 
-LINES = "file_id bigint, line_no bigint, file_name string, landed_at timestamp, line string"
-
 MERGED = [
     ("A", at("2024-01-01"), 1.0, 1.0, 1.0, 1.0, 9.0),
     ("A", at("2024-01-02"), 1.0, 1.0, None, 2.0, 9.0),
@@ -23,7 +21,8 @@ MERGED = [
 
 
 def delivery(spark, name: str, *lines: str):
-    return spark.createDataFrame([(1, no, name, at("2024-02-01"), line) for no, line in enumerate(lines, 1)], LINES)
+    rows = [(1, number, name, at("2024-02-01"), line) for number, line in enumerate(lines, 1)]
+    return spark.createDataFrame(rows, schemas.FILE_LINES)
 
 
 @pytest.fixture

@@ -87,8 +87,8 @@ def calendar_candles(bars: DataFrame) -> DataFrame:
     )
 
 
-def _traded_bars(bars: DataFrame) -> DataFrame:
-    return current_bars(bars.where(is_price("close") & is_volume("volume")), ["close", "volume"])
+def _traded_bars(bars: DataFrame, *kept: str) -> DataFrame:
+    return current_bars(bars.where(is_price("close") & is_volume("volume")), ["close", "volume", *kept])
 
 
 def vwap_through_day(bars: DataFrame, slice_rows: int | None = None) -> DataFrame:
@@ -97,23 +97,22 @@ def vwap_through_day(bars: DataFrame, slice_rows: int | None = None) -> DataFram
     The running sums restart in every slice; the totals of the day's earlier slices are added to them.
     """
     slicer = Slicer.fit(bars, ["symbol"], ["event_timestamp"], slice_rows)
-    bars = with_trade_date(slicer.assign(_traded_bars(bars))).withColumn("turnover", F.col("close") * F.col("volume"))
-    part = ["symbol", "date", "slice"]
+    bars, part = slicer.assign(bars), ["symbol", "date", "slice"]
+    sums = {"day_volume": F.sum("volume"), "day_turnover": F.sum(F.col("close") * F.col("volume"))}
     so_far = Window.partitionBy(*part).orderBy("event_timestamp").rowsBetween(Window.unboundedPreceding, 0)
-    running = bars.withColumns(
-        {"day_volume": F.sum("volume").over(so_far), "day_turnover": F.sum("turnover").over(so_far)}
-    )
+    running = with_trade_date(_traded_bars(bars, "slice"))
+    running = running.withColumns({name: total.over(so_far) for name, total in sums.items()})
     if slicer.cuts is not None:
         earlier = Window.partitionBy("symbol", "date").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
         # A row is left only where a cut divides a day, so there are no more rows than cuts.
         carried = (
-            bars.groupBy(*part)
-            .agg(*(F.sum(F.sum(name)).over(earlier).alias(f"carried_{name}") for name in ("volume", "turnover")))
-            .where(F.col("carried_volume").isNotNull())
-        )
-        running = running.join(F.broadcast(carried), part, "left").withColumns(
-            {f"day_{name}": F.col(f"day_{name}") + F.zeroifnull(f"carried_{name}") for name in ("volume", "turnover")}
+            with_trade_date(_traded_bars(bars.where(F.col("last_slice") > 0), "slice"))
+            .groupBy(*part)
+            .agg(*(F.sum(total).over(earlier).alias(f"earlier_{name}") for name, total in sums.items()))
+            .where(F.col("earlier_day_volume").isNotNull())
         )
+        running = running.join(F.broadcast(carried), part, "left")
+        running = running.withColumns({name: F.col(name) + F.zeroifnull(f"earlier_{name}") for name in sums})
     vwap = F.try_divide("day_turnover", "day_volume")
     return running.select("symbol", "event_timestamp", "close", "day_volume", vwap.alias("vwap"))
 

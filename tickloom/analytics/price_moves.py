@@ -36,8 +36,9 @@ def price_moves(ticks: DataFrame, share: float = 0.005, slice_rows: int | None =
     # Times cross into Python as plain numbers, to which Arrow cannot attach the session's zone.
     ticks = ticks.withColumn("event_timestamp", F.unix_micros("event_timestamp"))
 
+    slices = ticks.drop("last_slice").groupBy("symbol", "slice")
     if slicer.cuts is None:
-        ticks = ticks.withColumns({"anchor": F.lit(None).cast("double"), "events_before": F.lit(0)})
+        events = slices.applyInArrow(lambda part: _slice_events(part, limit), _EVENTS)
     else:
         entries = (
             ticks.where(F.col("last_slice") > 0)
@@ -47,11 +48,12 @@ def price_moves(ticks: DataFrame, share: float = 0.005, slice_rows: int | None =
             .sortWithinPartitions("symbol", "slice", "position")
             .mapInArrow(lambda outcomes: _slice_entries(outcomes, limit), _ENTRIES)
         )
-        # One entry per slice at most. A cut symbol's slice that has none holds no event.
-        ticks = ticks.join(F.broadcast(entries), ["symbol", "slice"], "left").where(
-            (F.col("last_slice") == 0) | F.col("events_before").isNotNull()
-        )
-    events = ticks.groupBy("symbol", "slice").applyInArrow(lambda part: _slice_events(part, limit), _EVENTS)
+
+        def from_entry(part: pa.Table, entry: pa.Table) -> pa.Table:
+            state = (entry[name][0].as_py() for name in ("anchor", "events_before") if len(entry))
+            return _slice_events(part, limit, *state)
+
+        events = slices.cogroup(entries.groupBy("symbol", "slice")).applyInArrow(from_entry, _EVENTS)
     return events.withColumn("event_timestamp", F.timestamp_micros("event_timestamp"))
 
 
@@ -106,20 +108,21 @@ def _slice_entries(outcomes: Iterator[pa.RecordBatch], limit: float) -> Iterator
     schema = pa.schema(
         {"symbol": pa.string(), "slice": pa.int32(), "anchor": pa.float64(), "events_before": pa.int64()}
     )
-    symbol, anchor, events, settled_slice = None, None, 0, -1
+    symbol, anchor, events, settled = None, None, 0, False
     for batch in outcomes:
         entries = []
         for row in batch.to_pylist():
             if row["symbol"] != symbol:
-                symbol, anchor, events, settled_slice = row["symbol"], None, 0, -1
-            if row["slice"] > settled_slice and (anchor is None or abs(row["price"] / anchor - 1) > limit):
+                symbol, anchor, events = row["symbol"], None, 0
+            if row["position"] == 0:
                 entries.append({"symbol": symbol, "slice": row["slice"], "anchor": anchor, "events_before": events})
-                anchor, events, settled_slice = row["last_anchor"], events + row["events"], row["slice"]
+                settled = False
+            if not settled and (anchor is None or abs(row["price"] / anchor - 1) > limit):
+                anchor, events, settled = row["last_anchor"], events + row["events"], True
         yield pa.RecordBatch.from_pylist(entries, schema)
 
 
-def _slice_events(ticks: pa.Table, limit: float) -> pa.Table:
-    anchor, events_before = ticks["anchor"][0].as_py(), ticks["events_before"][0].as_py() or 0
+def _slice_events(ticks: pa.Table, limit: float, anchor: float | None = None, events_before: int = 0) -> pa.Table:
     ticks = _in_order(ticks.select(["symbol", *TICK_ORDER, "price"]))
     positions, directions = [], []
     for position, price in enumerate(ticks["price"].to_numpy().tolist()):

@@ -49,7 +49,8 @@ def json_members(text: Column) -> Column:
     as the first item of an array whose second is a seal, with an unmarked key that the text cannot contain.
     """
     marked = F.regexp_replace(text, rf'(?s)"({_STRING_CONTENT})"?|(?<=:)[ \t\r\n]*+({_NUMBER})', '"$2|$1"')
-    sealed = F.concat(F.lit("["), marked, F.lit(',{"seal":true}]'))
+    braced = text.rlike(r"(?s)^\s*+\{.*\}\s*+\z")
+    sealed = F.when(braced, F.concat(F.lit("["), marked, F.lit(',{"seal":true}]')))
 
     def first_if_sealed(items: Column) -> Column:
         return F.when(F.get(items, 1)["seal"].isNotNull(), _unmarked(F.map_entries(F.get(items, 0))))
@@ -57,6 +58,12 @@ def json_members(text: Column) -> Column:
     return _using(F.from_json(sealed, "array<map<string, string>>", _STANDARD_JSON), first_if_sealed)
 
 
+def json_shape(text: Column) -> Column:
+    """Text with the same keys and types of values. In a plain object, strings and runs of digits become ``1``."""
+    variable_part = r'(?<=")[^",}]++(?="[,}])|\d++(?=[-+.eE\d]*+[,}])'
+    return F.when(text.rlike(_PLAIN_OBJECT), F.regexp_replace(text, variable_part, "1")).otherwise(text)
+
+
 def _unmarked(members: Column) -> Column:
     def is_last_of_its_key(member: Column, index: Column) -> Column:
         return ~F.array_contains(F.slice(members["key"], index + 2, F.size(members)), member["key"])

@@ -3,12 +3,13 @@
 import math
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.checks import is_finite, is_keyed
 from tickloom.functions.times import Duration, bucket_start, floor_to, interval, micros
 from tickloom.operators.ticks import DEFAULT_LATENESS, usable_ticks
+from tickloom.plans.slicing import Slicer
 
 DEFAULT_WINDOW = "5 minutes"
 DEFAULT_SLIDE = "1 minute"
@@ -73,56 +74,69 @@ def moving_average(
     return window_averages(totals, window, slide)
 
 
-def trailing_average(ticks: DataFrame, span: Duration = DEFAULT_WINDOW) -> DataFrame:
+def _with_block(rows: DataFrame, length: int) -> tuple[DataFrame, WindowSpec]:
+    """Put rows with a time ``at`` into blocks, and give the window over a symbol's block.
+
+    The window's leading hash is redundant, but lets Spark sort by prefix instead of comparing whole rows.
+    """
+    blocked = rows.withColumn("block", floor_to(F.col("at"), length))
+    hashed = blocked.withColumn("block_hash", F.hash("symbol", "block"))
+    return hashed, Window.partitionBy("block_hash", "symbol", "block")
+
+
+def trailing_average(ticks: DataFrame, span: Duration = DEFAULT_WINDOW, slice_rows: int | None = None) -> DataFrame:
     """For every usable tick: count, mean, low and high of its symbol's prices in the ``span`` ending at it.
 
-    A range frame would rescan the span for each tick, and put a whole symbol in one task. Instead time is cut
-    into blocks as long as the span, which makes every span the head of one block plus the tail of the block
-    before. Each instant is repeated one span later, where it expires; a forward and a backward running total
-    within the block then give head and tail. Ticks that share an instant are combined beforehand.
+    A symbol with more ticks than one task should sort is first reduced to one row per instant, of which a span
+    can hold only so many, and its ticks then look up their instant.
+    """
+    slicer = Slicer.fit(ticks, ["symbol"], ["tick_id"], slice_rows)
+    ticks = slicer.assign(usable_ticks(ticks))
+    busy, price, instant = F.col("last_slice") > 0, F.col("price"), ["symbol", "event_timestamp"]
+
+    singles = ticks.where(~busy).select("tick_id", *instant, price)
+    spans = _with_span_totals(singles, micros(span), F.lit(1), price, price, price)
+    if slicer.cuts is not None:
+        totals = {"ticks": F.count("*"), "total": F.sum(price), "low": F.min(price), "high": F.max(price)}
+        instants = ticks.where(busy).groupBy(*instant).agg(*(total.alias(name) for name, total in totals.items()))
+        looked_up = ticks.where(busy).join(_with_span_totals(instants, micros(span), *map(F.col, totals)), instant)
+        spans = spans.union(looked_up.select(*spans.columns))
+    mean = (F.col("price_sum") / F.col("tick_count")).alias("avg_price")
+    return spans.select("tick_id", *instant, "tick_count", mean, "low_price", "high_price")
+
+
+def _with_span_totals(rows: DataFrame, span: int, count: Column, total: Column, low: Column, high: Column) -> DataFrame:
+    """Combine the four measures over the ``span`` microseconds that end at each row.
+
+    A range frame would rescan the span for every row. Instead time is cut into blocks as long as the span,
+    which makes every span the head of one block plus the tail of the block before. Each row is repeated one
+    span later, where it expires; a forward and a backward running total in the block give head and tail.
     """
-    length = micros(span)
-    ticks = usable_ticks(ticks)
-    instants = ticks.groupBy("symbol", "event_timestamp").agg(
-        F.count("*").alias("ticks"),
-        F.sum("price").alias("total"),
-        F.min("price").alias("low"),
-        F.max("price").alias("high"),
-    )
     expiry = F.col("is_expiry")
     moments = (
-        instants.withColumn("is_expiry", F.explode(F.array(F.lit(False), F.lit(True))))
-        .withColumn("at", F.unix_micros("event_timestamp") + F.when(expiry, length).otherwise(0))
-        .withColumn("block", floor_to(F.col("at"), length))
+        rows.withColumn("is_expiry", F.explode(F.array(F.lit(False), F.lit(True))))
+        .withColumn("at", F.unix_micros("event_timestamp") + F.when(expiry, span).otherwise(0))
+        .drop("event_timestamp")
     )
-    block = Window.partitionBy("symbol", "block").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    def head(aggregate, column: str) -> Column:
-        return aggregate(F.when(~expiry, F.col(column))).over(block.orderBy("at"))
-
-    def tail(aggregate, column: str) -> Column:
-        return aggregate(F.when(expiry, F.col(column))).over(block.orderBy(F.desc("at"), expiry))
-
-    count = head(F.sum, "ticks") + F.coalesce(tail(F.sum, "ticks"), F.lit(0))
-    total = head(F.sum, "total") + F.coalesce(tail(F.sum, "total"), F.lit(0))
-    spans = moments.select(
-        "symbol",
-        "event_timestamp",
-        expiry,
-        count.alias("tick_count"),
-        total.alias("price_sum"),
-        F.least(head(F.min, "low"), tail(F.min, "low")).alias("low_price"),
-        F.greatest(head(F.max, "high"), tail(F.max, "high")).alias("high_price"),
-    ).where(~expiry)
-    return ticks.join(spans, ["symbol", "event_timestamp"]).select(
-        "tick_id",
-        "symbol",
-        "event_timestamp",
-        "tick_count",
-        (F.col("price_sum") / F.col("tick_count")).alias("avg_price"),
-        "low_price",
-        "high_price",
+    moments, block = _with_block(moments, span)
+    up_to_now = block.orderBy("at")
+    expiring_later = block.orderBy(F.desc("at"), expiry).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def head(aggregate, measure: Column) -> Column:
+        return aggregate(F.when(~expiry, measure)).over(up_to_now)
+
+    def tail(aggregate, measure: Column) -> Column:
+        return aggregate(F.when(expiry, measure)).over(expiring_later)
+
+    totalled = moments.withColumns(
+        {
+            "tick_count": head(F.sum, count) + F.zeroifnull(tail(F.sum, count)),
+            "price_sum": head(F.sum, total) + F.zeroifnull(tail(F.sum, total)),
+            "low_price": F.least(head(F.min, low), tail(F.min, low)),
+            "high_price": F.greatest(head(F.max, high), tail(F.max, high)),
+        }
     )
+    return totalled.where(~expiry).withColumn("event_timestamp", F.timestamp_micros("at"))
 
 
 def time_weighted_price(ticks: DataFrame, max_hold: Duration = "5 minutes") -> DataFrame:
@@ -137,11 +151,11 @@ def time_weighted_price(ticks: DataFrame, max_hold: Duration = "5 minutes") -> D
         usable_ticks(ticks)
         .groupBy("symbol", F.unix_micros("event_timestamp").alias("at"))
         .agg(F.max_by("price", "tick_id").alias("price"))
-        .withColumn("block", floor_to(at, micros("5 minutes")))
-        .withColumn("gap", F.lead(at).over(Window.partitionBy("symbol", "block").orderBy(at)) - at)
     )
+    instants, block = _with_block(instants, micros("5 minutes"))
+    instants = instants.withColumn("gap", F.lead(at).over(block.orderBy(at)) - at)
     held = F.least(F.coalesce("gap", F.lit(0)), F.lit(limit))
-    blocks = instants.groupBy("symbol", "block").agg(
+    blocks = instants.groupBy("block_hash", "symbol", "block").agg(
         F.sum(held).alias("held"),
         F.sum(held * price).alias("weighted"),
         F.min(at).alias("first_at"),

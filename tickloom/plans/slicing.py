@@ -52,17 +52,16 @@ class Slicer:
             return cls(keys, order)
 
         stride = min(_SAMPLES_PER_SLICE, slice_rows)
-        most_cuts = 2 * math.ceil(total / slice_rows)
-        cuts = (
+        cuts = materialize(
             rows.select(*keys, F.struct(*order).alias("position"))
             .sample(stride / slice_rows, seed=0)
             .withColumn("sample_no", F.row_number().over(Window.partitionBy(*keys).orderBy("position")))
             .where(F.col("sample_no") % stride == 0)
-            .limit(most_cuts)
             .groupBy(*(F.col(key).alias(f"cut_{key}") for key in keys))
             .agg(F.sort_array(F.collect_set("position")).alias("cut_points"))
         )
-        return cls(keys, order, materialize(cuts), most_cuts)
+        most_cuts = cuts.agg(F.max(F.size("cut_points"))).first()[0]
+        return cls(keys, order, cuts, most_cuts) if most_cuts else cls(keys, order)
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add ``slice``, which rises from 0 along each key's order, and the key's ``last_slice``.

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.checks import is_finite, is_keyed
-from tickloom.functions.json_tokens import json_members
+from tickloom.functions.json_tokens import json_members, json_shape
 from tickloom.operators.raw_bars import (
     DELIVERY_ORDER,
     csv_bars,
@@ -128,7 +128,10 @@ def reconcile_feeds(csv_lines: DataFrame, json_lines: DataFrame) -> DataFrame:
 
 
 def profile_json_fields(json_lines: DataFrame) -> DataFrame:
-    """Per top-level key of the JSON feed: its type, how its values are mixed, and when it first appeared."""
+    """Per top-level key of the JSON feed: its type, how its values are mixed, and when it first appeared.
+
+    Lines are first counted by shape, so that only one line of each shape has to be taken apart.
+    """
     token, kind = F.col("token"), F.col("kind")
     kind_of_token = (
         F.when(token == "null", None)
@@ -141,9 +144,11 @@ def profile_json_fields(json_lines: DataFrame) -> DataFrame:
     )
     kinds = (
         json_lines.where(is_json_bar())
-        .select("landed_at", F.explode(json_members(F.col("line"))).alias("field", "token"))
-        .groupBy("field", kind_of_token.alias("kind"))
+        .groupBy(json_shape(F.col("line")).alias("shape"))
         .agg(F.count("*").alias("lines"), F.min("landed_at").alias("landed_at"))
+        .select("lines", "landed_at", F.explode(json_members(F.col("shape"))).alias("field", "token"))
+        .groupBy("field", kind_of_token.alias("kind"))
+        .agg(F.sum("lines").alias("lines"), F.min("landed_at").alias("landed_at"))
     )
 
     def lines(condition: Column) -> Column:

@@ -25,6 +25,7 @@ def frozen_quote_runs(ticks: DataFrame, min_ticks: int = 5, slice_rows: int | No
     # Null where the slice has no tick on that side.
     same_before, same_after = F.col("same_before"), F.col("same_after")
     opens, closes = ~same_before.eqNullSafe(True), ~same_after.eqNullSafe(True)
+    alone = same_before.eqNullSafe(False) & same_after.eqNullSafe(False)
     end = F.struct("position", "arrived_at", "same_after")
     pieces = (
         ticks.withColumns(
@@ -34,7 +35,7 @@ def frozen_quote_runs(ticks: DataFrame, min_ticks: int = 5, slice_rows: int | No
                 "same_after": F.lead(quote).over(in_slice) == quote,
             }
         )
-        .where(opens | closes)
+        .where((opens | closes) & ~(alone & (min_ticks > 1)))
         .withColumn("end", F.when(closes, end).otherwise(F.lead(end).over(in_slice)))
         .where(opens)
         .withColumns(

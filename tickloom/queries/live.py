@@ -5,7 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom import schemas
 from tickloom.plans.workspace import new_workspace
 from tickloom.queries import sql
 from tickloom.sources.archive import load, replay_topic, stream
@@ -23,7 +22,7 @@ def _run(
     if in_order:
         messages = replay_topic(load(spark, archive, "tick_messages"), f"{work}/topic")
     else:
-        messages = stream(spark, archive, "tick_messages", schemas.MESSAGES)
+        messages = stream(spark, archive, "tick_messages")
     job(messages, f"{work}/target", f"{work}/checkpoint").awaitTermination()
     return f"{work}/target", f"{work}/checkpoint"
 
@@ -44,7 +43,7 @@ def quotes_to_moving_average(spark: SparkSession, archive: str) -> DataFrame:
     """The whole live flow: quotes are published, consumed again, and end as sliding averages in CSV."""
     work = new_workspace(spark, "live-flow")
     topic, target = {"path": f"{work}/topic"}, f"{work}/averages"
-    quotes = stream(spark, archive, "quote_responses", schemas.QUOTES)
+    quotes = stream(spark, archive, "quote_responses")
     run_tick_publisher(quotes, "text", topic, f"{work}/publisher").awaitTermination()
     messages = read_messages(spark, "text", topic)
     tables.run_revised_moving_average(messages, target, f"{work}/consumer").awaitTermination()

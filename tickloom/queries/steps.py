@@ -11,7 +11,7 @@ from tickloom.plans.workspace import new_workspace
 from tickloom.queries import sql
 from tickloom.sources import lake, raw_files, topic
 from tickloom.sources.archive import load, table_pattern
-from tickloom.streaming.runner import append_parquet
+from tickloom.streaming.runner import append_to
 
 
 def read_bars_csv(spark: SparkSession, archive: str) -> DataFrame:
@@ -157,7 +157,7 @@ def read_messages(spark: SparkSession, archive: str) -> DataFrame:
     """Subscribe to the topic from its start and record every message undecoded."""
     work = new_workspace(spark, "recording")
     messages = topic.read_messages(spark, "parquet", {"path": table_pattern(archive, "tick_messages")})
-    append_parquet(messages, f"{work}/messages", f"{work}/checkpoint", every=None).awaitTermination()
+    append_to(messages, "parquet", f"{work}/checkpoint", every=None, path=f"{work}/messages").awaitTermination()
     return lake.read_table(spark, f"{work}/messages", schemas.MESSAGES)
 
 

@@ -17,7 +17,7 @@ def tick_publish_stream(spark: SparkSession, archive: str) -> DataFrame:
     """Publish the polled quotes as a stream of tick messages, and decode what was published."""
     work = new_workspace(spark, "publish")
     topic = {"path": f"{work}/topic"}
-    quotes = stream(spark, archive, "quote_responses", schemas.QUOTES)
+    quotes = stream(spark, archive, "quote_responses")
     run_tick_publisher(quotes, "text", topic, f"{work}/checkpoint").awaitTermination()
     published = read_messages(spark, "text", topic, streaming=False)
     return ticks.decode_ticks(published).select("symbol", "price", "timestamp")
@@ -55,7 +55,7 @@ SELECT symbol, CASE WHEN isfinite(price) THEN price END AS price, event_timestam
 def tick_consume_stream(spark: SparkSession, archive: str) -> DataFrame:
     """Consume the topic from its start into a table of ticks, setting malformed messages aside."""
     work = new_workspace(spark, "consume")
-    messages = stream(spark, archive, "tick_messages", schemas.MESSAGES)
+    messages = stream(spark, archive, "tick_messages")
     run_tick_consumer(messages, f"{work}/ticks", f"{work}/malformed", f"{work}/checkpoint").awaitTermination()
     return read_table(spark, f"{work}/ticks", schemas.DECODED_TICKS)
 

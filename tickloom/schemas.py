@@ -10,6 +10,10 @@ QUOTES = "poll_id bigint, symbol string, polled_at timestamp, payload string"
 
 MESSAGES = "partition_no bigint, log_offset bigint, arrived_at timestamp, value binary"
 
+FILE_LINES = "file_id bigint, line_no bigint, file_name string, landed_at timestamp, line string"
+
+ARCHIVED_TICKS = "tick_id bigint, symbol string, price double, event_timestamp timestamp, arrived_at timestamp"
+
 DECODED_TICKS = "partition_no bigint, log_offset bigint, symbol string, price double, timestamp double"
 
 MALFORMED_MESSAGES = "partition_no bigint, log_offset bigint, value binary, reason string"

@@ -4,13 +4,18 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # No result depends on the zone; this only makes printed times read as they are stored.
+    "spark.sql.session.timeZone": "UTC",
+    # Recording the Python call site of every column doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session; whatever is not given here is left to ``spark-submit``.
 
-    No result depends on the session's time zone. UTC is set only so that printed times read as stored.
-    """
-    builder = SparkSession.builder.appName("tickloom").config("spark.sql.session.timeZone", "UTC")
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or join a session; whatever is not given here is left to ``spark-submit``."""
+    builder = SparkSession.builder.appName("tickloom")
     if master:
         builder = builder.master(master)
-    return builder.config(map={"spark.ui.enabled": "false", **(settings or {})}).getOrCreate()
+    return builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()

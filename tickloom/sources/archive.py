@@ -1,14 +1,4 @@
-"""The archive: one folder with a Parquet table for each recorded dataset.
-
-=================== ======================================================================
-``quote_responses`` ``poll_id, symbol, polled_at, payload``
-``tick_messages``   ``partition_no, log_offset, arrived_at, value``
-``csv_bar_lines``   ``file_id, line_no, file_name, landed_at, line``
-``json_bar_lines``  the same, for the JSON feed
-``tick_history``    ``tick_id, symbol, price, event_timestamp, arrived_at``
-``bar_history``     ``symbol, event_timestamp``, prices, ``volume, ingestion_timestamp``
-=================== ======================================================================
-"""
+"""The archive: one folder with a Parquet table ``<name>.parquet`` for each recorded dataset."""
 
 import math
 from collections.abc import Iterator
@@ -17,9 +7,19 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom import schemas
 from tickloom.sources.folders import Folder
 from tickloom.sources.topic import read_messages
 
+TABLES = {
+    "quote_responses": schemas.QUOTES,
+    "tick_messages": schemas.MESSAGES,
+    "csv_bar_lines": schemas.FILE_LINES,
+    "json_bar_lines": schemas.FILE_LINES,
+    "tick_history": schemas.ARCHIVED_TICKS,
+    "bar_history": schemas.STORED_BARS,
+}
+
 # Sizes of a replayed micro-batch. They grow with the cluster, so a task's share stays the same.
 _BYTES_PER_CORE = 256 * 2**20
 _MESSAGES_PER_FILE = 2_000_000
@@ -35,13 +35,13 @@ def table_pattern(archive: str, table: str) -> str:
 
 
 def load(spark: SparkSession, archive: str, table: str) -> DataFrame:
-    return spark.read.parquet(table_path(archive, table))
+    return spark.read.schema(TABLES[table]).parquet(table_path(archive, table))
 
 
-def stream(spark: SparkSession, archive: str, table: str, schema: str) -> DataFrame:
+def stream(spark: SparkSession, archive: str, table: str) -> DataFrame:
     """Read a table in place as a stream, in no particular order."""
     batch_bytes = _BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
+    reader = spark.readStream.schema(TABLES[table]).option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(table_pattern(archive, table))
 
 

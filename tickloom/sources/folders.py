@@ -1,9 +1,18 @@
 """Metadata operations on a folder of any file system that Spark can reach."""
 
 import time
+from contextlib import AbstractContextManager
 
 from pyspark.sql import SparkSession
 
+from tickloom.plans.workspace import session_settings
+
+
+def batched_listing(spark: SparkSession) -> AbstractContextManager:
+    """List many folders with a few tasks per core. Spark's task per folder takes longer to schedule than to run."""
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    return session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)})
+
 
 class Folder:
     """A folder on local disk, HDFS or an object store, reached with the session's own credentials."""

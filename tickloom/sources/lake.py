@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom import schemas
 from tickloom.operators.daily import sort_daily_bars
 from tickloom.plans.workspace import session_settings
-from tickloom.streaming.runner import start_stream
+from tickloom.sources.folders import batched_listing
+from tickloom.streaming.runner import append_to
 
 # Creating a file costs about the same however few rows it gets, so small writes should use all cores too.
 _PARALLEL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
@@ -27,7 +28,8 @@ AVERAGES_CSV = {
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read exactly the columns of ``schema`` from a Parquet table, partition columns in their place."""
     names = [field.split()[0] for field in schema.split(", ")]
-    return spark.read.schema(schema).parquet(path).select(*names)
+    with batched_listing(spark):
+        return spark.read.schema(schema).parquet(path).select(*names)
 
 
 def write_partitioned(
@@ -68,8 +70,7 @@ def write_averages_csv(
 ) -> StreamingQuery | None:
     """Store moving averages as CSV: a batch replaces the folder, a stream appends each window once."""
     if averages.isStreaming:
-        writer = averages.writeStream.format("csv").options(path=path, **AVERAGES_CSV)
-        return start_stream(writer, checkpoint, every)
+        return append_to(averages, "csv", checkpoint, every, path=path, **AVERAGES_CSV)
     averages.write.mode("overwrite").options(**AVERAGES_CSV).csv(path)
     return None
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickloom.operators.raw_bars import CSV_DIALECT, CSV_FIELDS, CSV_SCHEMA, parse_json_lines, type_csv_fields
 from tickloom.plans.workspace import shuffle_partitions
-from tickloom.sources.folders import Folder
+from tickloom.sources.folders import Folder, batched_listing
 
 # Restored deliveries are named <landing time in microseconds>_<file id>_<part>_<original name>.
 _RESTORED_NAME = r"/delivery=(-?\d+)_(-?\d+)_\d+_"
@@ -21,11 +21,10 @@ _ANY_AGE = {"maxFileAge": "36500d"}
 def _read_deliveries(spark: SparkSession, reader: DataFrameReader, folder: str, pattern: str) -> DataFrame:
     """A folder without deliveries reads as no rows; a missing folder is an error."""
     raw = Folder(spark, folder)
-    if raw.holds(pattern):
-        return reader.load(f"{folder}/{pattern}")
     if not raw.exists():
         raise FileNotFoundError(f"no raw folder at {folder}")
-    return reader.load([])
+    with batched_listing(spark):
+        return reader.load(f"{folder}/{pattern}" if raw.holds(pattern) else [])
 
 
 def read_bars_csv(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom import schemas
-from tickloom.streaming.runner import start_stream
+from tickloom.streaming.runner import append_to
 
 
 def read_messages(
@@ -67,6 +67,6 @@ def write_messages(
         raise ValueError(f"cannot publish to a topic in format {format!r}")
     values = messages.select(F.col("value").cast(value_types[format]))
     if values.isStreaming:
-        return start_stream(values.writeStream.format(format).options(**options), checkpoint, every)
+        return append_to(values, format, checkpoint, every, **options)
     values.write.format(format).options(**options).mode("append").save()
     return None

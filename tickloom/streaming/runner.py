@@ -5,18 +5,22 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tickloom.sources.folders import Folder
+from tickloom.sources.folders import Folder, batched_listing
 
 
-def start_stream(writer: DataStreamWriter, checkpoint: str | None, every: str | None) -> StreamingQuery:
+def start_stream(
+    rows: DataFrame, sink: Callable[[DataStreamWriter], DataStreamWriter], checkpoint: str | None, every: str | None
+) -> StreamingQuery:
     if not checkpoint:
         raise ValueError("a stream needs a checkpoint folder to resume from")
-    timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return timed.option("checkpointLocation", checkpoint).start()
+    writer = sink(rows.writeStream).option("checkpointLocation", checkpoint)
+    # A stream keeps the settings that it was started with.
+    with batched_listing(rows.sparkSession):
+        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
-def append_parquet(rows: DataFrame, target: str, checkpoint: str, every: str | None) -> StreamingQuery:
-    return start_stream(rows.writeStream.format("parquet").option("path", target), checkpoint, every)
+def append_to(rows: DataFrame, format: str, checkpoint: str | None, every: str | None, **options: str) -> StreamingQuery:
+    return start_stream(rows, lambda writer: writer.format(format).options(**options), checkpoint, every)
 
 
 def for_each_batch(
@@ -30,7 +34,7 @@ def for_each_batch(
     """Start a stream that hands its batches to ``handle``. The targets are readable from the start."""
     for target in targets:
         Folder(rows.sparkSession, target).create()
-    return start_stream(rows.writeStream.outputMode(mode).foreachBatch(handle), checkpoint, every)
+    return start_stream(rows, lambda writer: writer.outputMode(mode).foreachBatch(handle), checkpoint, every)
 
 
 def write_batch(rows: DataFrame, target: str, batch_id: int) -> None:

@@ -77,8 +77,13 @@ def run_incremental_bronze(
 
     Readers trust the stream's own list of the table's files, so batch loads must use another folder.
     """
-    bars = with_ingestion_time(with_event_time(raw_bars)).drop("timestamp", "landed_at").hint("rebalance", "symbol")
-    return start_stream(bars.writeStream.partitionBy("symbol").format("parquet").option("path", target), checkpoint, every)
+    bars = with_ingestion_time(with_event_time(raw_bars)).drop("timestamp", "landed_at")
+    return start_stream(
+        bars.hint("rebalance", "symbol"),
+        lambda writer: writer.format("parquet").partitionBy("symbol").option("path", target),
+        checkpoint,
+        every,
+    )
 
 
 def run_silver_upsert(bars: DataFrame, target: str, checkpoint: str, every: str | None = None) -> StreamingQuery:

@@ -16,7 +16,7 @@ from tickloom.operators.averages import DEFAULT_SLIDE, DEFAULT_WINDOW, moving_av
 from tickloom.operators.ticks import DEFAULT_LATENESS, timely_ticks, usable_ticks
 from tickloom.plans.workspace import session_settings
 from tickloom.sources.lake import write_averages_csv
-from tickloom.streaming.runner import append_parquet, for_each_batch, write_batch
+from tickloom.streaming.runner import append_to, for_each_batch, write_batch
 
 CANDLES = (
     "symbol string, event_timestamp timestamp, open double, high double, low double, close double, "
@@ -83,7 +83,7 @@ def run_candles(
         .withColumn("event_timestamp", F.col("window.start"))
         .drop("window")
     )
-    return append_parquet(candles, target, checkpoint, every)
+    return append_to(candles, "parquet", checkpoint, every, path=target)
 
 
 def run_feed_sessions(
@@ -110,7 +110,7 @@ def run_feed_sessions(
         .drop("session_window")
     )
     with session_settings(messages.sparkSession, _MERGE_BEFORE_SHUFFLE):
-        return append_parquet(sessions, target, checkpoint, every)
+        return append_to(sessions, "parquet", checkpoint, every, path=target)
 
 
 def run_tick_deduplication(

@@ -55,6 +55,20 @@ def test_a_second_bronze_load_stores_again_and_leaves_the_first_files_alone(spar
     assert first_files and all(file.read_bytes() == content for file, content in first_files.items())
 
 
+def test_symbols_that_cannot_name_a_folder_are_stored_all_the_same(spark, tmp_path):
+    symbols = ["junk " * 200, "/" * 83, "/" * 82, "L" * 248, "A\0", "__HIVE_DEFAULT_PARTITION__", "..", "A"]
+    bronze, silver = str(tmp_path / "bronze"), str(tmp_path / "silver")
+    run_bronze_to_silver(spark, deliver(tmp_path / "raw", "a.csv", HEADER, *symbols), bronze, silver)
+    for stored in (read_bronze(spark, bronze), read_silver(spark, silver)):
+        assert sorted(row.symbol for row in stored.collect()) == sorted(symbols)
+    assert sorted(row.symbol for row in read_bronze(spark, bronze, ["A", "A\0"]).collect()) == ["A", "A\0"]
+
+
+def test_fields_are_dropped_however_many_there_are(spark, tmp_path):
+    raw = deliver(tmp_path / "raw", "a.csv", HEADER, "A,soon,1,2,3,4" + ",x" * 30_000)
+    assert_rows(raw_files.read_bars_csv(spark, raw), [("A", "soon", 1.0, 2.0, 3.0, 4.0)])
+
+
 def test_silver_takes_means_of_close_and_volume(spark, tmp_path):
     day = "2024-01-01T10:00:00"
     bars = [json_bar("A", day, 10, 12, 9, 100), json_bar("A", 1704103200, 20, 21, 8, 300)]

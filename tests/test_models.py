@@ -190,7 +190,7 @@ def test_planted_anomalies_rank_first(spark):
     planted = [
         (bar("A", -1, 0, 0, None), "invalid_price"),
         (bar("NO_VOLUME", -2, 0, None, 1000.0), "unusual_change"),
-        (bar("A", -3, 1.5, -2, 100.0), "unusual_volume"),
+        (bar("A", -3, 1.5, -2, 100.0), "unusual_activity"),
     ]
     bars = spark.createDataFrame(rows + [row for row, _ in planted], schemas.STORED_BARS)
     ranked = anomalies.rank_suspicious_bars(bars, anomalies.fit_bar_model(bars)).orderBy("suspicion_rank").collect()

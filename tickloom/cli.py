@@ -13,7 +13,7 @@ from tickloom.jobs import layers, maintenance, reporting, ticks
 from tickloom.queries.catalog import QUERIES, purpose
 from tickloom.session import build_session
 from tickloom.sources import raw_files
-from tickloom.sources.lake import read_table
+from tickloom.sources.lake import read_stored_bars
 from tickloom.sources.topic import read_messages
 from tickloom.streaming import alerts, tables, transport, windows
 
@@ -128,7 +128,7 @@ def validate(spark, args):
 @_command("bars", "table")
 def create_current(spark, args):
     """start the table that corrections are merged into"""
-    maintenance.create_current_bars(read_table(spark, args.bars, schemas.STORED_BARS), args.table)
+    maintenance.create_current_bars(read_stored_bars(spark, args.bars), args.table)
 
 
 @_command("lines", "table")

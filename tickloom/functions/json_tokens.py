@@ -74,7 +74,9 @@ def _unmarked(members: Column) -> Column:
         token = F.regexp_replace(marked_token, rf'(")\|({_STRING_CONTENT}")|"({_NUMBER})\|"', "$1$2$3")
         return F.struct(F.substr(member["key"], F.lit(2)), token)
 
-    return F.map_from_entries(F.transform(F.filter(members, is_last_of_its_key), restored))
+    has_repeats = F.size(F.array_distinct(members["key"])) < F.size(members)
+    distinct = F.when(has_repeats, F.filter(members, is_last_of_its_key)).otherwise(members)
+    return F.map_from_entries(F.transform(distinct, restored))
 
 
 def _using(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -4,10 +4,9 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from tickloom import schemas
 from tickloom.operators.daily import daily_bars
 from tickloom.operators.stamps import with_event_time, with_ingestion_time
-from tickloom.sources.lake import read_table, write_bronze, write_silver
+from tickloom.sources.lake import read_stored_bars, write_bronze, write_silver
 from tickloom.sources.raw_files import read_bars_csv, read_typed_json_bars
 
 
@@ -27,4 +26,4 @@ def run_bronze_to_silver(
 ) -> None:
     """Load the raw folder into bronze and, only if that succeeds, rebuild silver from all of bronze."""
     run_bronze(spark, source, bronze, at)
-    write_silver(daily_bars(read_table(spark, bronze, schemas.STORED_BARS)), silver)
+    write_silver(daily_bars(read_stored_bars(spark, bronze)), silver)

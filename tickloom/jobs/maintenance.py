@@ -12,7 +12,7 @@ from tickloom.operators.revisions import apply_corrections, current_bars, last_d
 from tickloom.operators.stamps import with_trade_date
 from tickloom.quality.bar_feeds import accepted_bars, rejected_bars
 from tickloom.sources.folders import Folder
-from tickloom.sources.lake import read_table, write_partitioned
+from tickloom.sources.lake import for_symbol_folders, read_stored_bars, read_table, write_partitioned
 from tickloom.sources.upsert import upsert
 
 COMPACTED_BARS = f"{schemas.STORED_BARS}, stored_rows bigint"
@@ -36,8 +36,8 @@ def run_compaction(spark: SparkSession, source: str, target: str, keyless_target
     folders = [Folder(spark, path) for path in (source, target, keyless_target)]
     if any(folders[place].overlaps(folders[place - 1]) for place in range(len(folders))):
         raise ValueError("the source and the two targets must be separate folders")
-    stored = read_table(spark, source, schemas.STORED_BARS)
-    write_partitioned(current_bars(stored), target, "symbol", order=["event_timestamp"])
+    stored = read_stored_bars(spark, source)
+    write_partitioned(for_symbol_folders(current_bars(stored)), target, "symbol", order=["event_timestamp"])
     stored.where(~is_keyed()).write.mode("overwrite").parquet(keyless_target)
 
 

@@ -2,11 +2,10 @@
 
 from pyspark.sql import SparkSession
 
-from tickloom import schemas
 from tickloom.analytics.summary import symbol_scorecard
-from tickloom.sources.lake import read_table
+from tickloom.sources.lake import read_stored_bars
 
 
 def run_analytics(spark: SparkSession, source: str, target: str) -> None:
     """Replace ``target`` with the scorecard of every symbol in the stored bars at ``source``."""
-    symbol_scorecard(read_table(spark, source, schemas.STORED_BARS)).write.mode("overwrite").parquet(target)
+    symbol_scorecard(read_stored_bars(spark, source)).write.mode("overwrite").parquet(target)

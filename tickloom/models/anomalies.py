@@ -1,8 +1,8 @@
 """Ranks stored bars by how far they lie from their symbol's normal behaviour.
 
-A bar is described by its price change, range and volume. A symbol's model is the robust centre and scale of
-each, and the correlations between them. The score is the Mahalanobis distance, which also catches a bar whose
-values are each plausible but do not go together, such as a wide range on thin volume.
+A bar is described by its price change, its range and its activity (log volume). A symbol's model is the robust
+centre and scale of each, and the correlations between them. The score is the Mahalanobis distance, which also
+catches a bar whose values are each plausible but do not go together, such as a wide range on thin volume.
 """
 
 import math
@@ -14,12 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.checks import is_keyed, is_price, is_volume
+from tickloom.plans.barrier import with_columns_once
 from tickloom.plans.ranking import with_global_rank
 from tickloom.plans.workspace import materialize
 from tickloom.schemas import PRICES
 
 # Each feature's least scale. Without it, any flicker of a symbol that never moves would be infinitely far out.
-_LEAST_SCALE = {"change": 1e-4, "range": 2e-3, "volume": 0.05}
+_LEAST_SCALE = {"change": 1e-4, "range": 2e-3, "activity": 0.05}
+FEATURES = tuple(_LEAST_SCALE)
 
 # A normal variable lies within one deviation of its median between these quantiles.
 _ONE_SIGMA = [0.1587, 0.5, 0.8413]
@@ -39,22 +41,19 @@ def fit_bar_model(bars: DataFrame) -> DataFrame:
 
     Both passes are mergeable aggregations, so a busy symbol is spread over all tasks.
     """
-    bars = bars.where(is_keyed())
+    bars = _with_features(bars)
     locations = []
-    for name, value in _features().items():
-        low, middle, high = (F.percentile_approx(value, _ONE_SIGMA, 500)[place] for place in range(3))
-        scale = F.greatest((high - low) / 2, F.lit(_LEAST_SCALE[name]))
+    for name, least_scale in _LEAST_SCALE.items():
+        low, middle, high = (F.percentile_approx(name, _ONE_SIGMA, 200)[place] for place in range(3))
+        scale = F.greatest((high - low) / 2, F.lit(least_scale))
         locations += [middle.alias(f"{name}_centre"), scale.alias(f"{name}_scale")]
     marginals = materialize(bars.groupBy("symbol").agg(*locations))
 
-    inlier = {name: F.when(F.abs(score) <= _INLIER_LIMIT, score) for name, score in _standard_scores().items()}
-    correlations = []
-    for first, second in combinations(inlier, 2):
-        x, y = F.col(first), F.col(second)
-        seen = F.regr_count(x, y)
-        plain = F.try_divide(F.regr_sxy(x, y), F.sqrt(F.regr_sxx(x, y) * F.regr_syy(x, y)))
-        correlations.append((F.zeroifnull(plain) * seen / (seen + _PRIOR_BARS)).alias(f"{first}_{second}"))
-    scores = bars.join(marginals, "symbol").select("symbol", *(score.alias(name) for name, score in inlier.items()))
+    correlations = (
+        _correlation(F.col(f"z_{first}"), F.col(f"z_{second}")).alias(f"{first}_{second}")
+        for first, second in combinations(FEATURES, 2)
+    )
+    scores = _with_standard_scores(bars.join(marginals, "symbol"))
     return marginals.join(scores.groupBy("symbol").agg(*correlations), "symbol")
 
 
@@ -64,11 +63,9 @@ def rank_suspicious_bars(bars: DataFrame, model: DataFrame, limit: float = 5.0)
     A bar that cannot be right at all scores infinity, and ``reason`` says why. For other bars that score above
     ``limit``, ``reason`` names the feature that is furthest out. Symbols unknown to the model rank last.
     """
-    scores = _standard_scores()
-    bars = bars.where(is_keyed()).join(model, "symbol", "left")
-    bars = bars.withColumns({f"z_{name}": score for name, score in scores.items()} | {"defect": _defect()})
+    bars = _with_standard_scores(_with_features(bars).join(model, "symbol", "left")).withColumn("defect", _defect())
     score = F.when(F.col("defect").isNotNull(), math.inf).otherwise(_distance())
-    furthest = F.greatest(*(F.struct(F.abs(f"z_{name}"), F.lit(f"unusual_{name}").alias("name")) for name in scores))
+    furthest = F.greatest(*(F.struct(F.abs(f"z_{name}"), F.lit(f"unusual_{name}").alias("name")) for name in FEATURES))
     scored = bars.withColumn("anomaly_score", score).select(
         "symbol",
         "event_timestamp",
@@ -94,29 +91,36 @@ def _defect() -> Column:
     )
 
 
-def _features() -> dict[str, Column]:
-    """Transformed to be roughly normal; null where the bar cannot give one."""
+def _with_features(bars: DataFrame) -> DataFrame:
+    """The features are transformed to be roughly normal, and are null where the bar cannot give one."""
     ranged = _is_priced() & (F.col("high") >= F.col("low"))
-    return {
-        "change": F.when(_is_priced(), F.log("close") - F.log("open")),
-        "range": F.when(ranged, F.sqrt(F.log("high") - F.log("low"))),
-        "volume": F.when(is_volume("volume"), F.log1p("volume")),
-    }
+    return with_columns_once(
+        bars.where(is_keyed()),
+        change=F.when(_is_priced(), F.log(F.col("close") / F.col("open"))),
+        range=F.when(ranged, F.sqrt(F.log(F.col("high") / F.col("low")))),
+        activity=F.when(is_volume("volume"), F.log1p("volume")),
+    )
+
+
+def _with_standard_scores(bars: DataFrame) -> DataFrame:
+    return bars.withColumns(
+        {f"z_{name}": (F.col(name) - F.col(f"{name}_centre")) / F.col(f"{name}_scale") for name in FEATURES}
+    )
 
 
-def _standard_scores() -> dict[str, Column]:
-    return {
-        name: (value - F.col(f"{name}_centre")) / F.col(f"{name}_scale") for name, value in _features().items()
-    }
+def _correlation(x: Column, y: Column) -> Column:
+    """The shrunk correlation of two standard scores about their centre, over the bars where both are inliers."""
+    inlier = (F.abs(x) <= _INLIER_LIMIT) & (F.abs(y) <= _INLIER_LIMIT)
+    xx, yy, xy = (F.zeroifnull(F.sum(F.when(inlier, product))) for product in (x * x, y * y, x * y))
+    return xy / F.sqrt((xx + _PRIOR_BARS) * (yy + _PRIOR_BARS))
 
 
 def _distance() -> Column:
-    """Change, then what change leaves unexplained of range, then what both leave of volume, if there is any."""
-    change, spread, volume = F.col("z_change"), F.col("z_range"), F.col("z_volume")
-    change_range, change_volume, range_volume = F.col("change_range"), F.col("change_volume"), F.col("range_volume")
-    range_rest = spread - change_range * change
-    range_variance = F.greatest(1 - change_range**2, F.lit(_LEAST_RESIDUAL))
-    slope = (range_volume - change_range * change_volume) / range_variance
-    volume_rest = volume - change_volume * change - slope * range_rest
-    volume_variance = F.greatest(1 - change_volume**2 - slope**2 * range_variance, F.lit(_LEAST_RESIDUAL))
-    return F.sqrt(change**2 + range_rest**2 / range_variance + F.zeroifnull(volume_rest**2 / volume_variance))
+    """Change, then what change leaves unexplained of range, then what both leave of activity, if there is any."""
+    x, y, z = (F.col(f"z_{name}") for name in FEATURES)
+    xy, xz, yz = (F.col(f"{first}_{second}") for first, second in combinations(FEATURES, 2))
+    y_rest, y_variance = y - xy * x, F.greatest(1 - xy * xy, F.lit(_LEAST_RESIDUAL))
+    slope = (yz - xy * xz) / y_variance
+    z_rest = z - xz * x - slope * y_rest
+    z_variance = F.greatest(1 - xz * xz - slope * slope * y_variance, F.lit(_LEAST_RESIDUAL))
+    return F.sqrt(x * x + y_rest * y_rest / y_variance + F.zeroifnull(z_rest * z_rest / z_variance))

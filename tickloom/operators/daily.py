@@ -18,11 +18,11 @@ def daily_bars(bars: DataFrame) -> DataFrame:
     """The silver roll-up: per symbol and UTC date, the mean close, extreme high and low, and mean volume.
 
     Close and volume are means on purpose; ``analytics.intraday.daily_candles`` gives conventional candles.
-    Nothing is filtered, so bars without a symbol or time form groups of their own.
+    Nothing is filtered, so bars without a symbol (null or empty) or time form groups of their own.
     """
     return (
         with_trade_date(bars)
-        .groupBy("symbol", "date")
+        .groupBy(F.nullif("symbol", F.lit("")).alias("symbol"), "date")
         .agg(
             F.avg("close").alias("daily_close"),
             F.max("high").alias("daily_high"),

@@ -14,9 +14,11 @@ JSON_MEASURES = ("high", "low", "close", "volume")
 
 # Prices are split off as text and typed afterwards, because the CSV reader would take "4d" or "0x1p3".
 CSV_SCHEMA = ", ".join(f"{field} string" for field in CSV_FIELDS)
-CSV_DIALECT = {"mode": "PERMISSIVE", "escape": '"'}
 _CSV_NUMBER = r"^\s*+(?:[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+|NaN|-?Inf)\s*+\z"
 
+# A line with more fields than maxColumns fails the load, but a still higher limit slows the opening of files.
+CSV_DIALECT = {"mode": "PERMISSIVE", "escape": '"', "maxColumns": str(2**17)}
+
 # The order in which archived lines were delivered.
 DELIVERY_ORDER = ("landed_at", "file_id", "line_no")
 

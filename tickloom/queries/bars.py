@@ -9,7 +9,7 @@ from tickloom.operators import revisions
 from tickloom.plans.workspace import new_workspace
 from tickloom.queries import sql
 from tickloom.sources.archive import load, table_path
-from tickloom.sources.lake import read_table
+from tickloom.sources.lake import read_symbol_table
 
 
 def _bars(spark: SparkSession, archive: str) -> DataFrame:
@@ -41,7 +41,7 @@ def bar_history_compaction(spark: SparkSession, archive: str) -> DataFrame:
     """Rewrite the append-only bars with one current version per bar."""
     work = new_workspace(spark, "compaction")
     run_compaction(spark, table_path(archive, "bar_history"), f"{work}/bars", f"{work}/keyless")
-    return read_table(spark, f"{work}/bars", COMPACTED_BARS)
+    return read_symbol_table(spark, f"{work}/bars", COMPACTED_BARS)
 
 
 BAR_HISTORY_COMPACTION_SQL = f"""

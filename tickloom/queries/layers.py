@@ -11,7 +11,7 @@ from tickloom.jobs.ticks import run_ticks_to_silver
 from tickloom.plans.workspace import new_workspace
 from tickloom.queries import sql
 from tickloom.sources.archive import landing_waves, load
-from tickloom.sources.lake import read_bronze, read_silver, read_table, write_bronze
+from tickloom.sources.lake import read_bronze, read_silver, read_symbol_table, read_table, write_bronze
 from tickloom.sources.raw_files import restore_raw_files, watch_bars_csv, watch_typed_json_bars
 from tickloom.streaming.tables import LIVE_SILVER, run_incremental_bronze, run_silver_upsert
 
@@ -108,7 +108,7 @@ def bronze_incremental_stream(spark: SparkSession, archive: str, waves: int = 2)
         restore_raw_files(wave, f"{work}/raw", headed=True)
         raw_bars = watch_bars_csv(spark, f"{work}/raw")
         run_incremental_bronze(raw_bars, f"{work}/bronze", f"{work}/checkpoint").awaitTermination()
-    return read_table(spark, f"{work}/bronze", f"file_id bigint, {schemas.BRONZE}")
+    return read_symbol_table(spark, f"{work}/bronze", f"file_id bigint, {schemas.BRONZE}")
 
 
 def silver_upsert_stream(spark: SparkSession, archive: str, waves: int = 3) -> DataFrame:

@@ -3,7 +3,6 @@
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickloom import schemas
 from tickloom.operators import averages, daily, quotes, raw_bars, stamps, ticks
@@ -61,10 +60,10 @@ def write_bronze(spark: SparkSession, archive: str) -> DataFrame:
     """The stored bars laid out as a bronze table, partitioned by symbol."""
     target = new_workspace(spark, "bronze")
     lake.write_bronze(load(spark, archive, "bar_history"), target)
-    return lake.read_table(spark, target, schemas.STORED_BARS)
+    return lake.read_stored_bars(spark, target)
 
 
-WRITE_BRONZE_SQL = f"WITH {sql.BARS} SELECT * REPLACE (nullif(symbol, '') AS symbol) FROM all_bars"
+WRITE_BRONZE_SQL = f"WITH {sql.BARS} SELECT * FROM all_bars"
 
 
 def with_trade_date(spark: SparkSession, archive: str) -> DataFrame:
@@ -83,7 +82,9 @@ def daily_bars(spark: SparkSession, archive: str) -> DataFrame:
 
 
 DAILY_BARS_SQL = f"""
-WITH {sql.BARS} SELECT symbol, event_timestamp::DATE AS date, {sql.SILVER_MEASURES} FROM all_bars GROUP BY ALL"""
+WITH {sql.BARS}
+SELECT nullif(symbol, '') AS symbol, event_timestamp::DATE AS date, {sql.SILVER_MEASURES}
+FROM all_bars GROUP BY 1, 2"""
 
 
 def sort_daily_bars(spark: SparkSession, archive: str) -> DataFrame:
@@ -100,15 +101,11 @@ FROM json_bars GROUP BY ALL ORDER BY symbol NULLS FIRST, date NULLS FIRST"""
 def write_silver(spark: SparkSession, archive: str) -> DataFrame:
     """The roll-up of the stored bars laid out as a silver table, partitioned by symbol."""
     target = new_workspace(spark, "silver")
-    bars = load(spark, archive, "bar_history").withColumn("symbol", F.nullif("symbol", F.lit("")))
-    lake.write_silver(daily.daily_bars(bars), target)
+    lake.write_silver(daily_bars(spark, archive), target)
     return lake.read_silver(spark, target)
 
 
-WRITE_SILVER_SQL = f"""
-WITH {sql.BARS}
-SELECT nullif(symbol, '') AS symbol, event_timestamp::DATE AS date, {sql.SILVER_MEASURES}
-FROM all_bars GROUP BY 1, 2"""
+WRITE_SILVER_SQL = DAILY_BARS_SQL
 
 
 def valid_quotes(spark: SparkSession, archive: str) -> DataFrame:

@@ -14,6 +14,11 @@ def batched_listing(spark: SparkSession) -> AbstractContextManager:
     return session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)})
 
 
+def parallel_writes(spark: SparkSession) -> AbstractContextManager:
+    """Keep a small write on all cores, since a file costs about the same however few rows it gets."""
+    return session_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
+
+
 class Folder:
     """A folder on local disk, HDFS or an object store, reached with the session's own credentials."""
 

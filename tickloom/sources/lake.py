@@ -3,17 +3,15 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tickloom import schemas
 from tickloom.operators.daily import sort_daily_bars
-from tickloom.plans.workspace import session_settings
-from tickloom.sources.folders import batched_listing
+from tickloom.sources.folders import batched_listing, parallel_writes
 from tickloom.streaming.runner import append_to
 
-# Creating a file costs about the same however few rows it gets, so small writes should use all cores too.
-_PARALLEL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
-
 # Quotes are doubled and padding is kept, so that every symbol reads back as it was written.
 AVERAGES_CSV = {
     "header": "true",
@@ -27,9 +25,9 @@ AVERAGES_CSV = {
 
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read exactly the columns of ``schema`` from a Parquet table, partition columns in their place."""
-    names = [field.split()[0] for field in schema.split(", ")]
+    columns = StructType.fromDDL(schema)
     with batched_listing(spark):
-        return spark.read.schema(schema).parquet(path).select(*names)
+        return spark.read.schema(columns).parquet(path).select(*columns.names)
 
 
 def write_partitioned(
@@ -43,26 +41,56 @@ def write_partitioned(
 
 
 def _save(rows: DataFrame, path: str, column: str, mode: str) -> None:
-    with session_settings(rows.sparkSession, _PARALLEL_WRITES):
+    with parallel_writes(rows.sparkSession):
         rows.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(column).parquet(path)
 
 
+def for_symbol_folders(rows: DataFrame) -> DataFrame:
+    """Prepare rows for a table that is partitioned by symbol.
+
+    One junk line can yield a symbol that no folder can be named after, which would fail the whole write. Such a
+    symbol moves to the column ``unfiled_symbol``, and its row is stored among those without a symbol.
+    """
+    symbol = F.col("symbol")
+    # A name has 255 bytes, of which "symbol=" takes 7, and an escaped character takes three.
+    fits = (F.octet_length(symbol) <= 248 // 3) | symbol.rlike(r"^[\w .-]{0,248}\z")
+    can_be_filed = fits & ~symbol.isin("", "__HIVE_DEFAULT_PARTITION__") & ~symbol.contains("\0")
+    return rows.withColumns({"symbol": F.when(can_be_filed, symbol), "unfiled_symbol": F.when(~can_be_filed, symbol)})
+
+
+def read_symbol_table(spark: SparkSession, path: str, schema: str, symbols: Sequence[str] | None = None) -> DataFrame:
+    """Read a table that is partitioned by symbol with every symbol as it was given.
+
+    Naming ``symbols`` here, rather than in a later filter, spares the scan of all other folders.
+    """
+    rows = read_table(spark, path, f"{schema}, unfiled_symbol string")
+    exact = F.coalesce("symbol", "unfiled_symbol")
+    if symbols is not None:
+        rows = rows.where(F.col("symbol").isNull() | F.col("symbol").isin(*symbols)).where(exact.isin(*symbols))
+    return rows.withColumn("symbol", exact).drop("unfiled_symbol")
+
+
 def write_bronze(bars: DataFrame, path: str) -> None:
     """Append bars to the bronze table. Nothing is merged, so bars loaded twice are stored twice."""
-    write_partitioned(bars, path, "symbol", mode="append", order=["event_timestamp"])
+    write_partitioned(for_symbol_folders(bars), path, "symbol", mode="append", order=["event_timestamp"])
+
+
+def read_bronze(spark: SparkSession, path: str, symbols: Sequence[str] | None = None) -> DataFrame:
+    return read_symbol_table(spark, path, schemas.BRONZE, symbols)
 
 
-def read_bronze(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, schemas.BRONZE)
+def read_stored_bars(spark: SparkSession, path: str) -> DataFrame:
+    """Read a bronze table or an archive of bars, with a volume that is null where none is stored."""
+    return read_symbol_table(spark, path, schemas.STORED_BARS)
 
 
 def write_silver(daily: DataFrame, path: str) -> None:
     """Replace the whole silver table, even if the session defaults to replacing single partitions."""
-    _save(sort_daily_bars(daily), path, "symbol", "overwrite")
+    _save(sort_daily_bars(for_symbol_folders(daily)), path, "symbol", "overwrite")
 
 
-def read_silver(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, schemas.SILVER)
+def read_silver(spark: SparkSession, path: str, symbols: Sequence[str] | None = None) -> DataFrame:
+    return read_symbol_table(spark, path, schemas.SILVER, symbols)
 
 
 def write_averages_csv(

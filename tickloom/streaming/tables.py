@@ -25,7 +25,8 @@ from tickloom.operators.averages import (
 )
 from tickloom.operators.stamps import with_event_time, with_ingestion_time, with_trade_date
 from tickloom.operators.ticks import DEFAULT_LATENESS, decode_ticks, inspect_messages, is_future, is_late
-from tickloom.sources.lake import AVERAGES_CSV
+from tickloom.sources.folders import parallel_writes
+from tickloom.sources.lake import AVERAGES_CSV, for_symbol_folders
 from tickloom.sources.upsert import upsert
 from tickloom.streaming.runner import batch_name, for_each_batch, start_stream
 
@@ -78,12 +79,13 @@ def run_incremental_bronze(
     Readers trust the stream's own list of the table's files, so batch loads must use another folder.
     """
     bars = with_ingestion_time(with_event_time(raw_bars)).drop("timestamp", "landed_at")
-    return start_stream(
-        bars.hint("rebalance", "symbol"),
-        lambda writer: writer.format("parquet").partitionBy("symbol").option("path", target),
-        checkpoint,
-        every,
-    )
+    with parallel_writes(bars.sparkSession):
+        return start_stream(
+            for_symbol_folders(bars).hint("rebalance", "symbol"),
+            lambda writer: writer.format("parquet").partitionBy("symbol").option("path", target),
+            checkpoint,
+            every,
+        )
 
 
 def run_silver_upsert(bars: DataFrame, target: str, checkpoint: str, every: str | None = None) -> StreamingQuery:

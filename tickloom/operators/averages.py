@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.checks import is_finite, is_keyed
-from tickloom.functions.times import Duration, bucket_start, floor_to, interval, micros
+from tickloom.functions.times import Duration, bucket_start, floor_to, interval, micros, shifted
 from tickloom.operators.ticks import DEFAULT_LATENESS, usable_ticks
 from tickloom.plans.slicing import Slicer
 
@@ -22,12 +22,13 @@ def _summed() -> list[Column]:
     return [F.sum(total).alias(total) for total in PRICE_TOTALS]
 
 
-def price_totals(ticks: DataFrame) -> DataFrame:
+def price_totals(ticks: DataFrame, *kept: Column) -> DataFrame:
     """Each tick that has a symbol and time as a row of :data:`PRICE_TOTALS`. Only finite prices are added."""
     price = F.when(is_finite("price"), F.col("price"))
     return ticks.where(is_keyed()).select(
         "symbol",
         "event_timestamp",
+        *kept,
         price.alias("price_sum"),
         price.isNotNull().cast("bigint").alias("price_count"),
         F.lit(1).cast("bigint").alias("tick_count"),
@@ -74,6 +75,40 @@ def moving_average(
     return window_averages(totals, window, slide)
 
 
+def windows_with_late_ticks(
+    ticks: DataFrame,
+    window: Duration = DEFAULT_WINDOW,
+    slide: Duration = DEFAULT_SLIDE,
+    lateness: Duration = DEFAULT_LATENESS,
+) -> DataFrame:
+    """The sliding windows that hold ticks which arrived more than ``lateness`` after their time.
+
+    ``live_price`` is the average without those ticks, and ``final_price`` the one with them.
+    """
+    is_late = F.col("event_timestamp") < shifted("arrived_at", -micros(lateness))
+    panes = (
+        price_totals(ticks, is_late.alias("is_late"))
+        .groupBy("symbol", pane_start(window, slide).alias("event_timestamp"), "is_late")
+        .agg(*_summed())
+    )
+
+    def timely(total: str) -> Column:
+        return F.sum(F.when(~F.col("is_late"), F.col(total)).otherwise(0))
+
+    return (
+        panes.groupBy("symbol", F.window("event_timestamp", interval(window), interval(slide)))
+        .agg(
+            F.sum("tick_count").alias("tick_count"),
+            (F.sum("tick_count") - timely("tick_count")).alias("late_count"),
+            F.try_divide(timely("price_sum"), timely("price_count")).alias("live_price"),
+            F.try_divide(F.sum("price_sum"), F.sum("price_count")).alias("final_price"),
+        )
+        .where(F.col("late_count") > 0)
+        .withColumn("window", F.col("window.start"))
+        .withColumnRenamed("window", "window_start")
+    )
+
+
 def _with_block(rows: DataFrame, length: int) -> tuple[DataFrame, WindowSpec]:
     """Put rows with a time ``at`` into blocks, and give the window over a symbol's block.
 

@@ -92,3 +92,26 @@ def restated_closes(bars: DataFrame) -> DataFrame:
         )
         .where(F.col("first_load") < F.col("last_load"))
     )
+
+
+def audit_loads(bars: DataFrame) -> DataFrame:
+    """What each load did with its rows. A load without new or corrected bars was a mere rerun.
+
+    A bar is new, corrected or repeated as compared with the last load that held it. Further rows for the same
+    bar within the load are surplus, so the five counts add up to ``row_count``.
+    """
+    load, rows, version, before = F.col("ingestion_timestamp"), F.col("rows"), F.col("version"), F.col("before")
+    return (
+        bars.groupBy(*BAR_KEY, load)
+        .agg(F.max(F.struct(*_TIE_BREAKERS)).alias("version"), F.count("*").alias("rows"))
+        .withColumn("before", F.lag(version).over(Window.partitionBy(*BAR_KEY).orderBy(load)))
+        .groupBy(load)
+        .agg(
+            F.sum(rows).alias("row_count"),
+            F.count_if(is_keyed() & before.isNull()).alias("new_bars"),
+            F.count_if(is_keyed() & (version != before)).alias("corrected_bars"),
+            F.count_if(is_keyed() & (version == before)).alias("repeated_bars"),
+            F.sum(F.when(is_keyed(), rows - 1).otherwise(0)).alias("surplus_rows"),
+            F.sum(F.when(is_keyed(), 0).otherwise(rows)).alias("keyless_rows"),
+        )
+    )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.analytics import intraday
+from tickloom.analytics.splits import adjust_for_splits
 from tickloom.jobs.maintenance import COMPACTED_BARS, create_current_bars, run_compaction, run_corrections_merge
 from tickloom.jobs.reporting import run_analytics
 from tickloom.operators import revisions
@@ -83,6 +84,31 @@ SELECT symbol, date, min(ingestion_timestamp) AS first_load, max(ingestion_times
 FROM marked GROUP BY ALL HAVING count(DISTINCT ingestion_timestamp) > 1"""
 
 
+def bar_load_audit(spark: SparkSession, archive: str) -> DataFrame:
+    """How many bars each load added, corrected or merely repeated, exposing loads that were run twice."""
+    return revisions.audit_loads(_bars(spark, archive))
+
+
+BAR_LOAD_AUDIT_SQL = f"""
+WITH {sql.BARS},
+versions AS (
+    SELECT ingestion_timestamp, (open, high, low, close, volume) AS version,
+           lag(version) OVER (PARTITION BY symbol, event_timestamp ORDER BY ingestion_timestamp) AS before
+    FROM (FROM bars QUALIFY row_number() OVER (
+        PARTITION BY symbol, event_timestamp, ingestion_timestamp ORDER BY {sql.GREATEST_VALUES_FIRST}) = 1)),
+effects AS (
+    SELECT ingestion_timestamp, count(*) AS bars, count(before) AS known,
+           count(*) FILTER (version IS NOT DISTINCT FROM before) AS same
+    FROM versions GROUP BY ALL),
+loads AS (
+    SELECT ingestion_timestamp, count(*) AS row_count, count(event_timestamp) FILTER (symbol <> '') AS keyed
+    FROM all_bars GROUP BY ALL)
+SELECT ingestion_timestamp, row_count, coalesce(bars - known, 0) AS new_bars,
+       coalesce(known - same, 0) AS corrected_bars, coalesce(same, 0) AS repeated_bars,
+       coalesce(keyed - bars, 0) AS surplus_rows, row_count - keyed AS keyless_rows
+FROM loads LEFT JOIN effects USING (ingestion_timestamp)"""
+
+
 def period_candles(spark: SparkSession, archive: str) -> DataFrame:
     """Conventional daily, weekly and monthly candles with true open, close and total volume."""
     return intraday.calendar_candles(_bars(spark, archive))
@@ -108,8 +134,10 @@ def submitted_analytics_job(spark: SparkSession, archive: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+_DAILY_CANDLES = f"candles AS (SELECT *, period_start AS date FROM ({PERIOD_CANDLES_SQL}) WHERE period = 'day')"
+
 SUBMITTED_ANALYTICS_JOB_SQL = f"""
-WITH candles AS (SELECT *, period_start AS date FROM ({PERIOD_CANDLES_SQL}) WHERE period = 'day'),
+WITH {_DAILY_CANDLES},
 measured AS (
     SELECT *, close / lag(close) OVER days - 1 AS change, 1 - close / max(close) OVER days AS fall,
            close / avg(close) OVER (days ROWS 19 PRECEDING) - 1 AS above_average
@@ -123,6 +151,25 @@ SELECT symbol, min(date) AS first_date, max(date) AS last_date, count(*) AS trad
 FROM measured GROUP BY symbol"""
 
 
+def split_adjusted_closes(spark: SparkSession, archive: str) -> DataFrame:
+    """Daily closes with the share splits found in them, and restated as if there had been none."""
+    return adjust_for_splits(intraday.daily_candles(_bars(spark, archive)))
+
+
+SPLIT_ADJUSTED_CLOSES_SQL = f"""
+WITH {_DAILY_CANDLES},
+jumps AS (
+    SELECT *, lag(close) OVER days / open AS jump, lag(open) OVER days / close AS level_change,
+           if(jump >= 1, round(jump), 1 / round(1 / jump)) AS ratio,
+           if(ratio <> 1 AND abs(jump / ratio - 1) <= 0.05 + 1e-9 AND abs(level_change / ratio - 1) <= 0.2 + 1e-9,
+              ratio, NULL) AS split_ratio
+    FROM candles WINDOW {sql.BY_DAY})
+SELECT symbol, date, close, split_ratio,
+       close / coalesce(product(split_ratio) OVER (days ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING), 1)
+           AS adjusted_close
+FROM jumps WINDOW {sql.BY_DAY}"""
+
+
 def running_vwap(spark: SparkSession, archive: str) -> DataFrame:
     """Each symbol's volume-weighted average price through the day, bar by bar."""
     return intraday.vwap_through_day(_bars(spark, archive))

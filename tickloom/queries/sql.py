@@ -115,10 +115,10 @@ all_bars AS (
 bars AS (
     SELECT *, event_timestamp::DATE AS date FROM all_bars WHERE symbol <> '' AND event_timestamp IS NOT NULL)"""
 
-IS_CURRENT_VERSION = """row_number() OVER (
-    PARTITION BY symbol, event_timestamp
-    ORDER BY ingestion_timestamp DESC, close DESC NULLS LAST, high DESC NULLS LAST, low DESC NULLS LAST,
-             open DESC NULLS LAST, volume DESC NULLS LAST) = 1"""
+GREATEST_VALUES_FIRST = ", ".join(f"{value} DESC NULLS LAST" for value in ("close", "high", "low", "open", "volume"))
+
+IS_CURRENT_VERSION = f"""row_number() OVER (
+    PARTITION BY symbol, event_timestamp ORDER BY ingestion_timestamp DESC, {GREATEST_VALUES_FIRST}) = 1"""
 
 BY_DAY = "days AS (PARTITION BY symbol ORDER BY date)"
 

@@ -27,6 +27,21 @@ def moving_average_backfill(spark: SparkSession, archive: str) -> DataFrame:
 MOVING_AVERAGE_BACKFILL_SQL = f"WITH {sql.TICKS} {sql.sliding_averages('all_ticks')}"
 
 
+def late_tick_impact(spark: SparkSession, archive: str) -> DataFrame:
+    """The sliding averages that late ticks change, which tells whether a backfill is worth running."""
+    return averages.windows_with_late_ticks(_ticks(spark, archive))
+
+
+LATE_TICK_IMPACT_SQL = f"""
+WITH {sql.TICKS},
+timely AS (FROM all_ticks WHERE event_timestamp >= arrived_at - INTERVAL 10 MINUTE)
+SELECT symbol, window_start, final.tick_count, final.tick_count - coalesce(live.tick_count, 0) AS late_count,
+       live.avg_price AS live_price, final.avg_price AS final_price
+FROM ({sql.sliding_averages("all_ticks")}) AS final
+LEFT JOIN ({sql.sliding_averages("timely")}) AS live USING (symbol, window_start)
+WHERE late_count > 0"""
+
+
 def trailing_average_per_tick(spark: SparkSession, archive: str) -> DataFrame:
     """For every tick, the mean and range of its symbol's prices in the five minutes that end at it."""
     return averages.trailing_average(_ticks(spark, archive))

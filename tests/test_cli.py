@@ -23,7 +23,7 @@ COMMANDS = [
     "publish-first {quote_responses} text:{work}/t; revised-average text:{work}/t {out} --checkpoint {work}/c",
     "publish {quote_responses} text:{out} --checkpoint {work}/c",
     "consume parquet:{tick_messages} {out} {work}/bad --checkpoint {work}/c --option maxFilesPerTrigger=1",
-    "moving-average parquet:{tick_messages} {out} --checkpoint {work}/c",
+    "moving-average parquet:{tick_messages} {out} --checkpoint {work}/c --window 10min --read-skew 1min",
     "deviation-alerts parquet:{tick_messages} {out} --checkpoint {work}/c",
     "query top_movers {archive} --output {out}",
 ]

@@ -22,7 +22,9 @@ def closes_of(spark, **returns: list[float]):
     return spark.createDataFrame(rows, "symbol string, date date, daily_close double")
 
 
-@pytest.mark.parametrize("name, operator", [("correlated_pairs", linked_pairs), ("correlation_clusters", linked_clusters)])
+@pytest.mark.parametrize(
+    "name, operator", [("correlated_pairs", linked_pairs), ("correlation_clusters", linked_clusters)]
+)
 def test_small_blocks_give_the_same_links(spark, any_archive, name, operator):
     result = operator(daily_closes(load(spark, any_archive, "bar_history")), block_symbols=5)
     assert not result.isEmpty()

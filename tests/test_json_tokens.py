@@ -83,7 +83,7 @@ def assert_read_like_python(spark, texts: list[str]) -> None:
     )
     rows = (
         spark.createDataFrame([(text,) for text in texts], "text string")
-        .withColumn("tokens", json_tokens(F.col("text"), KEYS))
+        .withColumn("tokens", json_tokens("text", KEYS))
         .select("text", F.when(tokens.isNotNull(), F.array(*readings)))
     )
     for text, reading in rows.collect():

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import at
+from tests.building import at, write_archive
 from tests.comparing import assert_rows, run_sql
 from tickloom import schemas
 from tickloom.models import anomalies, forecasts
@@ -70,7 +70,15 @@ def test_features_do_not_change_when_later_bars_arrive(spark, awkward_archive):
 def test_forecasts_need_no_training_days(spark, awkward_archive):
     cutoff = date(1960, 1, 1)
     assert {row.p_up for row in models.next_day_direction_model(spark, awkward_archive, cutoff).collect()} == {0.5}
-    assert all(row.predicted_range >= 0 for row in models.daily_range_forecast(spark, awkward_archive, cutoff).collect())
+    ranges = models.daily_range_forecast(spark, awkward_archive, cutoff).collect()
+    assert ranges and all(row.predicted_range >= 0 for row in ranges)
+
+
+def test_forecasts_of_a_market_that_never_moves(spark, tmp_path):
+    days = [at("2024-02-01") + timedelta(number) for number in range(40)]
+    still = write_archive(tmp_path, bar_history=[("A", day, 5.0, 5.0, 5.0, 5.0, 0.0, day) for day in days])
+    assert {row.p_up for row in models.next_day_direction_model(spark, still).collect()} == {0.0}
+    assert {row.predicted_range for row in models.daily_range_forecast(spark, still).collect()} == {0.0}
 
 
 def test_autoregression_matches_least_squares(spark, any_archive):

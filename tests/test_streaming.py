@@ -83,6 +83,15 @@ def test_the_consumer_stores_every_message_once_in_one_of_two_tables(spark, awkw
         assert_matches_sql(read_table(spark, path, schema), awkward_archive, statement(name))
 
 
+def test_a_stream_with_a_new_checkpoint_does_not_replace_earlier_batches(spark, tmp_path):
+    ticks, malformed = str(tmp_path / "ticks"), str(tmp_path / "malformed")
+    for name in ("OLD", "NEW"):
+        write_table(tmp_path / name / "a.parquet", "tick_messages", [(0, 0, at("2024-05-01"), tick_bytes(name, 1, 1))])
+        messages = read_messages(spark, "parquet", {"path": str(tmp_path / name)})
+        run_tick_consumer(messages, ticks, malformed, str(tmp_path / f"{name}-checkpoint")).awaitTermination()
+    assert_rows(read_table(spark, ticks, "symbol string"), [("OLD",), ("NEW",)])
+
+
 def test_publisher_and_consumer_each_resume_and_late_ticks_revise_averages(spark, awkward_archive, tmp_path):
     landed, topic, target = tmp_path / "quotes", {"path": str(tmp_path / "topic")}, str(tmp_path / "averages")
     publisher, consumer = tmp_path / "publisher", tmp_path / "consumer"
@@ -167,6 +176,6 @@ def test_a_replay_keeps_arrival_order(spark, awkward_archive, tmp_path, monkeypa
     batches = []
     replay = replay_topic(load(spark, awkward_archive, "tick_messages"), str(tmp_path / "topic"), min_batches=3)
     writer = replay.writeStream.foreachBatch(lambda rows, _: batches.append([r.arrived_at for r in rows.collect()]))
-    writer.option("checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start().awaitTermination()
+    writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
     assert len(batches) == batch_count
     assert [time for batch in batches for time in sorted(batch)] == [row[2] for row in ROWS["tick_messages"]]

@@ -34,6 +34,19 @@ _PATHS = {
     "set_aside": "folder for the rows that cannot be used",
 }
 
+_MODE = {"choices": ["errorifexists", "overwrite"], "default": "errorifexists", "help": "if a target exists"}
+
+# The durations that streaming jobs take, each offered by the commands whose job has it.
+_DURATIONS = {
+    "window": "length of an average",
+    "slide": "time between the starts of two windows",
+    "length": "length of a bar",
+    "span": "length of a counting period",
+    "max_gap": "longest pause within a session",
+    "lateness": "how long after its own time a tick may arrive",
+    "read_skew": "how far one topic partition may be read ahead of another",
+}
+
 _parser = argparse.ArgumentParser(prog="tickloom", description="Market-data jobs on Spark.")
 _parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
 _commands = _parser.add_subparsers(required=True, metavar="command")
@@ -107,22 +120,22 @@ def bronze_to_silver(spark, args):
     layers.run_bronze_to_silver(spark, args.raw, args.bronze, args.silver)
 
 
-@_command("bars", "target")
+@_command("bars", "target", mode=_MODE)
 def analytics(spark, args):
     """write every symbol's scorecard"""
-    reporting.run_analytics(spark, args.bars, args.target)
+    reporting.run_analytics(spark, args.bars, args.target, args.mode)
 
 
-@_command("bars", "target", "set_aside")
+@_command("bars", "target", "set_aside", mode=_MODE)
 def compact(spark, args):
     """copy the current version of each stored bar"""
-    maintenance.run_compaction(spark, args.bars, args.target, args.set_aside)
+    maintenance.run_compaction(spark, args.bars, args.target, args.set_aside, args.mode)
 
 
-@_command("lines", "target", "set_aside")
+@_command("lines", "target", "set_aside", mode=_MODE)
 def validate(spark, args):
     """accept sound CSV bars and quarantine the others"""
-    maintenance.run_csv_validation(spark.read.parquet(args.lines), args.target, args.set_aside)
+    maintenance.run_csv_validation(spark.read.parquet(args.lines), args.target, args.set_aside, args.mode)
 
 
 @_command("bars", "table")
@@ -202,10 +215,15 @@ def deviation_alerts(spark, args):
 
 
 def _add_topic_job(name: str, job: Callable, summary: str) -> None:
+    durations = {key: value.default for key, value in inspect.signature(job).parameters.items() if key in _DURATIONS}
+
     def run(spark, args):
-        return job(_messages(spark, args), args.target, args.checkpoint, args.every)
+        chosen = {key: getattr(args, key) for key in durations}
+        return job(_messages(spark, args), args.target, args.checkpoint, args.every, **chosen)
 
-    _add_command(name, run, f"stream: {summary}", ("topic", "target"), stream=True)
+    command = _add_command(name, run, f"stream: {summary}", ("topic", "target"), stream=True)
+    for key, default in durations.items():
+        command.add_argument(f"--{key.replace('_', '-')}", default=default, help=f"{_DURATIONS[key]} ({default})")
 
 
 _add_topic_job("moving-average", windows.run_moving_average, "append finished sliding averages to CSV")

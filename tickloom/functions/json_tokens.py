@@ -4,7 +4,8 @@ A *token* is the JSON text of one value, such as ``12.5``, ``"12.5"`` or ``null`
 apart what a typed ``from_json`` merges: an absent key and a null value, or a number and a quoted number.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,12 +23,15 @@ _PLAIN_MEMBER = rf"{_PLAIN_STRING}: ?+(?:{_NUMBER}|{_PLAIN_STRING}|null|true|fal
 _PLAIN_OBJECT = rf"^\{{{_PLAIN_MEMBER}(?:, ?+{_PLAIN_MEMBER})*+\}}\z"
 
 
-def json_tokens(text: Column, keys: Sequence[str]) -> Column:
+# Building this expression takes hundreds of calls to the JVM.
+@cache
+def json_tokens(column: str, keys: tuple[str, ...]) -> Column:
     """A struct with the token of each top-level key, null where the key is absent.
 
-    The struct itself is null unless ``text`` is one standard JSON object. Of a repeated key the last value
+    The struct itself is null unless ``column`` is one standard JSON object. Of a repeated key the last value
     counts. Plain flat objects are cut at their commas, which is much faster than parsing them.
     """
+    text = F.col(column)
 
     def cut(key: str) -> Column:
         label = f'"{key}":'

@@ -21,14 +21,18 @@ COMPACTED_BARS = f"{schemas.STORED_BARS}, stored_rows bigint"
 _CURRENT_BARS = f"{schemas.BARS}, last_action string, changed_by string, date date"
 
 
-def run_csv_validation(csv_lines: DataFrame, accepted_target: str, quarantine_target: str) -> None:
+def run_csv_validation(
+    csv_lines: DataFrame, accepted_target: str, quarantine_target: str, mode: str = "errorifexists"
+) -> None:
     """Write the sound CSV bars as a typed table, and all others to quarantine with their line and status."""
-    accepted_bars(csv_lines).write.mode("overwrite").parquet(accepted_target)
+    accepted_bars(csv_lines).write.parquet(accepted_target, mode)
     accepted = read_table(csv_lines.sparkSession, accepted_target, "file_id bigint, line_no bigint")
-    rejected_bars(csv_lines, accepted).write.mode("overwrite").parquet(quarantine_target)
+    rejected_bars(csv_lines, accepted).write.parquet(quarantine_target, mode)
 
 
-def run_compaction(spark: SparkSession, source: str, target: str, keyless_target: str) -> None:
+def run_compaction(
+    spark: SparkSession, source: str, target: str, keyless_target: str, mode: str = "errorifexists"
+) -> None:
     """Write the current version of each stored bar to ``target``, and rows without a key to ``keyless_target``.
 
     The source is only read, so a run that stops loses nothing. Point readers to the target afterwards.
@@ -37,8 +41,8 @@ def run_compaction(spark: SparkSession, source: str, target: str, keyless_target
     if any(folders[place].overlaps(folders[place - 1]) for place in range(len(folders))):
         raise ValueError("the source and the two targets must be separate folders")
     stored = read_stored_bars(spark, source)
-    write_partitioned(for_symbol_folders(current_bars(stored)), target, "symbol", order=["event_timestamp"])
-    stored.where(~is_keyed()).write.mode("overwrite").parquet(keyless_target)
+    write_partitioned(for_symbol_folders(current_bars(stored)), target, "symbol", mode, order=["event_timestamp"])
+    stored.where(~is_keyed()).write.parquet(keyless_target, mode)
 
 
 def create_current_bars(stored: DataFrame, table: str) -> None:

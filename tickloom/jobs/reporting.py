@@ -6,6 +6,6 @@ from tickloom.analytics.summary import symbol_scorecard
 from tickloom.sources.lake import read_stored_bars
 
 
-def run_analytics(spark: SparkSession, source: str, target: str) -> None:
-    """Replace ``target`` with the scorecard of every symbol in the stored bars at ``source``."""
-    symbol_scorecard(read_stored_bars(spark, source)).write.mode("overwrite").parquet(target)
+def run_analytics(spark: SparkSession, source: str, target: str, mode: str = "errorifexists") -> None:
+    """Write the scorecard of every symbol in the stored bars at ``source``."""
+    symbol_scorecard(read_stored_bars(spark, source)).write.parquet(target, mode)

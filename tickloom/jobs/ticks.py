@@ -8,7 +8,7 @@ from tickloom.functions.times import Duration
 from tickloom.operators.averages import DEFAULT_SLIDE, DEFAULT_WINDOW, moving_average
 from tickloom.operators.daily import daily_bars_from_ticks
 from tickloom.operators.quotes import POLL_ORDER, first_ticks, quotes_to_ticks
-from tickloom.operators.ticks import encode_archived_ticks
+from tickloom.operators.ticks import encode_archived_ticks, with_finite_prices
 from tickloom.plans.workspace import materialize
 from tickloom.sources.lake import write_averages_csv, write_partitioned
 from tickloom.sources.topic import write_messages
@@ -30,9 +30,9 @@ def run_average_backfill(
     archived: DataFrame, target: str, window: Duration = DEFAULT_WINDOW, slide: Duration = DEFAULT_SLIDE
 ) -> None:
     """Replace ``target`` with the sliding averages of the whole archive, in which late ticks count too."""
-    write_averages_csv(moving_average(archived, window, slide), target)
+    write_averages_csv(moving_average(with_finite_prices(archived), window, slide), target)
 
 
 def run_ticks_to_silver(archived: DataFrame, messages: DataFrame, target: str) -> None:
     """Replace ``target`` with daily rows of the distinct ticks in the archive and on the topic."""
-    write_partitioned(daily_bars_from_ticks(archived, messages), target, "date", order=["symbol"])
+    write_partitioned(daily_bars_from_ticks(archived, messages), target, "date", "overwrite", order=["symbol"])

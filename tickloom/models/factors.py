@@ -19,6 +19,8 @@ from tickloom.plans.workspace import materialize
 # Components that explain less of the variance are floating-point noise.
 _LEAST_SHARE = 1e-12
 
+_MAX_PASSES = 1000
+
 # Symbols that a task turns into a dense matrix at a time.
 _CHUNK = 1024
 
@@ -86,7 +88,7 @@ def _leading_directions(
         return np.empty(0), np.empty((0, 0))
     width = min(len(days), max(max_directions, 2 * factors))
     image = np.random.default_rng(0).standard_normal((len(days), width))
-    while True:
+    for _ in range(_MAX_PASSES):
         basis = np.linalg.qr(image).Q
         image = _multiply(series, days, basis)
         strengths, mixes = np.linalg.eigh(basis.T @ image)
@@ -94,6 +96,7 @@ def _leading_directions(
         residual = np.abs(image @ mixes - basis @ mixes * strengths).max()
         if width == len(days) or residual <= 1e-11 * strengths[0]:
             return strengths, basis @ mixes
+    raise ArithmeticError("the factors do not converge; allow more directions")
 
 
 def _multiply(series: DataFrame, days: np.ndarray, basis: np.ndarray) -> np.ndarray:

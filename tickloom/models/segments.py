@@ -72,8 +72,10 @@ def _nearest(point: list[Column], centres: dict[int, np.ndarray]) -> Column:
     """The squared ``distance`` to the nearest centre, and its ``segment``."""
     candidates = []
     for number, centre in centres.items():
-        distance = sum((value - float(middle)) ** 2 for value, middle in zip(point, centre))
-        candidates.append(F.struct(F.greatest(distance, F.lit(_LEAST_DEVIATION)).alias("distance"), F.lit(number).alias("segment")))
+        squares = sum((value - float(middle)) ** 2 for value, middle in zip(point, centre))
+        # Centres that differ only by noise must tie, or identical symbols would hop between them for ever.
+        distance = F.greatest(squares, F.lit(_LEAST_DEVIATION))
+        candidates.append(F.struct(distance.alias("distance"), F.lit(number).alias("segment")))
     return F.array_min(F.array(*candidates))
 
 

@@ -6,9 +6,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.functions.checks import is_finite, is_keyed
+from tickloom.functions.checks import is_keyed
 from tickloom.functions.times import Duration, bucket_start, floor_to, interval, micros, shifted
-from tickloom.operators.ticks import DEFAULT_LATENESS, usable_ticks
+from tickloom.operators.ticks import DEFAULT_LATENESS, usable_ticks, with_finite_prices
 from tickloom.plans.slicing import Slicer
 
 DEFAULT_WINDOW = "5 minutes"
@@ -23,8 +23,8 @@ def _summed() -> list[Column]:
 
 
 def price_totals(ticks: DataFrame, *kept: Column) -> DataFrame:
-    """Each tick that has a symbol and time as a row of :data:`PRICE_TOTALS`. Only finite prices are added."""
-    price = F.when(is_finite("price"), F.col("price"))
+    """Each tick that has a symbol and time as a row of :data:`PRICE_TOTALS`."""
+    price = F.col("price")
     return ticks.where(is_keyed()).select(
         "symbol",
         "event_timestamp",
@@ -87,7 +87,7 @@ def windows_with_late_ticks(
     """
     is_late = F.col("event_timestamp") < shifted("arrived_at", -micros(lateness))
     panes = (
-        price_totals(ticks, is_late.alias("is_late"))
+        price_totals(with_finite_prices(ticks), is_late.alias("is_late"))
         .groupBy("symbol", pane_start(window, slide).alias("event_timestamp"), "is_late")
         .agg(*_summed())
     )

@@ -1,7 +1,7 @@
 """From answers of the quote service (``symbol``, ``payload``) to ticks.
 
 A payload is usable if it is a JSON object with the keys ``c`` (price) and ``t`` (epoch seconds). Values are
-not judged here: zero and null prices pass, and it is for each consumer to decide what it can use.
+not checked here: zero and null prices pass, and it is for each consumer to decide what it can use.
 """
 
 from collections.abc import Sequence
@@ -26,7 +26,7 @@ def inspect_quotes(quotes: DataFrame) -> DataFrame:
         .when(tokens.isNull(), "not_object")
         .when(tokens["c"].isNull() | tokens["t"].isNull(), "missing_key")
     )
-    split = quotes.withColumn("tokens", json_tokens(payload, ("c", "t")))
+    split = quotes.withColumn("tokens", json_tokens("payload", ("c", "t")))
     inspected = with_columns_once(split, skip_reason=reason, price_token=tokens["c"], time_token=tokens["t"])
     return inspected.drop("tokens")
 

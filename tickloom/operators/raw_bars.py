@@ -68,7 +68,7 @@ def with_json_bar(lines: DataFrame) -> DataFrame:
     The time may be ISO text or epoch seconds. A line that is no JSON object gives only nulls.
     """
     tokens, seconds = F.col("tokens"), F.col("time_number")
-    split = lines.withColumn("tokens", json_tokens(F.col("line"), ("symbol", "timestamp", *JSON_MEASURES)))
+    split = lines.withColumn("tokens", json_tokens("line", ("symbol", "timestamp", *JSON_MEASURES)))
     split = split.withColumns(
         {
             "symbol": token_text(tokens["symbol"]),

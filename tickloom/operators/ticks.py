@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.checks import has_symbol, is_keyed, is_price
+from tickloom.functions.checks import has_symbol, is_finite, is_keyed, is_price
 from tickloom.functions.json_tokens import (
     json_object,
     json_tokens,
@@ -52,7 +52,7 @@ def inspect_messages(messages: DataFrame, time_type: str = "double") -> DataFram
         .when(symbol.isNull() | price.isNull() | time.isNull(), "missing_key")
     )
     split = messages.withColumn("text", F.try_validate_utf8(F.col("value").cast("string")))
-    split = split.withColumn("tokens", json_tokens(text, ("symbol", "price", "timestamp")))
+    split = split.withColumn("tokens", json_tokens("text", ("symbol", "price", "timestamp")))
     return with_columns_once(
         split,
         symbol=token_text(symbol),
@@ -91,12 +91,17 @@ def is_late(lateness: Duration) -> Column:
 def timely_ticks(messages: DataFrame, lateness: Duration = DEFAULT_LATENESS) -> DataFrame:
     """Ticks with a symbol that are neither late nor from the future, with their ``event_timestamp``.
 
-    Each message is judged against its own arrival, not against the stream's progress. So batch boundaries
+    Each message is measured against its own arrival, not against the stream's progress. So batch boundaries
     never decide whether a tick counts, and one wild time cannot drag a watermark ahead of all other ticks.
     """
     return with_event_time(decode_ticks(messages).where(has_symbol() & ~is_future() & ~is_late(lateness)))
 
 
+def with_finite_prices(ticks: DataFrame) -> DataFrame:
+    """Make NaN and infinite prices null, so that their ticks are counted but cannot spoil a mean."""
+    return ticks.withColumn("price", F.when(is_finite("price"), F.col("price")))
+
+
 def usable_ticks(ticks: DataFrame) -> DataFrame:
     """Ticks with a symbol, a time and a finite price above zero."""
     return ticks.where(is_keyed() & is_price("price"))

@@ -22,7 +22,8 @@ def json_object(text: str) -> str:
 
 
 def json_number(key: str) -> str:
-    return f"CASE WHEN json_type(doc, '$.{key}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN (doc ->> '$.{key}')::DOUBLE END"
+    is_number = f"json_type(doc, '$.{key}') IN ('BIGINT', 'UBIGINT', 'DOUBLE')"
+    return f"CASE WHEN {is_number} THEN (doc ->> '$.{key}')::DOUBLE END"
 
 
 def json_text(key: str) -> str:

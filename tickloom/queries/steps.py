@@ -36,7 +36,8 @@ READ_BARS_JSON_SQL = f"WITH {sql.JSON_BARS} SELECT symbol, event_timestamp, high
 def with_event_time(spark: SparkSession, archive: str) -> DataFrame:
     """The time text of every CSV bar beside the instant that it is read as."""
     lines = load(spark, archive, "csv_bar_lines").where(raw_bars.is_csv_bar())
-    return stamps.with_event_time(lines.select("file_id", "line_no", raw_bars.csv_fields()["timestamp"].alias("timestamp")))
+    time_text = raw_bars.csv_fields()["timestamp"].alias("timestamp")
+    return stamps.with_event_time(lines.select("file_id", "line_no", time_text))
 
 
 WITH_EVENT_TIME_SQL = f"""
@@ -125,7 +126,7 @@ QUOTES_TO_TICKS_SQL = f"WITH {sql.POLLS} SELECT poll_id, symbol, polled_at, pric
 
 
 def first_ticks(spark: SparkSession, archive: str, limit: int = 100) -> DataFrame:
-    """The ticks that a publisher limited to ``limit`` messages in all would send."""
+    """The ticks that a publisher would send if it stopped after a set number of messages."""
     return quotes.first_ticks(quotes_to_ticks(spark, archive), limit, quotes.POLL_ORDER, per=())
 
 
@@ -180,7 +181,7 @@ MOVING_AVERAGE_SQL = f"WITH {sql.TIMELY} {sql.sliding_averages('timely')}"
 
 
 def write_averages_csv(spark: SparkSession, archive: str) -> DataFrame:
-    """Those sliding averages stored as CSV and read back."""
+    """The topic's sliding averages, stored as CSV and read back."""
     target = new_workspace(spark, "averages")
     lake.write_averages_csv(moving_average(spark, archive), target)
     return lake.read_averages_csv(spark, target)

@@ -30,9 +30,7 @@ def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.read.schema(columns).parquet(path).select(*columns.names)
 
 
-def write_partitioned(
-    rows: DataFrame, path: str, column: str, mode: str = "overwrite", order: Sequence[str] = ()
-) -> None:
+def write_partitioned(rows: DataFrame, path: str, column: str, mode: str, order: Sequence[str] = ()) -> None:
     """Write a Parquet table with a folder per value of ``column``, each file sorted by ``order``.
 
     Rebalancing gives a quiet value one file instead of one per task, and splits a busy one between tasks.

@@ -1,6 +1,6 @@
 """Alerts for ticks that stray from their symbol's average of the preceding minutes.
 
-A tick can be judged only when no timely tick can still change that average. A stream-stream join would hold
+A tick can be settled only when no timely tick can still change that average. A stream-stream join would hold
 the last minutes back for ever when the stream ends, and keep a busy symbol's ticks in one state partition. So
 each batch instead leaves the ticks that are still needed in a small table beside the checkpoint.
 """
@@ -17,16 +17,11 @@ from tickloom.operators.averages import DEFAULT_SLIDE, DEFAULT_WINDOW, moving_av
 from tickloom.operators.ticks import DEFAULT_LATENESS, timely_ticks, usable_ticks
 from tickloom.plans.workspace import cached
 from tickloom.sources.lake import read_table
-from tickloom.streaming.runner import for_each_batch, write_batch
+from tickloom.streaming.runner import BatchId, for_each_batch, write_batch
 
-ALERTS = (
-    "partition_no bigint, log_offset bigint, symbol string, price double, window_end timestamp, avg_price double"
-)
-
-_HELD = (
-    "partition_no bigint, log_offset bigint, symbol string, price double, window_end timestamp, "
-    "judged boolean, batch_id bigint"
-)
+_TICK = "partition_no bigint, log_offset bigint, symbol string, price double, window_end timestamp"
+_HELD = f"{_TICK}, settled boolean, stream string, batch_no bigint"
+ALERTS = f"{_TICK}, avg_price double"
 
 
 @dataclass(frozen=True)
@@ -55,41 +50,43 @@ def run_deviation_alerts(
         "symbol",
         "price",
         bucket_start("event_timestamp", rule.slide).alias("window_end"),
-        F.lit(False).alias("judged"),
+        F.lit(False).alias("settled"),
     )
 
-    def judge(batch: DataFrame, batch_id: int) -> None:
+    def settle(batch: DataFrame, batch_id: BatchId) -> None:
         # Batches alternate between two folders, so a repeated batch finds its predecessor's ticks intact.
-        previous, current = (f"{held}/turn={number % 2}" for number in (batch_id - 1, batch_id))
-        if batch_id > 0:
-            batch = batch.unionByName(read_table(batch.sparkSession, previous, _HELD).drop("batch_id"))
+        previous, current = (f"{held}/turn={number % 2}" for number in (batch_id.number - 1, batch_id.number))
+        if batch_id.number > 0:
+            batch = batch.unionByName(read_table(batch.sparkSession, previous, _HELD).drop("stream", "batch_no"))
         with cached(batch):
             newest = F.timestamp_micros(F.lit(batch.agg(F.max(F.unix_micros(window_end))).first()[0] or 0))
             horizon = bucket_start(shifted(newest, -micros(rule.lateness) - micros(rule.read_skew)), rule.slide)
             write_batch(_alerts(batch.where(window_end <= horizon), rule), target, batch_id)
+
+            origin = {"stream": F.lit(batch_id.stream), "batch_no": F.lit(batch_id.number).cast("bigint")}
             needed = batch.where(window_end >= shifted(horizon, -micros(rule.window)))
-            needed = needed.withColumns({"judged": window_end <= horizon, "batch_id": F.lit(batch_id).cast("bigint")})
+            needed = needed.withColumns({"settled": window_end <= horizon, **origin})
             needed.write.mode("overwrite").parquet(current)
 
-    return for_each_batch(ticks, judge, [target, held], checkpoint, every)
+    return for_each_batch(ticks, settle, [target, held], checkpoint, every)
 
 
 def flush_pending_alerts(spark: SparkSession, target: str, checkpoint: str, rule: AlertRule = AlertRule()) -> None:
-    """After a stream has run to its end, judge the ticks still waiting, against the averages as they stand.
+    """After a stream has run to its end, test the ticks still waiting against the averages as they stand.
 
     The alerts are stored under the number of the next batch. If the stream is resumed after all, that batch
-    replaces them and the ticks are judged with full knowledge, so no alert is stored twice.
+    replaces them and the ticks are tested with full knowledge, so no alert is stored twice.
     """
     held = read_table(spark, f"{checkpoint}/held", _HELD)
-    last_batch = held.agg(F.max("batch_id")).first()[0]
-    if last_batch is not None:
-        write_batch(_alerts(held.where(F.col("batch_id") == last_batch), rule), target, last_batch + 1)
+    stream, last = held.agg(F.max("stream"), F.max("batch_no")).first()
+    if last is not None:
+        write_batch(_alerts(held.where(F.col("batch_no") == last), rule), target, BatchId(stream, last + 1))
 
 
 def _alerts(ticks: DataFrame, rule: AlertRule) -> DataFrame:
     averages = moving_average(ticks.withColumnRenamed("window_end", "event_timestamp"), rule.window, rule.slide)
     return (
-        ticks.where(~F.col("judged"))
+        ticks.where(~F.col("settled"))
         .join(averages, ["symbol", "window_end"])
         .where(deviates("price", "avg_price", rule.threshold))
         .select("partition_no", "log_offset", "symbol", "price", "window_end", "avg_price")

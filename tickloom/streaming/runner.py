@@ -1,6 +1,7 @@
 """Starting streams, and writing their batches so that a repeated batch does no harm."""
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -8,6 +9,16 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tickloom.sources.folders import Folder, batched_listing
 
 
+class BatchId(NamedTuple):
+    """Shared by a batch and its repeats, and by no batch of a stream with another checkpoint."""
+
+    stream: str
+    number: int
+
+    def __str__(self) -> str:
+        return f"{self.stream}-{self.number}"
+
+
 def start_stream(
     rows: DataFrame, sink: Callable[[DataStreamWriter], DataStreamWriter], checkpoint: str | None, every: str | None
 ) -> StreamingQuery:
@@ -19,29 +30,30 @@ def start_stream(
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
-def append_to(rows: DataFrame, format: str, checkpoint: str | None, every: str | None, **options: str) -> StreamingQuery:
+def append_to(
+    rows: DataFrame, format: str, checkpoint: str | None, every: str | None, **options: str
+) -> StreamingQuery:
     return start_stream(rows, lambda writer: writer.format(format).options(**options), checkpoint, every)
 
 
 def for_each_batch(
     rows: DataFrame,
-    handle: Callable[[DataFrame, int], object],
+    handle: Callable[[DataFrame, BatchId], object],
     targets: list[str],
     checkpoint: str,
     every: str | None,
     mode: str = "append",
 ) -> StreamingQuery:
     """Start a stream that hands its batches to ``handle``. The targets are readable from the start."""
-    for target in targets:
-        Folder(rows.sparkSession, target).create()
-    return start_stream(rows, lambda writer: writer.outputMode(mode).foreachBatch(handle), checkpoint, every)
 
+    def identify(batch: DataFrame, number: int) -> None:
+        handle(batch, BatchId(batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
 
-def write_batch(rows: DataFrame, target: str, batch_id: int) -> None:
-    """Store a batch as its own partition of ``target``, which a repeat of the batch replaces."""
-    rows.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+    for target in targets:
+        Folder(rows.sparkSession, target).create()
+    return start_stream(rows, lambda writer: writer.outputMode(mode).foreachBatch(identify), checkpoint, every)
 
 
-def batch_name(batch: DataFrame, batch_id: int) -> str:
-    """A name that a repeat of this batch shares, and no batch of a stream with another checkpoint."""
-    return f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
+def write_batch(rows: DataFrame, target: str, batch_id: BatchId) -> None:
+    """Store a batch as its own partition of ``target``, which only a repeat of that batch replaces."""
+    rows.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")

@@ -28,7 +28,7 @@ from tickloom.operators.ticks import DEFAULT_LATENESS, decode_ticks, inspect_mes
 from tickloom.sources.folders import parallel_writes
 from tickloom.sources.lake import AVERAGES_CSV, for_symbol_folders
 from tickloom.sources.upsert import upsert
-from tickloom.streaming.runner import batch_name, for_each_batch, start_stream
+from tickloom.streaming.runner import BatchId, for_each_batch, start_stream
 
 LIVE_SILVER = f"{schemas.SILVER}, bar_count bigint, last_landed_at timestamp"
 LATEST_PRICES = "symbol string, price double, timestamp double, arrived_at timestamp, tick_count bigint"
@@ -50,7 +50,7 @@ class TotalsTable:
     totals: Mapping[str, Callable[[str], Column]]
     finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
-    def add(self, batch: DataFrame, batch_id: int) -> list:
+    def add(self, batch: DataFrame, batch_id: BatchId) -> list:
         """Add a batch exactly once, and return the partitions that it touches."""
         changes = self._combine(batch)
 
@@ -58,7 +58,7 @@ class TotalsTable:
             return self.finish(self._combine(stored.select(*new.columns).union(new)))
 
         schema = self.finish(changes).schema
-        return upsert(changes, self.path, schema, self.keys[0], merge, batch_name(batch, batch_id))
+        return upsert(changes, self.path, schema, self.keys[0], merge, str(batch_id))
 
     def follow(self, rows: DataFrame, checkpoint: str, every: str | None) -> StreamingQuery:
         return for_each_batch(rows, self.add, [self.path], checkpoint, every)
@@ -175,10 +175,12 @@ def run_revised_moving_average(
     """
     ticks = decode_ticks(messages).where(is_epoch_seconds("timestamp") & (F.col("timestamp") > 0))
     parts = price_totals(with_event_time(ticks)).withColumn("event_timestamp", pane_start(window, slide))
-    panes = TotalsTable(f"{checkpoint}/panes", ["date", "symbol", "event_timestamp"], dict.fromkeys(PRICE_TOTALS, F.sum))
+    pane_key = ["date", "symbol", "event_timestamp"]
+    panes = TotalsTable(f"{checkpoint}/panes", pane_key, dict.fromkeys(PRICE_TOTALS, F.sum))
+    # How many days later than its start a window can still hold ticks.
     overlap = [timedelta(days) for days in range(micros(window) // micros("1 day") + 2)]
 
-    def revise(batch: DataFrame, batch_id: int) -> None:
+    def revise(batch: DataFrame, batch_id: BatchId) -> None:
         revised_days = {day - back for day in panes.add(batch, batch_id) for back in overlap}
         needed_days = {day + ahead for day in revised_days for ahead in overlap}
         stored = batch.sparkSession.read.schema(batch.schema).parquet(panes.path)

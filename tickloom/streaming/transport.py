@@ -10,7 +10,7 @@ from tickloom.operators.quotes import quotes_to_ticks
 from tickloom.operators.ticks import inspect_messages
 from tickloom.plans.workspace import cached
 from tickloom.sources.topic import write_messages
-from tickloom.streaming.runner import for_each_batch, write_batch
+from tickloom.streaming.runner import BatchId, for_each_batch, write_batch
 
 
 def run_tick_publisher(
@@ -29,7 +29,7 @@ def run_tick_consumer(
 ) -> StreamingQuery:
     """Store decoded ticks in one table, and every other message, byte for byte, in another."""
 
-    def split(batch: DataFrame, batch_id: int) -> None:
+    def split(batch: DataFrame, batch_id: BatchId) -> None:
         position, well_formed = ("partition_no", "log_offset"), F.col("reason").isNull()
         with cached(batch.withColumn("value", F.when(~well_formed, F.col("value")))) as inspected:
             ticks = inspected.where(well_formed).select(*position, "symbol", "price", "timestamp")

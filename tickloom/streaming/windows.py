@@ -16,7 +16,7 @@ from tickloom.operators.averages import DEFAULT_SLIDE, DEFAULT_WINDOW, moving_av
 from tickloom.operators.ticks import DEFAULT_LATENESS, timely_ticks, usable_ticks
 from tickloom.plans.workspace import session_settings
 from tickloom.sources.lake import write_averages_csv
-from tickloom.streaming.runner import append_to, for_each_batch, write_batch
+from tickloom.streaming.runner import BatchId, append_to, for_each_batch, write_batch
 
 CANDLES = (
     "symbol string, event_timestamp timestamp, open double, high double, low double, close double, "
@@ -25,7 +25,7 @@ CANDLES = (
 SESSIONS = "symbol string, first_tick timestamp, last_tick timestamp, tick_count bigint, avg_price double"
 DISTINCT_TICKS = "symbol string, price double, timestamp double"
 
-NO_SKEW = timedelta(0)
+NO_SKEW = "0 seconds"
 
 # Sessions are shuffled by symbol alone, so each task should first merge its own ticks into partial sessions.
 _MERGE_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
@@ -134,7 +134,7 @@ def run_tick_deduplication(
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     )
 
-    def append_new(batch: DataFrame, batch_id: int) -> None:
+    def append_new(batch: DataFrame, batch_id: BatchId) -> None:
         write_batch(batch.where("is_new").select("symbol", "price", "timestamp"), target, batch_id)
 
     return for_each_batch(sightings, append_new, [target], checkpoint, every, mode="update")

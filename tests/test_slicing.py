@@ -13,7 +13,7 @@ from tests.comparing import assert_matches_sql, assert_rows, run_sql
 from tickloom.analytics.intraday import vwap_through_day
 from tickloom.analytics.price_moves import price_moves
 from tickloom.operators.asof import attach_latest_bar
-from tickloom.operators.averages import trailing_average
+from tickloom.operators.averages import time_weighted_price, trailing_average
 from tickloom.plans.ranking import with_global_rank
 from tickloom.plans.slicing import Slicer
 from tickloom.plans.workspace import session_settings
@@ -29,6 +29,7 @@ SLICED = {
     "tick_outliers": (bad_prints, ["tick_history"]),
     "tick_bar_asof": (attach_latest_bar, ["tick_history", "bar_history"]),
     "trailing_average_per_tick": (trailing_average, ["tick_history"]),
+    "time_weighted_price": (time_weighted_price, ["tick_history"]),
     "running_vwap": (vwap_through_day, ["bar_history"]),
 }
 

@@ -11,7 +11,8 @@ TIME_TEXTS = {
     "2024-01-01T10:00:00.25Z": at("2024-01-01 10:00:00.25"),
     "2024-01-01T23:30:00-05:00": at("2024-01-02 04:30"),
     "2024-03-10 02:30:00": at("2024-03-10 02:30"),
-    **dict.fromkeys(["2024-02-30", "2024-01-01 24:00:00", "01/02/2024", "1600000000", "2024", "10:00:00", "", None]),
+    **dict.fromkeys(["2024-02-30", "0000-01-01", "2024-01-01 24:00:00"]),
+    **dict.fromkeys(["01/02/2024", "1600000000", "2024", "10:00:00", "", None]),
 }
 
 EPOCH_SECONDS = {

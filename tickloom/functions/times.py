@@ -18,7 +18,7 @@ EPOCH_SECONDS_LIMIT = 1e10
 # A timestamp holds 64 bits of microseconds.
 _REPRESENTABLE_SECONDS = 9 * 10**12
 
-_DATE = r"\d{4}-\d{2}-\d{2}"
+_DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _CLOCK = r"[T ]\d{2}:\d{2}:\d{2}(?:\.\d+)?"
 _ZONE = r"(?:Z|[+-]\d{2}:\d{2})"
 

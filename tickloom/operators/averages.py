@@ -3,12 +3,12 @@
 import math
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.checks import is_keyed
 from tickloom.functions.times import Duration, bucket_start, floor_to, interval, micros, shifted
-from tickloom.operators.ticks import DEFAULT_LATENESS, usable_ticks, with_finite_prices
+from tickloom.operators.ticks import DEFAULT_LATENESS, TICK_ORDER, usable_ticks, with_finite_prices
 from tickloom.plans.slicing import Slicer
 
 DEFAULT_WINDOW = "5 minutes"
@@ -104,40 +104,40 @@ def windows_with_late_ticks(
             F.try_divide(F.sum("price_sum"), F.sum("price_count")).alias("final_price"),
         )
         .where(F.col("late_count") > 0)
-        .withColumn("window", F.col("window.start"))
-        .withColumnRenamed("window", "window_start")
+        .withColumn("window_start", F.col("window.start"))
+        .select("symbol", "window_start", "tick_count", "late_count", "live_price", "final_price")
     )
 
 
-def _with_block(rows: DataFrame, length: int) -> tuple[DataFrame, WindowSpec]:
-    """Put rows with a time ``at`` into blocks, and give the window over a symbol's block.
-
-    The window's leading hash is redundant, but lets Spark sort by prefix instead of comparing whole rows.
-    """
-    blocked = rows.withColumn("block", floor_to(F.col("at"), length))
-    hashed = blocked.withColumn("block_hash", F.hash("symbol", "block"))
-    return hashed, Window.partitionBy("block_hash", "symbol", "block")
-
-
 def trailing_average(ticks: DataFrame, span: Duration = DEFAULT_WINDOW, slice_rows: int | None = None) -> DataFrame:
     """For every usable tick: count, mean, low and high of its symbol's prices in the ``span`` ending at it.
 
     A symbol with more ticks than one task should sort is first reduced to one row per instant, of which a span
     can hold only so many, and its ticks then look up their instant.
     """
-    slicer = Slicer.fit(ticks, ["symbol"], ["tick_id"], slice_rows)
+    slicer = Slicer.fit(ticks, ["symbol"], TICK_ORDER, slice_rows)
     ticks = slicer.assign(usable_ticks(ticks))
-    busy, price, instant = F.col("last_slice") > 0, F.col("price"), ["symbol", "event_timestamp"]
-
-    singles = ticks.where(~busy).select("tick_id", *instant, price)
-    spans = _with_span_totals(singles, micros(span), F.lit(1), price, price, price)
-    if slicer.cuts is not None:
-        totals = {"ticks": F.count("*"), "total": F.sum(price), "low": F.min(price), "high": F.max(price)}
-        instants = ticks.where(busy).groupBy(*instant).agg(*(total.alias(name) for name, total in totals.items()))
-        looked_up = ticks.where(busy).join(_with_span_totals(instants, micros(span), *map(F.col, totals)), instant)
-        spans = spans.union(looked_up.select(*spans.columns))
+    busy, price = F.col("last_slice") > 0, F.col("price")
     mean = (F.col("price_sum") / F.col("tick_count")).alias("avg_price")
-    return spans.select("tick_id", *instant, "tick_count", mean, "low_price", "high_price")
+    columns = ["tick_id", "symbol", "event_timestamp", "tick_count", mean, "low_price", "high_price"]
+
+    spans = _with_span_totals(ticks.where(~busy), micros(span), F.lit(1), price, price, price).select(*columns)
+    if slicer.cuts is None:
+        return spans
+    return spans.union(_with_span_totals_by_instant(ticks.where(busy), micros(span)).select(*columns))
+
+
+def _with_span_totals_by_instant(ticks: DataFrame, span: int) -> DataFrame:
+    """The slice is part of the join key, so that ticks piled on one instant still spread over tasks."""
+    measures = {"ticks": F.count("*"), "total": F.sum("price"), "low": F.min("price"), "high": F.max("price")}
+    instants = ticks.groupBy("symbol", "event_timestamp").agg(
+        *(measure.alias(name) for name, measure in measures.items()),
+        F.min("slice").alias("from_slice"),
+        F.max("slice").alias("to_slice"),
+    )
+    spans = _with_span_totals(instants, span, *map(F.col, measures))
+    spans = spans.withColumn("slice", F.explode(F.sequence("from_slice", "to_slice")))
+    return ticks.join(spans, ["event_timestamp", "symbol", "slice"])
 
 
 def _with_span_totals(rows: DataFrame, span: int, count: Column, total: Column, low: Column, high: Column) -> DataFrame:
@@ -151,9 +151,11 @@ def _with_span_totals(rows: DataFrame, span: int, count: Column, total: Column,
     moments = (
         rows.withColumn("is_expiry", F.explode(F.array(F.lit(False), F.lit(True))))
         .withColumn("at", F.unix_micros("event_timestamp") + F.when(expiry, span).otherwise(0))
-        .drop("event_timestamp")
+        .withColumn("block", floor_to(F.col("at"), span))
+        .withColumn("block_hash", F.hash("symbol", "block"))
     )
-    moments, block = _with_block(moments, span)
+    # The hash is redundant, but as the first key it lets Spark sort by prefix instead of comparing whole rows.
+    block = Window.partitionBy("block_hash", "symbol", "block")
     up_to_now = block.orderBy("at")
     expiring_later = block.orderBy(F.desc("at"), expiry).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
@@ -174,36 +176,37 @@ def _with_span_totals(rows: DataFrame, span: int, count: Column, total: Column,
     return totalled.where(~expiry).withColumn("event_timestamp", F.timestamp_micros("at"))
 
 
-def time_weighted_price(ticks: DataFrame, max_hold: Duration = "5 minutes") -> DataFrame:
+def time_weighted_price(ticks: DataFrame, max_hold: Duration = "5 minutes", slice_rows: int | None = None) -> DataFrame:
     """Each symbol's hourly mean price, weighted by how long a price held: until the next tick or ``max_hold``.
 
-    Ticks are settled inside five-minute blocks, which never straddle an hour. Only the last price of a block
-    has to look further, and it does so in a series with one row per block.
+    Ticks are added up in stretches, each the part of one hour that lies in one slice. Only the last price of a
+    stretch has to look further, and it does so in a series with one row per stretch.
     """
     hour, limit = micros("1 hour"), micros(max_hold)
-    at, price, last_at = F.col("at"), F.col("price"), F.col("last_at")
-    instants = (
-        usable_ticks(ticks)
-        .groupBy("symbol", F.unix_micros("event_timestamp").alias("at"))
-        .agg(F.max_by("price", "tick_id").alias("price"))
-    )
-    instants, block = _with_block(instants, micros("5 minutes"))
-    instants = instants.withColumn("gap", F.lead(at).over(block.orderBy(at)) - at)
-    held = F.least(F.coalesce("gap", F.lit(0)), F.lit(limit))
-    blocks = instants.groupBy("block_hash", "symbol", "block").agg(
-        F.sum(held).alias("held"),
-        F.sum(held * price).alias("weighted"),
-        F.min(at).alias("first_at"),
-        F.max(at).alias("last_at"),
-        F.max_by(price, at).alias("last_price"),
+    at, price, stretch = F.unix_micros("event_timestamp"), F.col("price"), ["symbol", "slice", "own_hour"]
+    held = F.least(F.zeroifnull("gap"), F.lit(limit))
+    stretches = (
+        Slicer.fit(ticks, ["symbol"], TICK_ORDER, slice_rows)
+        .assign(usable_ticks(ticks))
+        .withColumn("own_hour", floor_to(at, hour))
+        .withColumn("gap", F.lead(at).over(Window.partitionBy(*stretch).orderBy(*TICK_ORDER)) - at)
+        .groupBy(*stretch)
+        .agg(
+            F.sum(held).alias("held"),
+            F.sum(held * price).alias("weighted"),
+            F.min(at).alias("first_at"),
+            F.max(at).alias("last_at"),
+            F.max(F.when(F.col("gap").isNull(), price)).alias("last_price"),
+        )
     )
 
-    next_tick = F.lead("first_at").over(Window.partitionBy("symbol").orderBy("block"))
-    until, start = F.col("until"), F.col("hour")
-    pieces = blocks.withColumn("until", F.least(next_tick, last_at + limit)).select(
-        "*", F.posexplode(F.sequence(floor_to(last_at, hour), until - 1, F.lit(hour))).alias("hours_on", "hour")
-    )
-    in_own_hour = (F.col("hours_on") == 0).cast("int")
+    last_at, until, start = F.col("last_at"), F.col("until"), F.col("hour")
+    next_tick = F.lead("first_at").over(Window.partitionBy("symbol").orderBy("slice", "own_hour"))
+    hours_reached = F.sequence("own_hour", F.greatest(last_at, until - 1), F.lit(hour))
+    pieces = stretches.withColumn("until", F.least(next_tick, last_at + limit))
+    pieces = pieces.withColumn("hour", F.explode(hours_reached))
+
+    in_own_hour = (start == F.col("own_hour")).cast("int")
     last_held = F.least(until, start + hour) - F.greatest(last_at, start)
     total_held = F.sum(in_own_hour * F.col("held") + last_held)
     total_weighted = F.sum(in_own_hour * F.col("weighted") + last_held * F.col("last_price"))

@@ -14,10 +14,10 @@ def with_global_rank(rows: DataFrame, order: Sequence[Column | str], name: str)
     A distributed sort numbers the rows within each range. Only the ranges' offsets, one row per shuffle
     partition, pass through one task and are broadcast.
     """
+    # Ties are ordered by the task they come from, so that a mass of equal rows can span several ranges.
+    ordered = rows.withColumn("origin", F.spark_partition_id()).orderBy(*order, "origin").drop("origin")
     numbered = materialize(
-        rows.orderBy(*order).withColumns(
-            {"range_no": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
-        )
+        ordered.withColumns({"range_no": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})
     )
     rows_before = F.sum("range_rows").over(Window.orderBy("range_no")) - F.col("range_rows")
     offsets = (

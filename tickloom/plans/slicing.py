@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from tickloom.plans.barrier import with_columns_once
 from tickloom.plans.workspace import materialize, shuffle_partitions
 
-MIN_SLICE_ROWS = 500_000
+# By default a slice gets half of an average task's rows, within these limits.
+MIN_SLICE_ROWS = 50_000
 MAX_SLICE_ROWS = 2_000_000
 
 # Bounds the sample and the broadcast cut points; beyond it slices grow instead of multiplying.
@@ -45,7 +46,7 @@ class Slicer:
         """
         total = rows.count()
         if slice_rows is None:
-            share = total // (4 * shuffle_partitions(rows.sparkSession))
+            share = total // (2 * shuffle_partitions(rows.sparkSession))
             slice_rows = min(max(share, MIN_SLICE_ROWS), MAX_SLICE_ROWS)
         slice_rows = max(slice_rows, math.ceil(total / MAX_SLICES))
         if total <= slice_rows:
@@ -72,6 +73,7 @@ class Slicer:
             return rows.withColumns({"slice": F.lit(0), "last_slice": F.lit(0)})
 
         same_key = [F.col(key).eqNullSafe(F.col(f"cut_{key}")) for key in self.keys]
+        # All keys together have about MAX_SLICES cut points at most, however many rows there are.
         sliced = rows.join(F.broadcast(self.cuts), same_key, "left").withColumns(
             {"slice": F.lit(0), "last_slice": F.coalesce(F.array_size("cut_points"), F.lit(0))}
         )

@@ -61,7 +61,7 @@ def replay_topic(messages: DataFrame, folder: str, min_batches: int = 2) -> Data
     files = sorted(copy.names("part-*"), key=lambda name: int(name.split("-")[1]))
     options = {"path": folder}
     if copy.date_in_order(files):
-        options["maxFilesPerTrigger"] = str(max(1, min(cores, len(files) // min_batches)))
+        options["maxFilesPerTrigger"] = str(min(cores, math.ceil(len(files) / min_batches)))
     return read_messages(spark, "parquet", options)
 
 

@@ -70,9 +70,7 @@ def _origin() -> dict[str, Column]:
     }
 
 
-def restore_raw_files(
-    lines: DataFrame, folder: str, headed: bool = False, lines_per_part: int = 2_000_000
-) -> None:
+def restore_raw_files(lines: DataFrame, folder: str, headed: bool = False, lines_per_part: int = 500_000) -> None:
     """Add archived deliveries (``file_id, line_no, file_name, landed_at, line``) to a raw folder.
 
     A long file comes back in parts, so that no task writes it alone. ``headed`` says that line 1 is a header;

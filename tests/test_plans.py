@@ -36,7 +36,7 @@ def test_filters_on_decoded_ticks_do_not_parse_again(plan):
 
 
 def test_rankings_are_trimmed_before_their_shuffle(spark, tiny_archive, plan):
-    first = first_ticks(load(spark, tiny_archive, "quote_responses"), 5, POLL_ORDER)
+    first = first_ticks(load(spark, tiny_archive, "quote_responses"), 5, POLL_ORDER, per=["symbol"])
     assert count("WindowGroupLimit", plan(first)) == count("WindowGroupLimit", plan("top_movers")) == 2
 
 

@@ -14,6 +14,7 @@ from tickloom.analytics.intraday import vwap_through_day
 from tickloom.analytics.price_moves import price_moves
 from tickloom.operators.asof import attach_latest_bar
 from tickloom.operators.averages import time_weighted_price, trailing_average
+from tickloom.plans import lookup
 from tickloom.plans.ranking import with_global_rank
 from tickloom.plans.slicing import Slicer
 from tickloom.plans.workspace import session_settings
@@ -55,6 +56,15 @@ def test_a_key_with_a_third_of_all_rows_on_one_instant_is_cut_evenly_and_in_orde
     assert sliced.where(F.col("key").isNotNull()).agg(F.max("last_slice")).first()[0] == 0
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 1000])
+def test_a_lookup_is_the_same_whether_broadcast_or_sliced(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_VALUES", broadcast_limit)
+    rows = spark.range(300_000).withColumn("key", F.when(F.col("id") >= 10, F.col("id") % 2))
+    table = spark.createDataFrame([(0, "found"), (5, "unused")], "key bigint, label string")
+    attached = lookup.look_up(rows, table, "key", spread_by="id").groupBy("key", "label").count()
+    assert_rows(attached, [(0, "found", 149_995), (1, None, 149_995), (None, None, 10)])
+
+
 def test_global_ranks_run_on_across_partitions(spark):
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         ranked = with_global_rank(spark.range(5000), [F.desc("id")], "rank")

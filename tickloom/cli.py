@@ -13,6 +13,7 @@ from tickloom.jobs import layers, maintenance, reporting, ticks
 from tickloom.queries.catalog import QUERIES, purpose
 from tickloom.session import build_session
 from tickloom.sources import raw_files
+from tickloom.sources.folders import batched_listing
 from tickloom.sources.lake import read_stored_bars
 from tickloom.sources.topic import read_messages
 from tickloom.streaming import alerts, tables, transport, windows
@@ -54,9 +55,11 @@ _commands = _parser.add_subparsers(required=True, metavar="command")
 
 def main(arguments: Sequence[str] | None = None) -> None:
     args = _parser.parse_args(arguments)
-    started = args.run(build_session(args.master), args)
-    if isinstance(started, StreamingQuery):
-        started.awaitTermination()
+    spark = build_session(args.master)
+    with batched_listing(spark):
+        started = args.run(spark, args)
+        if isinstance(started, StreamingQuery):
+            started.awaitTermination()
 
 
 def _add_command(name: str, run: Callable, summary: str, paths: Sequence[str], stream: bool):

@@ -16,7 +16,7 @@ from tickloom.sources.topic import write_messages
 
 def run_bounded_publisher(quotes: DataFrame, limit: int, format: str, options: Mapping[str, str]) -> DataFrame:
     """Publish only each symbol's first ``limit`` ticks, and return them. Skipped responses do not count."""
-    ticks = materialize(first_ticks(quotes_to_ticks(quotes), limit, POLL_ORDER))
+    ticks = materialize(first_ticks(quotes_to_ticks(quotes), limit, POLL_ORDER, per=["symbol"]))
     write_messages(ticks, format, options)
     return ticks
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.checks import is_keyed, is_price, is_volume
 from tickloom.plans.barrier import with_columns_once
+from tickloom.plans.lookup import look_up
 from tickloom.plans.ranking import with_global_rank
 from tickloom.plans.workspace import materialize
 from tickloom.schemas import PRICES
@@ -41,19 +42,18 @@ def fit_bar_model(bars: DataFrame) -> DataFrame:
 
     Both passes are mergeable aggregations, so a busy symbol is spread over all tasks.
     """
-    bars = _with_features(bars)
     locations = []
     for name, least_scale in _LEAST_SCALE.items():
         low, middle, high = (F.percentile_approx(name, _ONE_SIGMA, 200)[place] for place in range(3))
         scale = F.greatest((high - low) / 2, F.lit(least_scale))
         locations += [middle.alias(f"{name}_centre"), scale.alias(f"{name}_scale")]
-    marginals = materialize(bars.groupBy("symbol").agg(*locations))
+    marginals = materialize(_with_features(bars).groupBy("symbol").agg(*locations))
 
     correlations = (
         _correlation(F.col(f"z_{first}"), F.col(f"z_{second}")).alias(f"{first}_{second}")
         for first, second in combinations(FEATURES, 2)
     )
-    scores = _with_standard_scores(bars.join(marginals, "symbol"))
+    scores = _with_standard_scores(bars, marginals)
     return marginals.join(scores.groupBy("symbol").agg(*correlations), "symbol")
 
 
@@ -63,7 +63,7 @@ def rank_suspicious_bars(bars: DataFrame, model: DataFrame, limit: float = 5.0)
     A bar that cannot be right at all scores infinity, and ``reason`` says why. For other bars that score above
     ``limit``, ``reason`` names the feature that is furthest out. Symbols unknown to the model rank last.
     """
-    bars = _with_standard_scores(_with_features(bars).join(model, "symbol", "left")).withColumn("defect", _defect())
+    bars = _with_standard_scores(bars, model).withColumn("defect", _defect())
     score = F.when(F.col("defect").isNotNull(), math.inf).otherwise(_distance())
     furthest = F.greatest(*(F.struct(F.abs(f"z_{name}"), F.lit(f"unusual_{name}").alias("name")) for name in FEATURES))
     scored = bars.withColumn("anomaly_score", score).select(
@@ -102,8 +102,8 @@ def _with_features(bars: DataFrame) -> DataFrame:
     )
 
 
-def _with_standard_scores(bars: DataFrame) -> DataFrame:
-    return bars.withColumns(
+def _with_standard_scores(bars: DataFrame, model: DataFrame) -> DataFrame:
+    return _with_features(look_up(bars, model, "symbol", spread_by="event_timestamp")).withColumns(
         {f"z_{name}": (F.col(name) - F.col(f"{name}_centre")) / F.col(f"{name}_scale") for name in FEATURES}
     )
 

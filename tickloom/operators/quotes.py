@@ -52,12 +52,11 @@ def quotes_to_ticks(quotes: DataFrame) -> DataFrame:
     ).drop("payload", *_INSPECTION)
 
 
-def first_ticks(
-    ticks: DataFrame, n: int, order_by: Sequence[str], per: Sequence[str] = ("symbol",)
-) -> DataFrame:
-    """The first ``n`` ticks of each symbol, numbered in ``tick_no``; with ``per=()``, the first of all.
+def first_ticks(ticks: DataFrame, n: int, order_by: Sequence[str], per: Sequence[str] = ()) -> DataFrame:
+    """The first ``n`` ticks in all, or ``per`` symbol or other key, numbered in ``tick_no``.
 
-    Every task trims its own rows to ``n`` per symbol before the shuffle, so a busy symbol costs nothing extra.
+    Every task trims its own rows before the shuffle, so a busy symbol costs nothing extra. Spark does that for
+    an ``n`` of up to ``spark.sql.optimizer.windowGroupLimitThreshold``, by default 1000.
     """
     tick_no = F.row_number().over(Window.partitionBy(*per).orderBy(*order_by))
     return ticks.withColumn("tick_no", tick_no).where(F.col("tick_no") <= n)

@@ -1,9 +1,12 @@
 """The bronze and silver layers, built from the archived deliveries."""
 
+from collections.abc import Callable
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tickloom import schemas
 from tickloom.jobs.layers import run_bronze, run_bronze_to_silver, run_silver
@@ -11,6 +14,7 @@ from tickloom.jobs.ticks import run_ticks_to_silver
 from tickloom.plans.workspace import new_workspace
 from tickloom.queries import sql
 from tickloom.sources.archive import landing_waves, load
+from tickloom.sources.folders import batched_listing
 from tickloom.sources.lake import read_bronze, read_silver, read_symbol_table, read_table, write_bronze
 from tickloom.sources.raw_files import restore_raw_files, watch_bars_csv, watch_typed_json_bars
 from tickloom.streaming.tables import LIVE_SILVER, run_incremental_bronze, run_silver_upsert
@@ -101,23 +105,29 @@ SELECT nullif(symbol, '') AS symbol, event_timestamp::DATE AS date, {sql.SILVER_
 FROM (FROM all_bars UNION ALL BY NAME FROM csv_bars) GROUP BY 1, 2"""
 
 
+def _land_in_waves(lines: DataFrame, raw: str, headed: bool, waves: int, start: Callable[[], StreamingQuery]) -> None:
+    """Restore the deliveries in landing order, and run the stream to its end after every wave."""
+    with batched_listing(lines.sparkSession):
+        for wave in landing_waves(lines, waves):
+            restore_raw_files(wave, raw, headed)
+            start().awaitTermination()
+
+
 def bronze_incremental_stream(spark: SparkSession, archive: str, waves: int = 2) -> DataFrame:
     """Load each CSV delivery exactly once as it lands, restarting the stream for every wave of files."""
-    work = new_workspace(spark, "bronze-stream")
+    work, lines = new_workspace(spark, "bronze-stream"), load(spark, archive, "csv_bar_lines")
     raw_bars = watch_bars_csv(spark, f"{work}/raw")
-    for wave in landing_waves(load(spark, archive, "csv_bar_lines"), waves):
-        restore_raw_files(wave, f"{work}/raw", headed=True)
-        run_incremental_bronze(raw_bars, f"{work}/bronze", f"{work}/checkpoint").awaitTermination()
+    start = partial(run_incremental_bronze, raw_bars, f"{work}/bronze", f"{work}/checkpoint")
+    _land_in_waves(lines, f"{work}/raw", headed=True, waves=waves, start=start)
     return read_symbol_table(spark, f"{work}/bronze", f"file_id bigint, {schemas.BRONZE}")
 
 
 def silver_upsert_stream(spark: SparkSession, archive: str, waves: int = 3) -> DataFrame:
     """Keep silver current as JSON deliveries land, restarting the stream for every wave of files."""
-    work = new_workspace(spark, "silver-stream")
+    work, lines = new_workspace(spark, "silver-stream"), load(spark, archive, "json_bar_lines")
     bars = watch_typed_json_bars(spark, f"{work}/raw")
-    for wave in landing_waves(load(spark, archive, "json_bar_lines"), waves):
-        restore_raw_files(wave, f"{work}/raw")
-        run_silver_upsert(bars, f"{work}/silver", f"{work}/checkpoint").awaitTermination()
+    start = partial(run_silver_upsert, bars, f"{work}/silver", f"{work}/checkpoint")
+    _land_in_waves(lines, f"{work}/raw", headed=False, waves=waves, start=start)
     return read_table(spark, f"{work}/silver", LIVE_SILVER)
 
 

@@ -127,7 +127,7 @@ QUOTES_TO_TICKS_SQL = f"WITH {sql.POLLS} SELECT poll_id, symbol, polled_at, pric
 
 def first_ticks(spark: SparkSession, archive: str, limit: int = 100) -> DataFrame:
     """The ticks that a publisher would send if it stopped after a set number of messages."""
-    return quotes.first_ticks(quotes_to_ticks(spark, archive), limit, quotes.POLL_ORDER, per=())
+    return quotes.first_ticks(quotes_to_ticks(spark, archive), limit, quotes.POLL_ORDER)
 
 
 FIRST_TICKS_SQL = f"""

@@ -10,7 +10,7 @@ from tickloom.plans.workspace import session_settings
 
 def batched_listing(spark: SparkSession) -> AbstractContextManager:
     """List many folders with a few tasks per core. Spark's task per folder takes longer to schedule than to run."""
-    tasks = 2 * spark.sparkContext.defaultParallelism
+    tasks = max(32, 4 * spark.sparkContext.defaultParallelism)
     return session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)})
 
 

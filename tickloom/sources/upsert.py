@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.plans.workspace import cached
-from tickloom.sources.folders import Folder
+from tickloom.sources.folders import Folder, batched_listing
 
 _JOURNAL = "_journal/rows"
 _PENDING = "_pending-"
@@ -38,7 +38,7 @@ def upsert(
     journal = Folder(spark, f"{path}/{_JOURNAL}")
     _apply_journal(spark, path, schema, partition_by)
 
-    with cached(changes):
+    with cached(changes), batched_listing(spark):
         touched = [row[0] for row in changes.select(partition_by).distinct().collect()]
         if not touched or journal.holds(_APPLIED + change_id):
             return touched

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tickloom.sources.folders import Folder, batched_listing
+from tickloom.sources.folders import Folder
 
 
 class BatchId(NamedTuple):
@@ -19,21 +19,17 @@ class BatchId(NamedTuple):
         return f"{self.stream}-{self.number}"
 
 
-def start_stream(
-    rows: DataFrame, sink: Callable[[DataStreamWriter], DataStreamWriter], checkpoint: str | None, every: str | None
-) -> StreamingQuery:
+def start_stream(writer: DataStreamWriter, checkpoint: str | None, every: str | None) -> StreamingQuery:
     if not checkpoint:
         raise ValueError("a stream needs a checkpoint folder to resume from")
-    writer = sink(rows.writeStream).option("checkpointLocation", checkpoint)
-    # A stream keeps the settings that it was started with.
-    with batched_listing(rows.sparkSession):
-        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+    timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return timed.start(checkpointLocation=checkpoint)
 
 
 def append_to(
     rows: DataFrame, format: str, checkpoint: str | None, every: str | None, **options: str
 ) -> StreamingQuery:
-    return start_stream(rows, lambda writer: writer.format(format).options(**options), checkpoint, every)
+    return start_stream(rows.writeStream.format(format).options(**options), checkpoint, every)
 
 
 def for_each_batch(
@@ -51,7 +47,7 @@ def for_each_batch(
 
     for target in targets:
         Folder(rows.sparkSession, target).create()
-    return start_stream(rows, lambda writer: writer.outputMode(mode).foreachBatch(identify), checkpoint, every)
+    return start_stream(rows.writeStream.outputMode(mode).foreachBatch(identify), checkpoint, every)
 
 
 def write_batch(rows: DataFrame, target: str, batch_id: BatchId) -> None:

@@ -79,13 +79,9 @@ def run_incremental_bronze(
     Readers trust the stream's own list of the table's files, so batch loads must use another folder.
     """
     bars = with_ingestion_time(with_event_time(raw_bars)).drop("timestamp", "landed_at")
+    writer = for_symbol_folders(bars).hint("rebalance", "symbol").writeStream.partitionBy("symbol")
     with parallel_writes(bars.sparkSession):
-        return start_stream(
-            for_symbol_folders(bars).hint("rebalance", "symbol"),
-            lambda writer: writer.format("parquet").partitionBy("symbol").option("path", target),
-            checkpoint,
-            every,
-        )
+        return start_stream(writer.format("parquet").option("path", target), checkpoint, every)
 
 
 def run_silver_upsert(bars: DataFrame, target: str, checkpoint: str, every: str | None = None) -> StreamingQuery:

@@ -16,7 +16,7 @@ def adjust_for_splits(candles: DataFrame, tolerance: float = 0.05) -> DataFrame:
     """
     jump = F.lag("close").over(symbol_days()) / F.col("open")
     level_change = F.lag("open").over(symbol_days()) / F.col("close")
-    whole_ratio = F.when(jump >= 1, F.rint(jump)).otherwise(1 / F.rint(1 / jump))
+    whole_ratio = F.when(jump >= 1, F.rint(jump)).otherwise(1 / F.rint(F.try_divide(F.lit(1), jump)))
     is_split = (
         (whole_ratio != 1)
         & ~deviates(jump, whole_ratio, tolerance)

@@ -11,7 +11,7 @@ from tickloom.operators.revisions import current_bars
 from tickloom.operators.ticks import TICK_ORDER
 from tickloom.plans.slicing import Slicer
 
-_MAX_LISTED_DAYS = 10_000
+_MAX_LISTED_DAYS = 2000
 
 
 def attach_latest_bar(

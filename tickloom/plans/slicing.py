@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.plans.barrier import with_columns_once
-from tickloom.plans.workspace import materialize, shuffle_partitions
+from tickloom.plans.workspace import materialize
 
 # By default a slice gets half of an average task's rows, within these limits.
 MIN_SLICE_ROWS = 50_000
@@ -46,7 +46,7 @@ class Slicer:
         """
         total = rows.count()
         if slice_rows is None:
-            share = total // (2 * shuffle_partitions(rows.sparkSession))
+            share = total // (2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
             slice_rows = min(max(share, MIN_SLICE_ROWS), MAX_SLICE_ROWS)
         slice_rows = max(slice_rows, math.ceil(total / MAX_SLICES))
         if total <= slice_rows:

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.plans.workspace import new_workspace
+from tickloom.plans.workspace import new_workspace, session_settings
 from tickloom.queries import sql
 from tickloom.sources.archive import load, replay_topic, stream
 from tickloom.sources.lake import read_averages_csv, read_table
@@ -23,7 +23,9 @@ def _run(
         messages = replay_topic(load(spark, archive, "tick_messages"), f"{work}/topic")
     else:
         messages = stream(spark, archive, "tick_messages")
-    job(messages, f"{work}/target", f"{work}/checkpoint").awaitTermination()
+    # Batches are sized by the number of cores, and state partitions cannot be merged at run time.
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}):
+        job(messages, f"{work}/target", f"{work}/checkpoint").awaitTermination()
     return f"{work}/target", f"{work}/checkpoint"
 
 

@@ -10,7 +10,7 @@ from tickloom.plans.workspace import new_workspace
 from tickloom.queries import sql
 from tickloom.sources import lake, raw_files, topic
 from tickloom.sources.archive import load, table_pattern
-from tickloom.streaming.runner import append_to
+from tickloom.sources.stream_sinks import append_to
 
 
 def read_bars_csv(spark: SparkSession, archive: str) -> DataFrame:

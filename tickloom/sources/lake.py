@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from tickloom import schemas
 from tickloom.operators.daily import sort_daily_bars
 from tickloom.sources.folders import batched_listing, parallel_writes
-from tickloom.streaming.runner import append_to
+from tickloom.sources.stream_sinks import append_to
 
 # Quotes are doubled and padding is kept, so that every symbol reads back as it was written.
 AVERAGES_CSV = {

@@ -8,11 +8,10 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.operators.raw_bars import CSV_DIALECT, CSV_FIELDS, CSV_SCHEMA, parse_json_lines, type_csv_fields
-from tickloom.plans.workspace import shuffle_partitions
-from tickloom.sources.folders import Folder, batched_listing
+from tickloom.sources.folders import Folder, batched_listing, parallel_writes
 
-# Restored deliveries are named <landing time in microseconds>_<file id>_<part>_<original name>.
-_RESTORED_NAME = r"/delivery=(-?\d+)_(-?\d+)_\d+_"
+# In a restored delivery's path, this is followed by <landing time in microseconds>_<file id>_<part>_<file name>.
+_RESTORED = "/delivery="
 
 # By default a stream overlooks a new file that is dated a week before the newest, such as a dated copy.
 _ANY_AGE = {"maxFileAge": "36500d"}
@@ -63,7 +62,8 @@ def watch_typed_json_bars(spark: SparkSession, folder: str, **options: str) -> D
 def _origin() -> dict[str, Column]:
     """``file_id`` and ``landed_at``: the archived ones for a restored file, else its path's hash and its age."""
     path = F.col("_metadata.file_path")
-    landed, file_id = (F.regexp_extract(path, _RESTORED_NAME, group).try_cast("bigint") for group in (1, 2))
+    name = F.when(path.contains(_RESTORED), F.substring_index(path, _RESTORED, -1))
+    landed, file_id = (F.get(F.split(name, "_", 3), place).try_cast("bigint") for place in (0, 1))
     return {
         "file_id": F.coalesce(file_id, F.xxhash64(path)),
         "landed_at": F.coalesce(F.timestamp_micros(landed), F.col("_metadata.file_modification_time")),
@@ -84,8 +84,7 @@ def restore_raw_files(lines: DataFrame, folder: str, headed: bool = False, lines
         F.floor(F.abs(line_no - 1) / lines_per_part),
         F.regexp_replace(F.right("file_name", F.lit(120)), F.lit(r"[^\w.-]"), F.lit("_")),
     )
-    rows = lines.select(name.alias("delivery"), line_no, line)
-    rows = rows.repartition(shuffle_partitions(lines.sparkSession), "delivery")
+    rows = lines.select(name.alias("delivery"), line_no, line).repartition("delivery")
     if headed:
         opens_part = F.row_number().over(Window.partitionBy("delivery").orderBy(line_no != 1, line_no)) == 1
         header = F.when((line_no == 1) & line.rlike(r"\w"), line).otherwise(",".join(CSV_FIELDS))
@@ -99,4 +98,5 @@ def restore_raw_files(lines: DataFrame, folder: str, headed: bool = False, lines
     else:
         rows = rows.sortWithinPartitions("delivery", "line_no")
     writer = rows.select("delivery", "line").write.mode("append").option("maxRecordsPerFile", 0)
-    writer.partitionBy("delivery").text(folder)
+    with parallel_writes(lines.sparkSession):
+        writer.partitionBy("delivery").text(folder)

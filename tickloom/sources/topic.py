@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom import schemas
-from tickloom.streaming.runner import append_to
+from tickloom.sources.stream_sinks import append_to
 
 
 def read_messages(

@@ -17,7 +17,7 @@ from tickloom.operators.averages import DEFAULT_SLIDE, DEFAULT_WINDOW, moving_av
 from tickloom.operators.ticks import DEFAULT_LATENESS, timely_ticks, usable_ticks
 from tickloom.plans.workspace import cached
 from tickloom.sources.lake import read_table
-from tickloom.streaming.runner import BatchId, for_each_batch, write_batch
+from tickloom.sources.stream_sinks import BatchId, for_each_batch, write_batch
 
 _TICK = "partition_no bigint, log_offset bigint, symbol string, price double, window_end timestamp"
 _HELD = f"{_TICK}, settled boolean, stream string, batch_no bigint"

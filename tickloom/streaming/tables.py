@@ -27,8 +27,8 @@ from tickloom.operators.stamps import with_event_time, with_ingestion_time, with
 from tickloom.operators.ticks import DEFAULT_LATENESS, decode_ticks, inspect_messages, is_future, is_late
 from tickloom.sources.folders import parallel_writes
 from tickloom.sources.lake import AVERAGES_CSV, for_symbol_folders
+from tickloom.sources.stream_sinks import BatchId, for_each_batch, start_stream
 from tickloom.sources.upsert import upsert
-from tickloom.streaming.runner import BatchId, for_each_batch, start_stream
 
 LIVE_SILVER = f"{schemas.SILVER}, bar_count bigint, last_landed_at timestamp"
 LATEST_PRICES = "symbol string, price double, timestamp double, arrived_at timestamp, tick_count bigint"

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.operators.quotes import quotes_to_ticks
 from tickloom.operators.ticks import inspect_messages
 from tickloom.plans.workspace import cached
+from tickloom.sources.stream_sinks import BatchId, for_each_batch, write_batch
 from tickloom.sources.topic import write_messages
-from tickloom.streaming.runner import BatchId, for_each_batch, write_batch
 
 
 def run_tick_publisher(

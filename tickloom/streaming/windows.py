@@ -16,7 +16,7 @@ from tickloom.operators.averages import DEFAULT_SLIDE, DEFAULT_WINDOW, moving_av
 from tickloom.operators.ticks import DEFAULT_LATENESS, timely_ticks, usable_ticks
 from tickloom.plans.workspace import session_settings
 from tickloom.sources.lake import write_averages_csv
-from tickloom.streaming.runner import BatchId, append_to, for_each_batch, write_batch
+from tickloom.sources.stream_sinks import BatchId, append_to, for_each_batch, write_batch
 
 CANDLES = (
     "symbol string, event_timestamp timestamp, open double, high double, low double, close double, "

@@ -2,6 +2,8 @@ import random
 from datetime import date, timedelta
 from itertools import accumulate, pairwise
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from tests.comparing import assert_matches_sql, assert_rows
@@ -11,6 +13,8 @@ from tickloom.plans.components import component_roots
 from tickloom.queries.catalog import statement
 from tickloom.sources.archive import load
 
+CLOSES = "symbol string, date date, daily_close double"
+
 
 def closes_of(spark, **returns: list[float]):
     """Daily closes with the given returns, all ending on the same day."""
@@ -19,7 +23,7 @@ def closes_of(spark, **returns: list[float]):
         for symbol, moves in returns.items()
         for day, close in enumerate(accumulate(moves, lambda close, move: close * (1 + move), initial=100.0))
     ]
-    return spark.createDataFrame(rows, "symbol string, date date, daily_close double")
+    return spark.createDataFrame(rows, CLOSES)
 
 
 @pytest.mark.parametrize(
@@ -48,6 +52,26 @@ def test_only_the_common_days_count(spark):
     assert all(row.correlation == pytest.approx(1, abs=1e-9) for row in pairs.values())
 
 
+@pytest.mark.parametrize("block_symbols", [3, 1000])
+def test_no_pair_is_missed_among_series_with_gaps_spikes_and_level_shifts(spark, block_symbols):
+    rng = np.random.default_rng(7)
+    days, market = pd.date_range("2024-01-01", periods=150).date, rng.normal(0, 0.01, 150)
+    series = {}
+    for number in range(90):
+        moves = market + rng.normal(0, rng.uniform(0.002, 0.01), 150)
+        moves[: rng.integers(40)] += rng.choice([0, 0.05, -0.05])
+        moves[rng.integers(150)] += rng.choice([0, 0, 5])
+        closes = pd.Series(100 * np.cumprod(1 + moves), days).iloc[rng.choice([0, 0, 45]) : rng.choice([110, 150])]
+        series[f"S{number:02d}"] = closes[rng.random(len(closes)) > 0.01]
+    matrix = pd.DataFrame({symbol: closes.pct_change() for symbol, closes in series.items()}).corr(min_periods=60)
+    expected = [(a, b, value) for (a, b), value in matrix.stack().items() if a < b and value >= 0.7]
+
+    rows = [(symbol, day, close) for symbol, closes in series.items() for day, close in closes.items()]
+    pairs = linked_pairs(spark.createDataFrame(rows, CLOSES), block_symbols=block_symbols)
+    assert len(expected) > 500
+    assert_rows(pairs.drop("common_days"), expected)
+
+
 def test_long_chains_and_large_stars_reach_their_least_node(spark):
     chain = random.Random(3).sample(range(200), 200)
     links = [(max(pair), min(pair)) for pair in pairwise(chain)] + [(2000, leaf) for leaf in range(1000, 2000)]

@@ -2,7 +2,8 @@
 
 No qualifying pair may be missed, yet joining returns on their date would shuffle a row for every pair and
 day. Instead each symbol's returns travel as one array. Symbols are hashed into blocks, and a task takes a
-*tile* of two blocks and gets all its correlations from matrix products. Only qualifying pairs become rows.
+*tile* of two blocks. One matrix product bounds all its correlations from above, which rules out most pairs; the
+rest are computed exactly. Only qualifying pairs become rows.
 """
 
 import math
@@ -20,13 +21,18 @@ from tickloom.operators.daily import daily_returns, daily_series
 from tickloom.plans.components import component_roots
 from tickloom.plans.workspace import materialize
 
-DEFAULT_BLOCK_SYMBOLS = 2048
-
 _PAIRS = "symbol_a string, symbol_b string, common_days bigint, correlation double"
 
-# Symbols compared at a time within a tile, so that the matrices stay in the processor's cache.
+# Larger blocks mean fewer copies of each series. These limits keep a tile worth a task, and small in memory.
+_MIN_BLOCK_SYMBOLS = 1024
+_MAX_BLOCK_RETURNS = 2_000_000
+
+# Symbols compared at a time within a tile, which bounds the memory that their pairs take.
 _STRIP = 128
 
+# Far more than single-precision rounding can take off the bound.
+_BOUND_MARGIN = 1e-2
+
 
 @dataclass(frozen=True)
 class LinkRule:
@@ -36,16 +42,20 @@ class LinkRule:
     min_common_days: int = 60
 
 
-def linked_pairs(
-    closes: DataFrame, rule: LinkRule = LinkRule(), block_symbols: int = DEFAULT_BLOCK_SYMBOLS
-) -> DataFrame:
+def linked_pairs(closes: DataFrame, rule: LinkRule = LinkRule(), block_symbols: int | None = None) -> DataFrame:
     """Every linked pair, the lesser symbol first, with its Pearson correlation over the common days."""
-    return _tiles(closes, rule, block_symbols).applyInArrow(lambda tile: _tile_pairs(tile, rule), _PAIRS)
 
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = pa.Table.from_batches(batches).sort_by("symbol")
+        symbols = tile["symbol"].combine_chunks()
+        for a, b, common_days, correlation in _tile_links(tile, rule):
+            names = {"symbol_a": symbols.take(np.minimum(a, b)), "symbol_b": symbols.take(np.maximum(a, b))}
+            yield pa.record_batch({**names, "common_days": common_days, "correlation": correlation})
+
+    return _tiles(closes, rule, block_symbols).applyInArrow(pairs, _PAIRS)
 
-def linked_clusters(
-    closes: DataFrame, rule: LinkRule = LinkRule(), block_symbols: int = DEFAULT_BLOCK_SYMBOLS
-) -> DataFrame:
+
+def linked_clusters(closes: DataFrame, rule: LinkRule = LinkRule(), block_symbols: int | None = None) -> DataFrame:
     """For every symbol, the least symbol and the size of the group that it reaches through chains of links.
 
     A tile passes on at most one link per symbol, so even a huge, fully linked group yields few rows.
@@ -64,16 +74,22 @@ def linked_clusters(
     )
 
 
-def _tiles(closes: DataFrame, rule: LinkRule, block_symbols: int) -> GroupedData:
+def _tiles(closes: DataFrame, rule: LinkRule, block_symbols: int | None) -> GroupedData:
     series = daily_series(daily_returns(closes), "daily_return")
     series = materialize(series.where(F.size("date") >= rule.min_common_days))
-    blocks = max(1, math.ceil(series.count() / block_symbols))
+    symbols, days = series.agg(F.count("*"), F.max(F.size("date"))).first()
+    cores = series.sparkSession.sparkContext.defaultParallelism
+    if block_symbols is None:
+        for_two_tiles_per_core = symbols / math.sqrt(4 * cores)
+        block_symbols = max(_MIN_BLOCK_SYMBOLS, min(for_two_tiles_per_core, _MAX_BLOCK_RETURNS / (days or 1)))
+    blocks = max(1, math.ceil(symbols / block_symbols))
+    # A tile is few bytes but much work, so the number of tasks is not left to be chosen by size.
+    tasks = min(blocks**2, max(4 * cores, blocks**2 // 20))
     return (
         series.withColumn("block", F.pmod(F.xxhash64("symbol"), F.lit(blocks)))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
         .withColumns({"left_block": F.least("block", "partner"), "right_block": F.greatest("block", "partner")})
-        # A tile is few bytes but much work, so tasks are not sized by bytes.
-        .repartition(min(blocks**2, 50_000), "left_block", "right_block")
+        .repartition(tasks, "left_block", "right_block")
         .groupBy("left_block", "right_block")
     )
 
@@ -90,36 +106,57 @@ def _return_matrix(tile: pa.Table) -> np.ndarray:
 def _tile_links(tile: pa.Table, rule: LinkRule) -> Iterator[tuple[np.ndarray, ...]]:
     """Yield arrays of the two row numbers, common days and correlation of the tile's linked pairs."""
     matrix = _return_matrix(tile)
-    present = (~np.isnan(matrix)).astype(float)
-    values = np.where(present, matrix, 0.0)
     block = tile["block"].to_numpy()
     left, right = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("left_block", "right_block"))
-    y_present, y, y_squared = present[right].T, values[right].T, values[right].T ** 2
+    # The bound is loose for short series, so they share strips instead of spoiling all of them.
+    left = left[np.argsort(np.isnan(matrix[left]).sum(axis=1))]
+    terms = _bound_terms(matrix, rule)
+    left_terms, right_terms = np.hstack(terms), np.hstack(terms[::-1])[right].T
 
     for strip in np.array_split(left, len(left) // _STRIP + 1):
-        x_present, x = present[strip], values[strip]
-        days = x_present @ y_present
-        sum_x, sum_y = x @ y_present, x_present @ y
-        squares_x, squares_y = x**2 @ y_present, x_present @ y_squared
-        with np.errstate(all="ignore"):
-            spread_x, spread_y = squares_x - sum_x**2 / days, squares_y - sum_y**2 / days
-            joint = x @ y - sum_x * sum_y / days
-            # Where a spread is tiny beside its sum of squares, the subtraction has lost too many digits.
-            unsure = (spread_x < 1e-4 * squares_x) | (spread_y < 1e-4 * squares_y)
-            promising = unsure | (joint / np.sqrt(spread_x * spread_y) >= rule.min_correlation)
-        found = np.nonzero(promising & (days >= rule.min_common_days))
-
-        a, b = strip[found[0]], right[found[1]]
-        common = days[found]
-        moments = np.stack([spread_x[found], spread_y[found], joint[found]])
-        redo = unsure[found]
-        moments[:, redo] = _centred_moments(matrix[a[redo]], matrix[b[redo]])
-        with np.errstate(all="ignore"):
-            correlation = np.minimum(moments[2] / np.sqrt(moments[0] * moments[1]), 1.0)
-        both_vary = moments[:2].min(axis=0) >= TOLERANCE**2 * (common - 1)
+        possible = left_terms[strip] @ right_terms >= rule.min_correlation - _BOUND_MARGIN
+        rows, columns = strip[possible.any(axis=1)], right[possible.any(axis=0)]
+        row, column, common_days, correlation = _exact_links(matrix[rows], matrix[columns], rule)
+        a, b = rows[row], columns[column]
         once = (block[a] != block[b]) | (a < b)
-        keep = once & both_vary & (correlation >= rule.min_correlation)
-        yield a[keep], b[keep], common[keep].astype(np.int64), correlation[keep]
+        yield a[once], b[once], common_days[once], correlation[once]
+
+
+def _bound_terms(matrix: np.ndarray, rule: LinkRule) -> list[np.ndarray]:
+    """Terms whose product with another symbol's reversed terms reaches the threshold if the two can be linked.
+
+    Without gaps, the correlation is the product of the two centred unit vectors. Let ``lost`` be the share of
+    one vector's squares that falls in the other's gaps, and ``r`` those gaps per common day. Then centring on
+    the common days shifts the product by at most the two ``r * lost / 2``, and the vector's squared length
+    falls by at most ``(1 + r) * lost``. The outer terms add just enough to make up for both.
+    """
+    gaps = np.isnan(matrix)
+    centred = np.where(gaps, 0.0, matrix - np.nanmean(matrix, axis=1, keepdims=True))
+    unit = centred / np.maximum(np.linalg.norm(centred, axis=1, keepdims=True), np.finfo(float).tiny)
+    r = gaps.sum(axis=1, keepdims=True) / rule.min_common_days
+    allowance = max(rule.min_correlation, 0) * (1 + r) + r / 2
+    return [term.astype(np.float32) for term in (unit**2, unit, allowance * gaps)]
+
+
+def _exact_links(left: np.ndarray, right: np.ndarray, rule: LinkRule) -> tuple[np.ndarray, ...]:
+    """The row in each matrix, the common days and the correlation of every linked pair of rows."""
+    x_present, y_present = (~np.isnan(left)).astype(float), (~np.isnan(right)).astype(float).T
+    x, y = np.nan_to_num(left), np.nan_to_num(right).T
+    days = x_present @ y_present
+    sum_x, sum_y = x @ y_present, x_present @ y
+    squares_x, squares_y = x**2 @ y_present, x_present @ y**2
+    with np.errstate(all="ignore"):
+        spread_x, spread_y = squares_x - sum_x**2 / days, squares_y - sum_y**2 / days
+        joint = x @ y - sum_x * sum_y / days
+        # Where a spread is tiny beside its sum of squares, the subtraction has lost too many digits.
+        unsure = (spread_x < 1e-4 * squares_x) | (spread_y < 1e-4 * squares_y)
+        enough = days >= rule.min_common_days
+        redo = np.nonzero(unsure & enough)
+        spread_x[redo], spread_y[redo], joint[redo] = _centred_moments(left[redo[0]], right[redo[1]])
+        correlation = np.minimum(joint / np.sqrt(spread_x * spread_y), 1.0)
+    both_vary = np.minimum(spread_x, spread_y) >= TOLERANCE**2 * (days - 1)
+    linked = np.nonzero(enough & both_vary & (correlation >= rule.min_correlation))
+    return *linked, days[linked].astype(np.int64), correlation[linked]
 
 
 def _centred_moments(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -130,19 +167,6 @@ def _centred_moments(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return np.nansum([x * x, y * y, x * y], axis=2)
 
 
-def _tile_pairs(tile: pa.Table, rule: LinkRule) -> pa.Table:
-    tile = tile.sort_by("symbol")
-    a, b, common_days, correlation = map(np.concatenate, zip(*_tile_links(tile, rule)))
-    return pa.table(
-        {
-            "symbol_a": tile["symbol"].take(np.minimum(a, b)),
-            "symbol_b": tile["symbol"].take(np.maximum(a, b)),
-            "common_days": common_days,
-            "correlation": correlation,
-        }
-    )
-
-
 def _tile_forest(tile: pa.Table, rule: LinkRule) -> pa.Table:
     """Link each symbol straight to the least symbol that it reaches inside the tile."""
     tile = tile.sort_by("symbol")

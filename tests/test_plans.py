@@ -1,6 +1,8 @@
 """Properties of the physical plans that small inputs would never reveal through run time."""
 
 import re
+import tempfile
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -69,6 +71,11 @@ def test_workspaces_lie_in_the_folder_that_the_cluster_names():
     assert new_workspace(session_with("yarn", "hdfs:///shared/"), "job").startswith("hdfs:///shared/job-")
 
 
+def test_a_single_machine_may_do_without_the_setting(tmp_path, monkeypatch):
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    assert Path(shared_root(session_with("local[2]", None))).parent == tmp_path
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     with pytest.raises(ValueError, match=CHECKPOINT_SETTING):
         shared_root(session_with("yarn", None))

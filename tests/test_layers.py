@@ -121,12 +121,13 @@ def test_long_files_are_restored_in_parts_without_losing_or_adding_a_bar(spark,
     assert_matches_sql(raw_files.read_bars_csv(spark, str(tmp_path)), awkward_archive, steps.READ_BARS_CSV_SQL)
 
 
-@pytest.mark.parametrize("query", [layers.bronze_ingest, layers.bronze_incremental_stream])
-def test_bronze_holds_every_archived_bar(spark, any_archive, query):
+@pytest.mark.parametrize("query, loads", [(layers.bronze_ingest, 1), (layers.bronze_incremental_stream, 2)])
+def test_bronze_holds_every_archived_bar(spark, any_archive, query, loads):
     bronze = query(spark, any_archive)
     bars = bronze.drop("ingestion_timestamp")
     assert_matches_sql(bars, any_archive, f"WITH {sql.CSV_BARS} SELECT {', '.join(bars.columns)} FROM csv_bars")
     assert bronze.where(F.col("ingestion_timestamp").isNull()).isEmpty()
+    assert bronze.select("ingestion_timestamp").distinct().count() == loads
 
 
 def test_daily_bars_come_sorted_with_nulls_first(spark, awkward_archive):

@@ -32,6 +32,7 @@ def is_volume(column: Column | str) -> Column:
 
 
 def has_symbol() -> Column:
+    """True if ``symbol`` is neither null nor empty."""
     return F.col("symbol").isNotNull() & (F.col("symbol") != "")
 
 

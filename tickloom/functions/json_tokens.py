@@ -69,6 +69,7 @@ def json_shape(text: Column) -> Column:
 
 
 def _unmarked(members: Column) -> Column:
+    """Turn the parsed entries of a marked object back into plain keys and tokens."""
     def is_last_of_its_key(member: Column, index: Column) -> Column:
         return ~F.array_contains(F.slice(members["key"], index + 2, F.size(members)), member["key"])
 
@@ -101,6 +102,7 @@ def token_text(token: Column) -> Column:
 
 
 def text_token(text: Column) -> Column:
+    """The quoted and escaped token of a text."""
     return _inside(F.to_json(F.array(text)))
 
 

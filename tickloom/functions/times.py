@@ -48,6 +48,7 @@ def bucket_start(instant: Column | str, length: Duration) -> Column:
 
 
 def utc_date(instant: Column | str) -> Column:
+    """The calendar date in UTC, where ``to_date`` would follow the session's zone."""
     day = micros("1 day")
     days = F.call_function("div", floor_to(F.unix_micros(instant), day), F.lit(day))
     return F.date_from_unix_date(days.cast("int"))
@@ -65,6 +66,7 @@ def exact_epoch_seconds(instant: Column | str) -> Column:
 
 
 def is_epoch_seconds(number: Column | str) -> Column:
+    """True for a number that is plausible as epoch seconds."""
     value = as_column(number)
     return (value >= 0) & (value < EPOCH_SECONDS_LIMIT)
 

@@ -65,6 +65,7 @@ def latest_days(days: int) -> WindowSpec:
 
 
 def days_so_far() -> WindowSpec:
+    """All of a symbol's daily rows up to and including the current one."""
     return symbol_days().rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 

@@ -24,6 +24,7 @@ DEFAULT_LATENESS = "10 minutes"
 
 
 def tick_message(symbol: Column, price_token: Column, time_token: Column) -> Column:
+    """The bytes of one message, from a symbol and the JSON tokens of its price and time."""
     return json_object(symbol=text_token(symbol), price=price_token, timestamp=time_token).cast("binary")
 
 

@@ -90,9 +90,8 @@ def bad_prints(
 
     # The median lies between the extremes, so a tick that is close to both needs no median.
     neighbours = F.col("neighbours")
-    suspect = deviates("price", F.array_min(neighbours), threshold) | deviates(
-        "price", F.array_max(neighbours), threshold
-    )
+    least, greatest = F.array_min(neighbours), F.array_max(neighbours)
+    suspect = deviates("price", least, threshold) | deviates("price", greatest, threshold)
     count = F.size(neighbours)
     median = (F.get(neighbours, F.floor((count - 1) / 2)) + F.get(neighbours, F.floor(count / 2))) / 2
     return (

@@ -18,6 +18,7 @@ def time_text(text: str) -> str:
 
 
 def json_object(text: str) -> str:
+    """The text if it is a JSON object, else null. The next two functions read it under the name ``doc``."""
     return f"CASE WHEN json_valid({text}) THEN CASE WHEN json_type({text}) = 'OBJECT' THEN {text} END END"
 
 

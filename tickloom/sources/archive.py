@@ -35,6 +35,7 @@ def table_pattern(archive: str, table: str) -> str:
 
 
 def load(spark: SparkSession, archive: str, table: str) -> DataFrame:
+    """Read one of :data:`TABLES` as a batch."""
     return spark.read.schema(TABLES[table]).parquet(table_path(archive, table))
 
 

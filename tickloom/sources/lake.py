@@ -74,6 +74,7 @@ def write_bronze(bars: DataFrame, path: str) -> None:
 
 
 def read_bronze(spark: SparkSession, path: str, symbols: Sequence[str] | None = None) -> DataFrame:
+    """Read the bronze table, or only the folders of ``symbols``."""
     return read_symbol_table(spark, path, schemas.BRONZE, symbols)
 
 
@@ -88,6 +89,7 @@ def write_silver(daily: DataFrame, path: str) -> None:
 
 
 def read_silver(spark: SparkSession, path: str, symbols: Sequence[str] | None = None) -> DataFrame:
+    """Read the silver table, or only the folders of ``symbols``. A scan does not keep the written order."""
     return read_symbol_table(spark, path, schemas.SILVER, symbols)
 
 
@@ -102,5 +104,6 @@ def write_averages_csv(
 
 
 def read_averages_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read the moving averages that any of the averaging jobs wrote."""
     averages = spark.read.schema(schemas.AVERAGES).options(multiLine="true", **AVERAGES_CSV).csv(path)
     return averages.select("symbol", "window_start", "window_end", "avg_price", "tick_count")

@@ -20,6 +20,7 @@ class BatchId(NamedTuple):
 
 
 def start_stream(writer: DataStreamWriter, checkpoint: str | None, every: str | None) -> StreamingQuery:
+    """Start a batch ``every`` so often or, without an interval, work off what is available and end."""
     if not checkpoint:
         raise ValueError("a stream needs a checkpoint folder to resume from")
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
@@ -29,6 +30,7 @@ def start_stream(writer: DataStreamWriter, checkpoint: str | None, every: str |
 def append_to(
     rows: DataFrame, format: str, checkpoint: str | None, every: str | None, **options: str
 ) -> StreamingQuery:
+    """Start a stream into one of Spark's own sinks, which track what they have written."""
     return start_stream(rows.writeStream.format(format).options(**options), checkpoint, every)
 
 

@@ -19,8 +19,7 @@ from tickloom.sources.lake import write_averages_csv
 from tickloom.sources.stream_sinks import BatchId, append_to, for_each_batch, write_batch
 
 CANDLES = (
-    "symbol string, event_timestamp timestamp, open double, high double, low double, close double, "
-    "tick_count bigint"
+    "symbol string, event_timestamp timestamp, open double, high double, low double, close double, tick_count bigint"
 )
 SESSIONS = "symbol string, first_tick timestamp, last_tick timestamp, tick_count bigint, avg_price double"
 DISTINCT_TICKS = "symbol string, price double, timestamp double"

@@ -24,7 +24,10 @@ COMMANDS = [
     "publish {quote_responses} text:{out} --checkpoint {work}/c",
     "consume parquet:{tick_messages} {out} {work}/bad --checkpoint {work}/c --option maxFilesPerTrigger=1",
     "moving-average parquet:{tick_messages} {out} --checkpoint {work}/c --window 10min --read-skew 1min",
-    "deviation-alerts parquet:{tick_messages} {out} --checkpoint {work}/c",
+    *(
+        job + " parquet:{tick_messages} {out} --checkpoint {work}/c"
+        for job in ("deviation-alerts", "candles", "sessions", "deduplicate", "latest-prices", "topic-health")
+    ),
     "query top_movers {archive} --output {out}",
 ]
 

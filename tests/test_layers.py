@@ -100,6 +100,13 @@ def test_silver_is_left_alone_when_the_bronze_load_fails(spark, tmp_path):
     assert_rows(read_silver(spark, silver), [("A", date(2024, 1, 1), 2.0, 2.0, 1.0, None)])
 
 
+def test_silver_is_not_built_over_its_own_source(spark, tmp_path):
+    raw = deliver(tmp_path / "raw", "a.json", json_bar("A", "2024-01-01"))
+    with pytest.raises(ValueError, match="separate"):
+        run_silver(spark, raw, f"file:{tmp_path}")
+    assert (tmp_path / "raw" / "a.json").exists()
+
+
 def test_a_raw_folder_without_deliveries_gives_empty_tables(spark, tmp_path):
     raw = deliver(tmp_path / "raw", "a.csv.tmp", HEADER)
     run_bronze(spark, raw, str(tmp_path / "bronze"))

@@ -67,6 +67,25 @@ def test_topic_jobs_survive_restarts(spark, awkward_archive, tmp_path, name):
     assert_matches_sql(stored, awkward_archive, statement(name))
 
 
+@pytest.mark.parametrize("name", ["minute_candles_stream", "average_deviation_alerts_stream"])
+def test_read_skew_waits_for_a_partition_that_is_read_behind_the_others(spark, tmp_path, name):
+    job, schema = TOPIC_JOBS[name]
+    topic, target, checkpoint = tmp_path / "topic", str(tmp_path / "target"), str(tmp_path / "checkpoint")
+    in_reading_order = [(0, "10:01", 100), (0, "10:30", 100), (0, "10:30", 100), (1, "10:00", 50), (0, "12:00", 100)]
+    for offset, (partition, clock, price) in enumerate(in_reading_order):
+        time, file = at(f"2024-05-01 {clock}"), topic / f"{offset}.parquet"
+        write_table(file, "tick_messages", [(partition, offset, time, tick_bytes("A", price, seconds(time)))])
+        os.utime(file, (0, 1000 + offset))
+
+    messages = read_messages(spark, "parquet", {"path": str(topic), "maxFilesPerTrigger": "1"})
+    if job is alerts.run_deviation_alerts:
+        job(messages, target, checkpoint, rule=alerts.AlertRule(read_skew="1 hour")).awaitTermination()
+        assert_rows(read_table(spark, target, schema).select("log_offset", "avg_price"), [(0, 50.0)])
+    else:
+        job(messages, target, checkpoint, read_skew="1 hour").awaitTermination()
+        assert_rows(read_table(spark, target, schema).select("close"), [(50.0,), (100.0,), (100.0,)])
+
+
 def test_the_consumer_stores_every_message_once_in_one_of_two_tables(spark, awkward_archive, tmp_path):
     topic, checkpoint = tmp_path / "topic", tmp_path / "checkpoint"
     ticks, malformed = str(tmp_path / "ticks"), str(tmp_path / "malformed")

@@ -13,7 +13,7 @@ from tickloom.jobs import layers, maintenance, reporting, ticks
 from tickloom.queries.catalog import QUERIES, purpose
 from tickloom.session import build_session
 from tickloom.sources import raw_files
-from tickloom.sources.folders import batched_listing
+from tickloom.sources.folders import batched_listing, require_separate
 from tickloom.sources.lake import read_stored_bars
 from tickloom.sources.topic import read_messages
 from tickloom.streaming import alerts, tables, transport, windows
@@ -138,6 +138,7 @@ def compact(spark, args):
 @_command("lines", "target", "set_aside", mode=_MODE)
 def validate(spark, args):
     """accept sound CSV bars and quarantine the others"""
+    require_separate(spark, args.lines, args.target, args.set_aside)
     maintenance.run_csv_validation(spark.read.parquet(args.lines), args.target, args.set_aside, args.mode)
 
 
@@ -162,6 +163,7 @@ def restore(spark, args):
 @_command("ticks", "target")
 def backfill(spark, args):
     """recompute the sliding averages of the tick archive as CSV"""
+    require_separate(spark, args.ticks, args.target)
     ticks.run_average_backfill(spark.read.parquet(args.ticks), args.target)
 
 
@@ -174,6 +176,7 @@ def republish(spark, args):
 @_command("ticks", "topic", "target")
 def ticks_to_silver(spark, args):
     """build daily rows from the tick archive and the topic"""
+    require_separate(spark, args.ticks, args.target)
     ticks.run_ticks_to_silver(spark.read.parquet(args.ticks), _messages(spark, args, streaming=False), args.target)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from tickloom.operators.daily import daily_bars
 from tickloom.operators.stamps import with_event_time, with_ingestion_time
+from tickloom.sources.folders import require_separate
 from tickloom.sources.lake import read_stored_bars, write_bronze, write_silver
 from tickloom.sources.raw_files import read_bars_csv, read_typed_json_bars
 
@@ -18,6 +19,7 @@ def run_bronze(spark: SparkSession, source: str, target: str, at: datetime | Non
 
 def run_silver(spark: SparkSession, source: str, target: str) -> None:
     """Replace the silver table with the daily roll-up of the raw folder's ``*.json`` files."""
+    require_separate(spark, source, target)
     write_silver(daily_bars(read_typed_json_bars(spark, source)), target)
 
 
@@ -25,5 +27,6 @@ def run_bronze_to_silver(
     spark: SparkSession, source: str, bronze: str, silver: str, at: datetime | None = None
 ) -> None:
     """Load the raw folder into bronze and, only if that succeeds, rebuild silver from all of bronze."""
+    require_separate(spark, source, bronze, silver)
     run_bronze(spark, source, bronze, at)
     write_silver(daily_bars(read_stored_bars(spark, bronze)), silver)

@@ -11,7 +11,7 @@ from tickloom.operators.raw_bars import csv_bars
 from tickloom.operators.revisions import apply_corrections, current_bars, last_delivered_bars
 from tickloom.operators.stamps import with_trade_date
 from tickloom.quality.bar_feeds import accepted_bars, rejected_bars
-from tickloom.sources.folders import Folder
+from tickloom.sources.folders import require_separate
 from tickloom.sources.lake import for_symbol_folders, read_stored_bars, read_table, write_partitioned
 from tickloom.sources.upsert import upsert
 
@@ -37,9 +37,7 @@ def run_compaction(
 
     The source is only read, so a run that stops loses nothing. Point readers to the target afterwards.
     """
-    folders = [Folder(spark, path) for path in (source, target, keyless_target)]
-    if any(folders[place].overlaps(folders[place - 1]) for place in range(len(folders))):
-        raise ValueError("the source and the two targets must be separate folders")
+    require_separate(spark, source, target, keyless_target)
     stored = read_stored_bars(spark, source)
     write_partitioned(for_symbol_folders(current_bars(stored)), target, "symbol", mode, order=["event_timestamp"])
     stored.where(~is_keyed()).write.parquet(keyless_target, mode)

@@ -3,9 +3,11 @@
 from pyspark.sql import SparkSession
 
 from tickloom.analytics.summary import symbol_scorecard
+from tickloom.sources.folders import require_separate
 from tickloom.sources.lake import read_stored_bars
 
 
 def run_analytics(spark: SparkSession, source: str, target: str, mode: str = "errorifexists") -> None:
     """Write the scorecard of every symbol in the stored bars at ``source``."""
+    require_separate(spark, source, target)
     symbol_scorecard(read_stored_bars(spark, source)).write.parquet(target, mode)

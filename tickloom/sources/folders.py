@@ -2,6 +2,7 @@
 
 import time
 from contextlib import AbstractContextManager
+from itertools import permutations
 
 from pyspark.sql import SparkSession
 
@@ -52,10 +53,9 @@ class Folder:
         if not self._system.rename(self._child(name), self._child(new_name)):
             raise OSError(f"cannot rename {name} to {new_name} in {self._path}")
 
-    def overlaps(self, other: "Folder") -> bool:
-        """True if the two folders are the same, or one lies inside the other."""
-        own, theirs = (f"{folder._system.makeQualified(folder._path)}/" for folder in (self, other))
-        return own.startswith(theirs) or theirs.startswith(own)
+    def address(self) -> str:
+        """The full URI, ending in a slash."""
+        return str(self._system.makeQualified(self._path)).rstrip("/") + "/"
 
     def date_in_order(self, names: list[str]) -> bool:
         """Give files rising modification times; false where the store ignores them, as object stores do."""
@@ -66,3 +66,11 @@ class Folder:
             if self._system.getFileStatus(file).getModificationTime() != second * 1000:
                 return False
         return True
+
+
+def require_separate(spark: SparkSession, *paths: str) -> None:
+    """Refuse paths of which one is, or lies inside, another: replacing a target must never remove a source."""
+    addresses = [Folder(spark, path).address() for path in paths]
+    for outer, inner in permutations(addresses, 2):
+        if inner.startswith(outer):
+            raise ValueError(f"{outer} and {inner} must be separate folders")

@@ -13,7 +13,8 @@ from tests.comparing import assert_matches_sql, assert_rows, run_sql
 from tickloom.analytics.intraday import vwap_through_day
 from tickloom.analytics.price_moves import price_moves
 from tickloom.operators.asof import attach_latest_bar
-from tickloom.operators.averages import time_weighted_price, trailing_average
+from tickloom.operators.averages import time_weighted_price
+from tickloom.operators.trailing import trailing_average
 from tickloom.plans import lookup
 from tickloom.plans.ranking import with_global_rank
 from tickloom.plans.slicing import Slicer

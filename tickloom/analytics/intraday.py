@@ -11,7 +11,7 @@ from tickloom.functions.times import Duration, bucket_start, floor_to, micros, u
 from tickloom.operators.revisions import current_bars
 from tickloom.operators.stamps import with_trade_date
 from tickloom.operators.ticks import TICK_ORDER, usable_ticks
-from tickloom.plans.slicing import Slicer
+from tickloom.plans.slicing import Slicer, with_carried_totals
 from tickloom.schemas import PRICES
 
 
@@ -97,22 +97,16 @@ def vwap_through_day(bars: DataFrame, slice_rows: int | None = None) -> DataFram
     The running sums restart in every slice; the totals of the day's earlier slices are added to them.
     """
     slicer = Slicer.fit(bars, ["symbol"], ["event_timestamp"], slice_rows)
-    bars, part = slicer.assign(bars), ["symbol", "date", "slice"]
-    sums = {"day_volume": F.sum("volume"), "day_turnover": F.sum(F.col("close") * F.col("volume"))}
-    so_far = Window.partitionBy(*part).orderBy("event_timestamp").rowsBetween(Window.unboundedPreceding, 0)
+    bars, day = slicer.assign(bars), ["symbol", "date"]
+    summands = {"day_volume": F.col("volume"), "day_turnover": F.col("close") * F.col("volume")}
+    so_far = Window.partitionBy(*day, "slice").orderBy("event_timestamp").rowsBetween(Window.unboundedPreceding, 0)
     running = with_trade_date(_traded_bars(bars, "slice"))
-    running = running.withColumns({name: total.over(so_far) for name, total in sums.items()})
+    running = running.withColumns({name: F.sum(value).over(so_far) for name, value in summands.items()})
     if slicer.cuts is not None:
-        earlier = Window.partitionBy("symbol", "date").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-        # A row is left only where a cut divides a day, so there are no more rows than cuts.
-        carried = (
-            with_trade_date(_traded_bars(bars.where(F.col("last_slice") > 0), "slice"))
-            .groupBy(*part)
-            .agg(*(F.sum(total).over(earlier).alias(f"earlier_{name}") for name, total in sums.items()))
-            .where(F.col("earlier_day_volume").isNotNull())
-        )
-        running = running.join(F.broadcast(carried), part, "left")
-        running = running.withColumns({name: F.col(name) + F.zeroifnull(f"earlier_{name}") for name in sums})
+        cut_symbols = with_trade_date(_traded_bars(bars.where(F.col("last_slice") > 0), "slice"))
+        earlier = {f"earlier_{name}": (F.sum, value) for name, value in summands.items()}
+        running = with_carried_totals(running, cut_symbols, day, earlier)
+        running = running.withColumns({name: F.col(name) + F.zeroifnull(f"earlier_{name}") for name in summands})
     vwap = F.try_divide("day_turnover", "day_volume")
     return running.select("symbol", "event_timestamp", "close", "day_volume", vwap.alias("vwap"))
 

@@ -109,73 +109,6 @@ def windows_with_late_ticks(
     )
 
 
-def trailing_average(ticks: DataFrame, span: Duration = DEFAULT_WINDOW, slice_rows: int | None = None) -> DataFrame:
-    """For every usable tick: count, mean, low and high of its symbol's prices in the ``span`` ending at it.
-
-    A symbol with more ticks than one task should sort is first reduced to one row per instant, of which a span
-    can hold only so many, and its ticks then look up their instant.
-    """
-    slicer = Slicer.fit(ticks, ["symbol"], TICK_ORDER, slice_rows)
-    ticks = slicer.assign(usable_ticks(ticks))
-    busy, price = F.col("last_slice") > 0, F.col("price")
-    mean = (F.col("price_sum") / F.col("tick_count")).alias("avg_price")
-    columns = ["tick_id", "symbol", "event_timestamp", "tick_count", mean, "low_price", "high_price"]
-
-    spans = _with_span_totals(ticks.where(~busy), micros(span), F.lit(1), price, price, price).select(*columns)
-    if slicer.cuts is None:
-        return spans
-    return spans.union(_with_span_totals_by_instant(ticks.where(busy), micros(span)).select(*columns))
-
-
-def _with_span_totals_by_instant(ticks: DataFrame, span: int) -> DataFrame:
-    """The slice is part of the join key, so that ticks piled on one instant still spread over tasks."""
-    measures = {"ticks": F.count("*"), "total": F.sum("price"), "low": F.min("price"), "high": F.max("price")}
-    instants = ticks.groupBy("symbol", "event_timestamp").agg(
-        *(measure.alias(name) for name, measure in measures.items()),
-        F.min("slice").alias("from_slice"),
-        F.max("slice").alias("to_slice"),
-    )
-    spans = _with_span_totals(instants, span, *map(F.col, measures))
-    spans = spans.withColumn("slice", F.explode(F.sequence("from_slice", "to_slice")))
-    return ticks.join(spans, ["event_timestamp", "symbol", "slice"])
-
-
-def _with_span_totals(rows: DataFrame, span: int, count: Column, total: Column, low: Column, high: Column) -> DataFrame:
-    """Combine the four measures over the ``span`` microseconds that end at each row.
-
-    A range frame would rescan the span for every row. Instead time is cut into blocks as long as the span,
-    which makes every span the head of one block plus the tail of the block before. Each row is repeated one
-    span later, where it expires; a forward and a backward running total in the block give head and tail.
-    """
-    expiry = F.col("is_expiry")
-    moments = (
-        rows.withColumn("is_expiry", F.explode(F.array(F.lit(False), F.lit(True))))
-        .withColumn("at", F.unix_micros("event_timestamp") + F.when(expiry, span).otherwise(0))
-        .withColumn("block", floor_to(F.col("at"), span))
-        .withColumn("block_hash", F.hash("symbol", "block"))
-    )
-    # The hash is redundant, but as the first key it lets Spark sort by prefix instead of comparing whole rows.
-    block = Window.partitionBy("block_hash", "symbol", "block")
-    up_to_now = block.orderBy("at")
-    expiring_later = block.orderBy(F.desc("at"), expiry).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    def head(aggregate, measure: Column) -> Column:
-        return aggregate(F.when(~expiry, measure)).over(up_to_now)
-
-    def tail(aggregate, measure: Column) -> Column:
-        return aggregate(F.when(expiry, measure)).over(expiring_later)
-
-    totalled = moments.withColumns(
-        {
-            "tick_count": head(F.sum, count) + F.zeroifnull(tail(F.sum, count)),
-            "price_sum": head(F.sum, total) + F.zeroifnull(tail(F.sum, total)),
-            "low_price": F.least(head(F.min, low), tail(F.min, low)),
-            "high_price": F.greatest(head(F.max, high), tail(F.max, high)),
-        }
-    )
-    return totalled.where(~expiry).withColumn("event_timestamp", F.timestamp_micros("at"))
-
-
 def time_weighted_price(ticks: DataFrame, max_hold: Duration = "5 minutes", slice_rows: int | None = None) -> DataFrame:
     """Each symbol's hourly mean price, weighted by how long a price held: until the next tick or ``max_hold``.
 

@@ -7,10 +7,10 @@ a few rows per slice. Their results do not depend on where the cuts fall.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.plans.barrier import with_columns_once
@@ -84,3 +84,26 @@ class Slicer:
             passed = F.get("cut_points", further - 1) <= F.struct(*self.order)
             sliced = with_columns_once(sliced, slice=F.when(passed, further).otherwise(F.col("slice")))
         return sliced.drop(*self.cuts.columns)
+
+
+def with_carried_totals(
+    rows: DataFrame,
+    source: DataFrame,
+    series: Sequence[str],
+    totals: Mapping[str, tuple[Callable[[Column], Column], Column]],
+    backwards: bool = False,
+) -> DataFrame:
+    """Give sliced ``rows`` what a running total has reached when it enters their slice; null in the first slice.
+
+    ``totals`` maps each new column to a sum, minimum or maximum and the value of ``source`` that it is taken of.
+    The carried rows are broadcast, since there is one only where a cut divides a series.
+    """
+    order = F.desc("slice") if backwards else F.asc("slice")
+    passed = Window.partitionBy(*series).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        source.groupBy(*series, "slice")
+        .agg(*(total(value).alias(name) for name, (total, value) in totals.items()))
+        .withColumns({name: total(F.col(name)).over(passed) for name, (total, _) in totals.items()})
+        .where(F.coalesce(*totals).isNotNull())
+    )
+    return rows.join(F.broadcast(carried), [*series, "slice"], "left")

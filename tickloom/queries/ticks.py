@@ -7,6 +7,7 @@ from tickloom.analytics.price_moves import price_moves
 from tickloom.jobs.ticks import run_average_backfill
 from tickloom.operators import averages
 from tickloom.operators.asof import attach_latest_bar
+from tickloom.operators.trailing import trailing_average
 from tickloom.plans.workspace import new_workspace
 from tickloom.queries import sql
 from tickloom.sources.archive import load
@@ -44,7 +45,7 @@ WHERE late_count > 0"""
 
 def trailing_average_per_tick(spark: SparkSession, archive: str) -> DataFrame:
     """For every tick, the mean and range of its symbol's prices in the five minutes that end at it."""
-    return averages.trailing_average(_ticks(spark, archive))
+    return trailing_average(_ticks(spark, archive))
 
 
 TRAILING_AVERAGE_PER_TICK_SQL = f"""

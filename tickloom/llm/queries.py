@@ -4,15 +4,18 @@ The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, q
 (item_id, text) and ``pages`` (page_id, url, html).
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm.decontamination import contamination_report
 from tickloom.llm.exact_dedup import exact_copies, normalised_sha256
+from tickloom.llm.language_model import score_texts, train_language_model
 from tickloom.llm.line_dedup import deduplicate_lines
 from tickloom.llm.mixing import mixing_plan
 from tickloom.llm.quality import fit_quality_model, score_quality
+from tickloom.llm.secret_scan import find_secrets, train_secret_tagger
 from tickloom.llm.simhash import near_copies
+from tickloom.llm.site_templates import extract_main_text
 from tickloom.llm.text import in_fold
 
 _LOWERED_SQL = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
@@ -102,3 +105,35 @@ WINDOW same AS (PARTITION BY lowered)
 def source_mixture(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's chance and fate in a sample of half the tokens that lifts rare sources, languages and topics."""
     return mixing_plan(read_table(spark, corpus_dir, "documents")).drop("text_hash")
+
+
+def language_model_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's log10 probability under a model and a baseline that never saw the held-out seventh."""
+    docs = read_table(spark, corpus_dir, "documents")
+    held_out = in_fold("doc_id", 7, 2)
+    scored = score_texts(docs, train_language_model(docs.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.drop("doc_id").columns)
+
+
+def secret_spans(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of those that the patterns found."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    docs = read_table(spark, corpus_dir, "documents")
+    patterns = ("assign", "access", "hex")
+    return find_secrets(docs, train_secret_tagger(docs)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in patterns),
+        F.sha2(listed(of_kinds(*patterns)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def page_texts(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each page's article as plain text, without its site's template."""
+    return extract_main_text(read_table(spark, corpus_dir, "pages"))

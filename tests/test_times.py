@@ -11,6 +11,15 @@ TIME_TEXTS = {
     "2024-01-01T10:00:00.25Z": at("2024-01-01 10:00:00.25"),
     "2024-01-01T23:30:00-05:00": at("2024-01-02 04:30"),
     "2024-03-10 02:30:00": at("2024-03-10 02:30"),
+    "2024-01-01 09:30": at("2024-01-01 09:30"),
+    "2024-4-1 9:5:7": at("2024-04-01 09:05:07"),
+    " 2024-4-1\t": at("2024-04-01"),
+    " 2024-04-01T09:05:07.5 ": at("2024-04-01 09:05:07.5"),
+    "2024-04-01 09:05+0530": at("2024-04-01 03:35"),
+    "2024-04-01 09:05 UTC": at("2024-04-01 09:05"),
+    "2024-04-01 05:05:07 America/New_York": at("2024-04-01 09:05:07"),
+    "2023-11-05 01:30:00 America/New_York": at("2023-11-05 05:30"),
+    **dict.fromkeys(["2024-04-01 09:05 Nowhere/Land", "2024-04-01 09:05:07 PM", "2024-04-01 09", "2024-04-01 9:60"]),
     **dict.fromkeys(["2024-02-30", "0000-01-01", "2024-01-01 24:00:00"]),
     **dict.fromkeys(["01/02/2024", "1600000000", "2024", "10:00:00", "", None]),
 }

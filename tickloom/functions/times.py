@@ -1,6 +1,6 @@
 """Time expressions. All work on epoch microseconds, so none depends on the session's time zone."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 
 import pandas as pd
 from pyspark.sql import Column
@@ -18,9 +18,11 @@ EPOCH_SECONDS_LIMIT = 1e10
 # A timestamp holds 64 bits of microseconds.
 _REPRESENTABLE_SECONDS = 9 * 10**12
 
-_DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
-_CLOCK = r"[T ]\d{2}:\d{2}:\d{2}(?:\.\d+)?"
-_ZONE = r"(?:Z|[+-]\d{2}:\d{2})"
+_DATE = r"(?!0000)\d{4}-\d\d?-\d\d?"
+_MINUTE = r"\d\d?:\d\d?"
+_SECOND = r":\d\d?(?:\.\d+)?"
+_ZONE = r"[+-]\d\d?(?::?\d\d)?|[A-Za-z][\w/:+-]*+"
+_ANY_SPELLING = rf"^\s*+({_DATE})(?:(?:T| ++)({_MINUTE})({_SECOND})?)?\s*+({_ZONE})?\s*+\z"
 
 
 def micros(duration: Duration) -> int:
@@ -33,6 +35,11 @@ def interval(duration: Duration) -> str:
     return f"{micros(duration)} microseconds"
 
 
+def as_instant(time: datetime) -> datetime:
+    """Take a time without a zone as UTC, where Python and Spark would take the machine's zone."""
+    return time if time.tzinfo else time.replace(tzinfo=timezone.utc)
+
+
 def shifted(instant: Column | str, by_micros: int) -> Column:
     return F.timestamp_micros(F.unix_micros(instant) + by_micros)
 
@@ -47,11 +54,14 @@ def bucket_start(instant: Column | str, length: Duration) -> Column:
     return F.timestamp_micros(floor_to(F.unix_micros(instant), micros(length)))
 
 
+def bucket_number(instant: Column | str, length: Duration) -> Column:
+    """How many whole buckets of the given length lie between the epoch and ``instant``; negative before it."""
+    return F.call_function("div", floor_to(F.unix_micros(instant), micros(length)), F.lit(micros(length)))
+
+
 def utc_date(instant: Column | str) -> Column:
     """The calendar date in UTC, where ``to_date`` would follow the session's zone."""
-    day = micros("1 day")
-    days = F.call_function("div", floor_to(F.unix_micros(instant), day), F.lit(day))
-    return F.date_from_unix_date(days.cast("int"))
+    return F.date_from_unix_date(bucket_number(instant, "1 day").cast("int"))
 
 
 def epoch_seconds(instant: Column | str) -> Column:
@@ -83,15 +93,21 @@ def from_epoch_seconds(number: Column | str) -> Column:
 
 
 def parse_time_text(column: Column | str) -> Column:
-    """Read an ISO date or date-time, taken as UTC unless it names an offset; any other text gives null.
+    """Read a year-first date or date-time, taken as UTC unless it names an offset or zone; other text gives null.
 
-    The shape is checked first because Spark's cast also accepts text that is no bar time: it reads
-    ``171440`` as a year and ``10:00:00`` as a time of the current day.
+    Seconds and leading zeros may be missing, and padding is ignored. A clock time that a zone has twice is the earlier
+    one. The shape is checked first because Spark's cast also accepts text that is no bar time: it reads ``171440``
+    as a year and ``10:00:00`` as a time of the current day.
     """
     text = as_column(column)
+
+    def part(group: int, default: str | None) -> Column:
+        return F.coalesce(F.nullif(F.regexp_extract(text, _ANY_SPELLING, group), F.lit("")), F.lit(default))
+
+    # The first two cases spare the usual spellings from being taken apart.
     with_zone = (
-        F.when(text.rlike(rf"^{_DATE}{_CLOCK}{_ZONE}\z"), text)
-        .when(text.rlike(rf"^{_DATE}{_CLOCK}\z"), F.concat(text, F.lit("Z")))
-        .when(text.rlike(rf"^{_DATE}\z"), F.concat(text, F.lit("T00:00:00Z")))
+        F.when(text.rlike(rf"^{_DATE}[T ]{_MINUTE}{_SECOND}\z"), F.concat(text, F.lit("Z")))
+        .when(text.rlike(rf"^{_DATE}[T ]{_MINUTE}{_SECOND}(?:{_ZONE})\z"), text)
+        .otherwise(F.concat(part(1, None), F.lit("T"), part(2, "0:0"), part(3, ":0"), part(4, "Z")))
     )
     return with_zone.try_cast("timestamp")

@@ -12,60 +12,64 @@ from tickloom.schemas import PRICES
 CSV_FIELDS = ("symbol", "timestamp", *PRICES)
 JSON_MEASURES = ("high", "low", "close", "volume")
 
-# Prices are split off as text and typed afterwards, because the CSV reader would take "4d" or "0x1p3".
-CSV_SCHEMA = ", ".join(f"{field} string" for field in CSV_FIELDS)
+# A number's form is checked before the cast, which would also take "4d" or "0x1p3".
 _CSV_NUMBER = r"^\s*+(?:[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+|NaN|-?Inf)\s*+\z"
 
-# A line with more fields than maxColumns fails the load, but a still higher limit slows the opening of files.
-CSV_DIALECT = {"mode": "PERMISSIVE", "escape": '"', "maxColumns": str(2**17)}
+# A field with its comma. Quotes count only if they enclose the whole field, and are doubled inside it.
+_CSV_FIELD = r'(?:"((?:[^"]++|"")*+)"|([^,]*+)),'
 
 # The order in which archived lines were delivered.
 DELIVERY_ORDER = ("landed_at", "file_id", "line_no")
 
 
-def _is_filled(line: Column) -> Column:
+def is_filled(line: Column) -> Column:
     return line.rlike(r"[^ \t]")
 
 
 def is_csv_bar() -> Column:
     """True for an archived line that a load takes as a CSV bar."""
-    return F.col("file_name").endswith(".csv") & (F.col("line_no") != 1) & _is_filled(F.col("line"))
+    return F.col("file_name").endswith(".csv") & (F.col("line_no") != 1) & is_filled(F.col("line"))
 
 
 def is_json_bar() -> Column:
     """True for an archived line that a load takes as a JSON bar."""
-    return F.col("file_name").endswith(".json") & _is_filled(F.col("line"))
+    return F.col("file_name").endswith(".json") & is_filled(F.col("line"))
 
 
-def csv_fields() -> Column:
-    """The six fields of ``line``, as text."""
-    return F.from_csv("line", CSV_SCHEMA, CSV_DIALECT)
+def with_csv_fields(lines: DataFrame) -> DataFrame:
+    """Add the first six fields of ``line`` as text, null where empty or missing. The rest is never taken apart."""
+    line, count = F.col("line"), len(CSV_FIELDS)
+    head = F.regexp_extract(F.concat(line, F.lit(",")), f"^(?:{_CSV_FIELD}){{1,{count}}}", 0)
+    quoted, bare = (F.regexp_extract_all(head, F.lit(_CSV_FIELD), group) for group in (1, 2))
+    unquoted = F.zip_with(quoted, bare, lambda inner, plain: F.concat(F.replace(inner, F.lit('""'), F.lit('"')), plain))
+    split = lines.withColumn("fields", F.when(line.contains('"'), unquoted).otherwise(F.split(line, ",", count + 1)))
+    fields = {name: F.nullif(F.get("fields", place), F.lit("")) for place, name in enumerate(CSV_FIELDS)}
+    return split.withColumns(fields).drop("fields")
 
 
 def _csv_number(text: Column) -> Column:
     return F.when(text.rlike(_CSV_NUMBER), text).try_cast("double")
 
 
-def type_csv_fields(fields: DataFrame) -> DataFrame:
-    """Convert the four prices from text."""
-    return fields.withColumns({price: _csv_number(F.col(price)) for price in PRICES})
+def _csv_prices() -> dict[str, Column]:
+    return {price: _csv_number(F.col(price)) for price in PRICES}
+
+
+def parse_csv_lines(lines: DataFrame) -> DataFrame:
+    """One bar for every ``line`` that is not blank, its ``timestamp`` still as text."""
+    return with_csv_fields(lines.where(is_filled(F.col("line")))).withColumns(_csv_prices())
 
 
 def with_csv_bar(lines: DataFrame) -> DataFrame:
     """Add ``symbol``, ``event_timestamp`` and the four prices that ``line`` holds."""
-    fields = F.col("fields")
-    return with_columns_once(
-        lines.withColumn("fields", csv_fields()),
-        symbol=fields["symbol"],
-        event_timestamp=parse_time_text(fields["timestamp"]),
-        **{price: _csv_number(fields[price]) for price in PRICES},
-    ).drop("fields")
+    typed = {"symbol": F.col("symbol"), "event_timestamp": parse_time_text("timestamp"), **_csv_prices()}
+    return with_columns_once(with_csv_fields(lines), **typed).drop("timestamp")
 
 
 def with_json_bar(lines: DataFrame) -> DataFrame:
     """Add ``symbol``, ``event_timestamp``, ``high``, ``low``, ``close`` and ``volume`` that ``line`` holds.
 
-    The time may be ISO text or epoch seconds. A line that is no JSON object gives only nulls.
+    The time may be time text or epoch seconds. A line that is no JSON object gives only nulls.
     """
     tokens, seconds = F.col("tokens"), F.col("time_number")
     split = lines.withColumn("tokens", json_tokens("line", ("symbol", "timestamp", *JSON_MEASURES)))
@@ -87,7 +91,7 @@ def with_json_bar(lines: DataFrame) -> DataFrame:
 
 def parse_json_lines(lines: DataFrame) -> DataFrame:
     """One bar for every ``line`` that is not blank."""
-    return with_json_bar(lines.where(_is_filled(F.col("line"))))
+    return with_json_bar(lines.where(is_filled(F.col("line"))))
 
 
 def csv_bars(archived_lines: DataFrame) -> DataFrame:

@@ -1,16 +1,16 @@
 """The time columns that ticks and bars gain on their way into the lake."""
 
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, TimestampType
 
-from tickloom.functions.times import from_epoch_seconds, parse_time_text, utc_date
+from tickloom.functions.times import as_instant, from_epoch_seconds, parse_time_text, utc_date
 
 
 def with_event_time(rows: DataFrame, column: str = "timestamp") -> DataFrame:
-    """Add ``event_timestamp`` from ISO text or epoch seconds. An unreadable time is null; its row stays."""
+    """Add ``event_timestamp`` from time text or epoch seconds. An unreadable time is null; its row stays."""
     data_type = rows.schema[column].dataType
     if isinstance(data_type, TimestampType):
         instant = F.col(column)
@@ -23,9 +23,7 @@ def with_event_time(rows: DataFrame, column: str = "timestamp") -> DataFrame:
 
 def with_ingestion_time(rows: DataFrame, at: datetime | None = None) -> DataFrame:
     """Give all rows of a load one ``ingestion_timestamp``: ``at`` (UTC if it has no zone), or the present."""
-    if at is not None and at.tzinfo is None:
-        at = at.replace(tzinfo=timezone.utc)
-    return rows.withColumn("ingestion_timestamp", F.current_timestamp() if at is None else F.lit(at))
+    return rows.withColumn("ingestion_timestamp", F.current_timestamp() if at is None else F.lit(as_instant(at)))
 
 
 def with_trade_date(rows: DataFrame) -> DataFrame:

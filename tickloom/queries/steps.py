@@ -36,8 +36,7 @@ READ_BARS_JSON_SQL = f"WITH {sql.JSON_BARS} SELECT symbol, event_timestamp, high
 def with_event_time(spark: SparkSession, archive: str) -> DataFrame:
     """The time text of every CSV bar beside the instant that it is read as."""
     lines = load(spark, archive, "csv_bar_lines").where(raw_bars.is_csv_bar())
-    time_text = raw_bars.csv_fields()["timestamp"].alias("timestamp")
-    return stamps.with_event_time(lines.select("file_id", "line_no", time_text))
+    return stamps.with_event_time(raw_bars.with_csv_fields(lines).select("file_id", "line_no", "timestamp"))
 
 
 WITH_EVENT_TIME_SQL = f"""

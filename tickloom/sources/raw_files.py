@@ -1,20 +1,62 @@
 """The raw folder, into which the two bar feeds deliver ``*.csv`` and ``*.json`` files.
 
 A delivery is a file, or a folder of that name that holds its lines. Other names, such as the ``*.tmp`` of an
-unfinished upload, are ignored.
+unfinished upload, are ignored. Lines end in LF or CRLF. They are read as plain text and then go through the same
+parsers as archived lines, so no line can fail a load or be skipped for what it holds.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickloom.operators.raw_bars import CSV_DIALECT, CSV_FIELDS, CSV_SCHEMA, parse_json_lines, type_csv_fields
+from tickloom.operators.raw_bars import CSV_FIELDS, is_filled, parse_csv_lines, parse_json_lines
+from tickloom.sources.file_streams import file_stream
 from tickloom.sources.folders import Folder, batched_listing, parallel_writes
 
 # In a restored delivery's path, this is followed by <landing time in microseconds>_<file id>_<part>_<file name>.
 _RESTORED = "/delivery="
 
-# By default a stream overlooks a new file that is dated a week before the newest, such as a dated copy.
-_ANY_AGE = {"maxFileAge": "36500d"}
+# By default a lone carriage return would end a line too.
+_LINE_END = {"lineSep": "\n"}
+
+
+def read_bars_csv(spark: SparkSession, folder: str, with_order: bool = False) -> DataFrame:
+    """Read ``*.csv`` as ``symbol, timestamp, open, high, low, close``, the time still as text.
+
+    Each file's first line is skipped and fields bind by position. A bad field becomes null and its row stays.
+    ``with_order`` adds ``delivered``, a struct that sorts bars by ``landed_at``, file and line.
+    """
+    return _csv_bars(_read_lines(spark, folder, "*.csv"), _delivery_order() if with_order else {})
+
+
+def read_typed_json_bars(spark: SparkSession, folder: str, with_order: bool = False) -> DataFrame:
+    """Read ``*.json`` as bars of fixed types, so that one odd value cannot change a whole column's type."""
+    return _json_bars(_read_lines(spark, folder, "*.json"), _delivery_order() if with_order else {})
+
+
+def read_json_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ``line`` of ``*.json`` that is not blank."""
+    return _read_lines(spark, folder, "*.json").select(_bare_line()).where(is_filled(F.col("line")))
+
+
+def read_bars_json(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame:
+    """Read ``*.json`` with Spark's own lenient reader, for exploring a feed. Inference costs an extra scan."""
+    reader = spark.read.format("json").options(**_LINE_END)
+    return _read_deliveries(spark, reader.schema(schema) if schema else reader, folder, "*.json")
+
+
+def watch_bars_csv(spark: SparkSession, folder: str, **options: str) -> DataFrame:
+    """:func:`read_bars_csv` as a stream of new files, with the origin of each row."""
+    return _csv_bars(file_stream(spark, "text", "line string", _LINE_END | options).load(f"{folder}/*.csv"), _origin())
+
+
+def watch_typed_json_bars(spark: SparkSession, folder: str, **options: str) -> DataFrame:
+    """:func:`read_typed_json_bars` as a stream of new files, with the origin of each row."""
+    lines = file_stream(spark, "text", "line string", _LINE_END | options).load(f"{folder}/*.json")
+    return _json_bars(lines, _origin())
 
 
 def _read_deliveries(spark: SparkSession, reader: DataFrameReader, folder: str, pattern: str) -> DataFrame:
@@ -26,50 +68,67 @@ def _read_deliveries(spark: SparkSession, reader: DataFrameReader, folder: str,
         return reader.load(f"{folder}/{pattern}" if raw.holds(pattern) else [])
 
 
-def read_bars_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Read ``*.csv`` as ``symbol, timestamp, open, high, low, close``, the time still as text.
+def _read_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    reader = spark.read.format("text").schema("line string").options(**_LINE_END)
+    return _read_deliveries(spark, reader, folder, pattern)
 
-    Each file's header is skipped and fields bind by position. A bad field becomes null and its row stays.
-    """
-    reader = spark.read.format("csv").schema(CSV_SCHEMA).options(header="true", **CSV_DIALECT)
-    return type_csv_fields(_read_deliveries(spark, reader, folder, "*.csv"))
 
+def _bare_line() -> Column:
+    line = F.col("line")
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line")
 
-def read_bars_json(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame:
-    """Read ``*.json`` with whatever fields it has, for exploring a feed. Inference costs an extra scan."""
-    reader = spark.read.format("json")
-    return _read_deliveries(spark, reader.schema(schema) if schema else reader, folder, "*.json")
 
+def _json_bars(scan: DataFrame, extras: dict[str, Column]) -> DataFrame:
+    return parse_json_lines(scan.withColumns(extras).select(*extras, _bare_line())).drop("line")
 
-def read_typed_json_bars(spark: SparkSession, folder: str) -> DataFrame:
-    """Read ``*.json`` as bars of fixed types, so that one odd value cannot change a whole column's type."""
-    lines = _read_deliveries(spark, spark.read.format("text").schema("line string"), folder, "*.json")
-    return parse_json_lines(lines).drop("line")
 
+def _csv_bars(scan: DataFrame, extras: dict[str, Column]) -> DataFrame:
+    in_first_block = F.col("_metadata.file_block_start") == 0
+    opening = F.when(in_first_block, F.xxhash64("_metadata.file_path").bitwiseOR(1)).otherwise(0)
+    lines = scan.withColumns(extras).select(*extras, _bare_line(), opening.alias("opening"))
+    return parse_csv_lines(lines.mapInArrow(_skip_first_lines, lines.drop("opening").schema)).drop("line")
 
-def watch_bars_csv(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """:func:`read_bars_csv` as a stream of new files, with the origin of each row."""
-    reader = spark.readStream.schema(CSV_SCHEMA).options(header="true", **(CSV_DIALECT | _ANY_AGE | options))
-    return type_csv_fields(reader.csv(f"{folder}/*.csv").withColumns(_origin()))
 
+def _skip_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop the row with which a task enters the first block of a file; ``opening`` is 0 in all other blocks.
 
-def watch_typed_json_bars(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """:func:`read_typed_json_bars` as a stream of new files, with the origin of each row."""
-    lines = spark.readStream.schema("line string").options(**(_ANY_AGE | options)).text(f"{folder}/*.json")
-    return parse_json_lines(lines.withColumns(_origin())).drop("line")
+    Spark's CSV reader could skip a header as well, but it also skips lines of control characters, and takes the
+    second line for the header if the first is blank.
+    """
+    previous = 0
+    for batch in batches:
+        opening = np.append(previous, batch["opening"].to_numpy())
+        previous = opening[-1]
+        yield batch.drop_columns("opening").filter((opening[1:] == 0) | (opening[1:] == opening[:-1]))
 
 
-def _origin() -> dict[str, Column]:
-    """``file_id`` and ``landed_at``: the archived ones for a restored file, else its path's hash and its age."""
+def _restored(place: int) -> Column:
+    """One of the numbers in a restored delivery's name; null for any other file."""
     path = F.col("_metadata.file_path")
     name = F.when(path.contains(_RESTORED), F.substring_index(path, _RESTORED, -1))
-    landed, file_id = (F.get(F.split(name, "_", 3), place).try_cast("bigint") for place in (0, 1))
+    return F.get(F.split(name, "_", 4), place).try_cast("bigint")
+
+
+def _origin() -> dict[str, Column]:
+    """``file_id`` and ``landed_at``: the archived ones for a restored file, else its path's hash and its age."""
     return {
-        "file_id": F.coalesce(file_id, F.xxhash64(path)),
-        "landed_at": F.coalesce(F.timestamp_micros(landed), F.col("_metadata.file_modification_time")),
+        "file_id": F.coalesce(_restored(1), F.xxhash64("_metadata.file_path")),
+        "landed_at": F.coalesce(F.timestamp_micros(_restored(0)), F.col("_metadata.file_modification_time")),
     }
 
 
+def _delivery_order() -> dict[str, Column]:
+    origin = _origin()
+    order = F.struct(
+        origin["landed_at"].alias("landed_at"),
+        origin["file_id"].alias("file_id"),
+        _restored(2).alias("part"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("serial"),
+    )
+    return {"delivered": order}
+
+
 def restore_raw_files(lines: DataFrame, folder: str, headed: bool = False, lines_per_part: int = 500_000) -> None:
     """Add archived deliveries (``file_id, line_no, file_name, landed_at, line``) to a raw folder.
 
@@ -87,7 +146,7 @@ def restore_raw_files(lines: DataFrame, folder: str, headed: bool = False, lines
     rows = lines.select(name.alias("delivery"), line_no, line).repartition("delivery")
     if headed:
         opens_part = F.row_number().over(Window.partitionBy("delivery").orderBy(line_no != 1, line_no)) == 1
-        header = F.when((line_no == 1) & line.rlike(r"\w"), line).otherwise(",".join(CSV_FIELDS))
+        header = F.when(line_no == 1, line).otherwise(",".join(CSV_FIELDS))
         header_and_line = F.array(F.when(F.col("opens_part"), header), F.when(line_no != 1, line))
         rows = (
             rows.withColumn("opens_part", opens_part)
@@ -97,6 +156,8 @@ def restore_raw_files(lines: DataFrame, folder: str, headed: bool = False, lines
         )
     else:
         rows = rows.sortWithinPartitions("delivery", "line_no")
-    writer = rows.select("delivery", "line").write.mode("append").option("maxRecordsPerFile", 0)
+    # Readers take one carriage return before the line feed as part of the line end.
+    protected = F.when(line.endswith("\r"), F.concat(line, F.lit("\r"))).otherwise(line)
+    writer = rows.select("delivery", protected).write.mode("append").option("maxRecordsPerFile", 0)
     with parallel_writes(lines.sparkSession):
         writer.partitionBy("delivery").text(folder)

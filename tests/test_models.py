@@ -161,18 +161,27 @@ def test_segments_of_mostly_identical_symbols(spark, prices, segments):
     assert_well_segmented(segment_symbols(with_daily_return(closes)).toPandas(), segments)
 
 
-@pytest.mark.parametrize("max_directions", [512, 24])
-def test_factors_match_a_singular_value_decomposition(spark, any_archive, max_directions):
-    moves = daily_table(any_archive).pivot(index="date", columns="symbol", values="daily_return")
+def decomposed(returns: pd.DataFrame) -> list[tuple]:
+    moves = returns.pivot(index="date", columns="symbol", values="daily_return")
     moves = moves.loc[:, (moves.count() >= 60) & (moves.std() >= 1e-9)]
     _, strengths, vectors = np.linalg.svd(((moves - moves.mean()) / moves.std()).fillna(0), full_matrices=False)
-    expected = [
+    return [
         (symbol, number, loading * np.sign(max(vector, key=abs)), strength**2 / (strengths**2).sum())
         for number, (strength, vector) in enumerate(zip(strengths[:3], vectors), 1)
         for symbol, loading in zip(moves.columns, vector)
     ]
+
+
+def test_factors_match_a_singular_value_decomposition(spark, any_archive):
     returns = daily_returns(daily_closes(load(spark, any_archive, "bar_history")))
-    assert_rows(principal_factors(returns, max_directions=max_directions), expected, tolerance=1e-7)
+    assert_rows(principal_factors(returns), decomposed(daily_table(any_archive)))
+
+
+def test_factors_of_a_long_history_without_a_dominant_direction(spark):
+    noise = np.random.default_rng(3).standard_normal((12, 700))
+    rows = [(f"S{no}", date(2020, 1, 1) + timedelta(day), float(value)) for (no, day), value in np.ndenumerate(noise)]
+    returns = spark.createDataFrame(rows, "symbol string, date date, daily_return double")
+    assert_rows(principal_factors(returns), decomposed(pd.DataFrame(rows, columns=returns.columns)))
 
 
 def test_symbols_that_move_as_one_have_a_single_factor(spark):

@@ -7,8 +7,11 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tickloom.operators.asof import attach_latest_bar, within_reach
 from tickloom.operators.quotes import POLL_ORDER, first_ticks
+from tickloom.operators.trailing import trailing_average
 from tickloom.plans.workspace import CHECKPOINT_SETTING, new_workspace, session_settings, shared_root
 from tickloom.queries.catalog import QUERIES
 from tickloom.sources.archive import load
@@ -42,6 +45,36 @@ def test_rankings_are_trimmed_before_their_shuffle(spark, tiny_archive, plan):
     assert count("WindowGroupLimit", plan(first)) == count("WindowGroupLimit", plan("top_movers")) == 2
 
 
+def test_first_ticks_are_trimmed_before_the_shuffle_for_any_limit(spark, tiny_archive, plan):
+    quotes = load(spark, tiny_archive, "quote_responses")
+    overall = plan(first_ticks(quotes, 5000, POLL_ORDER))
+    assert (count("TakeOrderedAndProject", overall), count("Exchange", overall)) == (1, 0)
+    assert count("WindowGroupLimit", plan(first_ticks(quotes, 5000, POLL_ORDER, per=["symbol"]))) == 2
+
+
+def test_the_reach_of_ticks_is_pushed_to_the_scan_of_bars_despite_wild_dates(spark, tiny_archive, plan):
+    wild = spark.range(3000).select(F.timestamp_seconds(F.col("id") * 200_000).alias("event_timestamp"))
+    ticks = load(spark, tiny_archive, "tick_history").select("event_timestamp").union(wild)
+    bars = load(spark, tiny_archive, "bar_history")
+    reachable = bars.where(within_reach(ticks, "24 hours"))
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+        assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(event_timestamp,2024-03", plan(reachable))
+    assert 0 < reachable.count() < bars.count() / 5
+
+
+@pytest.mark.parametrize("slice_rows, scans, shuffles", [(2000, 1, 1), (20, 2, 3)])
+def test_budget_of_the_trailing_average_with_slicing_on(spark, archive, plan, slice_rows, scans, shuffles):
+    explained = plan(trailing_average(load(spark, archive, "tick_history"), slice_rows=slice_rows))
+    assert (count("Scan parquet", explained), count("Exchange", explained)) == (scans, shuffles)
+    assert count("SortMergeJoin", explained) == 0
+
+
+def test_budget_of_the_as_of_join_with_slicing_on(spark, tiny_archive, plan):
+    ticks, bars = (load(spark, tiny_archive, table) for table in ("tick_history", "bar_history"))
+    explained = plan(attach_latest_bar(ticks, bars, slice_rows=50))
+    assert (count("Scan parquet", explained), count("Exchange", explained)) == (1, 3)
+
+
 @pytest.mark.parametrize(
     "name, shuffles",
     {

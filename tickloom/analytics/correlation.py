@@ -23,8 +23,7 @@ from tickloom.plans.workspace import materialize
 
 _PAIRS = "symbol_a string, symbol_b string, common_days bigint, correlation double"
 
-# Larger blocks mean fewer copies of each series. These limits keep a tile worth a task, and small in memory.
-_MIN_BLOCK_SYMBOLS = 1024
+# Larger blocks mean fewer copies of each series. This limit keeps a tile small in memory.
 _MAX_BLOCK_RETURNS = 2_000_000
 
 # Symbols compared at a time within a tile, which bounds the memory that their pairs take.
@@ -80,8 +79,8 @@ def _tiles(closes: DataFrame, rule: LinkRule, block_symbols: int | None) -> Grou
     symbols, days = series.agg(F.count("*"), F.max(F.size("date"))).first()
     cores = series.sparkSession.sparkContext.defaultParallelism
     if block_symbols is None:
-        for_two_tiles_per_core = symbols / math.sqrt(4 * cores)
-        block_symbols = max(_MIN_BLOCK_SYMBOLS, min(for_two_tiles_per_core, _MAX_BLOCK_RETURNS / (days or 1)))
+        for_a_tile_per_core = symbols / math.sqrt(2 * cores)
+        block_symbols = max(1, min(for_a_tile_per_core, _MAX_BLOCK_RETURNS / (days or 1)))
     blocks = max(1, math.ceil(symbols / block_symbols))
     # A tile is few bytes but much work, so the number of tasks is not left to be chosen by size.
     tasks = min(blocks**2, max(4 * cores, blocks**2 // 20))

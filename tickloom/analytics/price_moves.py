@@ -11,7 +11,6 @@ there on the slice is determined. So the work takes three steps, of which only t
 Symbols that fit one slice take only the last step.
 """
 
-from bisect import insort
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +26,8 @@ _OUTCOMES = "symbol string, slice int, position bigint, price double, last_ancho
 _ENTRIES = "symbol string, slice int, anchor double, events_before bigint"
 _EVENTS = "symbol string, event_no bigint, tick_id bigint, event_timestamp bigint, price double, direction int"
 
+_BLOCK = 256
+
 
 def price_moves(ticks: DataFrame, share: float = 0.005, slice_rows: int | None = None) -> DataFrame:
     """Each symbol's first tick, and every tick more than ``share`` away from the event before it."""
@@ -61,6 +62,33 @@ def _in_order(ticks: pa.Table) -> pa.Table:
     return ticks.sort_by([(column, "ascending") for column in TICK_ORDER])
 
 
+class _MoveFinder:
+    """Jumps from an event to the next, passing over whole blocks of prices whose extremes stay near the anchor."""
+
+    def __init__(self, prices: np.ndarray, limit: float):
+        self._prices, self._limit = prices, limit
+        starts = np.arange(0, len(prices), _BLOCK)
+        self._extremes = np.column_stack([np.minimum.reduceat(prices, starts), np.maximum.reduceat(prices, starts)])
+
+    def first_move(self, anchor: float, start: int = 0) -> int | None:
+        """The first position from ``start`` on whose price is more than the limit away from ``anchor``."""
+        if (near := self._first_far(self._prices[start : start + _BLOCK], anchor)) is not None:
+            return start + near
+        next_block = start // _BLOCK + 1
+        far = self._first_far(self._extremes[next_block:].ravel(), anchor)
+        return None if far is None else self.first_move(anchor, (next_block + far // 2) * _BLOCK)
+
+    def events_from(self, position: int | None) -> Iterator[int]:
+        """An event's position and those of all that follow from it."""
+        while position is not None:
+            yield position
+            position = self.first_move(self._prices[position], position + 1)
+
+    def _first_far(self, prices: np.ndarray, anchor: float) -> int | None:
+        (far,) = (np.abs(prices / anchor - 1) > self._limit).nonzero()
+        return int(far[0]) if len(far) else None
+
+
 def _possible_first_events(prices: np.ndarray, limit: float) -> np.ndarray:
     """Mark the record highs and lows, up to where the range is so wide that no anchor can have held."""
     high, low = np.maximum.accumulate(prices)[:-1], np.minimum.accumulate(prices)[:-1]
@@ -71,28 +99,24 @@ def _possible_first_events(prices: np.ndarray, limit: float) -> np.ndarray:
 def _slice_outcomes(ticks: pa.Table, limit: float) -> pa.Table:
     """For each possible first event, the slice's last anchor and its number of events.
 
-    All candidates are followed in one pass. Those that fire on the same tick share their future from then on.
+    Candidates that fire on the same tick share their future from then on, so it is followed only once.
     """
     ticks = _in_order(ticks)
     prices = ticks["price"].to_numpy()
-    may_open = _possible_first_events(prices, limit)
-
-    anchors: list[tuple[float, int]] = []
-    next_event: dict[int, int] = {}
-    for position, (price, is_event) in enumerate(zip(prices.tolist(), may_open.tolist())):
-        for end in (0, -1):
-            while anchors and abs(price / anchors[end][0] - 1) > limit:
-                next_event[anchors.pop(end)[1]] = position
-                is_event = True
-        if is_event:
-            insort(anchors, (price, position))
-
-    outcome = {position: (price, 1) for price, position in anchors}
-    for position in reversed(next_event):
-        last_anchor, events = outcome[next_event[position]]
-        outcome[position] = (last_anchor, events + 1)
-
-    positions = np.flatnonzero(may_open)
+    positions = np.flatnonzero(_possible_first_events(prices, limit))
+    finder = _MoveFinder(prices, limit)
+
+    outcome: dict[int, tuple[float, int]] = {}
+    for first in positions.tolist():
+        new_events = []
+        for position in finder.events_from(first):
+            if position in outcome:
+                break
+            new_events.append(position)
+        last_anchor, events = outcome.get(position, (prices[position], 0))
+        for count, event in enumerate(reversed(new_events), events + 1):
+            outcome[event] = (last_anchor, count)
+
     last_anchors, event_counts = zip(*(outcome[position] for position in positions.tolist()))
     return (
         ticks.select(["symbol", "slice", "price"])
@@ -124,12 +148,10 @@ def _slice_entries(outcomes: Iterator[pa.RecordBatch], limit: float) -> Iterator
 
 def _slice_events(ticks: pa.Table, limit: float, anchor: float | None = None, events_before: int = 0) -> pa.Table:
     ticks = _in_order(ticks.select(["symbol", *TICK_ORDER, "price"]))
-    positions, directions = [], []
-    for position, price in enumerate(ticks["price"].to_numpy().tolist()):
-        if anchor is None or abs(price / anchor - 1) > limit:
-            positions.append(position)
-            directions.append(0 if anchor is None else 1 if price > anchor else -1)
-            anchor = price
+    prices = ticks["price"].to_numpy()
+    finder = _MoveFinder(prices, limit)
+    positions = list(finder.events_from(0 if anchor is None else finder.first_move(anchor)))
+    directions = np.sign(np.diff(prices[positions], prepend=prices[0] if anchor is None else anchor)).astype(np.int32)
     return (
         ticks.take(pa.array(positions, pa.int64()))
         .append_column("event_no", pa.array(events_before + 1 + np.arange(len(positions))))

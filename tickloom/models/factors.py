@@ -19,19 +19,14 @@ from tickloom.plans.workspace import materialize
 # Components that explain less of the variance are floating-point noise.
 _LEAST_SHARE = 1e-12
 
-_MAX_PASSES = 1000
-
 # Symbols that a task turns into a dense matrix at a time.
 _CHUNK = 1024
 
 
-def principal_factors(
-    returns: DataFrame, factors: int = 3, min_returns: int = 60, max_directions: int = 512
-) -> DataFrame:
+def principal_factors(returns: DataFrame, factors: int = 3, min_returns: int = 60) -> DataFrame:
     """Each symbol's ``loading`` on the leading factors of the standardised returns, missing days counting as 0.
 
-    A factor is signed so that its greatest loading is positive. Up to ``max_directions`` days take one pass;
-    a longer history is solved by subspace iteration with that many directions.
+    A factor is signed so that its greatest loading is positive.
     """
     own, history = F.col("daily_return"), Window.partitionBy("symbol")
     standardised = (
@@ -54,7 +49,8 @@ def principal_factors(
         .collect()
     )
     days, total = np.sort([row.date for row in calendar]), sum(row.squares for row in calendar)
-    strengths, directions = _leading_directions(series, days, factors, max_directions)
+    strengths, directions = np.linalg.eigh(_day_products(series, days))
+    strengths, directions = strengths[::-1][:factors], directions[:, ::-1][:, :factors]
     real = strengths > _LEAST_SHARE * total
     weights, shares = directions[:, real] / np.sqrt(strengths[real]), strengths[real] / total
 
@@ -80,36 +76,27 @@ def principal_factors(
     )
 
 
-def _leading_directions(
-    series: DataFrame, days: np.ndarray, factors: int, max_directions: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The greatest eigenvalues of the day-by-day product matrix, and their eigenvectors as columns."""
-    if len(days) == 0:
-        return np.empty(0), np.empty((0, 0))
-    width = min(len(days), max(max_directions, 2 * factors))
-    image = np.random.default_rng(0).standard_normal((len(days), width))
-    for _ in range(_MAX_PASSES):
-        basis = np.linalg.qr(image).Q
-        image = _multiply(series, days, basis)
-        strengths, mixes = np.linalg.eigh(basis.T @ image)
-        strengths, mixes = strengths[::-1][:factors], mixes[:, ::-1][:, :factors]
-        residual = np.abs(image @ mixes - basis @ mixes * strengths).max()
-        if width == len(days) or residual <= 1e-11 * strengths[0]:
-            return strengths, basis @ mixes
-    raise ArithmeticError("the factors do not converge; allow more directions")
-
-
-def _multiply(series: DataFrame, days: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """The day-by-day product matrix times ``basis``, without forming the matrix."""
+def _day_products(series: DataFrame, days: np.ndarray) -> np.ndarray:
+    """For each two days, the sum over all symbols of the product of their scores."""
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        product = np.zeros_like(basis)
+        products = np.zeros((len(days), len(days)))
         for _, scores in _dense_chunks(batches, days):
-            product += scores.T @ (scores @ basis)
-        yield pa.record_batch({"cell": np.arange(product.size), "value": product.ravel()})
-
-    cells = series.mapInArrow(partial, "cell bigint, value double").groupBy("cell").agg(F.sum("value").alias("value"))
-    return cells.toArrow().sort_by("cell")["value"].to_numpy().reshape(basis.shape)
+            products += scores.T @ scores
+        for day_no, row in enumerate(products):
+            yield pa.record_batch({"day_no": [day_no], "products": [row[: day_no + 1]]})
+
+    # The matrix is symmetric, and its lower triangle is all that the decomposition reads.
+    cells = (
+        series.mapInArrow(partial, "day_no bigint, products array<double>")
+        .select("day_no", F.posexplode("products").alias("other_no", "product"))
+        .groupBy("day_no", "other_no")
+        .sum("product")
+    )
+    day_nos, other_nos, sums = (column.to_numpy() for column in cells.toArrow().columns)
+    matrix = np.zeros((len(days), len(days)))
+    matrix[day_nos, other_nos] = sums
+    return matrix
 
 
 def _dense_chunks(batches: Iterator[pa.RecordBatch], days: np.ndarray) -> Iterator[tuple[pa.Array, np.ndarray]]:

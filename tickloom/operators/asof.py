@@ -1,8 +1,6 @@
 """As-of join of ticks to bars."""
 
-import math
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.checks import is_finite, is_keyed, is_price
@@ -10,8 +8,10 @@ from tickloom.functions.times import Duration, micros, shifted, utc_date
 from tickloom.operators.revisions import current_bars
 from tickloom.operators.ticks import TICK_ORDER
 from tickloom.plans.slicing import Slicer
+from tickloom.plans.workspace import materialize
 
-_MAX_LISTED_DAYS = 2000
+# The scan of the bars skips this many of the longest pauses between ticks.
+_SKIPPED_PAUSES = 32
 
 
 def attach_latest_bar(
@@ -24,14 +24,13 @@ def attach_latest_bar(
     the last bar before it.
     """
     ticks = ticks.select("symbol", *TICK_ORDER, "price")
-    bars = _within_reach(bars.where(is_keyed() & is_price("close")), ticks, tolerance)
+    bars = bars.where(is_keyed() & is_price("close") & within_reach(ticks, tolerance))
     # Bars have no tick_id, which sorts them ahead of the ticks of their instant.
     no_id = F.lit(None).cast("bigint").alias("tick_id")
-    positions = ticks.drop("price").unionByName(bars.select("symbol", "event_timestamp", no_id))
-    slicer = Slicer.fit(positions, ["symbol"], TICK_ORDER, slice_rows)
-
     bar = F.struct(F.col("event_timestamp").alias("bar_timestamp"), F.col("close").alias("bar_close"))
-    marks = current_bars(bars, ["close"]).select("symbol", "event_timestamp", no_id, bar.alias("bar"))
+    marks = materialize(current_bars(bars, ["close"]).select("symbol", "event_timestamp", no_id, bar.alias("bar")))
+
+    slicer = Slicer.fit(ticks.drop("price").unionByName(marks.drop("bar")), ["symbol"], TICK_ORDER, slice_rows)
     marks = slicer.assign(marks)
     timeline = slicer.assign(ticks).unionByName(marks, allowMissingColumns=True)
     if slicer.cuts is not None:
@@ -69,14 +68,32 @@ def _seeds(marks: DataFrame) -> DataFrame:
     )
 
 
-def _within_reach(bars: DataFrame, ticks: DataFrame, tolerance: Duration) -> DataFrame:
-    """Leave out the bars of days that no tick can reach, since bars usually go back much further than ticks.
+def within_reach(ticks: DataFrame, tolerance: Duration) -> Column:
+    """A condition on ``event_timestamp`` that holds for every bar that a tick can reach.
 
-    This only saves work, and is skipped if the ticks have too many days to list.
+    Bars usually go back much further than ticks. The condition is made of plain ranges, so that the scan can skip
+    them. Leaving out the longest pauses keeps a few ticks with wild dates from making the range useless.
     """
-    day = F.unix_date(utc_date("event_timestamp"))
-    tick_days = ticks.select(day.alias("day")).dropna().distinct().limit(_MAX_LISTED_DAYS + 1).collect()
-    if len(tick_days) > _MAX_LISTED_DAYS:
-        return bars
-    days_back = range(math.ceil(micros(tolerance) / micros("1 day")) + 1)
-    return bars.where(day.isin(sorted({row.day - back for row in tick_days for back in days_back})))
+    at = F.unix_micros("event_timestamp")
+    days = ticks.where(at.isNotNull()).groupBy(utc_date("event_timestamp"))
+    days = days.agg(F.min(at).alias("first"), F.max(at).alias("last"))
+    # These windows run over one row per calendar day. The first day has the longest pause of all before it.
+    pauses = days.select(
+        F.lag("last").over(Window.orderBy("first")).alias("after"),
+        F.col("first").alias("before"),
+        F.max("last").over(Window.partitionBy()).alias("end"),
+    )
+    longest = pauses.orderBy(F.desc_nulls_first(F.col("before").cast("double") - F.col("after"))).take(_SKIPPED_PAUSES)
+
+    def instant(epoch_micros: int) -> Column:
+        return F.timestamp_micros(F.lit(max(epoch_micros, -(2**63))))
+
+    time = F.col("event_timestamp")
+    reachable = time <= instant(longest[0].end) if longest else F.lit(False)
+    for after, before, _ in longest:
+        opening = before - micros(tolerance)
+        if after is None:
+            reachable &= time >= instant(opening)
+        elif after < opening:
+            reachable &= (time <= instant(after)) | (time >= instant(opening))
+    return reachable

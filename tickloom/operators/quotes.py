@@ -15,6 +15,8 @@ from tickloom.plans.barrier import with_columns_once
 
 POLL_ORDER = ("polled_at", "poll_id")
 
+_TRIM_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
+
 _INSPECTION = ("skip_reason", "price_token", "time_token")
 
 
@@ -55,8 +57,13 @@ def quotes_to_ticks(quotes: DataFrame) -> DataFrame:
 def first_ticks(ticks: DataFrame, n: int, order_by: Sequence[str], per: Sequence[str] = ()) -> DataFrame:
     """The first ``n`` ticks in all, or ``per`` symbol or other key, numbered in ``tick_no``.
 
-    Every task trims its own rows before the shuffle, so a busy symbol costs nothing extra. Spark does that for
-    an ``n`` of up to ``spark.sql.optimizer.windowGroupLimitThreshold``, by default 1000.
+    Every task trims its own rows before the shuffle, so a busy symbol costs nothing extra. Per key, Spark does that
+    only up to a limit that it looks up when the query runs, which is therefore raised to ``n`` for the session.
     """
+    settings = ticks.sparkSession.conf
+    if not per:
+        ticks = ticks.orderBy(*order_by).limit(n)
+    elif int(settings.get(_TRIM_LIMIT)) < n:
+        settings.set(_TRIM_LIMIT, str(n))
     tick_no = F.row_number().over(Window.partitionBy(*per).orderBy(*order_by))
     return ticks.withColumn("tick_no", tick_no).where(F.col("tick_no") <= n)

@@ -4,91 +4,82 @@ A range frame would rescan the span for every tick. Instead time is cut into blo
 every span the *head* of one block plus the *tail* of the block before. Each tick gives two *moments*: its own, and
 its expiry one span later. Within a block, a forward running total of own moments then gives the head, and a backward
 running total of expiries the tail.
-"""
 
-from collections.abc import Callable, Mapping
+Blocks already spread a busy symbol over many tasks. A block that is still too crowded is sliced, and its other slices
+add their totals. Moments that lie on a cut take everything from such totals, so a pile on one instant can scatter.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import Duration, floor_to, micros
 from tickloom.operators.averages import DEFAULT_WINDOW
-from tickloom.operators.ticks import TICK_ORDER, usable_ticks
-from tickloom.plans.slicing import Slicer, with_carried_totals
-from tickloom.plans.workspace import materialize
+from tickloom.operators.ticks import usable_ticks
+from tickloom.plans.slicing import Slicer
 
+_BLOCK = ("symbol", "block")
 _AGGREGATES = {"ticks": F.sum, "total": F.sum, "low": F.min, "high": F.max}
 
 
 def trailing_average(ticks: DataFrame, span: Duration = DEFAULT_WINDOW, slice_rows: int | None = None) -> DataFrame:
-    """One row per usable tick. Its span includes all ticks of its own instant, and none exactly ``span`` earlier.
-
-    A symbol with more ticks than one task should sort is first reduced to one row per instant, and its ticks then
-    look up their instant.
-    """
-    slicer = Slicer.fit(ticks, ["symbol"], TICK_ORDER, slice_rows)
-    ticks = slicer.assign(usable_ticks(ticks))
-    busy, price = F.col("last_slice") > 0, F.col("price")
-    columns = ["tick_id", "symbol", "event_timestamp", "tick_count", "avg_price", "low_price", "high_price"]
-
-    single_tick = {"ticks": F.lit(1), "total": price, "low": price, "high": price}
-    spans = _spans(_moments(ticks.where(~busy), micros(span)), single_tick, sliced=False).select(*columns)
-    if slicer.cuts is None:
-        return spans
-    return spans.union(_spans_by_instant(ticks.where(busy), micros(span), slice_rows).select(*columns))
-
-
-def _spans_by_instant(ticks: DataFrame, span: int, slice_rows: int | None) -> DataFrame:
-    instants = ticks.groupBy("symbol", "event_timestamp").agg(
-        F.count("*").alias("ticks"),
-        *(_AGGREGATES[name]("price").alias(name) for name in ("total", "low", "high")),
-        F.min("slice").alias("from_slice"),
-        F.max("slice").alias("to_slice"),
+    """One row per usable tick. Its span includes all ticks of its own instant, and none exactly ``span`` earlier."""
+    expiry, on_cut = F.col("is_expiry"), F.col("on_cut")
+    moments = (
+        usable_ticks(ticks)
+        .withColumn("is_expiry", F.explode(F.array(F.lit(False), F.lit(True))))
+        .withColumn("at", F.unix_micros("event_timestamp") + F.when(expiry, micros(span)).otherwise(0))
+        .withColumn("block", floor_to(F.col("at"), micros(span)))
     )
-    moments = _moments(materialize(instants), span)
-    slicer = Slicer.fit(moments, ["symbol", "block"], ["at"], slice_rows)
-    spans = _spans(slicer.assign(moments), {name: F.col(name) for name in _AGGREGATES}, slicer.cuts is not None)
-    # With the ticks' own slices in the join key, even ticks that are piled on one instant spread over tasks.
-    spans = spans.withColumn("slice", F.explode(F.sequence("from_slice", "to_slice")))
-    return ticks.join(spans, ["event_timestamp", "symbol", "slice"])
-
-
-def _moments(rows: DataFrame, span: int) -> DataFrame:
-    return (
-        rows.withColumn("is_expiry", F.explode(F.array(F.lit(False), F.lit(True))))
-        .withColumn("at", F.unix_micros("event_timestamp") + F.when(F.col("is_expiry"), span).otherwise(0))
-        .withColumn("block", floor_to(F.col("at"), span))
+    slicer = Slicer.fit(moments, _BLOCK, ["at"], slice_rows, total=2 * ticks.count())
+    moments = slicer.assign(moments, mark_cuts=True)
+
+    # As the first key, a hash also lets Spark sort by prefix instead of comparing whole rows.
+    scatter = F.when(on_cut, F.col("tick_id"))
+    together = Window.partitionBy("group_hash", *_BLOCK, "slice")
+    up_to_now = together.orderBy("at")
+    expiring_later = together.orderBy(F.desc("at"), expiry).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    spans = moments.withColumn("group_hash", F.hash(*_BLOCK, scatter)).withColumns(
+        {name: total.over(up_to_now) for name, total in _totals("head", ~expiry & ~on_cut).items()}
+        | {name: total.over(expiring_later) for name, total in _totals("tail", expiry & ~on_cut).items()}
     )
+    parts = ["head", "tail"]
+    if slicer.cuts is not None:
+        # The broadcast has at most three rows per cut point.
+        spans = spans.join(F.broadcast(_from_other_slices(moments)), [*_BLOCK, "slice", "on_cut"], "left")
+        parts += ["earlier", "later"]
 
+    count, price_sum = (sum(F.zeroifnull(f"{part}_{name}") for part in parts) for name in ("ticks", "total"))
+    return spans.where(~expiry).select(
+        "tick_id",
+        "symbol",
+        F.timestamp_micros("at").alias("event_timestamp"),
+        count.alias("tick_count"),
+        (price_sum / count).alias("avg_price"),
+        F.least(*(f"{part}_low" for part in parts)).alias("low_price"),
+        F.greatest(*(f"{part}_high" for part in parts)).alias("high_price"),
+    )
 
-def _spans(moments: DataFrame, measures: Mapping[str, Column], sliced: bool) -> DataFrame:
-    """The own moments with their span's results. If blocks are sliced, the other slices add their share."""
-    expiry = F.col("is_expiry")
 
-    def totals(part: str, included: Column) -> dict[str, tuple[Callable, Column]]:
-        return {f"{part}_{name}": (_AGGREGATES[name], F.when(included, value)) for name, value in measures.items()}
+def _totals(part: str, included: Column) -> dict[str, Column]:
+    values = {name: F.lit(1) if name == "ticks" else F.col("price") for name in _AGGREGATES}
+    return {f"{part}_{name}": total(F.when(included, values[name])) for name, total in _AGGREGATES.items()}
 
-    # The hash is redundant, but as the first key it lets Spark sort by prefix instead of comparing whole rows.
-    block = Window.partitionBy("block_hash", "symbol", "block", "slice")
-    up_to_now = block.orderBy("at")
-    expiring_later = block.orderBy(F.desc("at"), expiry).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    spans = moments.withColumn("block_hash", F.hash("symbol", "block")).withColumns(
-        {name: total(value).over(up_to_now) for name, (total, value) in totals("head", ~expiry).items()}
-        | {name: total(value).over(expiring_later) for name, (total, value) in totals("tail", expiry).items()}
-    )
-    parts = ["head", "tail"]
-    if sliced:
-        spans = with_carried_totals(spans, moments, ["symbol", "block"], totals("earlier", ~expiry))
-        spans = with_carried_totals(spans, moments, ["symbol", "block"], totals("later", expiry), backwards=True)
-        parts += ["earlier", "later"]
 
-    count, price_sum = (sum(F.zeroifnull(f"{part}_{name}") for part in parts) for name in ("ticks", "total"))
-    return spans.where(~expiry).withColumns(
-        {
-            "event_timestamp": F.timestamp_micros("at"),
-            "tick_count": count,
-            "avg_price": price_sum / count,
-            "low_price": F.least(*(f"{part}_low" for part in parts)),
-            "high_price": F.greatest(*(f"{part}_high" for part in parts)),
-        }
+def _from_other_slices(moments: DataFrame) -> DataFrame:
+    """For each cut and each slice of a sliced block, the totals of the own moments before it and the expiries after."""
+    expiry = F.col("is_expiry")
+    totals = _totals("earlier", ~expiry) | _totals("later", expiry)
+    sums = (
+        moments.where(F.col("last_slice") > 0)
+        .groupBy(*_BLOCK, "slice", "on_cut")
+        .agg(*(total.alias(name) for name, total in totals.items()))
     )
+    in_order = Window.partitionBy(*_BLOCK).orderBy("slice", F.desc("on_cut"))
+    before, so_far = (in_order.rowsBetween(Window.unboundedPreceding, last) for last in (-1, Window.currentRow))
+    after = Window.partitionBy(*_BLOCK).orderBy(F.desc("slice"), "on_cut").rowsBetween(Window.unboundedPreceding, -1)
+    carried = {}
+    for name, total in _AGGREGATES.items():
+        earlier, later = f"earlier_{name}", f"later_{name}"
+        carried[earlier] = F.when(F.col("on_cut"), total(earlier).over(so_far)).otherwise(total(earlier).over(before))
+        carried[later] = total(later).over(after)
+    return sums.withColumns(carried)

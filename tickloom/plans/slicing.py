@@ -37,14 +37,19 @@ class Slicer:
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int | None = None
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        slice_rows: int | None = None,
+        total: int | None = None,
     ) -> "Slicer":
         """Choose cuts that leave about ``slice_rows`` rows per slice.
 
         ``rows`` is counted and sampled, so pass a plain table scan where there is one: cuts that suit a
-        table also suit anything filtered or deduplicated from it.
+        table also suit anything filtered or deduplicated from it. An estimate of their ``total`` spares the count.
         """
-        total = rows.count()
+        total = rows.count() if total is None else total
         if slice_rows is None:
             share = total // (2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
             slice_rows = min(max(share, MIN_SLICE_ROWS), MAX_SLICE_ROWS)
@@ -64,13 +69,15 @@ class Slicer:
         most_cuts = cuts.agg(F.max(F.size("cut_points"))).first()[0]
         return cls(keys, order, cuts, most_cuts) if most_cuts else cls(keys, order)
 
-    def assign(self, rows: DataFrame) -> DataFrame:
+    def assign(self, rows: DataFrame, mark_cuts: bool = False) -> DataFrame:
         """Add ``slice``, which rises from 0 along each key's order, and the key's ``last_slice``.
 
-        Rows at the same position share a slice, and a slice may turn out empty.
+        Rows at the same position share a slice, and a slice may turn out empty. ``mark_cuts`` adds ``on_cut``, which
+        is true for the rows that lie exactly on a cut point, as any large pile on one position does.
         """
         if self.cuts is None:
-            return rows.withColumns({"slice": F.lit(0), "last_slice": F.lit(0)})
+            marks = {"on_cut": F.lit(False)} if mark_cuts else {}
+            return rows.withColumns({"slice": F.lit(0), "last_slice": F.lit(0), **marks})
 
         same_key = [F.col(key).eqNullSafe(F.col(f"cut_{key}")) for key in self.keys]
         # All keys together have about MAX_SLICES cut points at most, however many rows there are.
@@ -83,6 +90,9 @@ class Slicer:
             further = F.col("slice") + 2**power
             passed = F.get("cut_points", further - 1) <= F.struct(*self.order)
             sliced = with_columns_once(sliced, slice=F.when(passed, further).otherwise(F.col("slice")))
+        if mark_cuts:
+            opening_cut = F.get("cut_points", F.col("slice") - 1)
+            sliced = sliced.withColumn("on_cut", opening_cut.eqNullSafe(F.struct(*self.order)))
         return sliced.drop(*self.cuts.columns)
 
 
@@ -91,15 +101,13 @@ def with_carried_totals(
     source: DataFrame,
     series: Sequence[str],
     totals: Mapping[str, tuple[Callable[[Column], Column], Column]],
-    backwards: bool = False,
 ) -> DataFrame:
     """Give sliced ``rows`` what a running total has reached when it enters their slice; null in the first slice.
 
     ``totals`` maps each new column to a sum, minimum or maximum and the value of ``source`` that it is taken of.
     The carried rows are broadcast, since there is one only where a cut divides a series.
     """
-    order = F.desc("slice") if backwards else F.asc("slice")
-    passed = Window.partitionBy(*series).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    passed = Window.partitionBy(*series).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         source.groupBy(*series, "slice")
         .agg(*(total(value).alias(name) for name, (total, value) in totals.items()))

@@ -1,29 +1,42 @@
 """Share splits, which the feeds do not announce and which would otherwise pass for crashes or windfalls."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.checks import deviates
 from tickloom.operators.daily import symbol_days
 
+# The usual splits that are no whole multiple: four-for-three, three-for-two and five-for-two.
+FRACTIONAL_RATIOS = (4 / 3, 3 / 2, 5 / 2)
 
-def adjust_for_splits(candles: DataFrame, tolerance: float = 0.05) -> DataFrame:
-    """Find splits in daily candles, and restate every close in today's shares as ``adjusted_close``.
 
-    ``split_ratio`` is 3 on the first day after a three-for-one split, 0.2 after a one-for-five, and else null.
-    The overnight jump must be within ``tolerance`` of such a whole ratio. The far ends of the two days must
-    roughly confirm it, which a single bad print cannot arrange.
+def with_splits(candles: DataFrame, tolerance: float = 0.05, fractional_tolerance: float = 0.02) -> DataFrame:
+    """Add ``split_ratio`` to daily candles, and ``shares_today``: what one share of that day has since become.
+
+    ``split_ratio`` is 3 on the first day after a three-for-one split, 0.2 after a one-for-five, and else null. The
+    overnight jump must be within ``tolerance`` of a whole ratio. Real moves of a third or so do happen, so a
+    fractional ratio must be met more closely. The far ends of the two days must roughly confirm the ratio, which a
+    single bad print cannot arrange.
     """
-    jump = F.lag("close").over(symbol_days()) / F.col("open")
-    level_change = F.lag("open").over(symbol_days()) / F.col("close")
-    whole_ratio = F.when(jump >= 1, F.rint(jump)).otherwise(1 / F.rint(F.try_divide(F.lit(1), jump)))
-    is_split = (
-        (whole_ratio != 1)
-        & ~deviates(jump, whole_ratio, tolerance)
-        & ~deviates(level_change, whole_ratio, 4 * tolerance)
-    )
+    jump, level_change = F.col("jump"), F.col("level_change")
+
+    def if_confirmed(size: Column | float, allowed: float) -> Column:
+        ratio = F.when(jump >= 1, size).otherwise(1 / size)
+        return F.when((ratio != 1) & ~deviates(jump, ratio, allowed) & ~deviates(level_change, ratio, 4 * allowed), ratio)
+
+    whole = F.rint(F.greatest(jump, F.try_divide(F.lit(1), jump)))
+    fractional = (if_confirmed(size, fractional_tolerance) for size in FRACTIONAL_RATIOS)
     later = Window.partitionBy("symbol").orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, -1)
-    shares_today = F.coalesce(F.product("split_ratio").over(later), F.lit(1.0))
-    return candles.withColumn("split_ratio", F.when(is_split, whole_ratio)).select(
-        "symbol", "date", "close", "split_ratio", (F.col("close") / shares_today).alias("adjusted_close")
+    return (
+        candles.withColumn("jump", F.lag("close").over(symbol_days()) / F.col("open"))
+        .withColumn("level_change", F.lag("open").over(symbol_days()) / F.col("close"))
+        .withColumn("split_ratio", F.coalesce(if_confirmed(whole, tolerance), *fractional))
+        .withColumn("shares_today", F.coalesce(F.product("split_ratio").over(later), F.lit(1.0)))
+        .drop("jump", "level_change")
     )
+
+
+def adjust_for_splits(candles: DataFrame) -> DataFrame:
+    """Each daily close with the splits that :func:`with_splits` finds, and restated in today's shares."""
+    adjusted = (F.col("close") / F.col("shares_today")).alias("adjusted_close")
+    return with_splits(candles).select("symbol", "date", "close", "split_ratio", adjusted)

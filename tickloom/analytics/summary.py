@@ -2,22 +2,31 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.analytics.indicators import TRADING_DAYS_PER_YEAR
 from tickloom.analytics.intraday import daily_candles
+from tickloom.analytics.splits import with_splits
 from tickloom.operators.daily import days_so_far, latest_days, symbol_days
+from tickloom.schemas import PRICES
+
+# An open or close that lies further than this factor outside its own bar's range is a bad print.
+_MAX_STRAY = 1.1
 
 
 def symbol_scorecard(bars: DataFrame, trend_days: int = 20) -> DataFrame:
     """One row per symbol on its coverage, performance, risk and liquidity.
 
     It rests on true daily candles of the current version of each bar, so reruns and corrections that are still
-    in the table do not distort it. ``trend`` is the last close against the mean of the last ``trend_days``.
+    in the table do not distort it. Bars with a bad print are left out, and prices and volumes are restated in today's
+    shares. ``trend`` is the last close against the mean of the last ``trend_days``.
     """
     close, change = F.col("close"), F.col("daily_return")
-    days = daily_candles(bars).withColumns(
+    candles = with_splits(daily_candles(bars.where(_is_in_range("open") & _is_in_range("close"))))
+    shares = F.col("shares_today")
+    restated = {price: F.col(price) / shares for price in PRICES} | {"volume": F.col("volume") * shares}
+    days = candles.withColumns(restated).withColumns(
         {
             "daily_return": close / F.lag(close).over(symbol_days()) - 1,
             "drawdown": 1 - close / F.max(close).over(days_so_far()),
@@ -39,4 +48,9 @@ def symbol_scorecard(bars: DataFrame, trend_days: int = 20) -> DataFrame:
         F.max("drawdown").alias("max_drawdown"),
         F.max_by("trend", "date").alias("trend"),
         F.avg("volume").alias("avg_daily_volume"),
+        F.count("split_ratio").alias("split_count"),
     )
+
+
+def _is_in_range(price: str) -> Column:
+    return F.col(price).between(F.least("low", "high") / _MAX_STRAY, F.greatest("low", "high") * _MAX_STRAY)

@@ -114,12 +114,13 @@ def period_candles(spark: SparkSession, archive: str) -> DataFrame:
     return intraday.calendar_candles(_bars(spark, archive))
 
 
-PERIOD_CANDLES_SQL = f"""
+def _candles_sql(condition: str = "true") -> str:
+    return f"""
 WITH {sql.BARS},
 kept AS (
     FROM (SELECT * REPLACE (if(isfinite(volume) AND volume >= 0, volume, 0) AS volume) FROM bars)
     WHERE isfinite(open) AND isfinite(high) AND isfinite(low) AND isfinite(close)
-      AND least(open, high, low, close) > 0
+      AND least(open, high, low, close) > 0 AND {condition}
     QUALIFY {sql.IS_CURRENT_VERSION})
 SELECT symbol, period, date_trunc(period, date)::DATE AS period_start, arg_min(open, event_timestamp) AS open,
        max(high) AS high, min(low) AS low, arg_max(close, event_timestamp) AS close, sum(volume) AS volume,
@@ -127,6 +128,9 @@ SELECT symbol, period, date_trunc(period, date)::DATE AS period_start, arg_min(o
 FROM (SELECT *, unnest(['day', 'week', 'month']) AS period FROM kept) GROUP BY 1, 2, 3"""
 
 
+PERIOD_CANDLES_SQL = _candles_sql()
+
+
 def submitted_analytics_job(spark: SparkSession, archive: str) -> DataFrame:
     """The scheduled scorecard: every symbol's coverage, performance, risk and liquidity."""
     target = new_workspace(spark, "scorecard")
@@ -134,10 +138,30 @@ def submitted_analytics_job(spark: SparkSession, archive: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
-_DAILY_CANDLES = f"candles AS (SELECT *, period_start AS date FROM ({PERIOD_CANDLES_SQL}) WHERE period = 'day')"
+def _split_candles_sql(condition: str = "true") -> str:
+    def if_confirmed(size: str, allowed: float) -> str:
+        ratio = f"if(jump >= 1, {size}, 1 / ({size}))"
+        near = f"abs(jump / {ratio} - 1) <= {allowed} + 1e-9 AND abs(level_change / {ratio} - 1) <= {4 * allowed} + 1e-9"
+        return f"if({ratio} <> 1 AND {near}, {ratio}, NULL)"
+
+    ratios = [if_confirmed("round(greatest(jump, 1 / jump))", 0.05), *(if_confirmed(r, 0.02) for r in ("4/3", "3/2", "5/2"))]
+    return f"""
+jumps AS (
+    SELECT *, lag(close) OVER days / open AS jump, lag(open) OVER days / close AS level_change
+    FROM (SELECT *, period_start AS date FROM ({_candles_sql(condition)}) WHERE period = 'day') WINDOW {sql.BY_DAY}),
+split_candles AS (
+    SELECT *, coalesce(product(split_ratio) OVER (days ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING), 1) AS shares
+    FROM (SELECT *, coalesce({", ".join(ratios)}) AS split_ratio FROM jumps) WINDOW {sql.BY_DAY})"""
+
+
+_IN_RANGE = "least(open, close) >= least(low, high) / 1.1 AND greatest(open, close) <= greatest(low, high) * 1.1"
 
 SUBMITTED_ANALYTICS_JOB_SQL = f"""
-WITH {_DAILY_CANDLES},
+WITH {_split_candles_sql(_IN_RANGE)},
+candles AS (
+    SELECT symbol, date, open / shares AS open, high / shares AS high, low / shares AS low, close / shares AS close,
+           volume * shares AS volume, bar_count, split_ratio
+    FROM split_candles),
 measured AS (
     SELECT *, close / lag(close) OVER days - 1 AS change, 1 - close / max(close) OVER days AS fall,
            close / avg(close) OVER (days ROWS 19 PRECEDING) - 1 AS above_average
@@ -147,7 +171,7 @@ SELECT symbol, min(date) AS first_date, max(date) AS last_date, count(*) AS trad
        min(low) AS lowest_low, arg_max(close, date) / arg_min(open, date) - 1 AS total_return,
        max(change) AS best_day_return, min(change) AS worst_day_return,
        stddev_samp(change) * sqrt(252) AS annual_volatility, max(fall) AS max_drawdown,
-       arg_max(above_average, date) AS trend, avg(volume) AS avg_daily_volume
+       arg_max(above_average, date) AS trend, avg(volume) AS avg_daily_volume, count(split_ratio) AS split_count
 FROM measured GROUP BY symbol"""
 
 
@@ -157,17 +181,8 @@ def split_adjusted_closes(spark: SparkSession, archive: str) -> DataFrame:
 
 
 SPLIT_ADJUSTED_CLOSES_SQL = f"""
-WITH {_DAILY_CANDLES},
-jumps AS (
-    SELECT *, lag(close) OVER days / open AS jump, lag(open) OVER days / close AS level_change,
-           if(jump >= 1, round(jump), 1 / round(1 / jump)) AS ratio,
-           if(ratio <> 1 AND abs(jump / ratio - 1) <= 0.05 + 1e-9 AND abs(level_change / ratio - 1) <= 0.2 + 1e-9,
-              ratio, NULL) AS split_ratio
-    FROM candles WINDOW {sql.BY_DAY})
-SELECT symbol, date, close, split_ratio,
-       close / coalesce(product(split_ratio) OVER (days ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING), 1)
-           AS adjusted_close
-FROM jumps WINDOW {sql.BY_DAY}"""
+WITH {_split_candles_sql()}
+SELECT symbol, date, close, split_ratio, close / shares AS adjusted_close FROM split_candles"""
 
 
 def running_vwap(spark: SparkSession, archive: str) -> DataFrame:

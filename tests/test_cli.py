@@ -15,6 +15,10 @@ COMMANDS = [
     "restore {csv_bar_lines} {work}/raw --headed; follow-bronze {work}/raw {out} --checkpoint {work}/c",
     "restore {json_bar_lines} {work}/raw; silver {work}/raw {out}",
     "restore {json_bar_lines} {work}/raw; follow-silver {work}/raw {out} --checkpoint {work}/c",
+    "restore {json_bar_lines} {work}/raw; ingest-json {work}/raw {out}",
+    "restore {json_bar_lines} {work}/raw; consolidate {work}/raw {work}/raw {out}",
+    "restore {json_bar_lines} {work}/raw; day-change parquet:{tick_messages} {work}/raw {out} --checkpoint {work}/c",
+    "archive-ticks {tick_history} {work}/ticks; expire {work}/ticks {out} --cutoff 2024-03-25",
     "compact {bar_history} {work}/bars {work}/keyless; analytics {work}/bars {out}",
     "create-current {bar_history} {out}; merge {csv_bar_lines} {out}",
     "validate {csv_bar_lines} {work}/accepted {out}",

@@ -1,6 +1,7 @@
 """The bronze and silver jobs, on ordinary files in a raw folder."""
 
 import json
+import os
 from datetime import date
 from pathlib import Path
 
@@ -10,12 +11,15 @@ from pyspark.sql import functions as F
 
 from tests.building import at
 from tests.comparing import assert_matches_sql, assert_rows, run_sql
-from tickloom.jobs.layers import run_bronze, run_bronze_to_silver, run_silver
+from tickloom import schemas
+from tickloom.jobs.layers import run_bronze, run_bronze_to_silver, run_consolidation, run_silver
+from tickloom.operators.raw_bars import csv_bars
 from tickloom.plans.workspace import session_settings
 from tickloom.queries import layers, sql, steps
 from tickloom.sources import raw_files
 from tickloom.sources.archive import load
-from tickloom.sources.lake import read_bronze, read_silver
+from tickloom.sources.lake import read_bronze, read_silver, read_symbol_table
+from tickloom.streaming.tables import run_incremental_bronze
 
 HEADER = "symbol,timestamp,open,high,low,close"
 
@@ -64,9 +68,48 @@ def test_symbols_that_cannot_name_a_folder_are_stored_all_the_same(spark, tmp_pa
     assert sorted(row.symbol for row in read_bronze(spark, bronze, ["A", "A\0"]).collect()) == ["A", "A\0"]
 
 
-def test_fields_are_dropped_however_many_there_are(spark, tmp_path):
-    raw = deliver(tmp_path / "raw", "a.csv", HEADER, "A,soon,1,2,3,4" + ",x" * 30_000)
-    assert_rows(raw_files.read_bars_csv(spark, raw), [("A", "soon", 1.0, 2.0, 3.0, 4.0)])
+def test_files_streams_and_archived_lines_give_the_same_bars_for_any_junk(spark, tmp_path):
+    # The junk is made up for the test.
+    symbols_and_closes = {
+        "WIDE,2024-01-01,1,2,3,4" + ",x" * 200_000: ("WIDE", 4.0),
+        '"Q,""1""",2024-01-01,1,2,3,"4"' + ',""' * 200_000: ('Q,"1"', 4.0),
+        '"OPEN' + "," * 200_000: ('"OPEN', None),
+        "\x1a": ("\x1a", None),
+        "\0\0\0": ("\0\0\0", None),
+        "\r": ("\r", None),
+        "C\rR,2024-01-01,1,2,3,5": ("C\rR", 5.0),
+    }
+    archived = [(1, no, "a.csv", at("2024-01-02"), line) for no, line in enumerate(["", *symbols_and_closes, " "], 1)]
+    lines, raw = spark.createDataFrame(archived, schemas.FILE_LINES), str(tmp_path / "raw")
+    raw_files.restore_raw_files(lines, raw, headed=True)
+    run_bronze(spark, raw, str(tmp_path / "batch"))
+    stream = raw_files.watch_bars_csv(spark, raw)
+    run_incremental_bronze(stream, str(tmp_path / "stream"), str(tmp_path / "checkpoint")).awaitTermination()
+    for bars in (csv_bars(lines), *(read_bronze(spark, str(tmp_path / table)) for table in ("batch", "stream"))):
+        assert_rows(bars.select("symbol", "close"), symbols_and_closes.values())
+
+
+def test_only_the_first_line_of_a_file_is_skipped_however_the_file_is_split(spark, tmp_path):
+    for name in ("a.csv", "b.csv"):
+        raw = deliver(tmp_path / "raw", name, *(f"{name},2024-01-01,1,1,1,{number}\r" for number in range(300)), "\r")
+    small = {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    with session_settings(spark, {**small, "spark.sql.files.openCostInBytes": "1"}):
+        closes = raw_files.read_bars_csv(spark, raw).select("symbol", "close").collect()
+    assert_rows(closes, [(name, float(number)) for name in ("a.csv", "b.csv") for number in range(1, 300)])
+
+
+def test_a_carriage_return_inside_a_json_line_does_not_end_it(spark, tmp_path):
+    raw = deliver(tmp_path / "raw", "a.json", '{"symbol":"A",\r"close":2}\r')
+    assert_rows(raw_files.read_typed_json_bars(spark, raw).select("symbol", "close"), [("A", 2.0)])
+
+
+def test_bronze_and_silver_read_loose_times_alike(spark, tmp_path):
+    spellings = ["2024-04-02 01:05", "2024-4-2 1:5:0", " 2024-04-02 01:05:00 ", "2024-04-01 21:05:00 America/New_York"]
+    raw = deliver(tmp_path / "raw", "a.csv", HEADER, *(f"A,{time}" for time in spellings))
+    deliver(tmp_path / "raw", "a.json", *(json_bar("A", time) for time in spellings))
+    run_bronze(spark, raw, str(tmp_path / "bronze"))
+    for bars in (read_bronze(spark, str(tmp_path / "bronze")), raw_files.read_typed_json_bars(spark, raw)):
+        assert_rows(bars.select("event_timestamp"), [(at("2024-04-02 01:05"),)] * 4)
 
 
 def test_silver_takes_means_of_close_and_volume(spark, tmp_path):
@@ -140,3 +183,19 @@ def test_bronze_holds_every_archived_bar(spark, any_archive, query, loads):
 def test_daily_bars_come_sorted_with_nulls_first(spark, awkward_archive):
     expected = run_sql(awkward_archive, steps.SORT_DAILY_BARS_SQL).fetchall()
     assert [row[:2] for row in steps.sort_daily_bars(spark, awkward_archive).collect()] == [row[:2] for row in expected]
+
+
+def test_consolidation_takes_prices_from_the_later_feed_and_replaces_the_table(spark, tmp_path):
+    day, raw, target = "2024-01-01", tmp_path / "raw", str(tmp_path / "bars")
+    run_consolidation(spark, *[deliver(tmp_path / "old", "a.json", json_bar("GONE", day))] * 2, target)
+
+    deliver(raw, "a.csv", HEADER, f"BOTH,{day},5,9,4,6", f"CSV,{day},2,3,1,2", f"CSV,{day},2,3,1,3", f"CSV,{day},2,3,1,9")
+    deliver(raw, "a.json", json_bar("BOTH", 1704067200, 7, 8, 6, 100), json_bar("JSON", day, 2, 3, 1, -5))
+    os.utime(raw / "a.csv", (0, 1000))
+    run_consolidation(spark, str(raw), str(raw), target)
+    expected = [
+        ("BOTH", at(day), None, 8.0, 6.0, 7.0, 100.0, "json", 2),
+        ("CSV", at(day), 2.0, 3.0, 1.0, 3.0, None, "csv", 1),
+        ("JSON", at(day), None, 3.0, 1.0, 2.0, None, "json", 1),
+    ]
+    assert_rows(read_symbol_table(spark, target, schemas.CONSOLIDATED_BARS), expected)

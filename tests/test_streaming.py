@@ -1,22 +1,25 @@
 """Neither batch boundaries, nor restarts, nor a batch that runs twice change what a stream stores."""
 
 import os
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.building import at, awkward_tables, seconds, tick_bytes, write_archive, write_table
 from tests.comparing import assert_matches_sql, assert_rows
-from tickloom import schemas
+from tickloom import cli, schemas
 from tickloom.plans.workspace import session_settings
 from tickloom.queries.catalog import QUERIES, statement
 from tickloom.sources import raw_files
-from tickloom.sources.archive import load, replay_topic
-from tickloom.sources.folders import Folder
+from tickloom.sources.archive import load, stream
 from tickloom.sources.lake import read_averages_csv, read_bronze, read_table
+from tickloom.sources.replay import replay_topic
 from tickloom.sources.topic import read_messages
 from tickloom.streaming import alerts, tables, windows
 from tickloom.streaming.transport import run_tick_consumer, run_tick_publisher
+from tickloom.streaming.watermarks import TicksLeftBehind
 
 ROWS = awkward_tables(seed=1)
 
@@ -58,10 +61,10 @@ def test_topic_jobs_survive_restarts(spark, awkward_archive, tmp_path, name):
         # Without the empty batch that follows a watermark, the batch that gets repeated is one with data.
         with session_settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": str(part > 0)}):
             job(read_messages(spark, "parquet", {"path": str(topic)}), target, str(checkpoint)).awaitTermination()
-        if job is alerts.run_deviation_alerts:
-            alerts.flush_pending_alerts(spark, target, str(checkpoint))
 
     feed_in_parts("tick_messages", topic, run, checkpoint)
+    if job is alerts.run_deviation_alerts:
+        alerts.flush_pending_alerts(spark, target, str(checkpoint))
     stored = read_table(spark, target, schema) if schema else read_averages_csv(spark, target)
     assert not stored.isEmpty()
     assert_matches_sql(stored, awkward_archive, statement(name))
@@ -176,25 +179,147 @@ def test_a_running_stream_picks_up_new_messages(spark, tmp_path):
 
 
 @pytest.mark.parametrize("fraction", [0, 0.0005])
-def test_a_session_is_finished_exactly_twelve_minutes_after_its_last_tick(spark, tmp_path, fraction):
+def test_a_session_is_finished_a_microsecond_more_than_twelve_minutes_after_its_last_tick(spark, tmp_path, fraction):
     start = seconds(at("2024-05-01 10:00")) + fraction
     messages = [
         (0, 0, at("2024-05-01 10:03"), tick_bytes("DONE", 1, start)),
         (0, 1, at("2024-05-01 10:03"), tick_bytes("DONE", 3, start + 120)),
         (0, 2, at("2024-05-01 10:03"), tick_bytes("OPEN", 1, start + 120.000001)),
-        (0, 3, at("2024-05-01 10:15"), tick_bytes("LAST", 1, start + 840)),
+        (0, 3, at("2024-05-01 10:15"), tick_bytes("LAST", 1, start + 840.000001)),
     ]
     sessions = QUERIES["feed_sessions_stream"](spark, write_archive(tmp_path, tick_messages=messages))
     assert_rows(sessions.select("symbol", "tick_count", "avg_price"), [("DONE", 2, 2.0)])
 
 
-@pytest.mark.parametrize("can_date_files, batch_count", [(True, 3), (False, 1)])
-def test_a_replay_keeps_arrival_order(spark, awkward_archive, tmp_path, monkeypatch, can_date_files, batch_count):
-    if not can_date_files:
-        monkeypatch.setattr(Folder, "date_in_order", lambda *_: False)
-    batches = []
-    replay = replay_topic(load(spark, awkward_archive, "tick_messages"), str(tmp_path / "topic"), min_batches=3)
-    writer = replay.writeStream.foreachBatch(lambda rows, _: batches.append([r.arrived_at for r in rows.collect()]))
-    writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
-    assert len(batches) == batch_count
+def message(offset: int, symbol: str, price: float, clock: str, arrival: str | None = None) -> tuple:
+    time = seconds(at(f"2024-05-01 {clock}"))
+    return 0, offset, at(f"2024-05-01 {arrival or clock}"), tick_bytes(symbol, price, time)
+
+
+def in_batches(spark, topic: Path, *batches: list[tuple]):
+    for number, batch in enumerate(batches):
+        write_table(topic / f"{number}.parquet", "tick_messages", batch)
+        os.utime(topic / f"{number}.parquet", (0, 1000 + number))
+    return read_messages(spark, "parquet", {"path": str(topic), "maxFilesPerTrigger": "1"})
+
+
+def test_a_replay_keeps_arrival_order_whatever_the_dates_of_its_files(spark, awkward_archive, tmp_path):
+    batches, shared = [], tmp_path / "shared"
+
+    def start(messages):
+        for file in shared.rglob("part-*"):
+            os.utime(file, (0, 1000))
+        writer = messages.writeStream.foreachBatch(lambda rows, _: batches.append([r.arrived_at for r in rows.collect()]))
+        return writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "checkpoint"))
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("tickloom.plans.workspace.shared_root", lambda _: str(shared))
+        replay_topic(load(spark, awkward_archive, "tick_messages"), start, span_messages=200)
+    assert len(batches) == 4 and max(map(len, batches)) <= 200
     assert [time for batch in batches for time in sorted(batch)] == [row[2] for row in ROWS["tick_messages"]]
+    assert list(shared.iterdir()) == []
+
+
+def test_state_stays_bounded_however_long_the_replayed_topic_is(spark, tmp_path):
+    times = [at("2024-05-01") + timedelta(seconds=30 * offset) for offset in range(600)]
+    topic = [(0, offset, time, tick_bytes("A", 1, seconds(time))) for offset, time in enumerate(times)]
+    target, queries = str(tmp_path / "target"), []
+
+    def start(messages):
+        queries.append(windows.run_tick_deduplication(messages, target, str(tmp_path / "checkpoint")))
+        return queries[-1]
+
+    replay_topic(spark.createDataFrame(topic, schemas.MESSAGES), start, span_messages=100)
+    held = [progress.stateOperators[0].numRowsTotal for query in queries for progress in query.recentProgress]
+    assert len(queries) == 6 and max(held) < 130
+    assert read_table(spark, target, windows.DISTINCT_TICKS).count() == 600
+
+
+@pytest.mark.parametrize("source", ["text", "parquet", "archive", "publish"])
+def test_a_file_dated_a_year_back_is_read_exactly_once_after_a_restart(spark, tmp_path, monkeypatch, source):
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    folder, target, checkpoint = tmp_path / "tick_messages.parquet", str(tmp_path / "out"), str(tmp_path / "state")
+    folder.mkdir()
+
+    def land(symbol: str, dated: str) -> None:
+        if source == "text":
+            (folder / symbol).write_bytes(tick_bytes(symbol, 1, 1))
+        elif source == "publish":
+            write_table(folder / symbol, "quote_responses", [(1, symbol, at(dated), '{"c":1,"t":1}')])
+        else:
+            write_table(folder / symbol, "tick_messages", [message(0, symbol, 1, "10:00")])
+        os.utime(folder / symbol, (0, seconds(at(dated))))
+
+    def run() -> None:
+        if source == "publish":
+            return cli.main(["publish", str(folder), f"text:{target}", "--checkpoint", checkpoint])
+        if source == "archive":
+            messages = stream(spark, str(tmp_path), "tick_messages")
+        else:
+            messages = read_messages(spark, source, {"path": str(folder)})
+        run_tick_consumer(messages, target, str(tmp_path / "malformed"), checkpoint).awaitTermination()
+
+    land("FIRST", "2024-05-01")
+    run()
+    land("SECOND", "2024-05-02")
+    land("RESTORED", "2023-05-01")
+    run()
+    run()
+    stored = spark.read.json(target) if source == "publish" else spark.read.parquet(target)
+    assert_rows(stored.select("symbol"), [("FIRST",), ("SECOND",), ("RESTORED",)])
+
+
+@pytest.mark.parametrize("name", list(TOPIC_JOBS)[:5])
+def test_a_timely_tick_behind_the_watermark_is_an_error(spark, tmp_path, name):
+    ahead, behind = message(0, "A", 1, "10:30"), message(1, "A", 1, "10:00")
+    messages = in_batches(spark, tmp_path / "topic", [ahead], [ahead], [behind])
+    with pytest.raises((TicksLeftBehind, StreamingQueryException), match="greater read_skew"):
+        TOPIC_JOBS[name][0](messages, str(tmp_path / "target"), str(tmp_path / "checkpoint")).awaitTermination()
+
+
+@pytest.mark.parametrize("cuts", [(), (2,), (1, 2)])
+def test_a_tick_exactly_ten_minutes_late_extends_its_session_under_any_batching(spark, tmp_path, cuts):
+    rows = [message(0, "A", 1, "10:00"), message(1, "B", 1, "10:12"), message(2, "A", 3, "10:02", arrival="10:12")]
+    rows.append(message(3, "B", 1, "11:00"))
+    topic, target = tmp_path / "topic", str(tmp_path / "target")
+    for start, stop in zip((0, *cuts), (*cuts, None)):
+        write_table(topic / f"{start}.parquet", "tick_messages", rows[start:stop])
+        messages = read_messages(spark, "parquet", {"path": str(topic)})
+        windows.run_feed_sessions(messages, target, str(tmp_path / "checkpoint")).awaitTermination()
+    assert_rows(read_table(spark, target, "symbol string, tick_count bigint"), [("A", 2), ("B", 1)])
+
+
+def test_no_scheduled_run_withdraws_an_alert_and_a_final_one_ends_the_stream(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    topic, target = tmp_path / "topic", str(tmp_path / "alerts")
+
+    def alerted_after(rows: list[tuple], *flags: str) -> list[int]:
+        write_table(topic / f"{rows[0][1]}.parquet", "tick_messages", rows)
+        cli.main(["deviation-alerts", f"parquet:{topic}", target, "--checkpoint", str(tmp_path / "state"), *flags])
+        return sorted(row.log_offset for row in read_table(spark, target, alerts.ALERTS).collect())
+
+    # Tick 1 strays from what is known at first, but not once the late tick 2 has raised the average.
+    assert alerted_after([message(0, "A", 100, "10:00"), message(1, "A", 110, "10:01")]) == []
+    later = [message(2, "A", 120, "10:00:30", arrival="10:02"), message(3, "A", 200, "10:03")]
+    assert alerted_after(later, "--final") == [3]
+    with pytest.raises(ValueError, match="cannot resume"):
+        alerted_after([message(4, "A", 500, "10:02", arrival="10:04")])
+
+
+def test_a_late_tick_leaves_the_files_of_unaffected_hours_alone(spark, tmp_path):
+    topic, target, checkpoint = tmp_path / "topic", tmp_path / "averages", tmp_path / "checkpoint"
+
+    def files_after(name: str, *clocks: str) -> set[Path]:
+        write_table(topic / name, "tick_messages", [message(0, "A", 1, clock, arrival="23:00") for clock in clocks])
+        messages = read_messages(spark, "parquet", {"path": str(topic)})
+        tables.run_revised_moving_average(messages, str(target), str(checkpoint)).awaitTermination()
+        return {*target.glob("hour=*/part-*"), *checkpoint.glob("panes/hour=*/part-*")}
+
+    def hours(files: set[Path]) -> set[tuple[str, int]]:
+        return {(file.parents[1].name, int(file.parent.name.removeprefix("hour=")) % 24) for file in files}
+
+    at_first = files_after("a", "09:30", "10:30", "11:30", "12:30")
+    mid_hour = files_after("b", "10:20")
+    assert hours(at_first ^ mid_hour) == {("averages", 10), ("panes", 10)}
+    assert hours(mid_hour ^ files_after("c", "12:01")) == {("averages", 11), ("averages", 12), ("panes", 12)}
+    assert read_averages_csv(spark, str(target)).count() == 30

@@ -6,28 +6,35 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom import schemas
-from tickloom.jobs import layers, maintenance, reporting, ticks
+from tickloom.jobs import layers, maintenance, reporting, retention, ticks
+from tickloom.operators.day_change import close_versions
 from tickloom.queries.catalog import QUERIES, purpose
 from tickloom.session import build_session
 from tickloom.sources import raw_files
+from tickloom.sources.file_streams import file_stream
 from tickloom.sources.folders import batched_listing, require_separate
 from tickloom.sources.lake import read_stored_bars
 from tickloom.sources.topic import read_messages
-from tickloom.streaming import alerts, tables, transport, windows
+from tickloom.streaming import alerts, enrichment, tables, transport, windows
 
 _TOPIC_FORMS = "kafka:<brokers>/<topic>, text:<folder> or (to read) parquet:<folder>"
 
 # What each positional argument names.
 _PATHS = {
     "raw": "folder into which bar files are delivered",
+    "csv_raw": "folder into which CSV bar files are delivered",
+    "json_raw": "folder into which JSON bar files are delivered",
     "bronze": "bronze table",
     "silver": "silver table",
     "bars": "Parquet table of stored bars",
     "lines": "Parquet table of archived file lines",
     "ticks": "Parquet table of archived ticks",
+    "tick_archive": "tick archive that is partitioned by the day of arrival",
+    "summaries": "table of minute summaries",
     "quotes": "folder of Parquet files with polled quotes",
     "topic": _TOPIC_FORMS,
     "table": "table of current bars",
@@ -81,7 +88,7 @@ def _command(*paths: str, stream: bool = False, **flags: dict):
     def register(run: Callable) -> Callable:
         command = _add_command(run.__name__.replace("_", "-"), run, inspect.getdoc(run), paths, stream)
         for flag, settings in flags.items():
-            command.add_argument(f"--{flag}", **settings)
+            command.add_argument(f"--{flag.replace('_', '-')}", **settings)
         return run
 
     return register
@@ -123,6 +130,18 @@ def bronze_to_silver(spark, args):
     layers.run_bronze_to_silver(spark, args.raw, args.bronze, args.silver)
 
 
+@_command("raw", "target", mode=_MODE)
+def ingest_json(spark, args):
+    """store the raw JSON files with every field that they have, under inferred types"""
+    layers.run_inferred_ingest(spark, args.raw, args.target, args.mode)
+
+
+@_command("csv_raw", "json_raw", "target")
+def consolidate(spark, args):
+    """rebuild the table of complete bars from both feeds"""
+    layers.run_consolidation(spark, args.csv_raw, args.json_raw, args.target)
+
+
 @_command("bars", "target", mode=_MODE)
 def analytics(spark, args):
     """write every symbol's scorecard"""
@@ -167,6 +186,23 @@ def backfill(spark, args):
     ticks.run_average_backfill(spark.read.parquet(args.ticks), args.target)
 
 
+@_command("ticks", "tick_archive")
+def archive_ticks(spark, args):
+    """append ticks to an archive from which they can expire"""
+    require_separate(spark, args.ticks, args.tick_archive)
+    retention.archive_ticks(spark.read.parquet(args.ticks), args.tick_archive)
+
+
+@_command(
+    "tick_archive",
+    "summaries",
+    cutoff={"type": datetime.fromisoformat, "required": True, "help": "ticks that arrived earlier expire (UTC)"},
+)
+def expire(spark, args):
+    """fold old ticks into minute summaries, then remove them from the archive"""
+    retention.run_retention(spark, args.tick_archive, args.summaries, args.cutoff)
+
+
 @_command("ticks", "topic")
 def republish(spark, args):
     """refill a topic from the tick archive"""
@@ -189,7 +225,7 @@ def publish_first(spark, args):
 @_command("quotes", "topic", stream=True)
 def publish(spark, args):
     """stream: publish polled quotes as tick messages"""
-    quotes = spark.readStream.schema(schemas.QUOTES).parquet(args.quotes)
+    quotes = file_stream(spark, "parquet", schemas.QUOTES).load(args.quotes)
     return transport.run_tick_publisher(quotes, *_sink(args), args.checkpoint, args.every)
 
 
@@ -213,11 +249,38 @@ def follow_silver(spark, args):
     return tables.run_silver_upsert(bars, args.silver, args.checkpoint, args.every)
 
 
-@_command("topic", "target", stream=True)
+@_command("topic", "json_raw", "target", stream=True)
+def day_change(spark, args):
+    """stream: give each tick its change against the previous daily close"""
+
+    def read_versions() -> DataFrame:
+        bars = raw_files.read_typed_json_bars(spark, args.json_raw, with_order=True)
+        return close_versions(bars.withColumn("landed_at", F.col("delivered.landed_at")))
+
+    return enrichment.run_day_changes(_messages(spark, args), read_versions, args.target, args.checkpoint, args.every)
+
+
+_ALERT_DURATIONS = {
+    key: {"default": getattr(alerts.AlertRule, key), "help": f"{_DURATIONS[key]} (%(default)s)"}
+    for key in ("window", "slide", "lateness", "read_skew")
+}
+
+
+@_command(
+    "topic",
+    "target",
+    stream=True,
+    threshold={"type": float, "default": alerts.AlertRule.threshold, "help": "share by which a tick must stray"},
+    final={"action": "store_true", "help": "no more ticks will come: settle the last minutes, and never resume"},
+    **_ALERT_DURATIONS,
+)
 def deviation_alerts(spark, args):
     """stream: alert on ticks that stray from their recent average"""
-    alerts.run_deviation_alerts(_messages(spark, args), args.target, args.checkpoint, args.every).awaitTermination()
-    alerts.flush_pending_alerts(spark, args.target, args.checkpoint)
+    rule = alerts.AlertRule(args.threshold, **{key: getattr(args, key) for key in _ALERT_DURATIONS})
+    query = alerts.run_deviation_alerts(_messages(spark, args), args.target, args.checkpoint, args.every, rule)
+    query.awaitTermination()
+    if args.final:
+        alerts.flush_pending_alerts(spark, args.target, args.checkpoint, rule)
 
 
 def _add_topic_job(name: str, job: Callable, summary: str) -> None:

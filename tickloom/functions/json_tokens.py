@@ -89,6 +89,19 @@ def _using(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def token_kind(token: Column) -> Column:
+    """One of text, boolean, array, object, integer and number, the last with a fraction or exponent; or null."""
+    return (
+        F.when(token == "null", None)
+        .when(token.startswith('"'), "text")
+        .when(token.isin("true", "false"), "boolean")
+        .when(token.startswith("["), "array")
+        .when(token.startswith("{"), "object")
+        .when(token.rlike("[.eE]"), "number")
+        .otherwise("integer")
+    )
+
+
 def token_number(token: Column) -> Column:
     """The text of a token that is a JSON number, else null."""
     first = F.substring(token, 1, 1)

@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.checks import is_keyed
+from tickloom.functions.checks import TOLERANCE, is_keyed
 from tickloom.functions.times import Duration, bucket_start, floor_to, interval, micros, shifted
 from tickloom.operators.ticks import DEFAULT_LATENESS, TICK_ORDER, usable_ticks, with_finite_prices
 from tickloom.plans.slicing import Slicer
@@ -22,7 +22,7 @@ def _summed() -> list[Column]:
     return [F.sum(total).alias(total) for total in PRICE_TOTALS]
 
 
-def price_totals(ticks: DataFrame, *kept: Column) -> DataFrame:
+def price_totals(ticks: DataFrame, *kept: str) -> DataFrame:
     """Each tick that has a symbol and time as a row of :data:`PRICE_TOTALS`."""
     price = F.col("price")
     return ticks.where(is_keyed()).select(
@@ -40,6 +40,12 @@ def pane_start(window: Duration, slide: Duration) -> Column:
     return bucket_start("event_timestamp", timedelta(microseconds=math.gcd(micros(window), micros(slide))))
 
 
+def pane_totals(ticks: DataFrame, window: Duration, slide: Duration, *keys: str) -> DataFrame:
+    """The :data:`PRICE_TOTALS` of a batch of ticks per symbol, pane and further ``keys``."""
+    pane = pane_start(window, slide).alias("event_timestamp")
+    return price_totals(ticks, *keys).groupBy("symbol", pane, *keys).agg(*_summed())
+
+
 def window_averages(totals: DataFrame, window: Duration, slide: Duration) -> DataFrame:
     """Add up rows of :data:`PRICE_TOTALS` in every sliding window that holds their time."""
     span = F.window("event_timestamp", interval(window), interval(slide))
@@ -67,11 +73,10 @@ def moving_average(
     A stream emits a window once event time has passed its end by ``watermark``. A batch first adds up panes,
     so that a few totals are copied into the overlapping windows instead of every tick.
     """
-    totals = price_totals(ticks)
     if ticks.isStreaming:
-        totals = totals.withWatermark("event_timestamp", interval(watermark))
+        totals = price_totals(ticks).withWatermark("event_timestamp", interval(watermark))
     else:
-        totals = totals.groupBy("symbol", pane_start(window, slide).alias("event_timestamp")).agg(*_summed())
+        totals = pane_totals(ticks, window, slide)
     return window_averages(totals, window, slide)
 
 
@@ -81,16 +86,18 @@ def windows_with_late_ticks(
     slide: Duration = DEFAULT_SLIDE,
     lateness: Duration = DEFAULT_LATENESS,
 ) -> DataFrame:
-    """The sliding windows that hold ticks which arrived more than ``lateness`` after their time.
+    """The sliding windows whose average is changed by ticks that arrived more than ``lateness`` after their time.
 
-    ``live_price`` is the average without those ticks, and ``final_price`` the one with them.
+    ``live_price`` is the live job's average, which lacks those ticks, and ``final_price`` the one with them. Like the
+    live job, both leave out ticks that claim a time after their arrival.
     """
-    is_late = F.col("event_timestamp") < shifted("arrived_at", -micros(lateness))
-    panes = (
-        price_totals(with_finite_prices(ticks), is_late.alias("is_late"))
-        .groupBy("symbol", pane_start(window, slide).alias("event_timestamp"), "is_late")
-        .agg(*_summed())
-    )
+    time = F.col("event_timestamp")
+    arrived = with_finite_prices(ticks.where(time <= F.col("arrived_at")))
+    marked = arrived.withColumn("is_late", time < shifted("arrived_at", -micros(lateness)))
+    panes = pane_totals(marked, window, slide, "is_late")
+
+    live, final = F.col("live_price"), F.col("final_price")
+    is_changed = F.coalesce(F.abs(final - live) > TOLERANCE * F.greatest(F.abs(live), F.lit(1)), final.isNotNull())
 
     def timely(total: str) -> Column:
         return F.sum(F.when(~F.col("is_late"), F.col(total)).otherwise(0))
@@ -103,7 +110,7 @@ def windows_with_late_ticks(
             F.try_divide(timely("price_sum"), timely("price_count")).alias("live_price"),
             F.try_divide(F.sum("price_sum"), F.sum("price_count")).alias("final_price"),
         )
-        .where(F.col("late_count") > 0)
+        .where(is_changed)
         .withColumn("window_start", F.col("window.start"))
         .select("symbol", "window_start", "tick_count", "late_count", "live_price", "final_price")
     )

@@ -98,6 +98,11 @@ def timely_ticks(messages: DataFrame, lateness: Duration = DEFAULT_LATENESS) ->
     return with_event_time(decode_ticks(messages).where(has_symbol() & ~is_future() & ~is_late(lateness)))
 
 
+def past_ticks(messages: DataFrame) -> DataFrame:
+    """Ticks with a symbol, a price and a time that is not after their arrival, however late they are."""
+    return decode_ticks(messages).where(has_symbol() & is_price("price") & (F.col("timestamp") > 0) & ~is_future())
+
+
 def with_finite_prices(ticks: DataFrame) -> DataFrame:
     """Make NaN and infinite prices null, so that their ticks are counted but cannot spoil a mean."""
     return ticks.withColumn("price", F.when(is_finite("price"), F.col("price")))

@@ -13,3 +13,8 @@ def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     others = [name for name in rows.columns if name not in columns]
     computed = F.struct(*(column.alias(name) for name, column in columns.items()))
     return rows.select(*others, F.inline(F.array(computed)))
+
+
+def computed_once(rows: DataFrame) -> DataFrame:
+    """The same rows, with all their columns fenced off as by :func:`with_columns_once`."""
+    return with_columns_once(rows, **{name: F.col(name) for name in rows.columns})

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.checks import is_finite, is_keyed
-from tickloom.functions.json_tokens import json_members, json_shape
+from tickloom.functions.json_tokens import json_members, json_shape, token_kind
 from tickloom.operators.raw_bars import (
     DELIVERY_ORDER,
     csv_bars,
@@ -132,22 +132,13 @@ def profile_json_fields(json_lines: DataFrame) -> DataFrame:
 
     Lines are first counted by shape, so that only one line of each shape has to be taken apart.
     """
-    token, kind = F.col("token"), F.col("kind")
-    kind_of_token = (
-        F.when(token == "null", None)
-        .when(token.startswith('"'), "text")
-        .when(token.isin("true", "false"), "boolean")
-        .when(token.startswith("["), "array")
-        .when(token.startswith("{"), "object")
-        .when(token.rlike("[.eE]"), "number")
-        .otherwise("integer")
-    )
+    kind = F.col("kind")
     kinds = (
         json_lines.where(is_json_bar())
         .groupBy(json_shape(F.col("line")).alias("shape"))
         .agg(F.count("*").alias("lines"), F.min("landed_at").alias("landed_at"))
         .select("lines", "landed_at", F.explode(json_members(F.col("shape"))).alias("field", "token"))
-        .groupBy("field", kind_of_token.alias("kind"))
+        .groupBy("field", token_kind(F.col("token")).alias("kind"))
         .agg(F.sum("lines").alias("lines"), F.min("landed_at").alias("landed_at"))
     )
 

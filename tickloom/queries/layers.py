@@ -1,6 +1,7 @@
 """The bronze and silver layers, built from the archived deliveries."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from functools import partial
 
@@ -9,12 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom import schemas
-from tickloom.jobs.layers import run_bronze, run_bronze_to_silver, run_silver
+from tickloom.jobs.layers import run_bronze, run_bronze_to_silver, run_consolidation, run_inferred_ingest, run_silver
 from tickloom.jobs.ticks import run_ticks_to_silver
+from tickloom.operators.inference import summarise_fields
 from tickloom.plans.workspace import new_workspace
 from tickloom.queries import sql
 from tickloom.sources.archive import landing_waves, load
-from tickloom.sources.folders import batched_listing
+from tickloom.sources.folders import batched_listing, scratch_folder
 from tickloom.sources.lake import read_bronze, read_silver, read_symbol_table, read_table, write_bronze
 from tickloom.sources.raw_files import restore_raw_files, watch_bars_csv, watch_typed_json_bars
 from tickloom.streaming.tables import LIVE_SILVER, run_incremental_bronze, run_silver_upsert
@@ -23,12 +25,20 @@ MID_APRIL = datetime(2024, 4, 15, tzinfo=timezone.utc)
 MID_MAY = datetime(2024, 5, 15, tzinfo=timezone.utc)
 
 
+@contextmanager
+def _raw_folder(spark: SparkSession, archive: str, feed: str) -> Iterator[str]:
+    """A folder with all deliveries of the ``csv`` or ``json`` feed, for as long as a job reads it."""
+    with scratch_folder(spark, "raw") as raw:
+        restore_raw_files(load(spark, archive, f"{feed}_bar_lines"), raw, headed=feed == "csv")
+        yield raw
+
+
 def bronze_ingest(spark: SparkSession, archive: str) -> DataFrame:
     """Load the CSV deliveries into a new bronze table."""
-    work = new_workspace(spark, "bronze")
-    restore_raw_files(load(spark, archive, "csv_bar_lines"), f"{work}/raw", headed=True)
-    run_bronze(spark, f"{work}/raw", f"{work}/bronze")
-    return read_bronze(spark, f"{work}/bronze")
+    target = new_workspace(spark, "bronze")
+    with _raw_folder(spark, archive, "csv") as raw:
+        run_bronze(spark, raw, target)
+    return read_bronze(spark, target)
 
 
 def bronze_append_rerun(
@@ -64,10 +74,10 @@ FROM loaded GROUP BY ALL"""
 
 def silver_daily_build(spark: SparkSession, archive: str) -> DataFrame:
     """Roll the JSON deliveries up into a new silver table."""
-    work = new_workspace(spark, "silver")
-    restore_raw_files(load(spark, archive, "json_bar_lines"), f"{work}/raw")
-    run_silver(spark, f"{work}/raw", f"{work}/silver")
-    return read_silver(spark, f"{work}/silver")
+    target = new_workspace(spark, "silver")
+    with _raw_folder(spark, archive, "json") as raw:
+        run_silver(spark, raw, target)
+    return read_silver(spark, target)
 
 
 SILVER_DAILY_BUILD_SQL = f"""
@@ -94,8 +104,8 @@ def bronze_to_silver(spark: SparkSession, archive: str) -> DataFrame:
     """Append the CSV deliveries to the stored bars, then rebuild silver from all of them."""
     work = new_workspace(spark, "bronze-to-silver")
     write_bronze(load(spark, archive, "bar_history"), f"{work}/bronze")
-    restore_raw_files(load(spark, archive, "csv_bar_lines"), f"{work}/raw", headed=True)
-    run_bronze_to_silver(spark, f"{work}/raw", f"{work}/bronze", f"{work}/silver")
+    with _raw_folder(spark, archive, "csv") as raw:
+        run_bronze_to_silver(spark, raw, f"{work}/bronze", f"{work}/silver")
     return read_silver(spark, f"{work}/silver")
 
 
@@ -105,6 +115,43 @@ SELECT nullif(symbol, '') AS symbol, event_timestamp::DATE AS date, {sql.SILVER_
 FROM (FROM all_bars UNION ALL BY NAME FROM csv_bars) GROUP BY 1, 2"""
 
 
+def json_inferred_ingest(spark: SparkSession, archive: str) -> DataFrame:
+    """Load the JSON deliveries without a schema, and show what each symbol has in each field that was found."""
+    target = new_workspace(spark, "inferred")
+    with _raw_folder(spark, archive, "json") as raw:
+        run_inferred_ingest(spark, raw, target)
+    return summarise_fields(spark.read.parquet(target))
+
+
+def consolidated_bars_build(spark: SparkSession, archive: str) -> DataFrame:
+    """Combine the open of the CSV feed and the volume of the JSON feed into one table of complete bars."""
+    target = new_workspace(spark, "consolidated")
+    with _raw_folder(spark, archive, "csv") as csv_raw, _raw_folder(spark, archive, "json") as json_raw:
+        run_consolidation(spark, csv_raw, json_raw, target)
+    return read_symbol_table(spark, target, schemas.CONSOLIDATED_BARS)
+
+
+_LAST_SOUND_DELIVERY = """
+    WHERE symbol <> '' AND event_timestamp IS NOT NULL AND isfinite(high) AND 0 < low AND close BETWEEN low AND high
+    QUALIFY row_number() OVER (
+        PARTITION BY symbol, event_timestamp ORDER BY landed_at DESC, file_id DESC, line_no DESC) = 1"""
+
+CONSOLIDATED_BARS_BUILD_SQL = f"""
+WITH {sql.CSV_BARS}, {sql.JSON_BARS},
+c AS (FROM csv_bars {_LAST_SOUND_DELIVERY}),
+j AS (FROM json_bars {_LAST_SOUND_DELIVERY}),
+paired AS (
+    SELECT symbol, event_timestamp, c.open AS csv_open, j.volume AS json_volume,
+           j.close IS NULL OR coalesce(c.landed_at >= j.landed_at, false) AS csv_wins,
+           unnest(if(csv_wins, struct_pack(c.high, c.low, c.close), struct_pack(j.high, j.low, j.close))),
+           (c.close IS NOT NULL)::INT + (j.close IS NOT NULL)::INT AS feed_count
+    FROM c FULL JOIN j USING (symbol, event_timestamp))
+SELECT symbol, event_timestamp, if(csv_open BETWEEN low AND high, csv_open, NULL) AS open, high, low, close,
+       if(isfinite(json_volume) AND json_volume >= 0, json_volume, NULL) AS volume,
+       if(csv_wins, 'csv', 'json') AS price_feed, feed_count
+FROM paired"""
+
+
 def _land_in_waves(lines: DataFrame, raw: str, headed: bool, waves: int, start: Callable[[], StreamingQuery]) -> None:
     """Restore the deliveries in landing order, and run the stream to its end after every wave."""
     with batched_listing(lines.sparkSession):

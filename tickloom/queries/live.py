@@ -5,12 +5,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.plans.workspace import new_workspace, session_settings
+from tickloom.operators.day_change import close_versions
+from tickloom.operators.raw_bars import json_bars
+from tickloom.plans.workspace import new_workspace, session_settings, stored
 from tickloom.queries import sql
-from tickloom.sources.archive import load, replay_topic, stream
+from tickloom.sources.archive import load, stream
 from tickloom.sources.lake import read_averages_csv, read_table
+from tickloom.sources.replay import replay_topic
 from tickloom.sources.topic import read_messages
-from tickloom.streaming import alerts, tables, windows
+from tickloom.streaming import alerts, enrichment, tables, windows
 from tickloom.streaming.transport import run_tick_publisher
 
 
@@ -18,15 +21,15 @@ def _run(
     spark: SparkSession, archive: str, job: Callable[[DataFrame, str, str], StreamingQuery], in_order: bool
 ) -> tuple[str, str]:
     """Run ``job`` over the whole topic, and return its target and its checkpoint."""
-    work = new_workspace(spark, job.__name__)
-    if in_order:
-        messages = replay_topic(load(spark, archive, "tick_messages"), f"{work}/topic")
-    else:
-        messages = stream(spark, archive, "tick_messages")
+    work = new_workspace(spark, "stream")
+    target, checkpoint = f"{work}/target", f"{work}/checkpoint"
     # Batches are sized by the number of cores, and state partitions cannot be merged at run time.
     with session_settings(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}):
-        job(messages, f"{work}/target", f"{work}/checkpoint").awaitTermination()
-    return f"{work}/target", f"{work}/checkpoint"
+        if in_order:
+            replay_topic(load(spark, archive, "tick_messages"), lambda messages: job(messages, target, checkpoint))
+        else:
+            job(stream(spark, archive, "tick_messages"), target, checkpoint).awaitTermination()
+    return target, checkpoint
 
 
 def moving_average_stream(spark: SparkSession, archive: str) -> DataFrame:
@@ -102,7 +105,7 @@ numbered AS (
 SELECT symbol, min(event_timestamp) AS first_tick, max(event_timestamp) AS last_tick, count(*) AS tick_count,
        avg(price) AS avg_price
 FROM numbered GROUP BY symbol, gaps
-HAVING last_tick <= (SELECT max(event_timestamp) FROM priced) - INTERVAL 12 MINUTE"""
+HAVING last_tick < (SELECT max(event_timestamp) FROM priced) - INTERVAL 12 MINUTE"""
 
 
 def average_deviation_alerts_stream(spark: SparkSession, archive: str) -> DataFrame:
@@ -134,6 +137,34 @@ QUALIFY row_number() OVER (
     PARTITION BY symbol ORDER BY timestamp DESC, arrived_at DESC, partition_no DESC, log_offset DESC) = 1"""
 
 
+def live_day_change_stream(spark: SparkSession, archive: str) -> DataFrame:
+    """Every live tick with its change against the previous daily close that was known when it arrived."""
+    versions = stored(close_versions(json_bars(load(spark, archive, "json_bar_lines"))), "closes")
+
+    def job(messages: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
+        return enrichment.run_day_changes(messages, lambda: versions, target, checkpoint)
+
+    target, _ = _run(spark, archive, job, in_order=False)
+    return read_table(spark, target, enrichment.DAY_CHANGES)
+
+
+LIVE_DAY_CHANGE_STREAM_SQL = f"""
+WITH {sql.MESSAGES}, {sql.JSON_BARS},
+landings AS (
+    SELECT symbol, event_timestamp::DATE AS date, landed_at, sum(close) AS close_sum, count(*) AS bars
+    FROM json_bars WHERE isfinite(close) AND close > 0 GROUP BY ALL),
+known AS (
+    SELECT partition_no, log_offset, ticks.symbol, price, date AS previous_date,
+           sum(close_sum) / sum(bars) AS previous_close
+    FROM decoded AS ticks
+    LEFT JOIN landings
+           ON landings.symbol = ticks.symbol AND landed_at <= arrived_at AND epoch(date) + 86400 <= timestamp
+    WHERE ticks.symbol <> '' AND isfinite(price) AND price > 0 AND timestamp > 0 AND timestamp <= arrival
+    GROUP BY ALL)
+SELECT *, price / previous_close - 1 AS day_change
+FROM known QUALIFY row_number() OVER (PARTITION BY partition_no, log_offset ORDER BY previous_date DESC) = 1"""
+
+
 def topic_health_stream(spark: SparkSession, archive: str) -> DataFrame:
     """Throughput and malformed, late and future-dated messages per topic partition and five minutes."""
     target, _ = _run(spark, archive, tables.run_topic_health, in_order=False)

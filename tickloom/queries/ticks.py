@@ -1,9 +1,15 @@
 """Analytics on the tick archive."""
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickloom import schemas
 from tickloom.analytics import intraday, sketches
 from tickloom.analytics.price_moves import price_moves
+from tickloom.jobs.retention import MINUTE_SUMMARIES, archive_ticks, run_retention
 from tickloom.jobs.ticks import run_average_backfill
 from tickloom.operators import averages
 from tickloom.operators.asof import attach_latest_bar
@@ -11,7 +17,9 @@ from tickloom.operators.trailing import trailing_average
 from tickloom.plans.workspace import new_workspace
 from tickloom.queries import sql
 from tickloom.sources.archive import load
-from tickloom.sources.lake import read_averages_csv
+from tickloom.sources.lake import read_averages_csv, read_table
+
+RETENTION_CUTOFFS = (datetime(2024, 3, 26, 14), datetime(2024, 3, 28))
 
 
 def _ticks(spark: SparkSession, archive: str) -> DataFrame:
@@ -35,12 +43,41 @@ def late_tick_impact(spark: SparkSession, archive: str) -> DataFrame:
 
 LATE_TICK_IMPACT_SQL = f"""
 WITH {sql.TICKS},
-timely AS (FROM all_ticks WHERE event_timestamp >= arrived_at - INTERVAL 10 MINUTE)
+arrived AS (FROM all_ticks WHERE event_timestamp <= arrived_at),
+timely AS (FROM arrived WHERE event_timestamp >= arrived_at - INTERVAL 10 MINUTE)
 SELECT symbol, window_start, final.tick_count, final.tick_count - coalesce(live.tick_count, 0) AS late_count,
        live.avg_price AS live_price, final.avg_price AS final_price
-FROM ({sql.sliding_averages("all_ticks")}) AS final
+FROM ({sql.sliding_averages("arrived")}) AS final
 LEFT JOIN ({sql.sliding_averages("timely")}) AS live USING (symbol, window_start)
-WHERE late_count > 0"""
+WHERE coalesce(abs(final_price - live_price) > 1e-9 * greatest(abs(live_price), 1), final_price IS NOT NULL)"""
+
+
+def tick_archive_retention(
+    spark: SparkSession, archive: str, cutoffs: Sequence[datetime] = RETENTION_CUTOFFS
+) -> DataFrame:
+    """Expire a copy of the tick archive run by run, and list the ticks that remain beside the minute summaries."""
+    work = new_workspace(spark, "retention")
+    archive_ticks(_ticks(spark, archive), f"{work}/ticks")
+    for cutoff in cutoffs:
+        run_retention(spark, f"{work}/ticks", f"{work}/minutes", cutoff)
+
+    ticks = read_table(spark, f"{work}/ticks", schemas.ARCHIVED_TICKS)
+    minutes = read_table(spark, f"{work}/minutes", MINUTE_SUMMARIES).withColumn("tier", F.lit("minute"))
+    return (
+        ticks.withColumns({"tier": F.lit("tick"), "tick_count": F.lit(1)})
+        .unionByName(minutes, allowMissingColumns=True)
+        .select("tier", "tick_id", "symbol", "event_timestamp", "price", "low", "high", "tick_count")
+    )
+
+
+TICK_ARCHIVE_RETENTION_SQL = f"""
+WITH {sql.TICKS}
+SELECT 'tick' AS tier, tick_id, symbol, event_timestamp, price, NULL::DOUBLE AS low, NULL::DOUBLE AS high,
+       1::BIGINT AS tick_count
+FROM all_ticks WHERE arrived_at >= TIMESTAMP '2024-03-28'
+UNION ALL
+SELECT 'minute', NULL, symbol, date_trunc('minute', event_timestamp), avg(price), min(price), max(price), count(*)
+FROM ticks WHERE arrived_at < TIMESTAMP '2024-03-28' GROUP BY 3, 4"""
 
 
 def trailing_average_per_tick(spark: SparkSession, archive: str) -> DataFrame:

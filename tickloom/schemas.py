@@ -30,6 +30,8 @@ BARS = (
 
 STORED_BARS = f"{BARS}, ingestion_timestamp timestamp"
 
+CONSOLIDATED_BARS = f"{BARS}, price_feed string, feed_count int"
+
 DAILY_PRICES = "symbol string, date date, daily_close double, daily_high double, daily_low double"
 
 SILVER = f"{DAILY_PRICES}, daily_volume double"

@@ -1,6 +1,5 @@
 """The archive: one folder with a Parquet table ``<name>.parquet`` for each recorded dataset."""
 
-import math
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -8,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom import schemas
-from tickloom.sources.folders import Folder
-from tickloom.sources.topic import read_messages
+from tickloom.sources.file_streams import file_stream
 
 TABLES = {
     "quote_responses": schemas.QUOTES,
@@ -20,10 +18,6 @@ TABLES = {
     "bar_history": schemas.STORED_BARS,
 }
 
-# Sizes of a replayed micro-batch. They grow with the cluster, so a task's share stays the same.
-_BYTES_PER_CORE = 256 * 2**20
-_MESSAGES_PER_FILE = 2_000_000
-
 
 def table_path(archive: str, table: str) -> str:
     return f"{archive}/{table}.parquet"
@@ -41,37 +35,19 @@ def load(spark: SparkSession, archive: str, table: str) -> DataFrame:
 
 def stream(spark: SparkSession, archive: str, table: str) -> DataFrame:
     """Read a table in place as a stream, in no particular order."""
-    batch_bytes = _BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(TABLES[table]).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(table_pattern(archive, table))
-
-
-def replay_topic(messages: DataFrame, folder: str, min_batches: int = 2) -> DataFrame:
-    """Stream recorded messages in arrival order, as jobs with a watermark need them.
+    return file_stream(spark, "parquet", TABLES[table]).load(table_pattern(archive, table))
 
-    The messages are copied to ``folder`` in files of consecutive arrival times, which are dated in that order
-    because the file source goes by age. Where files cannot be dated, everything comes as one batch.
-    """
-    spark = messages.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    file_count = max(min_batches * cores, math.ceil(messages.count() / _MESSAGES_PER_FILE))
-    by_arrival = messages.repartitionByRange(file_count, "arrived_at", "partition_no", "log_offset")
-    by_arrival.write.option("maxRecordsPerFile", 0).parquet(folder)
 
-    copy = Folder(spark, folder)
-    files = sorted(copy.names("part-*"), key=lambda name: int(name.split("-")[1]))
-    options = {"path": folder}
-    if copy.date_in_order(files):
-        options["maxFilesPerTrigger"] = str(min(cores, math.ceil(len(files) / min_batches)))
-    return read_messages(spark, "parquet", options)
+def even_cuts(rows: DataFrame, time: str, parts: int) -> list[int]:
+    """Rising epoch microseconds that cut ``rows`` into at most ``parts`` spans of similar size."""
+    levels = [part / parts for part in range(1, parts)]
+    cuts = rows.select(F.percentile_approx(F.unix_micros(time), levels, 50 * parts)).first()[0] if levels else None
+    return sorted(set(cuts or ()))
 
 
 def landing_waves(lines: DataFrame, waves: int) -> Iterator[DataFrame]:
     """Split archived file lines into at most ``waves`` spans of landing time with similar numbers of lines."""
-    landed = F.unix_micros("landed_at")
-    levels = [wave / waves for wave in range(1, waves)]
-    cuts = lines.select(F.percentile_approx(landed, levels, 100)).first()[0] if levels else None
-    for after, until in pairwise([None, *sorted(set(cuts or ())), None]):
+    for after, until in pairwise([None, *even_cuts(lines, "landed_at", waves), None]):
         wave = lines
         if after is not None:
             wave = wave.where(F.col("landed_at") > F.timestamp_micros(F.lit(after)))

@@ -1,12 +1,12 @@
 """Metadata operations on a folder of any file system that Spark can reach."""
 
-import time
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 from itertools import permutations
 
 from pyspark.sql import SparkSession
 
-from tickloom.plans.workspace import session_settings
+from tickloom.plans.workspace import new_workspace, session_settings
 
 
 def batched_listing(spark: SparkSession) -> AbstractContextManager:
@@ -57,15 +57,17 @@ class Folder:
         """The full URI, ending in a slash."""
         return str(self._system.makeQualified(self._path)).rstrip("/") + "/"
 
-    def date_in_order(self, names: list[str]) -> bool:
-        """Give files rising modification times; false where the store ignores them, as object stores do."""
-        first_second = int(time.time()) - len(names)
-        for second, name in enumerate(names, first_second):
-            file = self._child(name)
-            self._system.setTimes(file, second * 1000, -1)
-            if self._system.getFileStatus(file).getModificationTime() != second * 1000:
-                return False
-        return True
+
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """Make a new folder on shared storage for one step, and remove it when the step is over."""
+    path = new_workspace(spark, label)
+    folder = Folder(spark, path)
+    folder.create()
+    try:
+        yield path
+    finally:
+        folder._system.delete(folder._path, True)
 
 
 def require_separate(spark: SparkSession, *paths: str) -> None:

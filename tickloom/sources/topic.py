@@ -14,31 +14,44 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom import schemas
+from tickloom.sources.file_streams import file_stream
 from tickloom.sources.stream_sinks import append_to
 
+_FILE_SCHEMAS = {"parquet": schemas.MESSAGES, "text": "value string"}
+
+_BATCH_OFFSETS_PER_CORE = 2_000_000
+
 
 def read_messages(
     spark: SparkSession, format: str, options: Mapping[str, str], streaming: bool = True
 ) -> DataFrame:
     """Read a topic from its earliest message as ``partition_no, log_offset, arrived_at, value``.
 
-    Lines of a text folder have no position, and count as having arrived when their file was written.
+    Lines of a text folder have no position, and count as having arrived when their file was written. A stream's
+    batches are bounded in proportion to the cluster, unless ``options`` set another limit.
     """
-    reader = (spark.readStream if streaming else spark.read).format(format)
     if format == "kafka":
-        return from_kafka_records(reader.options(**{"startingOffsets": "earliest", **options}).load())
+        defaults = {"startingOffsets": "earliest"}
+        if streaming:
+            defaults["maxOffsetsPerTrigger"] = str(_BATCH_OFFSETS_PER_CORE * spark.sparkContext.defaultParallelism)
+        reader = (spark.readStream if streaming else spark.read).format(format)
+        return from_kafka_records(reader.options(**defaults).options(**options).load())
+    if format not in _FILE_SCHEMAS:
+        raise ValueError(f"cannot read a topic in format {format!r}")
+
+    if streaming:
+        records = file_stream(spark, format, _FILE_SCHEMAS[format], options).load()
+    else:
+        records = spark.read.format(format).schema(_FILE_SCHEMAS[format]).options(**options).load()
     if format == "parquet":
-        return reader.schema(schemas.MESSAGES).options(**options).load()
-    if format == "text":
-        no_position = F.lit(None).cast("bigint")
-        lines = reader.options(**options).load()
-        return lines.select(
-            no_position.alias("partition_no"),
-            no_position.alias("log_offset"),
-            F.col("_metadata.file_modification_time").alias("arrived_at"),
-            F.col("value").cast("binary"),
-        )
-    raise ValueError(f"cannot read a topic in format {format!r}")
+        return records
+    no_position = F.lit(None).cast("bigint")
+    return records.select(
+        no_position.alias("partition_no"),
+        no_position.alias("log_offset"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+        F.col("value").cast("binary"),
+    )
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

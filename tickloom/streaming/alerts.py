@@ -7,7 +7,7 @@ each batch instead leaves the ticks that are still needed in a small table besid
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,13 +16,17 @@ from tickloom.functions.times import Duration, bucket_start, micros, shifted
 from tickloom.operators.averages import DEFAULT_SLIDE, DEFAULT_WINDOW, moving_average
 from tickloom.operators.ticks import DEFAULT_LATENESS, timely_ticks, usable_ticks
 from tickloom.plans.workspace import cached
+from tickloom.sources.folders import Folder
 from tickloom.sources.lake import read_table
 from tickloom.sources.stream_sinks import BatchId, for_each_batch, write_batch
+from tickloom.streaming.watermarks import TicksLeftBehind
 
 _TICK = "partition_no bigint, log_offset bigint, symbol string, price double, window_end timestamp"
-_HELD = f"{_TICK}, settled boolean, stream string, batch_no bigint"
+_HELD = f"{_TICK}, settled boolean, horizon timestamp, stream string, batch_no bigint"
 ALERTS = f"{_TICK}, avg_price double"
 
+_ENDED = "_ended"
+
 
 @dataclass(frozen=True)
 class AlertRule:
@@ -42,8 +46,13 @@ class AlertRule:
 def run_deviation_alerts(
     messages: DataFrame, target: str, checkpoint: str, every: str | None = None, rule: AlertRule = AlertRule()
 ) -> StreamingQuery:
-    """Append each alert as soon as it is certain. Call :func:`flush_pending_alerts` when the stream has ended."""
+    """Append each alert as soon as it is certain, so that none is ever withdrawn.
+
+    A timely tick that is read only after its minute was settled fails the stream; ``read_skew`` allows for those.
+    """
     window_end, held = F.col("window_end"), f"{checkpoint}/held"
+    if Folder(messages.sparkSession, held).holds(_ENDED):
+        raise ValueError(f"the stream of {checkpoint} was ended by flushing its pending alerts, and cannot resume")
     ticks = usable_ticks(timely_ticks(messages, rule.lateness)).select(
         "partition_no",
         "log_offset",
@@ -51,38 +60,48 @@ def run_deviation_alerts(
         "price",
         bucket_start("event_timestamp", rule.slide).alias("window_end"),
         F.lit(False).alias("settled"),
+        F.lit(None).cast("timestamp").alias("horizon"),
     )
 
     def settle(batch: DataFrame, batch_id: BatchId) -> None:
         # Batches alternate between two folders, so a repeated batch finds its predecessor's ticks intact.
         previous, current = (f"{held}/turn={number % 2}" for number in (batch_id.number - 1, batch_id.number))
         if batch_id.number > 0:
-            batch = batch.unionByName(read_table(batch.sparkSession, previous, _HELD).drop("stream", "batch_no"))
+            batch = batch.unionByName(read_table(batch.sparkSession, previous, _HELD).select(*batch.columns))
         with cached(batch):
-            newest = F.timestamp_micros(F.lit(batch.agg(F.max(F.unix_micros(window_end))).first()[0] or 0))
-            horizon = bucket_start(shifted(newest, -micros(rule.lateness) - micros(rule.read_skew)), rule.slide)
+            horizon = _horizon(batch, batch_id, rule)
             write_batch(_alerts(batch.where(window_end <= horizon), rule), target, batch_id)
 
             origin = {"stream": F.lit(batch_id.stream), "batch_no": F.lit(batch_id.number).cast("bigint")}
             needed = batch.where(window_end >= shifted(horizon, -micros(rule.window)))
-            needed = needed.withColumns({"settled": window_end <= horizon, **origin})
+            needed = needed.withColumns({"settled": window_end <= horizon, "horizon": horizon, **origin})
             needed.write.mode("overwrite").parquet(current)
 
     return for_each_batch(ticks, settle, [target, held], checkpoint, every)
 
 
 def flush_pending_alerts(spark: SparkSession, target: str, checkpoint: str, rule: AlertRule = AlertRule()) -> None:
-    """After a stream has run to its end, test the ticks still waiting against the averages as they stand.
+    """When no more ticks will ever come, test those still waiting against the averages as they stand.
 
-    The alerts are stored under the number of the next batch. If the stream is resumed after all, that batch
-    replaces them and the ticks are tested with full knowledge, so no alert is stored twice.
+    Later ticks could contradict these alerts, so the stream cannot be resumed afterwards. Flushing again is harmless.
     """
+    Folder(spark, f"{checkpoint}/held").touch(_ENDED)
     held = read_table(spark, f"{checkpoint}/held", _HELD)
     stream, last = held.agg(F.max("stream"), F.max("batch_no")).first()
     if last is not None:
         write_batch(_alerts(held.where(F.col("batch_no") == last), rule), target, BatchId(stream, last + 1))
 
 
+def _horizon(ticks: DataFrame, batch_id: BatchId, rule: AlertRule) -> Column:
+    """The latest ``window_end`` that no timely tick can still affect. Held ticks bring the previous one."""
+    complete = bucket_start(shifted(F.max("window_end"), -micros(rule.lateness) - micros(rule.read_skew)), rule.slide)
+    previous, earliest_new = F.max("horizon"), F.min(F.when(F.col("horizon").isNull(), F.col("window_end")))
+    horizon, is_behind = ticks.agg(F.unix_micros(F.greatest(complete, previous)), earliest_new < previous).first()
+    if is_behind:
+        raise TicksLeftBehind(batch_id.number)
+    return F.timestamp_micros(F.lit(horizon or 0))
+
+
 def _alerts(ticks: DataFrame, rule: AlertRule) -> DataFrame:
     averages = moving_average(ticks.withColumnRenamed("window_end", "event_timestamp"), rule.window, rule.slide)
     return (

@@ -4,31 +4,20 @@ The table itself is the state: each batch is reduced to totals per key, which ar
 the partitions it touches. No watermark is needed and nothing piles up in memory.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom import schemas
-from tickloom.functions.checks import has_symbol, is_price
-from tickloom.functions.times import Duration, bucket_start, is_epoch_seconds, micros, utc_date
-from tickloom.operators.averages import (
-    DEFAULT_SLIDE,
-    DEFAULT_WINDOW,
-    PRICE_TOTALS,
-    pane_start,
-    price_totals,
-    window_averages,
-)
+from tickloom.functions.times import Duration, bucket_number, bucket_start, is_epoch_seconds, micros, shifted, utc_date
+from tickloom.operators.averages import DEFAULT_SLIDE, DEFAULT_WINDOW, PRICE_TOTALS, pane_totals, window_averages
 from tickloom.operators.stamps import with_event_time, with_ingestion_time, with_trade_date
-from tickloom.operators.ticks import DEFAULT_LATENESS, decode_ticks, inspect_messages, is_future, is_late
+from tickloom.operators.ticks import DEFAULT_LATENESS, decode_ticks, inspect_messages, is_future, is_late, past_ticks
+from tickloom.plans.workspace import cached
 from tickloom.sources.folders import parallel_writes
-from tickloom.sources.lake import AVERAGES_CSV, for_symbol_folders
+from tickloom.sources.lake import AVERAGES_CSV, for_symbol_folders, read_table
 from tickloom.sources.stream_sinks import BatchId, for_each_batch, start_stream
-from tickloom.sources.upsert import upsert
+from tickloom.sources.totals import TotalsTable
 
 LIVE_SILVER = f"{schemas.SILVER}, bar_count bigint, last_landed_at timestamp"
 LATEST_PRICES = "symbol string, price double, timestamp double, arrived_at timestamp, tick_count bigint"
@@ -38,35 +27,6 @@ TOPIC_HEALTH = (
 )
 
 
-@dataclass(frozen=True)
-class TotalsTable:
-    """A table with one row per key, partitioned by the first key.
-
-    ``totals`` names the aggregate that combines each column. ``finish`` adds the columns that readers want.
-    """
-
-    path: str
-    keys: Sequence[str]
-    totals: Mapping[str, Callable[[str], Column]]
-    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
-
-    def add(self, batch: DataFrame, batch_id: BatchId) -> list:
-        """Add a batch exactly once, and return the partitions that it touches."""
-        changes = self._combine(batch)
-
-        def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return self.finish(self._combine(stored.select(*new.columns).union(new)))
-
-        schema = self.finish(changes).schema
-        return upsert(changes, self.path, schema, self.keys[0], merge, str(batch_id))
-
-    def follow(self, rows: DataFrame, checkpoint: str, every: str | None) -> StreamingQuery:
-        return for_each_batch(rows, self.add, [self.path], checkpoint, every)
-
-    def _combine(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self.keys).agg(*(total(name).alias(name) for name, total in self.totals.items()))
-
-
 def _one_if(condition: Column | bool) -> Column:
     return F.lit(condition).cast("bigint")
 
@@ -115,8 +75,7 @@ def run_latest_prices(
 
     ``buckets`` is the number of partitions, and must stay the same for the life of the table.
     """
-    ticks = decode_ticks(messages).where(has_symbol() & is_price("price") & (F.col("timestamp") > 0) & ~is_future())
-    parts = ticks.select(
+    parts = past_ticks(messages).select(
         F.pmod(F.xxhash64("symbol"), F.lit(buckets)).alias("bucket"),
         "symbol",
         F.struct("timestamp", "arrived_at", "partition_no", "log_offset", "price").alias("newest"),
@@ -166,26 +125,30 @@ def run_revised_moving_average(
 ) -> StreamingQuery:
     """Keep a CSV of sliding averages that counts every tick, revising windows when late ticks come.
 
-    Totals per pane are kept beside the checkpoint. After each batch, the days of the CSV that it can have
-    changed are rewritten from them.
+    Totals per pane are kept beside the checkpoint. They and the CSV are partitioned by the hour since the epoch, and
+    a batch rewrites only the hours in which a window with one of its ticks can start.
     """
     ticks = decode_ticks(messages).where(is_epoch_seconds("timestamp") & (F.col("timestamp") > 0))
-    parts = price_totals(with_event_time(ticks)).withColumn("event_timestamp", pane_start(window, slide))
-    pane_key = ["date", "symbol", "event_timestamp"]
+    pane_key = ["hour", "symbol", "event_timestamp"]
     panes = TotalsTable(f"{checkpoint}/panes", pane_key, dict.fromkeys(PRICE_TOTALS, F.sum))
-    # How many days later than its start a window can still hold ticks.
-    overlap = [timedelta(days) for days in range(micros(window) // micros("1 day") + 2)]
+    first_hour = bucket_number(shifted("event_timestamp", 1 - micros(window)), "1 hour")
+    hours_spanned = range(micros(window) // micros("1 hour") + 2)
 
     def revise(batch: DataFrame, batch_id: BatchId) -> None:
-        revised_days = {day - back for day in panes.add(batch, batch_id) for back in overlap}
-        needed_days = {day + ahead for day in revised_days for ahead in overlap}
-        stored = batch.sparkSession.read.schema(batch.schema).parquet(panes.path)
+        changes = pane_totals(batch, window, slide).withColumn("hour", bucket_number("event_timestamp", "1 hour"))
+        with cached(changes):
+            panes.add(changes, batch_id)
+            revised = [row[0] for row in changes.select(F.explode(F.sequence(first_hour, "hour"))).distinct().collect()]
+        needed = {hour + ahead for hour in revised for ahead in hours_spanned}
+        stored = read_table(batch.sparkSession, panes.path, changes.schema.toDDL())
         averages = (
-            window_averages(stored.where(F.col("date").isin(needed_days)), window, slide)
-            .withColumn("date", utc_date("window_start"))
-            .where(F.col("date").isin(revised_days))
+            window_averages(stored.where(F.col("hour").isin(needed)), window, slide)
+            .withColumn("hour", bucket_number("window_start", "1 hour"))
+            .where(F.col("hour").isin(revised))
+            .hint("rebalance", "hour")
         )
         writer = averages.write.mode("overwrite").options(partitionOverwriteMode="dynamic", **AVERAGES_CSV)
-        writer.partitionBy("date").csv(target)
+        with parallel_writes(batch.sparkSession):
+            writer.partitionBy("hour").csv(target)
 
-    return for_each_batch(with_trade_date(parts), revise, [target], checkpoint, every)
+    return for_each_batch(with_event_time(ticks), revise, [target], checkpoint, every)

@@ -2,7 +2,8 @@
 
 They count only timely ticks (see ``operators.ticks.timely_ticks``) and hold the watermark back by the same
 ``lateness``. So while messages are read in arrival order, no counted tick is ever behind the watermark. Where
-a consumer may read one topic partition ahead of another, ``read_skew`` holds the watermark back further.
+a consumer may read one topic partition ahead of another, ``read_skew`` holds the watermark back further. If
+that is not enough, awaiting the job raises ``watermarks.TicksLeftBehind``.
 """
 
 from datetime import timedelta
@@ -17,6 +18,7 @@ from tickloom.operators.ticks import DEFAULT_LATENESS, timely_ticks, usable_tick
 from tickloom.plans.workspace import session_settings
 from tickloom.sources.lake import write_averages_csv
 from tickloom.sources.stream_sinks import BatchId, append_to, for_each_batch, write_batch
+from tickloom.streaming.watermarks import start_with_state
 
 CANDLES = (
     "symbol string, event_timestamp timestamp, open double, high double, low double, close double, tick_count bigint"
@@ -43,6 +45,10 @@ def _priced_ticks(messages: DataFrame, lateness: Duration, extra_wait: Duration)
     return ticks.withWatermark("event_timestamp", interval(_total(lateness, extra_wait)))
 
 
+def _append_parquet(rows: DataFrame, target: str, checkpoint: str, every: str | None) -> StreamingQuery:
+    return start_with_state(rows.sparkSession, lambda: append_to(rows, "parquet", checkpoint, every, path=target))
+
+
 def run_moving_average(
     messages: DataFrame,
     target: str,
@@ -55,7 +61,7 @@ def run_moving_average(
 ) -> StreamingQuery:
     """Append each symbol's sliding average price to a CSV folder, every window once it is finished."""
     averages = moving_average(timely_ticks(messages, lateness), window, slide, _total(lateness, read_skew))
-    return write_averages_csv(averages, target, checkpoint, every)
+    return start_with_state(messages.sparkSession, lambda: write_averages_csv(averages, target, checkpoint, every))
 
 
 def run_candles(
@@ -82,7 +88,7 @@ def run_candles(
         .withColumn("event_timestamp", F.col("window.start"))
         .drop("window")
     )
-    return append_to(candles, "parquet", checkpoint, every, path=target)
+    return _append_parquet(candles, target, checkpoint, every)
 
 
 def run_feed_sessions(
@@ -94,11 +100,14 @@ def run_feed_sessions(
     lateness: Duration = DEFAULT_LATENESS,
     read_skew: Duration = NO_SKEW,
 ) -> StreamingQuery:
-    """Append each symbol's finished stretches of ticks that are at most ``max_gap`` apart."""
+    """Append each symbol's finished stretches of ticks that are at most ``max_gap`` apart.
+
+    A tick that is exactly ``lateness`` late still counts, so a session is finished only a moment after that.
+    """
     sessions = (
         usable_ticks(timely_ticks(messages, lateness))
         .withColumn("fine_clock", F.timestamp_micros(F.unix_micros("event_timestamp") * _FINE_CLOCK))
-        .withWatermark("fine_clock", interval(_total(lateness, read_skew) * _FINE_CLOCK))
+        .withWatermark("fine_clock", interval(_total(lateness, read_skew, "1 microsecond") * _FINE_CLOCK))
         .groupBy("symbol", F.session_window("fine_clock", interval(_total(max_gap) * _FINE_CLOCK)))
         .agg(
             F.min("event_timestamp").alias("first_tick"),
@@ -109,7 +118,7 @@ def run_feed_sessions(
         .drop("session_window")
     )
     with session_settings(messages.sparkSession, _MERGE_BEFORE_SHUFFLE):
-        return append_to(sessions, "parquet", checkpoint, every, path=target)
+        return _append_parquet(sessions, target, checkpoint, every)
 
 
 def run_tick_deduplication(
@@ -136,4 +145,6 @@ def run_tick_deduplication(
     def append_new(batch: DataFrame, batch_id: BatchId) -> None:
         write_batch(batch.where("is_new").select("symbol", "price", "timestamp"), target, batch_id)
 
-    return for_each_batch(sightings, append_new, [target], checkpoint, every, mode="update")
+    return start_with_state(
+        messages.sparkSession, lambda: for_each_batch(sightings, append_new, [target], checkpoint, every, mode="update")
+    )

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows
 from tickloom.llm import joins
+from tickloom.llm.sampling import bounded_sample
 from tickloom.plans.workspace import session_settings
 
 
@@ -21,3 +22,10 @@ def test_a_key_with_a_third_of_the_rows_is_joined_in_many_tasks(spark):
         joined = joins.join_groups(rows, groups, ["key"], "id").withColumn("task", F.spark_partition_id()).toPandas()
     assert joined[joined.key == -1].task.value_counts().max() < 3000
     assert_rows(joined[["key", "id", "group_size"]].values.tolist(), rows.join(groups, "key"))
+
+
+def test_a_sample_has_its_full_size_and_does_not_depend_on_partitioning(spark):
+    rows = spark.range(50_000).toDF("doc_id")
+    sample = bounded_sample(rows, 300).collect()
+    assert len(sample) == 300 and sample == bounded_sample(rows.repartition(3), 300).collect()
+    assert bounded_sample(rows.limit(7), 300).count() == 7

@@ -13,8 +13,8 @@ from tickloom.plans.workspace import stored
 # A sieve is broadcast as at most SIEVE_BITS / 64 pairs of longs.
 SIEVE_BITS = 2**26
 
-# At most this many groups are salted. Any other group then holds less than 1 / MAX_SALTED_GROUPS of the rows.
-MAX_SALTED_GROUPS = 50_000
+# A group is salted only if it holds more than 1 / MAX_SALTED_GROUPS of the rows, so at most that many are.
+MAX_SALTED_GROUPS = 100_000
 ROWS_PER_SALT = 128
 
 
@@ -52,14 +52,19 @@ def join_groups(
     The rows of a large group are spread over many tasks by the hash of ``spread_by``, and the group's own row
     is repeated for each of them.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    large = F.broadcast(
-        groups.where(F.col("group_size") > ROWS_PER_SALT)
-        .orderBy(F.desc("group_size"), *keys)
-        .limit(MAX_SALTED_GROUPS)
-        .select(*keys, F.least(F.ceil(F.col("group_size") / ROWS_PER_SALT), F.lit(4 * partitions)).alias("salts"))
+    size, key_hash = F.col("group_size"), F.xxhash64(*keys)
+    most_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    total = groups.agg(F.sum(size)).first()[0] or 0
+    large = (
+        groups.where(size > max(ROWS_PER_SALT, total // MAX_SALTED_GROUPS))
+        .groupBy(key_hash.alias("large_key"))
+        .agg(F.least(F.ceil(F.max(size) / ROWS_PER_SALT), F.lit(most_salts)).alias("salts"))
     )
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        sized = side.join(F.broadcast(large), key_hash == F.col("large_key"), "left")
+        return sized.withColumn("salt", salt).drop(*large.columns)
+
     salts = F.coalesce("salts", F.lit(1))
-    salted = rows.join(large, list(keys), "left").withColumn("salt", F.pmod(F.xxhash64(spread_by), salts))
-    repeated = groups.join(large, list(keys), "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.drop("salts").join(repeated.drop("salts"), [*keys, "salt"], how).drop("salt")
+    spread = with_salt(rows, F.pmod(F.xxhash64(spread_by), salts))
+    return spread.join(with_salt(groups, F.explode(F.sequence(F.lit(0), salts - 1))), [*keys, "salt"], how).drop("salt")

@@ -15,12 +15,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.adam import Adam
 from tickloom.llm.attention import BOUNDARY, Architecture, AttentionModel
 from tickloom.llm.batches import by_bytes, sums
+from tickloom.llm.joins import join_groups
+from tickloom.llm.sampling import lot
 from tickloom.llm.subwords import EncodedTexts, Lexicon, Tokenizer, read_ranks, split_words
 from tickloom.llm.text import text_or_empty
 from tickloom.plans.workspace import stored
@@ -43,12 +45,15 @@ _WEIGHTS_PER_ROW = 32
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``vocabulary`` holds the BPE ranks, the model's id of each subword, and the fields of the lexicon."""
+    """``vocabulary`` holds the BPE ranks, the model's id of each subword, and the fields of the lexicon.
+
+    ``rare_counts`` has the ``count`` of each ``word`` that the lexicon lacks.
+    """
 
     architecture: Architecture
     vocabulary: Broadcast
     weights: np.ndarray
-    word_counts: DataFrame
+    rare_counts: DataFrame
     train_texts: int
     train_tokens: int
     distinct_tokens: int
@@ -70,7 +75,9 @@ def train_language_model(
 
     ranks = read_ranks(vocabulary_path)
     tokenizer = Tokenizer(ranks)
-    lexicon = _frequent_words(word_counts, tokenizer, max_lexicon_words)
+    is_frequent = _is_frequent(word_counts, max_lexicon_words)
+    frequent, counts = (column.combine_chunks() for column in word_counts.where(is_frequent).toArrow().columns)
+    lexicon = Lexicon(frequent, counts.to_numpy(), *tokenizer.encode(frequent))
     frequencies = np.bincount(lexicon.subwords, np.repeat(lexicon.counts, lexicon.subwords_per_word), len(tokenizer))
     is_known = frequencies > 0
     model_ids = (_OTHER + np.cumsum(is_known) * is_known).astype(np.int32)
@@ -81,11 +88,9 @@ def train_language_model(
     network.tables.emission[:] += (log_frequencies - log_frequencies.mean())[:, None]
 
     vocabulary = docs.sparkSession.sparkContext.broadcast((ranks, model_ids, *lexicon))
-    model = LanguageModel(
-        architecture, vocabulary, network.weights, word_counts, ends, words + ends, distinct_words + (ends > 0)
-    )
-    lot = F.pmod(F.xxhash64("doc_id"), F.lit(1000)) / 1000
-    phase = sum((lot >= float(end)).cast("int") for end in np.cumsum([share for share, _ in _PHASES[:-1]]))
+    totals = (ends, words + ends, distinct_words + (ends > 0))
+    model = LanguageModel(architecture, vocabulary, network.weights, word_counts.where(~is_frequent), *totals)
+    phase = sum((lot("doc_id") >= float(end)).cast("int") for end in np.cumsum([share for share, _ in _PHASES[:-1]]))
     for number, (_, rate) in enumerate(_PHASES):
         model = _train_phase(model, texts.where(phase == number).select("text"), rate)
     return model
@@ -109,12 +114,11 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     scored = texts.mapInArrow(score, f"doc_id long, {columns}")
     scored = stored(scored.withColumn("row_no", F.monotonically_increasing_id()), "scores")
 
-    # Frequent words never get here, so this join has no hot key among the words that it can match.
+    rare_words = scored.select("row_no", F.explode("rare_words").alias("word"))
     rare = (
-        scored.select("row_no", F.explode("rare_words").alias("word"))
-        .join(model.word_counts, "word")
+        join_groups(rare_words, model.rare_counts.withColumnRenamed("count", "group_size"), ["word"], "row_no")
         .groupBy("row_no")
-        .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_log_counts"))
+        .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("group_size") + 1)).alias("rare_log_counts"))
     )
     n_tokens = F.col("n_words") + 1
     log_counts = F.col("log_counts") + F.zeroifnull("rare_log_counts") + float(np.log10(model.train_texts + 1))
@@ -191,15 +195,12 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(pc.value_counts(words).flatten(), ["word", "count"])
 
 
-def _frequent_words(word_counts: DataFrame, tokenizer: Tokenizer, limit: int) -> Lexicon:
-    """All words above the lowest count that leaves no more than ``limit`` of them."""
-    short = word_counts.where(F.octet_length("word") <= _MAX_LEXICON_WORD_BYTES)
-    histogram = short.groupBy("count").agg(F.count("*").alias("words")).orderBy(F.desc("count")).limit(limit + 1)
-    counts, words = (column.to_numpy() for column in histogram.toArrow().columns)
-    too_rare = int(counts[np.cumsum(words) > limit].max(initial=0))
-    table = short.where(F.col("count") > too_rare).toArrow()
-    words = table["word"].combine_chunks()
-    return Lexicon(words, table["count"].to_numpy(), *tokenizer.encode(words))
+def _is_frequent(word_counts: DataFrame, limit: int) -> Column:
+    """True for the short words above the lowest count that leaves no more than ``limit`` of them."""
+    is_short = F.octet_length("word") <= _MAX_LEXICON_WORD_BYTES
+    histogram = word_counts.where(is_short).groupBy("count").agg(F.count("*"))
+    counts, words = (column.to_numpy() for column in histogram.orderBy(F.desc("count")).limit(limit + 1).toArrow())
+    return is_short & (F.col("count") > int(counts[np.cumsum(words) > limit].max(initial=0)))
 
 
 def _train_phase(model: LanguageModel, texts: DataFrame, rate: float) -> LanguageModel:

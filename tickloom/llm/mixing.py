@@ -10,10 +10,11 @@ import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.llm.documents import IDENTITY, join_documents, text_hash
+from tickloom.llm.sampling import lot
 from tickloom.llm.text import text_or_empty
 from tickloom.plans.lookup import look_up
 from tickloom.plans.workspace import stored
@@ -76,7 +77,7 @@ def mixing_plan(docs: DataFrame, mixture: Mixture = Mixture(), topic: Column | N
     sizes = stored(tokenised.select(*IDENTITY, cell.alias("cell"), F.size(words).cast("long").alias("n_tokens")), "sizes")
 
     cells = stored(sizes.groupBy("cell").agg(F.sum("n_tokens").alias("tokens")), "cells")
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(mixture.seed), *IDENTITY), 11) / 2**53
+    draw = lot(F.lit(mixture.seed), *IDENTITY)
     return look_up(sizes, rake(cells, mixture), "cell", "doc_id").select(
         *IDENTITY, "cell.*", "n_tokens", "probability", (draw < F.col("probability")).alias("sampled")
     )
@@ -118,7 +119,7 @@ def rake(cells: DataFrame, mixture: Mixture) -> DataFrame:
     return cells.select("cell", probability.alias("probability"))
 
 
-def _level(margin: str):
+def _level(margin: str) -> WindowSpec:
     return Window.partitionBy(f"cell.{margin}")
 
 

@@ -13,10 +13,10 @@ from tickloom.llm.language_model import score_texts, train_language_model
 from tickloom.llm.line_dedup import deduplicate_lines
 from tickloom.llm.mixing import mixing_plan
 from tickloom.llm.quality import fit_quality_model, score_quality
+from tickloom.llm.sampling import in_fold
 from tickloom.llm.secret_scan import find_secrets, train_secret_tagger
 from tickloom.llm.simhash import near_copies
 from tickloom.llm.site_templates import extract_main_text
-from tickloom.llm.text import in_fold
 
 _LOWERED_SQL = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 

@@ -53,7 +53,10 @@ def near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distanc
 def drop_near_copies(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """``docs`` with one row left of each component: that with the least ``doc_id``, once."""
+    """``docs`` with one row left of each component: that with the least ``doc_id``, once however often it came.
+
+    Different texts that tie for that id all stay.
+    """
     components = near_copies(docs, shingle_words, max_distance)
     return drop_copies(docs, components.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 

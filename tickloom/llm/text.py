@@ -15,8 +15,3 @@ def ascii_lower(text: Column) -> Column:
     # On pure ASCII the two agree, and lower is many times faster.
     is_ascii = F.octet_length(text) == F.length(text)
     return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
-
-
-def in_fold(id_column: str, folds: int, fold: int) -> Column:
-    """Whether the CRC-32 of the id's digits leaves the remainder ``fold``. A null id is in no fold."""
-    return (F.crc32(F.col(id_column).cast("string").cast("binary")) % folds).eqNullSafe(fold)

@@ -1,22 +1,19 @@
 """Comparing results, whatever their row order and last floating-point digits."""
 
 import math
-import os
 from collections.abc import Iterable
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-from tests.building import TABLES
-
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "BLOB": "binary"}
 
 
 def run_sql(archive: str, statement: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for table in TABLES:
-        path = f"{archive}/{table}.parquet"
-        connection.read_parquet(f"{path}/*.parquet" if os.path.isdir(path) else path).create_view(table)
+    for table in Path(archive).glob("*.parquet"):
+        connection.read_parquet(str(table / "*.parquet" if table.is_dir() else table)).create_view(table.stem)
     return connection.execute(statement)
 
 

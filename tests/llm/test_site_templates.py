@@ -26,6 +26,7 @@ MARKUP = {
     "<div>the whole story is told in here</div><article>teaser</article>": "the whole story is told in here teaser",
     "<table><tr><td>a<td>b<tr><td>c</table></div></p>d": "a b c d",
     "<nav>only a menu</nav><article></article>": "",
+    "&#" + "0" * 5000 + "65; &#" + "9" * 5000 + ";": "A \ufffd",
     "<div>" * 20_000 + "deep": "deep",
 }
 

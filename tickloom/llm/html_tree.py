@@ -51,6 +51,9 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
+# Python refuses to read thousands of digits, and eight already put a character reference beyond Unicode.
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 
 @dataclass(slots=True, eq=False)
 class Element:
@@ -105,7 +108,7 @@ class _TreeBuilder:
         self._blocks = ["body"]
 
     def add_text(self, raw: str) -> None:
-        text = unescape(raw)
+        text = unescape(_LONG_NUMBER.sub(r"&#\1", raw)) if "&" in raw else raw
         self._pieces.append(text)
         if words := " ".join(text.split()):
             self._current.own_chars += len(words)

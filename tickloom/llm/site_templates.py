@@ -51,7 +51,7 @@ def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule()) ->
     keyed = pages.select(
         "page_id",
         "url",
-        text_or_empty("html").alias("html"),
+        F.make_valid_utf8(text_or_empty("html")).alias("html"),
         F.when(host != "", F.xxhash64(host)).alias("site"),
         F.xxhash64("page_id", "url", "html").alias("page_key"),
     )

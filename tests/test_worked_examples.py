@@ -42,8 +42,10 @@ def test_splits_and_bad_prints_leave_a_flat_scorecard_flat_but_a_crash_shows(ask
         THREE_FOR_TWO=[90, 90, 60, 60],
         TENFOLD=[20, 20, 20, 20],
         CRASH=[100, 100, 58, 58],
+        DRIFT_DURING_PAUSE=[90, *[None] * 30, 60],
     )
     bars.append(("TENFOLD", at("2024-01-02 16:00"), 20.0, 20.0, 20.0, 200.0, 100.0, LOADED))
+    bars.append(flat_bar("TENFOLD", at("1970-01-01"), 33.0))
     scorecard = ask("submitted_analytics_job", bar_history=bars)
     assert_rows(
         scorecard.select("symbol", "total_return", "max_drawdown", "highest_high", "avg_daily_volume", "split_count"),
@@ -53,6 +55,7 @@ def test_splits_and_bad_prints_leave_a_flat_scorecard_flat_but_a_crash_shows(ask
             ("THREE_FOR_TWO", 0.0, 0.0, 60.0, 125.0, 1),
             ("TENFOLD", 0.0, 0.0, 20.0, 100.0, 0),
             ("CRASH", -0.42, 0.42, 100.0, 100.0, 0),
+            ("DRIFT_DURING_PAUSE", -1 / 3, 1 / 3, 90.0, 100.0, 0),
         ],
     )
 

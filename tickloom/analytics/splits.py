@@ -9,14 +9,17 @@ from tickloom.operators.daily import symbol_days
 # The usual splits that are no whole multiple: four-for-three, three-for-two and five-for-two.
 FRACTIONAL_RATIOS = (4 / 3, 3 / 2, 5 / 2)
 
+# The most days from one session to the next: a weekend and a holiday.
+_LONG_WEEKEND = 4
+
 
 def with_splits(candles: DataFrame, tolerance: float = 0.05, fractional_tolerance: float = 0.02) -> DataFrame:
     """Add ``split_ratio`` to daily candles, and ``shares_today``: what one share of that day has since become.
 
     ``split_ratio`` is 3 on the first day after a three-for-one split, 0.2 after a one-for-five, and else null. The
     overnight jump must be within ``tolerance`` of a whole ratio. Real moves of a third or so do happen, so a
-    fractional ratio must be met more closely. The far ends of the two days must roughly confirm the ratio, which a
-    single bad print cannot arrange.
+    fractional ratio must be met more closely, and not across a pause in trading. The far ends of the two days must
+    roughly confirm the ratio, which a single bad print cannot arrange.
     """
     jump, level_change = F.col("jump"), F.col("level_change")
 
@@ -25,12 +28,13 @@ def with_splits(candles: DataFrame, tolerance: float = 0.05, fractional_toleranc
         return F.when((ratio != 1) & ~deviates(jump, ratio, allowed) & ~deviates(level_change, ratio, 4 * allowed), ratio)
 
     whole = F.rint(F.greatest(jump, F.try_divide(F.lit(1), jump)))
-    fractional = (if_confirmed(size, fractional_tolerance) for size in FRACTIONAL_RATIOS)
+    is_next_session = F.datediff("date", F.lag("date").over(symbol_days())) <= _LONG_WEEKEND
+    fractional = F.coalesce(*(if_confirmed(size, fractional_tolerance) for size in FRACTIONAL_RATIOS))
     later = Window.partitionBy("symbol").orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, -1)
     return (
         candles.withColumn("jump", F.lag("close").over(symbol_days()) / F.col("open"))
         .withColumn("level_change", F.lag("open").over(symbol_days()) / F.col("close"))
-        .withColumn("split_ratio", F.coalesce(if_confirmed(whole, tolerance), *fractional))
+        .withColumn("split_ratio", F.coalesce(if_confirmed(whole, tolerance), F.when(is_next_session, fractional)))
         .withColumn("shares_today", F.coalesce(F.product("split_ratio").over(later), F.lit(1.0)))
         .drop("jump", "level_change")
     )

@@ -19,11 +19,12 @@ def symbol_scorecard(bars: DataFrame, trend_days: int = 20) -> DataFrame:
     """One row per symbol on its coverage, performance, risk and liquidity.
 
     It rests on true daily candles of the current version of each bar, so reruns and corrections that are still
-    in the table do not distort it. Bars with a bad print are left out, and prices and volumes are restated in today's
-    shares. ``trend`` is the last close against the mean of the last ``trend_days``.
+    in the table do not distort it. Bars with a bad print or a time of zero are left out, and prices and volumes are
+    restated in today's shares. ``trend`` is the last close against the mean of the last ``trend_days``.
     """
     close, change = F.col("close"), F.col("daily_return")
-    candles = with_splits(daily_candles(bars.where(_is_in_range("open") & _is_in_range("close"))))
+    is_dated = F.col("event_timestamp") > F.timestamp_seconds(F.lit(0))
+    candles = with_splits(daily_candles(bars.where(is_dated & _is_in_range("open") & _is_in_range("close"))))
     shares = F.col("shares_today")
     restated = {price: F.col(price) / shares for price in PRICES} | {"volume": F.col("volume") * shares}
     days = candles.withColumns(restated).withColumns(

@@ -144,20 +144,23 @@ def _split_candles_sql(condition: str = "true") -> str:
         near = f"abs(jump / {ratio} - 1) <= {allowed} + 1e-9 AND abs(level_change / {ratio} - 1) <= {4 * allowed} + 1e-9"
         return f"if({ratio} <> 1 AND {near}, {ratio}, NULL)"
 
-    ratios = [if_confirmed("round(greatest(jump, 1 / jump))", 0.05), *(if_confirmed(r, 0.02) for r in ("4/3", "3/2", "5/2"))]
+    ratios = [if_confirmed("round(greatest(jump, 1 / jump))", 0.05)]
+    ratios += [f"if(pause <= 4, {if_confirmed(size, 0.02)}, NULL)" for size in ("4/3", "3/2", "5/2")]
     return f"""
 jumps AS (
-    SELECT *, lag(close) OVER days / open AS jump, lag(open) OVER days / close AS level_change
+    SELECT *, lag(close) OVER days / open AS jump, lag(open) OVER days / close AS level_change,
+           date - lag(date) OVER days AS pause
     FROM (SELECT *, period_start AS date FROM ({_candles_sql(condition)}) WHERE period = 'day') WINDOW {sql.BY_DAY}),
 split_candles AS (
     SELECT *, coalesce(product(split_ratio) OVER (days ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING), 1) AS shares
     FROM (SELECT *, coalesce({", ".join(ratios)}) AS split_ratio FROM jumps) WINDOW {sql.BY_DAY})"""
 
 
-_IN_RANGE = "least(open, close) >= least(low, high) / 1.1 AND greatest(open, close) <= greatest(low, high) * 1.1"
+_IS_CREDIBLE = """epoch(event_timestamp) > 0
+      AND least(open, close) >= least(low, high) / 1.1 AND greatest(open, close) <= greatest(low, high) * 1.1"""
 
 SUBMITTED_ANALYTICS_JOB_SQL = f"""
-WITH {_split_candles_sql(_IN_RANGE)},
+WITH {_split_candles_sql(_IS_CREDIBLE)},
 candles AS (
     SELECT symbol, date, open / shares AS open, high / shares AS high, low / shares AS low, close / shares AS close,
            volume * shares AS volume, bar_count, split_ratio

@@ -189,7 +189,7 @@ def test_consolidation_takes_prices_from_the_later_feed_and_replaces_the_table(s
     day, raw, target = "2024-01-01", tmp_path / "raw", str(tmp_path / "bars")
     run_consolidation(spark, *[deliver(tmp_path / "old", "a.json", json_bar("GONE", day))] * 2, target)
 
-    deliver(raw, "a.csv", HEADER, f"BOTH,{day},5,9,4,6", f"CSV,{day},2,3,1,2", f"CSV,{day},2,3,1,3", f"CSV,{day},2,3,1,9")
+    deliver(raw, "a.csv", HEADER, f"BOTH,{day},5,9,4,6", *(f"CSV,{day},2,3,1,{close}" for close in (2, 3, 9)))
     deliver(raw, "a.json", json_bar("BOTH", 1704067200, 7, 8, 6, 100), json_bar("JSON", day, 2, 3, 1, -5))
     os.utime(raw / "a.csv", (0, 1000))
     run_consolidation(spark, str(raw), str(raw), target)

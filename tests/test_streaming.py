@@ -206,10 +206,13 @@ def in_batches(spark, topic: Path, *batches: list[tuple]):
 def test_a_replay_keeps_arrival_order_whatever_the_dates_of_its_files(spark, awkward_archive, tmp_path):
     batches, shared = [], tmp_path / "shared"
 
+    def record(batch, _) -> None:
+        batches.append([row.arrived_at for row in batch.collect()])
+
     def start(messages):
         for file in shared.rglob("part-*"):
             os.utime(file, (0, 1000))
-        writer = messages.writeStream.foreachBatch(lambda rows, _: batches.append([r.arrived_at for r in rows.collect()]))
+        writer = messages.writeStream.foreachBatch(record)
         return writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "checkpoint"))
 
     with pytest.MonkeyPatch.context() as patch:

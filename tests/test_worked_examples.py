@@ -101,10 +101,10 @@ def test_value_at_risk_takes_the_two_worst_of_twenty_one_returns(ask):
 
 def test_gaps_are_filled_only_on_days_when_anything_traded(ask):
     filled = ask("daily_gap_fill", bar_history=daily_series(A=[1, None, None, None, 5], B=[None, 2, None, 4, None, 6]))
-    days = [date(2024, 1, day) for day in range(1, 6)]
+    expected = [(1, 1.0, 1, 0), (2, 1.0, 1, 1), (4, 1.0, 1, 2), (5, 5.0, 5, 0)]
     assert_rows(
         filled.where("symbol = 'A'").drop("symbol"),
-        [(days[0], 1.0, days[0], 0), (days[1], 1.0, days[0], 1), (days[3], 1.0, days[0], 2), (days[4], 5.0, days[4], 0)],
+        [(date(2024, 1, day), close, date(2024, 1, source), stale) for day, close, source, stale in expected],
     )
 
 
@@ -136,7 +136,12 @@ def test_a_week_that_spans_two_months_makes_one_weekly_and_two_monthly_candles(a
 
 
 def test_a_day_change_uses_only_the_bars_that_had_landed(ask):
-    landings = [("04-26", 50, "04-27"), ("04-30", 100, "05-01 10:00"), ("04-30", 300, "05-01 11:00"), ("05-01", 1, "05-01")]
+    landings = [
+        ("04-26", 50, "04-27"),
+        ("04-30", 100, "05-01 10:00"),
+        ("04-30", 300, "05-01 11:00"),
+        ("05-01", 1, "05-01"),
+    ]
     lines = [
         (no, 1, "a.json", at(f"2024-{landed}"), f'{{"symbol":"A","timestamp":"2024-{day}","close":{close}}}')
         for no, (day, close, landed) in enumerate(landings)

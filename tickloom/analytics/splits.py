@@ -25,7 +25,8 @@ def with_splits(candles: DataFrame, tolerance: float = 0.05, fractional_toleranc
 
     def if_confirmed(size: Column | float, allowed: float) -> Column:
         ratio = F.when(jump >= 1, size).otherwise(1 / size)
-        return F.when((ratio != 1) & ~deviates(jump, ratio, allowed) & ~deviates(level_change, ratio, 4 * allowed), ratio)
+        is_met = ~deviates(jump, ratio, allowed) & ~deviates(level_change, ratio, 4 * allowed)
+        return F.when((ratio != 1) & is_met, ratio)
 
     whole = F.rint(F.greatest(jump, F.try_divide(F.lit(1), jump)))
     is_next_session = F.datediff("date", F.lag("date").over(symbol_days())) <= _LONG_WEEKEND

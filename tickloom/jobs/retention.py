@@ -54,7 +54,8 @@ def _carry_out(spark: SparkSession, archive: str, summaries: str, run: str) -> N
 
 
 def _expired(spark: SparkSession, archive: str, cutoff: Column) -> DataFrame:
-    return read_table(spark, archive, _ARCHIVE).where((F.col(_DAY) <= utc_date(cutoff)) & (F.col("arrived_at") < cutoff))
+    old_days = read_table(spark, archive, _ARCHIVE).where(F.col(_DAY) <= utc_date(cutoff))
+    return old_days.where(F.col("arrived_at") < cutoff)
 
 
 def _summarise(ticks: DataFrame, summaries: str, run: str) -> None:

@@ -141,8 +141,9 @@ def submitted_analytics_job(spark: SparkSession, archive: str) -> DataFrame:
 def _split_candles_sql(condition: str = "true") -> str:
     def if_confirmed(size: str, allowed: float) -> str:
         ratio = f"if(jump >= 1, {size}, 1 / ({size}))"
-        near = f"abs(jump / {ratio} - 1) <= {allowed} + 1e-9 AND abs(level_change / {ratio} - 1) <= {4 * allowed} + 1e-9"
-        return f"if({ratio} <> 1 AND {near}, {ratio}, NULL)"
+        met = f"abs(jump / {ratio} - 1) <= {allowed} + 1e-9"
+        confirmed = f"abs(level_change / {ratio} - 1) <= {4 * allowed} + 1e-9"
+        return f"if({ratio} <> 1 AND {met} AND {confirmed}, {ratio}, NULL)"
 
     ratios = [if_confirmed("round(greatest(jump, 1 / jump))", 0.05)]
     ratios += [f"if(pause <= 4, {if_confirmed(size, 0.02)}, NULL)" for size in ("4/3", "3/2", "5/2")]

@@ -12,7 +12,9 @@ _BATCH_BYTES_PER_CORE = 256 * 2**20
 _ANY_AGE = "36500d"
 
 
-def file_stream(spark: SparkSession, format: str, schema: str, options: Mapping[str, str] | None = None) -> DataStreamReader:
+def file_stream(
+    spark: SparkSession, format: str, schema: str, options: Mapping[str, str] | None = None
+) -> DataStreamReader:
     """A reader that takes each file once, however it is dated, in batches of bounded size."""
     options = options or {}
     reader = spark.readStream.format(format).schema(schema).option("maxFileAge", _ANY_AGE)

@@ -15,6 +15,8 @@ from tickloom.sources.folders import Folder, scratch_folder
 
 _MESSAGES_PER_CORE = 2_000_000
 
+_BATCHES_WITHOUT_DATA = "spark.sql.streaming.noDataMicroBatches.enabled"
+
 # The files of a span are in no order among themselves, so they must all come in one batch.
 _WHOLE_SPAN = {"maxFilesPerTrigger": str(2**31 - 1)}
 
@@ -39,6 +41,6 @@ def replay_topic(
         numbers = sorted(int(name.removeprefix("span=")) for name in Folder(spark, folder).names("span=*")) or [0]
         for number in numbers:
             # The next span's batch releases what the watermark has passed, so only the last needs one for that.
-            with session_settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": str(number == numbers[-1])}):
+            with session_settings(spark, {_BATCHES_WITHOUT_DATA: str(number == numbers[-1])}):
                 reader = file_stream(spark, "parquet", schemas.MESSAGES, _WHOLE_SPAN)
                 start(reader.load(f"{folder}/span={number}/part-*")).awaitTermination()

@@ -67,7 +67,8 @@ def ids_and_texts(docs: DataFrame) -> list[tuple]:
 
 
 def table_rows(folder: str, table: str, *columns: str) -> list[tuple]:
-    return [tuple(row.values()) for row in pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)).to_pylist()]
+    rows = pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)).to_pylist()
+    return [tuple(row.values()) for row in rows]
 
 
 def sql_rows(folder: str, statement: str) -> list[tuple]:

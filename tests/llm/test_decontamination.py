@@ -36,7 +36,11 @@ def test_hits_are_the_same_whether_the_windows_are_broadcast_or_joined(spark, ma
 
 
 def test_spans_are_cut_out_and_the_rest_keeps_its_spelling(spark):
-    texts = {"  Keep, RED fox! Née red-fox\nred fox End.": "  Keep, Née End.", "red fox": "", "Red, no fox": "Red, no fox"}
+    texts = {
+        "  Keep, RED fox! Née red-fox\nred fox End.": "  Keep, Née End.",
+        "red fox": "",
+        "Red, no fox": "Red, no fox",
+    }
     cleaned = remove_benchmark_spans(documents(spark, enumerate(texts)), benchmark(spark, (1, "red fox")))
     assert_rows(cleaned.select("doc_id", "text"), enumerate(texts.values()))
 

@@ -22,11 +22,12 @@ def baseline(rows: list[tuple], training: list[tuple]) -> list[tuple]:
         return [*(text or "").encode().lower().split(), END]
 
     counts = Counter(token for _, text in training for token in tokens(text))
-    total = counts.total()
-    return [
-        (doc_id, len(own), sum(map(bool, own)), total, math.fsum(math.log10((c + 1) / (total + len(counts) + 1)) for c in own))
-        for doc_id, own in ((doc_id, [counts[token] for token in tokens(text)]) for doc_id, text in rows)
-    ]
+    total, results = counts.total(), []
+    for doc_id, text in rows:
+        own = [counts[token] for token in tokens(text)]
+        score = math.fsum(math.log10((count + 1) / (total + len(counts) + 1)) for count in own)
+        results.append((doc_id, len(own), sum(map(bool, own)), total, score))
+    return results
 
 
 @pytest.fixture(scope="module")

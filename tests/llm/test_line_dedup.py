@@ -12,7 +12,9 @@ from tickloom.llm.line_dedup import deduplicate_lines
 
 def by_brute_force(rows: list[tuple[int, str]], max_edits: int = 1) -> list[tuple]:
     """Takes the edit distance of all pairs of lines that are close enough in length."""
-    places = [(doc_id, no, line.strip(" \t\r")) for doc_id, text in sorted(rows) for no, line in enumerate(text.split("\n"))]
+    places = [
+        (doc_id, no, line.strip(" \t\r")) for doc_id, text in sorted(rows) for no, line in enumerate(text.split("\n"))
+    ]
     # DuckDB counts edits in bytes, so each character first gets a byte of its own.
     codes = {ord(character): code for code, character in enumerate(set("".join(line for *_, line in places)), 1)}
     assert len(codes) < 128
@@ -20,7 +22,8 @@ def by_brute_force(rows: list[tuple[int, str]], max_edits: int = 1) -> list[tupl
     connection.register("lines", pa.table({"n": range(len(places)), "line": [p[2].translate(codes) for p in places]}))
     repeated = connection.execute(
         f"""SELECT DISTINCT a.n FROM lines a, lines b WHERE b.n < a.n AND a.line <> '' AND CASE
-            WHEN least(len(a.line), len(b.line)) < 10 OR abs(len(a.line) - len(b.line)) > {max_edits} THEN a.line = b.line
+            WHEN least(len(a.line), len(b.line)) < 10 THEN a.line = b.line
+            WHEN abs(len(a.line) - len(b.line)) > {max_edits} THEN false
             ELSE levenshtein(a.line, b.line) <= {max_edits} END"""
     )
     gone = {places[n][:2] for (n,) in repeated.fetchall()}
@@ -64,14 +67,15 @@ def test_one_edit_is_found_at_every_position(spark):
 
 
 def test_a_family_of_lines_in_every_document_survives_once(spark):
-    rows = [(doc_id, f"{prose(doc_id, 5)}\nvisitor number {doc_id:04d} today\nAll rights reserved") for doc_id in range(3000)]
+    rows = [(no, f"{prose(no, 5)}\nvisitor number {no:04d} today\nAll rights reserved") for no in range(3000)]
     removed = deduplicate_lines(documents(spark, rows)).groupBy("n_removed").count()
     assert_rows(removed, [(0, 1), (2, 2999)])
 
 
 def test_odd_rows(odd_docs):
     changes = {1: (None, 0, 0), 3: (" \t\n", 2, 0), 4: ("", 1, 1), 10: ("", 1, 1)}
-    assert_rows(deduplicate_lines(odd_docs), [(doc_id, *changes.get(doc_id, (text, 1, 0))) for doc_id, text in ODD_ROWS])
+    expected = [(doc_id, *changes.get(doc_id, (text, 1, 0))) for doc_id, text in ODD_ROWS]
+    assert_rows(deduplicate_lines(odd_docs), expected)
 
 
 def test_no_rows(no_docs):

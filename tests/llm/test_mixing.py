@@ -75,7 +75,9 @@ def test_no_rows_or_no_tokens(spark, no_docs):
     assert_rows(mixing_plan(documents(spark, [(1, None)])).select("probability", "sampled"), [(0.0, False)])
 
 
-@pytest.mark.parametrize("settings", [{"targets": {"colour": {}}}, {"targets": {"lang": {"en": -1}}}, {"token_share": 0}])
+@pytest.mark.parametrize(
+    "settings", [{"targets": {"colour": {}}}, {"targets": {"lang": {"en": -1}}}, {"token_share": 0}]
+)
 def test_senseless_mixtures_are_refused(settings):
     with pytest.raises(ValueError):
         Mixture(**settings)

@@ -43,7 +43,8 @@ def tagger(spark, tiny_archive):
 
 
 def test_the_corpus_keeps_all_pattern_spans_and_clean_documents_are_left_alone(spark, archive):
-    texts, rows = dict(table_rows(archive, "documents", "doc_id", "text")), queries.secret_spans(spark, archive).collect()
+    texts = dict(table_rows(archive, "documents", "doc_id", "text"))
+    rows = queries.secret_spans(spark, archive).collect()
     assert len(rows) == len(texts) and any(row.n_assign for row in rows)
     for row in rows:
         base = [f"{kind}:{start}:{end}" for kind, start, end in plain_matches(texts[row.doc_id])]

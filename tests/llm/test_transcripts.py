@@ -11,9 +11,9 @@ from tickloom.llm.transcripts import TranscriptModel, fit_transcript_model, form
 LABELLED = "text string, openings array<struct<line_no: int, role: string>>"
 
 TRANSCRIPTS = {
-    "User: Hi\nAssistant: Hello.\nNote: be kind.\n\nBye.": [("user", "Hi"), ("assistant", "Hello.\nNote: be kind.\n\nBye.")],
+    "User: Hi\nAI: Hello.\nNote: be kind.\n\nBye.": [("user", "Hi"), ("assistant", "Hello.\nNote: be kind.\n\nBye.")],
     "### System\r\nBe brief.\r\n\r\n### Human\r\nWhy?": [("system", "Be brief."), ("user", "Why?")],
-    "[9:01] <kim> Help?\n[9:02] <sam> Yes.\n[9:03] <kim> Ta": [("user", "Help?"), ("assistant", "Yes."), ("user", "Ta")],
+    "[9:01] <kim> Hi?\n[9:02] <sam> Yes.\n[9:03] <kim> Ta": [("user", "Hi?"), ("assistant", "Yes."), ("user", "Ta")],
     "Q: Log?\nA: Here:\n```\nUser: root\n```": [("user", "Log?"), ("assistant", "Here:\n```\nUser: root\n```")],
     "**User:** Quiz\nA: one\n**Bot:** Right": [("user", "Quiz\nA: one"), ("assistant", "Right")],
     "Agent: Welcome\nRobin: Hi\nRobin: Anyone?": [("assistant", "Welcome"), ("user", "Hi"), ("user", "Anyone?")],
@@ -62,8 +62,10 @@ def test_rendering_is_canonical_and_content_cannot_forge_a_turn(spark):
 def test_odd_rows(spark):
     texts = {None: 0, "": 0, " \n": 0, LONG_TEXT: 1, "Q: a\nA: b\n" * 5000: 10_000}
     rows = [(no, text, "old", "old") for no, text in enumerate(texts)] * 2
-    chats = format_chats(with_clashing_columns(spark.createDataFrame(rows, "no int, text string, turns string, chat string")))
-    assert_rows(chats.selectExpr("no", "size(turns)", "chat = ''"), [(no, n, n == 0) for no, n in enumerate(texts.values())] * 2)
+    transcripts = spark.createDataFrame(rows, "no int, text string, turns string, chat string")
+    chats = format_chats(with_clashing_columns(transcripts))
+    expected = [(no, turns, turns == 0) for no, turns in enumerate(texts.values())] * 2
+    assert_rows(chats.selectExpr("no", "size(turns)", "chat = ''"), expected)
 
 
 @pytest.mark.parametrize(

@@ -58,7 +58,7 @@ def contamination_report(
     found = (
         _probe(_candidates(docs, windows), windows, max_broadcast_bytes)
         .where(hit | (F.col("start") == 0))
-        .select(*IDENTITY, "n_words", F.when(hit, covered).alias("covered"), F.when(hit, F.col("item_ids")).alias("ids"))
+        .withColumns({"covered": F.when(hit, covered), "ids": F.when(hit, F.col("item_ids"))})
         .groupBy(*IDENTITY, "n_words")
         .agg(_union(F.collect_list("covered")).alias("hit_words"), _union(F.collect_set("ids")).alias("item_ids"))
     )

@@ -74,7 +74,8 @@ def mixing_plan(docs: DataFrame, mixture: Mixture = Mixture(), topic: Column | N
     if topic is None:
         tokenised = tokenised.withColumn("topic", lexical_topic(words))
     cell = F.struct(*(F.col(margin).cast("string").alias(margin) for margin in MARGINS))
-    sizes = stored(tokenised.select(*IDENTITY, cell.alias("cell"), F.size(words).cast("long").alias("n_tokens")), "sizes")
+    n_tokens = F.size(words).cast("long").alias("n_tokens")
+    sizes = stored(tokenised.select(*IDENTITY, cell.alias("cell"), n_tokens), "sizes")
 
     cells = stored(sizes.groupBy("cell").agg(F.sum("n_tokens").alias("tokens")), "cells")
     draw = lot(F.lit(mixture.seed), *IDENTITY)

@@ -50,7 +50,8 @@ def quality_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """How much of each document is benchmark text, with a digest of the items that it quotes."""
-    report = contamination_report(read_table(spark, corpus_dir, "documents"), read_table(spark, corpus_dir, "benchmark"))
+    docs, benchmark = (read_table(spark, corpus_dir, name) for name in ("documents", "benchmark"))
+    report = contamination_report(docs, benchmark)
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return report.select(
         "doc_id",
@@ -74,8 +75,8 @@ WITH items AS (
 ), positions AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS i FROM texts
 ), ahead AS (
-    SELECT doc_id, i, list(word) OVER (PARTITION BY doc_id ORDER BY i ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS words
-    FROM positions
+    SELECT doc_id, i, list(word) OVER onward AS words
+    FROM positions WINDOW onward AS (PARTITION BY doc_id ORDER BY i ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)
 ), phrases AS (
     SELECT doc_id, i, array_to_string(words[1:n], ' ') AS phrase FROM ahead, (SELECT DISTINCT n FROM windows)
 ), hits AS (

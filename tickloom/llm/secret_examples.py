@@ -162,4 +162,5 @@ class _Planter:
         alphabet, least, most, case = placeholder.groups()
         if case:
             return {"word": str.lower, "Word": str.title, "WORD": str.upper}[case](self._random.choice(self._words))
-        return "".join(self._random.choices(_ALPHABETS[alphabet], k=self._random.randint(int(least), int(most or least))))
+        length = self._random.randint(int(least), int(most or least))
+        return "".join(self._random.choices(_ALPHABETS[alphabet], k=length))

@@ -47,7 +47,8 @@ def near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distanc
     that links lead to. It is null only where all those ids are.
     """
     prints = docs.select("doc_id", text_hash(), simhash(text_or_empty(), shingle_words).alias("fingerprint"))
-    return with_components(stored(prints, "fingerprints"), max_distance).select(*IDENTITY, "fingerprint", "component_id")
+    components = with_components(stored(prints, "fingerprints"), max_distance)
+    return components.select(*IDENTITY, "fingerprint", "component_id")
 
 
 def drop_near_copies(

@@ -67,8 +67,8 @@ class TranscriptModel:
 def fit_transcript_model(labelled: DataFrame) -> TranscriptModel:
     """Count states and features over all ``labelled`` transcripts.
 
-    Beside ``text`` they have ``openings``, an array of the ``line_no`` from 0 and ``role`` of each turn. A transcript is
-    left out if it has no turn at line 0, or one with a null or unknown role or line. Repeated rows count each time.
+    Beside ``text`` they have ``openings``, an array of the ``line_no`` from 0 and ``role`` of each turn. A transcript
+    is left out if it has no turn at line 0, or one with a null or unknown role or line. Repeated rows count each time.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

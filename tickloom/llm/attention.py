@@ -6,6 +6,7 @@ output weighs a few latent classes, each a distribution over the whole vocabular
 one exactly, while the work per token does not depend on the vocabulary's size.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -20,7 +21,7 @@ PADDING = -1
 
 _LOGIT_LIMIT = 16
 _SQUARINGS = 5
-_WINDOWS_IN_CACHE = 384
+_WINDOWS_AT_ONCE = 2048
 
 
 @dataclass(frozen=True)
@@ -65,7 +66,17 @@ class Tables(NamedTuple):
     distance: np.ndarray
 
 
+class _Ids(NamedTuple):
+    """Of each window, the ids that can be attended to, those that attend, and those that the latter predict."""
+
+    seen: np.ndarray
+    current: np.ndarray
+    following: np.ndarray
+
+
 class _Activations(NamedTuple):
+    """``mixture`` and ``joint`` are not normalised; their sums over the classes give the probability."""
+
     queries: np.ndarray
     keys: np.ndarray
     values: np.ndarray
@@ -73,8 +84,9 @@ class _Activations(NamedTuple):
     attention_base: np.ndarray
     mixture: np.ndarray
     mixture_base: np.ndarray
+    mixture_sum: np.ndarray
     joint: np.ndarray
-    probabilities: np.ndarray
+    joint_sum: np.ndarray
 
 
 class AttentionModel:
@@ -98,65 +110,66 @@ class AttentionModel:
     def log10_probabilities(self, windows: np.ndarray) -> np.ndarray:
         """For each window, the sum over the tokens that it scores."""
         emissions = self._emissions()
-        totals = np.empty(len(windows))
-        for start in range(0, len(windows), _WINDOWS_IN_CACHE):
-            part = windows[start : start + _WINDOWS_IN_CACHE]
-            logs = np.log10(self._forward(part, emissions).probabilities) * self._is_scored(part)
-            totals[start : start + len(part)] = logs.sum(axis=1, dtype=np.float64)
-        return totals
+        totals = [np.empty(0)]
+        for ids in self._in_parts(windows):
+            state = self._forward(ids, emissions)
+            logs = np.log10(state.joint_sum / state.mixture_sum) * (ids.following != PADDING)
+            totals.append(_row_sums(logs.astype(np.float64)))
+        return np.concatenate(totals)
 
     def gradient(self, windows: np.ndarray) -> np.ndarray:
         """The gradient of the natural log-likelihood of all scored tokens, laid out like ``weights``."""
         emissions = self._emissions()
         flat = np.zeros_like(self.weights)
         gradients = self._split(flat)
-        for start in range(0, len(windows), _WINDOWS_IN_CACHE):
-            part = windows[start : start + _WINDOWS_IN_CACHE]
-            self._backward(part, self._forward(part, emissions), gradients)
+        for ids in self._in_parts(windows):
+            self._backward(ids, self._forward(ids, emissions), gradients)
         gradients.emission[:] -= emissions * gradients.emission.sum(axis=0)
         return flat
 
     def _split(self, flat: np.ndarray) -> Tables:
         return Tables(*(part.reshape(shape) for part, shape in zip(np.split(flat, self._ends), self._shapes)))
 
-    def _is_scored(self, windows: np.ndarray) -> np.ndarray:
-        return windows[:, -self.architecture.stride :] != PADDING
-
-    def _roles(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The ids that can be attended to, those that attend, and those that the latter predict."""
+    def _in_parts(self, windows: np.ndarray) -> Iterator[_Ids]:
         stride = self.architecture.stride
-        return windows[:, :-1], windows[:, -stride - 1 : -1], windows[:, -stride:]
+        for start in range(0, len(windows), _WINDOWS_AT_ONCE):
+            part = windows[start : start + _WINDOWS_AT_ONCE]
+            yield _Ids(*(ids.astype(np.intp) for ids in (part[:, :-1], part[:, -stride - 1 : -1], part[:, -stride:])))
 
     def _emissions(self) -> np.ndarray:
         """Each class's distribution over the ids, as a column."""
         odds = np.exp(np.clip(self.tables.emission, -2 * _LOGIT_LIMIT, 2 * _LOGIT_LIMIT))
         return odds / odds.sum(axis=0)
 
-    def _forward(self, windows: np.ndarray, emissions: np.ndarray) -> _Activations:
+    def _forward(self, ids: _Ids, emissions: np.ndarray) -> _Activations:
         tables = self.tables
-        seen, current, following = self._roles(windows)
-        queries, keys, values = tables.query.take(current, 0), tables.key.take(seen, 0), tables.value.take(seen, 0)
+        seen, current, following = ids
+        queries, keys, values = _rows(tables.query, current), _rows(tables.key, seen), _rows(tables.value, seen)
         affinities = queries @ keys.mT
         affinities += tables.distance[self._distances]
-        attention, attention_base = _softmax(affinities, self._causal_mask)
+        attention, attention_base = _odds(affinities)
+        attention *= self._causal_mask
+        attention *= (1 / _row_sums(attention))[..., None]
+
         hidden = attention @ values
-        hidden += tables.residual.take(current, 0)
-        mixture, mixture_base = _softmax(hidden)
-        joint = emissions.take(following, 0)
+        hidden += _rows(tables.residual, current)
+        mixture, mixture_base = _odds(hidden)
+        joint = _rows(emissions, following)
         joint *= mixture
-        return _Activations(
-            queries, keys, values, attention, attention_base, mixture, mixture_base, joint, _row_sums(joint)
-        )
-
-    def _backward(self, windows: np.ndarray, state: _Activations, gradients: Tables) -> None:
-        seen, current, following = self._roles(windows)
-        posterior = state.joint * (1 / state.probabilities)[..., None]
-        d_hidden = (posterior - state.mixture) / state.mixture_base
-        unscored = ~self._is_scored(windows)
-        posterior[unscored] = d_hidden[unscored] = 0
+        attending = (queries, keys, values, attention, attention_base)
+        return _Activations(*attending, mixture, mixture_base, _row_sums(mixture), joint, _row_sums(joint))
+
+    def _backward(self, ids: _Ids, state: _Activations, gradients: Tables) -> None:
+        """Add to ``gradients``, using up the arrays of ``state``."""
+        seen, current, following = ids
+        posterior, prior, is_scored = state.joint, state.mixture, following != PADDING
+        posterior *= (is_scored / state.joint_sum)[..., None]
+        prior *= (is_scored / state.mixture_sum)[..., None]
+        d_hidden = np.subtract(posterior, prior, out=prior)
+        d_hidden /= state.mixture_base
 
         d_affinities = d_hidden @ state.values.mT
-        d_affinities -= _row_sums(d_affinities * state.attention)[..., None]
+        d_affinities -= np.einsum("...i,...i->...", d_affinities, state.attention)[..., None]
         d_affinities *= state.attention
         d_affinities /= state.attention_base
 
@@ -169,27 +182,28 @@ class AttentionModel:
 
     def _add_rows(self, table: np.ndarray, ids: np.ndarray, rows: np.ndarray) -> None:
         """``table[ids] += rows`` with repeats. NumPy does this fastest on flat arrays, two floats at a time."""
-        slots = self._pair_slots[table.shape[1]].take(ids, 0)
+        slots = _rows(self._pair_slots[table.shape[1]], ids)
         np.add.at(table.ravel().view(np.complex64), slots.ravel(), rows.ravel().view(np.complex64))
 
 
+def _rows(table: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """``PADDING`` reads row 0, to no effect."""
+    return table.take(ids, 0, mode="clip")
+
+
 def _row_sums(array: np.ndarray) -> np.ndarray:
-    width = array.shape[-1]
-    return (array.reshape(-1, width) @ np.ones(width, array.dtype)).reshape(array.shape[:-1])
+    return np.einsum("...i->...", array)
 
 
-def _softmax(logits: np.ndarray, mask: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """A softmax in which ``(1 + x / 32) ** 32`` stands for ``exp(x)``, since five squarings cost far less.
+def _odds(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numerators of a softmax, with ``(1 + x / 32) ** 32`` for ``exp(x)``, since five squarings cost far less.
 
     Also returns the base ``1 + x / 32``, by which the usual gradient must be divided. Overwrites ``logits``.
     """
     base = np.clip(logits, -_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits)
     base *= 0.5**_SQUARINGS
     base += 1
-    odds = base * base
+    odds = np.square(base)
     for _ in range(_SQUARINGS - 1):
-        odds *= odds
-    if mask is not None:
-        odds *= mask
-    odds *= (1 / _row_sums(odds))[..., None]
+        np.square(odds, out=odds)
     return odds, base

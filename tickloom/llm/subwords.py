@@ -51,7 +51,8 @@ class Tokenizer:
 
     def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The subwords of all ``words`` in a row, and how many each word has."""
-        spaced = "".join(f" {word}" for word in words.to_pylist())
+        behind_nothing = pa.concat_arrays([pa.array([""]), words.cast(pa.string())])
+        spaced = pc.binary_join(pa.ListArray.from_arrays([0, len(behind_nothing)], behind_nothing), " ")[0].as_py()
         subwords = self._encoding.encode_to_numpy(spaced, disallowed_special=()).astype(np.int32)
         return subwords, np.diff(np.flatnonzero(self._opens_word[subwords]), append=len(subwords)).astype(np.int32)
 

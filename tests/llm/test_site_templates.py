@@ -19,7 +19,8 @@ MARKUP = {
     '<title>t</title><script>x="</p>"</script ><style>p{}</style><!-- <p>c</p> -->kept': "kept",
     '<a title="a > b">link</a><!-- never closed <p>x': "link",
     "<header>site</header><article><header><h1>head</h1></header>body<footer>tags</footer></article>more": "head body",
-    '<ul><li class="ad">buy<li>item</ul><p hidden>no<p>yes <span class="shareBar"><span>a</span>b</span>too': "item yes too",
+    '<ul><li class="ad">buy<li>item</ul><p hidden>no<p>yes': "item yes",
+    'before <span class="shareBar"><span>a</span>b</span>after': "before after",
     '<main>story<div id="comments"><article>first!</article></div><form>mail</form></main><aside>x</aside>': "story",
     '<form><div class="sidebar-layout"><main>wrapped</main><div class="sidebar">x</div></div></form>': "wrapped",
     '<div class="has-sidebar download">kept</div><div class="cookie-notice">gone</div>': "kept",
@@ -30,6 +31,8 @@ MARKUP = {
     "<div>" * 20_000 + "deep": "deep",
 }
 
+TAG_SOUP = '<p> </p> <li> <td> <nav> </nav> <article> </div> <a </a> class=ad > <!-- " = & x <h1>'.split()
+
 
 def pages_of(spark, rows: list[tuple]):
     return with_clashing_columns(spark.createDataFrame(rows, "page_id long, url string, html string"))
@@ -66,21 +69,22 @@ def test_recurrence_alone_removes_a_template_that_nothing_labels(spark, use_mark
 
 @pytest.mark.parametrize("page, text", MARKUP.items(), ids=range(len(MARKUP)))
 def test_markup_is_read_as_a_browser_would(page, text):
-    assert Page(page).text() == text
+    assert Page(page).draft().text() == text
 
 
-@given(st.lists(st.sampled_from("<p> </p> <li> <td> <nav> </nav> <article> </div> <a </a> class=ad > <!-- \" = & x <h1>".split())))
+@given(st.lists(st.sampled_from(TAG_SOUP)))
 def test_no_tag_soup_can_fail_the_parser(parts):
     page = Page(" ".join(parts))
-    digests = {element.digest for element in page.elements}
-    assert page.text() == " ".join(page.text().split()) and page.text(digests, digests) == ""
+    draft, digests = page.draft(), {element.digest for element in page.elements}
+    assert draft.text() == " ".join(draft.text().split()) and draft.text(digests, digests) == ""
 
 
 def test_odd_rows(spark):
     repeated = [(3, "http://a.example/", "<p>same \U0001f600</p>")] * 4
-    rows = [(1, None, None), (None, "no url", "<p>a</p>"), (2, "http://a.example/", ""), (4, "//b", LONG_TEXT), *repeated]
+    rows = [(1, None, None), (None, "no url", "<p>a</p>"), (2, "//a.example", ""), (4, "//b", LONG_TEXT), *repeated]
     texts = ["", "a", "", LONG_TEXT, *["same \U0001f600"] * 4]
-    assert_rows(extract_main_text(pages_of(spark, rows)), [(*row[:2], text, len(text), 0) for row, text in zip(rows, texts)])
+    expected = [(*row[:2], text, len(text), 0) for row, text in zip(rows, texts)]
+    assert_rows(extract_main_text(pages_of(spark, rows)), expected)
 
 
 def test_no_rows(spark):

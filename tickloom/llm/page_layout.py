@@ -2,11 +2,35 @@
 
 from collections import Counter
 from collections.abc import Container, Iterable
-from itertools import compress
+from itertools import accumulate
+from typing import NamedTuple
 
 from tickloom.llm.html_tree import Element, parse
 
 
+class Draft(NamedTuple):
+    """A page's text before its site's template is known.
+
+    Each of the ``subtrees`` has a digest, the range of ``raw_text`` that it covers, and whether it lies beside the
+    content rather than in or around it.
+    """
+
+    raw_text: str
+    subtrees: list[tuple[int, int, int, bool]]
+
+    def text(self, recurring: Container[int] = (), site_wide: Container[int] = ()) -> str:
+        """Delete ``site_wide`` subtrees wherever they are, and other ``recurring`` ones only beside the content.
+
+        Articles have their own reasons to share a paragraph.
+        """
+        deleted = [cut for digest, *cut, beside in self.subtrees if digest in (recurring if beside else site_wide)]
+        pieces, done = [], 0
+        for start, stop in sorted(deleted):
+            pieces.append(self.raw_text[done:start])
+            done = max(done, stop)
+        return " ".join("".join([*pieces, self.raw_text[done:]]).split())
+
+
 class Page:
     """A parsed page. Without ``use_markup``, the meanings of its tags and class names are ignored."""
 
@@ -17,23 +41,23 @@ class Page:
         self._visible = _outside(self.elements, self._furniture)
         self._marked = self._marked_articles() if use_markup else []
 
-    def text(self, recurring: Container[int] = (), site_wide: Container[int] = ()) -> str:
-        """The main text. Subtrees with a ``site_wide`` digest go wherever they are, ``recurring`` ones only where they
-        lie beside the content, since articles have their own reasons to share a paragraph.
-        """
-        deleted = set(self._furniture)
-        if recurring:
-            content = self._marked or self._densest()
-            start, stop = min((e.start for e in content), default=0), max((e.stop for e in content), default=0)
-            beside = (e for e in self.elements if e.stop <= start or e.start >= stop)
-            deleted.update(e for e in beside if e.digest in recurring)
-            deleted.update(e for e in self.elements if e.digest in site_wide)
-
+    def draft(self) -> Draft:
+        """The text without declared furniture and, if the page marks its article, without what lies outside that."""
         kept = bytearray([not self._marked]) * len(self._pieces)
-        for flag, elements in ((b"\1", self._marked), (b"\0", _outermost(self.elements, deleted))):
+        for flag, elements in ((b"\1", self._marked), (b"\0", _outermost(self.elements, self._furniture))):
             for element in elements:
                 kept[element.start : element.stop] = flag * (element.stop - element.start)
-        return " ".join("".join(compress(self._pieces, kept)).split())
+        pieces = [piece if is_kept else "" for piece, is_kept in zip(self._pieces, kept)]
+        offsets = list(accumulate(map(len, pieces), initial=0))
+
+        content = self._marked or self._densest()
+        start, stop = min((e.start for e in content), default=0), max((e.stop for e in content), default=0)
+        subtrees = [
+            (e.digest, offsets[e.start], offsets[e.stop], e.stop <= start or e.start >= stop)
+            for e in self.elements
+            if offsets[e.start] < offsets[e.stop]
+        ]
+        return Draft("".join(pieces), subtrees)
 
     def _marked_articles(self) -> list[Element]:
         """The ``article`` elements, or else ``main``, unless they are mere teasers beside other text."""

@@ -5,9 +5,11 @@ recurring subtrees are deleted (Gibson et al., "The Volume and Evolution of Web
 cannot recur, such as reader comments or anything on a site with one page, is then removed by its markup.
 
 Only hashes take part in the counting, and the pages are never grouped by host, so a large site costs no task more
-than its share.
+than its share. A page meets its template in one shuffle, as compressed text without its markup.
 """
 
+import json
+import zlib
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -16,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.joins import join_groups, shared_groups, sieve
-from tickloom.llm.page_layout import Page
+from tickloom.llm.page_layout import Draft, Page
 from tickloom.llm.text import text_or_empty
 from tickloom.plans.workspace import stored
 
@@ -59,7 +61,9 @@ def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule()) ->
     templates = _page_templates(stored(outlines.select("page_key", "site", "outline.*"), "outlines"), rule)
 
     n_recurring = F.zeroifnull(F.array_size("recurring")).cast("long").alias("n_recurring")
-    texts = keyed.join(stored(templates, "templates"), "page_key", "left").withColumn("text", _main_text(rule))
+    drafts = keyed.select("page_id", "url", "page_key", _packed_draft(rule).alias("draft"))
+    joined = drafts.join(stored(templates, "templates").hint("shuffle_hash"), "page_key", "left")
+    texts = joined.withColumn("text", _main_text())
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), n_recurring)
 
 
@@ -97,7 +101,7 @@ def _outline(rule: TemplateRule) -> Column:
         editions, digests = [], []
         for html, site in zip(htmls, sites):
             page = _read(html, site, rule)
-            editions.append(xxhash.xxh64_intdigest(page.text().encode()) >> 1)
+            editions.append(xxhash.xxh64_intdigest(page.draft().text().encode()) >> 1)
             digests.append(list({element.digest for element in page.elements}))
         fields = pa.array(editions, pa.int64()), pa.array(digests, pa.list_(pa.int64()))
         return pa.StructArray.from_arrays(fields, ["edition", "digests"])
@@ -105,13 +109,23 @@ def _outline(rule: TemplateRule) -> Column:
     return outline("html", "site")
 
 
-def _main_text(rule: TemplateRule) -> Column:
+def _packed_draft(rule: TemplateRule) -> Column:
+    @F.arrow_udf("binary")
+    def pack(htmls: pa.Array, sites: pa.Array) -> pa.Array:
+        drafts = (_read(html, site, rule).draft() for html, site in zip(htmls, sites))
+        encoded = (json.dumps(draft, ensure_ascii=False).encode() for draft in drafts)
+        return pa.array(map(zlib.compress, encoded), pa.binary())
+
+    return pack("html", "site")
+
+
+def _main_text() -> Column:
     @F.arrow_udf("string")
-    def main_text(htmls: pa.Array, sites: pa.Array, recurring: pa.Array, site_wide: pa.Array) -> pa.Array:
-        texts = [
-            _read(html, site, rule).text(*(set(found.as_py() or ()) for found in digests))
-            for html, site, *digests in zip(htmls, sites, recurring, site_wide)
-        ]
+    def main_text(drafts: pa.Array, recurring: pa.Array, site_wide: pa.Array) -> pa.Array:
+        texts = []
+        for packed, *digests in zip(drafts, recurring, site_wide):
+            draft = Draft(*json.loads(zlib.decompress(packed.as_py())))
+            texts.append(draft.text(*(set(found.as_py() or ()) for found in digests)))
         return pa.array(texts, pa.string())
 
-    return main_text("html", "site", "recurring", "site_wide")
+    return main_text("draft", "recurring", "site_wide")

@@ -33,7 +33,7 @@ _PATHS = {
     "bars": "Parquet table of stored bars",
     "lines": "Parquet table of archived file lines",
     "ticks": "Parquet table of archived ticks",
-    "tick_archive": "tick archive that is partitioned by the day of arrival",
+    "tick_archive": "tick archive that archive-ticks fills",
     "summaries": "table of minute summaries",
     "quotes": "folder of Parquet files with polled quotes",
     "topic": _TOPIC_FORMS,
@@ -199,8 +199,10 @@ def archive_ticks(spark, args):
     cutoff={"type": datetime.fromisoformat, "required": True, "help": "ticks that arrived earlier expire (UTC)"},
 )
 def expire(spark, args):
-    """fold old ticks into minute summaries, then remove them from the archive"""
+    """fold old ticks into minute summaries, delete them, and list the folders that are no longer needed"""
     retention.run_retention(spark, args.tick_archive, args.summaries, args.cutoff)
+    for folder in retention.reclaimable_folders(spark, args.tick_archive):
+        print(folder)
 
 
 @_command("ticks", "topic")

@@ -1,12 +1,16 @@
 """Keeps the tick archive from growing without end, by folding expired ticks into minute summaries.
 
-A run notes its cutoff in a hidden marker, adds to the summaries, rewrites the archive's expired days, and closes the
-marker. Each step can be repeated, and the next run first finishes one that was left open. So a stop at any point
-loses no tick and counts none twice. The archive must have one writer at a time.
+A run notes its cutoff in a hidden marker, adds the expired ticks to the summaries, and closes the marker. Closing it
+deletes those ticks from the archive all at once, without rewriting a file. Both steps can be repeated, and the next
+run first finishes one that was left open, so a stop at any point loses no tick and counts none twice.
+
+As with table formats, giving the space back is a step of its own, and is left to the owner of the storage:
+:func:`reclaimable_folders` names the folders that hold deleted ticks only. The archive has one writer at a time.
 """
 
 import uuid
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,48 +21,95 @@ from tickloom.operators.ticks import usable_ticks
 from tickloom.sources.folders import Folder, require_separate
 from tickloom.sources.lake import read_table, write_partitioned
 from tickloom.sources.totals import TotalsTable
-from tickloom.sources.upsert import upsert
 
 MINUTE_SUMMARIES = "symbol string, event_timestamp timestamp, price double, low double, high double, tick_count bigint"
 
-_DAY = "arrival_date"
-_ARCHIVE = f"{schemas.ARCHIVED_TICKS}, {_DAY} date"
+_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 _OPEN, _CLOSED = "_expiring_", "_expired_"
 
 
+class _Run(NamedTuple):
+    """Ticks are filed under the number of the next run, so that no run applies to ticks that were added after it."""
+
+    number: int
+    cutoff_micros: int
+    token: str
+
+    def __str__(self) -> str:
+        return "_".join(map(str, self))
+
+    @property
+    def cutoff(self) -> datetime:
+        return _EPOCH + timedelta(microseconds=self.cutoff_micros)
+
+    def expires(self) -> Column:
+        is_in_reach = (F.col("next_run") <= self.number) & (F.col("arrival_date") <= self.cutoff.date())
+        return is_in_reach & (F.col("arrived_at") < self.cutoff)
+
+
 def archive_ticks(ticks: DataFrame, archive: str) -> None:
-    """Append ticks to an archive that is partitioned by the day of arrival, so that expiry touches only old days."""
-    write_partitioned(ticks.withColumn(_DAY, utc_date("arrived_at")), archive, _DAY, "append")
+    """Append ticks to the archive, in a folder per day of arrival."""
+    next_run = sum(len(_runs(ticks.sparkSession, archive, state)) for state in (_OPEN, _CLOSED))
+    dated = ticks.withColumn("arrival_date", utc_date("arrived_at"))
+    write_partitioned(dated, f"{archive}/next_run={next_run}", "arrival_date", "append")
+
+
+def read_tick_archive(spark: SparkSession, archive: str) -> DataFrame:
+    """The ticks that no run has deleted."""
+    return _live_ticks(spark, archive).drop("next_run", "arrival_date")
 
 
 def run_retention(spark: SparkSession, archive: str, summaries: str, cutoff: datetime) -> None:
-    """Remove the ticks that arrived before ``cutoff``, after adding the usable ones to their minute's summary."""
+    """Delete the ticks that arrived before ``cutoff``, after adding the usable ones to their minute's summary."""
     require_separate(spark, archive, summaries)
     folder = Folder(spark, archive)
-    if not folder.exists() or any(not name.startswith(f"{_DAY}=") for name in folder.names("[!_.]*")):
+    if not folder.exists() or any(not name.startswith("next_run=") for name in folder.names("[!_.]*")):
         raise ValueError(f"{archive} is not a tick archive that archive_ticks wrote")
 
-    for marker in folder.names(f"{_OPEN}*"):
-        _carry_out(spark, archive, summaries, marker.removeprefix(_OPEN))
-    cutoff_micros = (as_instant(cutoff) - datetime(1970, 1, 1, tzinfo=timezone.utc)) // timedelta(microseconds=1)
-    run = f"{cutoff_micros}_{uuid.uuid4().hex}"
-    folder.touch(_OPEN + run)
-    _carry_out(spark, archive, summaries, run)
+    def finish_open_run() -> None:
+        for run in _runs(spark, archive, _OPEN):
+            _summarise(_live_ticks(spark, archive).where(run.expires()), summaries, str(run))
+            folder.rename(f"{_OPEN}{run}", f"{_CLOSED}{run}")
 
+    finish_open_run()
+    cutoff_micros = (as_instant(cutoff) - _EPOCH) // timedelta(microseconds=1)
+    folder.touch(f"{_OPEN}{_Run(len(_runs(spark, archive, _CLOSED)), cutoff_micros, uuid.uuid4().hex)}")
+    finish_open_run()
 
-def _carry_out(spark: SparkSession, archive: str, summaries: str, run: str) -> None:
-    cutoff = F.timestamp_micros(F.lit(int(run.partition("_")[0])))
-    _summarise(_expired(spark, archive, cutoff), summaries, run)
-    _remove_expired(spark, archive, cutoff, run)
-    Folder(spark, archive).rename(_OPEN + run, _CLOSED + run)
 
+def reclaimable_folders(spark: SparkSession, archive: str) -> list[str]:
+    """The folders whose ticks have all been deleted. Removing them changes nothing that a reader sees."""
+    runs, folders = _deciding_runs(spark, archive), []
+    for group in Folder(spark, archive).names("next_run=*"):
+        reaching = [run.cutoff.date() for run in runs if run.number >= int(group.partition("=")[2])]
+        first_live = f"arrival_date={max(reaching, default=date.min)}"
+        days = Folder(spark, f"{archive}/{group}").names("arrival_date=[0-9]*")
+        folders += [f"{archive}/{group}/{day}" for day in days if day < first_live]
+    return folders
 
-def _expired(spark: SparkSession, archive: str, cutoff: Column) -> DataFrame:
-    old_days = read_table(spark, archive, _ARCHIVE).where(F.col(_DAY) <= utc_date(cutoff))
-    return old_days.where(F.col("arrived_at") < cutoff)
 
+def _runs(spark: SparkSession, archive: str, state: str) -> list[_Run]:
+    markers = (name.removeprefix(state).split("_") for name in Folder(spark, archive).names(f"{state}*"))
+    return sorted(_Run(int(number), int(cutoff), token) for number, cutoff, token in markers)
 
-def _summarise(ticks: DataFrame, summaries: str, run: str) -> None:
+
+def _deciding_runs(spark: SparkSession, archive: str) -> list[_Run]:
+    """The closed runs that no later one covers. While cutoffs only rise, that is just the last."""
+    deciding: list[_Run] = []
+    for run in reversed(_runs(spark, archive, _CLOSED)):
+        if not deciding or run.cutoff_micros > deciding[-1].cutoff_micros:
+            deciding.append(run)
+    return deciding
+
+
+def _live_ticks(spark: SparkSession, archive: str) -> DataFrame:
+    ticks = read_table(spark, archive, f"{schemas.ARCHIVED_TICKS}, next_run int, arrival_date date")
+    for run in _deciding_runs(spark, archive):
+        ticks = ticks.where(~run.expires() | F.col("arrived_at").isNull())
+    return ticks
+
+
+def _summarise(ticks: DataFrame, summaries: str, change_id: str) -> None:
     parts = usable_ticks(ticks).select(
         utc_date("event_timestamp").alias("date"),
         "symbol",
@@ -72,14 +123,4 @@ def _summarise(ticks: DataFrame, summaries: str, run: str) -> None:
         {"price_sum": F.sum, "low": F.min, "high": F.max, "tick_count": F.sum},
         lambda rows: rows.withColumn("price", F.col("price_sum") / F.col("tick_count")),
     )
-    table.add(parts, run)
-
-
-def _remove_expired(spark: SparkSession, archive: str, cutoff: Column, run: str) -> None:
-    """Rewrite the cutoff's own day with the ticks that remain, and any day without such ticks as empty."""
-    own_day = spark.range(1).select(utc_date(cutoff).alias(_DAY))
-    upsert(own_day, archive, _ARCHIVE, _DAY, lambda stored, _: stored.where(F.col("arrived_at") >= cutoff), run)
-
-    expired = _expired(spark, archive, cutoff)
-    for (day,) in expired.select(F.col(_DAY).cast("string")).distinct().collect():
-        expired.drop(_DAY).limit(0).write.mode("overwrite").parquet(f"{archive}/{_DAY}={day}")
+    table.add(parts, change_id)

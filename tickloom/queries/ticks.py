@@ -6,10 +6,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom import schemas
 from tickloom.analytics import intraday, sketches
 from tickloom.analytics.price_moves import price_moves
-from tickloom.jobs.retention import MINUTE_SUMMARIES, archive_ticks, run_retention
+from tickloom.jobs.retention import MINUTE_SUMMARIES, archive_ticks, read_tick_archive, run_retention
 from tickloom.jobs.ticks import run_average_backfill
 from tickloom.operators import averages
 from tickloom.operators.asof import attach_latest_bar
@@ -61,7 +60,7 @@ def tick_archive_retention(
     for cutoff in cutoffs:
         run_retention(spark, f"{work}/ticks", f"{work}/minutes", cutoff)
 
-    ticks = read_table(spark, f"{work}/ticks", schemas.ARCHIVED_TICKS)
+    ticks = read_tick_archive(spark, f"{work}/ticks")
     minutes = read_table(spark, f"{work}/minutes", MINUTE_SUMMARIES).withColumn("tier", F.lit("minute"))
     return (
         ticks.withColumns({"tier": F.lit("tick"), "tick_count": F.lit(1)})

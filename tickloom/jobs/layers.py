@@ -6,11 +6,10 @@ from pyspark.sql import SparkSession
 
 from tickloom.operators.consolidation import consolidate_bars
 from tickloom.operators.daily import daily_bars
-from tickloom.operators.inference import infer_fields, tabulate
 from tickloom.operators.stamps import with_event_time, with_ingestion_time
 from tickloom.sources.folders import require_separate
 from tickloom.sources.lake import for_symbol_folders, read_stored_bars, write_bronze, write_partitioned, write_silver
-from tickloom.sources.raw_files import read_bars_csv, read_json_lines, read_typed_json_bars
+from tickloom.sources.raw_files import read_bars_csv, read_bars_json, read_typed_json_bars
 
 
 def run_bronze(spark: SparkSession, source: str, target: str, at: datetime | None = None) -> None:
@@ -37,8 +36,7 @@ def run_bronze_to_silver(
 def run_inferred_ingest(spark: SparkSession, source: str, target: str, mode: str = "errorifexists") -> None:
     """Store every line of the raw folder's ``*.json`` files with all its fields, so that new ones are not lost."""
     require_separate(spark, source, target)
-    lines = read_json_lines(spark, source)
-    tabulate(lines, infer_fields(lines)).write.parquet(target, mode)
+    read_bars_json(spark, source).write.parquet(target, mode)
 
 
 def run_consolidation(spark: SparkSession, csv_source: str, json_source: str, target: str) -> None:

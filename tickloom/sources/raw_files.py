@@ -9,9 +9,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickloom.operators.inference import infer_fields, tabulate
 from tickloom.operators.raw_bars import CSV_FIELDS, is_filled, parse_csv_lines, parse_json_lines
 from tickloom.sources.file_streams import file_stream
 from tickloom.sources.folders import Folder, batched_listing, parallel_writes
@@ -37,15 +38,12 @@ def read_typed_json_bars(spark: SparkSession, folder: str, with_order: bool = Fa
     return _json_bars(_read_lines(spark, folder, "*.json"), _delivery_order() if with_order else {})
 
 
-def read_json_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every ``line`` of ``*.json`` that is not blank."""
-    return _read_lines(spark, folder, "*.json").select(_bare_line()).where(is_filled(F.col("line")))
-
-
 def read_bars_json(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame:
-    """Read ``*.json`` with Spark's own lenient reader, for exploring a feed. Inference costs an extra scan."""
-    reader = spark.read.format("json").options(**_LINE_END)
-    return _read_deliveries(spark, reader.schema(schema) if schema else reader, folder, "*.json")
+    """Read ``*.json`` under ``schema``, or else with all the fields that an extra scan finds in it."""
+    lines = _read_lines(spark, folder, "*.json").select(_bare_line()).where(is_filled(F.col("line")))
+    if schema:
+        return lines.select(F.from_json("line", schema).alias("bar")).select("bar.*")
+    return tabulate(lines, infer_fields(lines))
 
 
 def watch_bars_csv(spark: SparkSession, folder: str, **options: str) -> DataFrame:
@@ -59,18 +57,13 @@ def watch_typed_json_bars(spark: SparkSession, folder: str, **options: str) -> D
     return _json_bars(lines, _origin())
 
 
-def _read_deliveries(spark: SparkSession, reader: DataFrameReader, folder: str, pattern: str) -> DataFrame:
+def _read_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """A folder without deliveries reads as no rows; a missing folder is an error."""
     raw = Folder(spark, folder)
     if not raw.exists():
         raise FileNotFoundError(f"no raw folder at {folder}")
     with batched_listing(spark):
-        return reader.load(f"{folder}/{pattern}" if raw.holds(pattern) else [])
-
-
-def _read_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    reader = spark.read.format("text").schema("line string").options(**_LINE_END)
-    return _read_deliveries(spark, reader, folder, pattern)
+        return spark.read.schema("line string").text(f"{folder}/{pattern}" if raw.holds(pattern) else [], **_LINE_END)
 
 
 def _bare_line() -> Column:

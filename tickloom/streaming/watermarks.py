@@ -16,7 +16,8 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-_POLL_SECONDS = 1.0
+# Spark keeps the progress of the last hundred batches, and fewer than that fit into this time.
+_POLL_SECONDS = 5.0
 
 
 class TicksLeftBehind(RuntimeError):

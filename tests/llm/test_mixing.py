@@ -64,6 +64,13 @@ def test_by_default_shares_follow_the_root_of_each_levels_tokens(spark, archive)
         assert (levels.expected / (0.5 * plan.n_tokens.sum()) - wanted).abs().max() < 0.01
 
 
+def test_the_sample_is_that_of_the_plan_and_is_drawn_without_a_shuffle(skewed_docs, plan_of):
+    mixture = Mixture(TARGETS, max_sweeps=5)
+    sample = mix(skewed_docs, mixture, first_word())
+    assert "hashpartitioning" not in plan_of(sample)
+    assert_rows(sample.select("doc_id"), mixing_plan(skewed_docs, mixture, first_word()).where("sampled")[["doc_id"]])
+
+
 def test_odd_rows(odd_docs):
     plan = mixing_plan(odd_docs, Mixture(max_sweeps=5)).collect()
     assert len(plan) == len(ODD_ROWS) and all(0 <= row.probability <= 1 for row in plan)

@@ -11,7 +11,7 @@ A null text has no words. An item with a null id still causes hits, but is not l
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.documents import IDENTITY, join_documents, text_hash
+from tickloom.llm.documents import IDENTITY, drop_documents, join_documents, text_hash
 from tickloom.llm.joins import with_sieve_flag
 from tickloom.llm.text import ascii_lower, text_or_empty
 from tickloom.plans.barrier import with_columns_once
@@ -78,7 +78,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """``docs`` without the contaminated ones. Repeated rows stay or go together."""
     report = contamination_report(docs, benchmark, window_words, min_hit_percent)
-    return join_documents(docs, stored(report.where("contaminated").select(*IDENTITY), "contaminated"), "left_anti")
+    return drop_documents(docs, stored(report.where("contaminated").select(*IDENTITY), "contaminated"))
 
 
 def remove_benchmark_spans(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:

@@ -7,6 +7,7 @@ makes one text suffer for another.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.llm.joins import with_sieve_flag
 from tickloom.plans.workspace import stored
 
 IDENTITY = ("doc_id", "text_hash")
@@ -16,17 +17,33 @@ def text_hash() -> Column:
     return F.xxhash64("text").alias("text_hash")
 
 
+def whole_row() -> Column:
+    """All columns as the struct ``row``, inside which their names clash with nothing."""
+    return F.struct("*").alias("row")
+
+
 def join_documents(docs: DataFrame, table: DataFrame, how: str) -> DataFrame:
-    """Join a stored ``table`` that has the columns of ``IDENTITY``."""
+    """Join a stored ``table`` that has the columns of ``IDENTITY``.
+
+    Such a table grows with the corpus, so it is never broadcast. Hashing it spares the texts a sort.
+    """
+    table = table.hint("shuffle_hash")
     same = docs["doc_id"].eqNullSafe(table["doc_id"]) & (F.xxhash64(docs["text"]) == table["text_hash"])
     return docs.join(table, same, how).drop(table["doc_id"], table["text_hash"])
 
 
+def drop_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """``docs`` without those in the stored table ``unwanted``. Those that a sieve clears are not shuffled."""
+    flagged = with_sieve_flag(docs.select("doc_id", text_hash(), whole_row()), unwanted, IDENTITY, "suspect")
+    cleared, suspects = (flagged.where(F.col("suspect") == value).select("row.*") for value in (False, True))
+    return cleared.union(join_documents(suspects, unwanted, "left_anti"))
+
+
 def drop_copies(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """Remove the rows that ``decisions`` marks as not ``kept``. Of rows equal in id and text, one stays."""
     fates = decisions.groupBy(*IDENTITY).agg(F.bool_and("kept").alias("kept"), F.count("*").alias("n_rows"))
     surplus = stored(fates.where(~F.col("kept") | (F.col("n_rows") > 1)), "copies")
-    singles = join_documents(docs, surplus, "left_anti")
+    singles = drop_documents(docs, surplus)
     repeated = surplus.where("kept")
     if repeated.isEmpty():
         return singles

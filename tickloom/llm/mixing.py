@@ -13,9 +13,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.llm.documents import IDENTITY, join_documents, text_hash
+from tickloom.llm.documents import IDENTITY, text_hash, whole_row
 from tickloom.llm.sampling import lot
 from tickloom.llm.text import text_or_empty
+from tickloom.plans.barrier import with_columns_once
 from tickloom.plans.lookup import look_up
 from tickloom.plans.workspace import stored
 
@@ -62,32 +63,13 @@ def mixing_plan(docs: DataFrame, mixture: Mixture = Mixture(), topic: Column | N
     tokens is taken whole; where margins conflict, ``source`` prevails. The draw depends only on the seed, id
     and text, so a retried task and a repeated row get the same answer.
     """
-    words = F.col("words")
-    tokenised = docs.select(
-        "doc_id",
-        text_hash(),
-        "source",
-        "lang",
-        *([] if topic is None else [topic.alias("topic")]),
-        F.regexp_extract_all(text_or_empty(), F.lit(r"\S+"), 0).alias("words"),
-    )
-    if topic is None:
-        tokenised = tokenised.withColumn("topic", lexical_topic(words))
-    cell = F.struct(*(F.col(margin).cast("string").alias(margin) for margin in MARGINS))
-    n_tokens = F.size(words).cast("long").alias("n_tokens")
-    sizes = stored(tokenised.select(*IDENTITY, cell.alias("cell"), n_tokens), "sizes")
-
-    cells = stored(sizes.groupBy("cell").agg(F.sum("n_tokens").alias("tokens")), "cells")
-    draw = lot(F.lit(mixture.seed), *IDENTITY)
-    return look_up(sizes, rake(cells, mixture), "cell", "doc_id").select(
-        *IDENTITY, "cell.*", "n_tokens", "probability", (draw < F.col("probability")).alias("sampled")
-    )
+    sizes = stored(_in_cells(docs, topic).drop("row"), "sizes")
+    return _drawn(sizes, mixture).select(*IDENTITY, "cell.*", "n_tokens", "probability", "sampled")
 
 
 def mix(docs: DataFrame, mixture: Mixture = Mixture(), topic: Column | None = None) -> DataFrame:
-    """The rows of ``docs`` that :func:`mixing_plan` samples."""
-    chosen = mixing_plan(docs, mixture, topic).where("sampled").select(*IDENTITY)
-    return join_documents(docs, stored(chosen, "sample"), "left_semi")
+    """The rows of ``docs`` that :func:`mixing_plan` samples. A second scan draws them, so no text is shuffled."""
+    return _drawn(_in_cells(docs, topic), mixture).where("sampled").select("row.*")
 
 
 def lexical_topic(words: Column, topics: int = 8, min_word_bytes: int = 6) -> Column:
@@ -120,6 +102,31 @@ def rake(cells: DataFrame, mixture: Mixture) -> DataFrame:
     return cells.select("cell", probability.alias("probability"))
 
 
+def _in_cells(docs: DataFrame, topic: Column | None) -> DataFrame:
+    words = F.col("words")
+    described = docs.select(
+        "doc_id",
+        text_hash(),
+        whole_row(),
+        "source",
+        "lang",
+        *([] if topic is None else [topic.alias("topic")]),
+        F.regexp_extract_all(text_or_empty(), F.lit(r"\S+"), 0).alias("words"),
+    )
+    if topic is None:
+        described = described.withColumn("topic", lexical_topic(words))
+    cell = F.struct(*(F.col(margin).cast("string").alias(margin) for margin in MARGINS))
+    sized = with_columns_once(described, cell=cell, n_tokens=F.size(words).cast("long"))
+    return sized.select(*IDENTITY, "row", "cell", "n_tokens")
+
+
+def _drawn(rows: DataFrame, mixture: Mixture) -> DataFrame:
+    """Fit to the tokens of ``rows``, and give each its ``probability`` and whether it is ``sampled``."""
+    cells = stored(rows.groupBy("cell").agg(F.sum("n_tokens").alias("tokens")), "cells")
+    sampled = lot(F.lit(mixture.seed), *IDENTITY) < F.col("probability")
+    return look_up(rows, rake(cells, mixture), "cell", "doc_id").withColumn("sampled", sampled)
+
+
 def _level(margin: str) -> WindowSpec:
     return Window.partitionBy(f"cell.{margin}")
 

@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.batches import by_bytes
 from tickloom.llm.crf import BEGIN, INSIDE, OUTSIDE, ChainCrf, fit_crf
+from tickloom.llm.sampling import bounded_sample
 from tickloom.llm.secret_examples import Example, plant_secrets
 from tickloom.llm.secret_features import Tokens
+from tickloom.llm.text import text_or_empty
 
 KINDS = ("assign", "access", "hex", "crf")
 
@@ -50,13 +52,9 @@ def train_secret_tagger(
 
     The passages teach it what ordinary text looks like in this corpus. It can be trained without any.
     """
-    sample = (
-        docs.where(F.col("text").isNotNull())
-        .select(F.xxhash64("doc_id", F.lit(seed)).alias("lot"), F.substring("text", 1, _PASSAGE_CHARS).alias("passage"))
-        .orderBy("lot", "passage")
-        .limit(max_passages)
-    )
-    passages = [row.passage for row in sample.collect() if not pattern_spans(row.passage)]
+    excerpts = docs.select("doc_id", F.substring(text_or_empty(), 1, _PASSAGE_CHARS).alias("passage"))
+    sample = bounded_sample(excerpts, max_passages, seed).collect()
+    passages = [row.passage for row in sample if not pattern_spans(row.passage)]
     return fit_secret_tagger(plant_secrets(passages, examples, seed))
 
 

@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.rule_ensemble import RuleEnsemble, fit_rule_ensemble
+from tickloom.llm.sampling import bounded_sample
 from tickloom.llm.text_statistics import STATISTICS, text_statistics
+from tickloom.plans.workspace import stored
 
 MAX_TRAINING_ROWS = 20_000
 MIN_SCORE = 0.3
@@ -19,26 +21,23 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_training_rows: int
     """Learn from up to ``max_training_rows`` of the ``docs`` that ``labels`` (``doc_id``, ``quality`` 0 or 1) cover.
 
     The sample is chosen by a hash of the id. Null ids and labels are ignored, a document with conflicting labels
-    counts as bad, and repeated rows count once. With no label at all, every text scores 0.5.
+    counts as bad, and an id with several rows counts once. With no label at all, every text scores 0.5.
     """
-    by_chance = (F.xxhash64("doc_id"), "doc_id")
-    sample = (
+    labelled = (
         labels.where(F.col("quality").isNotNull())
         .groupBy("doc_id")
         .agg(F.min(F.col("quality").cast("double")).alias("quality"))
         .join(docs.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(*by_chance)
-        .limit(max_training_rows)
     )
     examples = (
         docs.select("doc_id", "text")
-        .join(F.broadcast(sample), "doc_id")
+        .join(F.broadcast(bounded_sample(stored(labelled, "labels"), max_training_rows)), "doc_id")
         .select("doc_id", "quality", text_statistics(F.col("text")).alias("statistics"))
-        .distinct()
-        .orderBy(*by_chance, "statistics")
-        .limit(max_training_rows)
+        .groupBy("doc_id", "quality")
+        .agg(F.max("statistics").alias("statistics"))
     )
-    table = np.array(examples.select("quality", "statistics.*").collect()).reshape(-1, 1 + len(STATISTICS))
+    rows = sorted(examples.select("quality", "statistics.*").collect())
+    table = np.array(rows).reshape(-1, 1 + len(STATISTICS))
     quality, *columns = np.ascontiguousarray(table.T)
     return fit_rule_ensemble(dict(zip(STATISTICS, columns)), quality)
 

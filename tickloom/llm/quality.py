@@ -16,6 +16,9 @@ from tickloom.plans.workspace import stored
 MAX_TRAINING_ROWS = 20_000
 MIN_SCORE = 0.3
 
+_JITTER = 0.1
+_MIN_JITTERED_ROWS = 4000
+
 
 def fit_quality_model(docs: DataFrame, labels: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS) -> RuleEnsemble:
     """Learn from up to ``max_training_rows`` of the ``docs`` that ``labels`` (``doc_id``, ``quality`` 0 or 1) cover.
@@ -37,8 +40,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_training_rows: int
         .agg(F.max("statistics").alias("statistics"))
     )
     rows = sorted(examples.select("quality", "statistics.*").collect())
-    table = np.array(rows).reshape(-1, 1 + len(STATISTICS))
-    quality, *columns = np.ascontiguousarray(table.T)
+    quality, *columns = _jittered(np.array(rows).reshape(-1, 1 + len(STATISTICS)).T)
     return fit_rule_ensemble(dict(zip(STATISTICS, columns)), quality)
 
 
@@ -56,3 +58,14 @@ def score_quality(docs: DataFrame, model: RuleEnsemble, min_score: float = MIN_S
 def drop_low_quality(docs: DataFrame, model: RuleEnsemble, min_score: float = MIN_SCORE) -> DataFrame:
     """The rows of ``docs`` that score at least ``min_score``."""
     return docs.where(quality_score(model, F.col("text")) >= min_score)
+
+
+def _jittered(columns: np.ndarray) -> np.ndarray:
+    """Blur the statistics below the row of labels, repeating a small sample first.
+
+    Many rules separate a few hundred documents equally well. This favours those that do so by a wide margin.
+    """
+    has_both_labels = len(set(columns[0])) > 1
+    repeated = np.tile(columns, max(1, _MIN_JITTERED_ROWS // columns.shape[1]) if has_both_labels else 1).copy()
+    repeated[1:] *= np.random.default_rng(0).lognormal(0, _JITTER, repeated[1:].shape)
+    return repeated

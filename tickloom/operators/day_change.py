@@ -34,17 +34,18 @@ def with_symbol_day(ticks: DataFrame) -> DataFrame:
 def candidate_closes(ticks: DataFrame, versions: DataFrame) -> DataFrame:
     """For each ``symbol_day``, the few ``candidates`` among the versions that any of its ticks can need.
 
-    They are the best that was known before its first arrival, and the best of each landing until its last.
+    They are the best that was known before its first arrival, and each improvement on that until its last.
     """
     arrivals = ticks.groupBy("symbol_day").agg(F.min("arrived_at").alias("first"), F.max("arrived_at").alias("last"))
     landed, own = F.col("landed_at"), F.col("symbol_day")
     may_count = (F.col("symbol") == own["symbol"]) & (F.col("date") < own["date"]) & (landed <= F.col("last"))
     return (
         arrivals.join(versions, may_count)
-        .groupBy("symbol_day", F.greatest(landed, "first"))
+        .groupBy("symbol_day", F.greatest(landed, "first").alias("known_from"))
         .agg(F.max(F.struct("date", landed, "close")).alias("best"))
+        .withColumn("best", F.max("best").over(Window.partitionBy("symbol_day").orderBy("known_from")))
         .groupBy("symbol_day")
-        .agg(F.collect_list("best").alias("candidates"))
+        .agg(F.collect_set("best").alias("candidates"))
     )
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from tickloom.plans.slicing import Slicer
 
@@ -15,7 +16,7 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> Data
     A small table is broadcast. Otherwise a busy key's rows are sliced along ``spread_by``, and only that key's
     row of the table is repeated for each slice.
     """
-    if table.count() * len(table.columns) <= MAX_BROADCAST_VALUES:
+    if _count_values(table) <= MAX_BROADCAST_VALUES:
         return rows.join(F.broadcast(table), key, "left")
 
     slicer = Slicer.fit(rows, [key], [spread_by])
@@ -23,3 +24,14 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> Data
     every_slice = F.explode(F.sequence(F.lit(0), "last_slice")).alias("slice")
     repeated = slicer.assign(unplaced).select(*table.columns, every_slice)
     return slicer.assign(rows).join(repeated, [key, "slice"], "left").drop("slice", "last_slice")
+
+
+def _count_values(table: DataFrame) -> int:
+    """Counts each field of a struct and each element of an array column."""
+    arrays = (field for field in table.schema if isinstance(field.dataType, ArrayType))
+    elements = (F.zeroifnull(F.array_size(field.name)) * _width(field.dataType.elementType) for field in arrays)
+    return table.agg(F.sum(sum(elements, F.lit(_width(table.schema))))).first()[0] or 0
+
+
+def _width(kind: DataType) -> int:
+    return sum(_width(field.dataType) for field in kind) if isinstance(kind, StructType) else 1

@@ -27,6 +27,9 @@ _LINE_KEY = ("line_hash", "line_check")
 # Block borders depend on the length rounded down to this step, so that lengths one apart mostly share them.
 _LENGTH_STEP = 8
 
+# Each block costs a pass over its whole core, so longer cores than this are first cut to this size.
+_HUGE_CORE = 2**15
+
 
 def deduplicate_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_near_chars: int = MIN_NEAR_CHARS) -> DataFrame:
     """One row per input row: ``doc_id``, the remaining ``text``, ``n_lines`` before, and ``n_removed``.
@@ -91,6 +94,8 @@ def _near_copies(lines: DataFrame, max_edits: int) -> DataFrame:
     cores = lines.select("place", "line_hash", F.lit(0).cast("long").alias("context"), F.col("line").alias("core"))
     if max_edits == 1:
         cores = _with_company(_delete_block(cores, lambda length: F.lit(2)))
+        if not cores.where(F.length("core") > 2 * _HUGE_CORE).isEmpty():
+            cores = _with_company(_delete_block(cores, lambda length: F.floor(length / _HUGE_CORE) + 1))
         cores = _with_company(_delete_block(cores, lambda length: F.floor(F.sqrt(length)) + 1))
     else:
         cores = _first_places(cores)

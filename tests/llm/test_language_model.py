@@ -9,14 +9,18 @@ import pytest
 from tests.comparing import assert_rows
 from tests.llm.corpus import ODD_ROWS, documents, table_rows
 from tickloom.llm import queries
-from tickloom.llm.attention import BOUNDARY, PADDING, Architecture, AttentionModel
+from tickloom.llm.attention import BOUNDARY, PADDING, Architecture, AttentionModel, Successors
 from tickloom.llm.language_model import score_texts, train_language_model
 from tickloom.llm.subwords import Lexicon, Tokenizer, read_ranks
 
-SMALL = Architecture(context=6, stride=4, key_width=2, classes=4)
+SMALL = Architecture(context=6, stride=4, key_width=2, open_classes=4, paired_classes=2)
 END = None
 
 
+def small_network(size: int, weights: np.ndarray | None = None) -> AttentionModel:
+    return AttentionModel(SMALL, Successors(size, np.array([1, 1, 2]), np.array([1, 2, 1])), weights)
+
+
 def baseline(rows: list[tuple], training: list[tuple]) -> list[tuple]:
     def tokens(text: str | None) -> list:
         return [*(text or "").encode().lower().split(), END]
@@ -53,6 +57,18 @@ def test_context_predicts_held_out_subwords_far_better_than_their_frequencies(ar
     assert held_out.score.sum() > 0.85 * best_without_context
 
 
+def test_held_out_texts_are_likelier_than_under_the_word_baseline(spark, data_root):
+    held_out = queries.language_model_scores(spark, f"{data_root}/sf0.1").where("held_out").toPandas()
+    assert held_out.score.sum() > 0.97 * held_out.base_score.sum()
+
+
+def test_pairs_are_counted_inside_words_only():
+    words = pa.array(["abc", "c", "ab"])
+    lexicon = Lexicon(words, np.array([5, 9, 2]), np.array([1, 2, 3, 3, 1, 2]), np.array([3, 1, 2]))
+    assert list(zip(*lexicon.frequent_pairs(10))) == [(1, 2, 7), (2, 3, 5)]
+    assert list(zip(*lexicon.frequent_pairs(1))) == [(1, 2, 7)]
+
+
 def test_averaged_tasks_learn_what_only_attention_can_see(spark):
     """The third word of each phrase repeats the first, which the word between them does not tell."""
     rng = np.random.default_rng(0)
@@ -78,19 +94,19 @@ def test_probabilities_sum_to_one_and_ignore_what_follows():
     """Over all continuations the sum can be one only if no position sees the token that it predicts."""
     continuations = np.indices((3,) * SMALL.stride).reshape(SMALL.stride, -1).T
     windows = np.hstack([np.tile([1, 2, 1], (len(continuations), 1)), continuations])
-    assert (10 ** AttentionModel(SMALL, 3).log10_probabilities(windows)).sum() == pytest.approx(1, abs=1e-5)
+    assert (10 ** small_network(3).log10_probabilities(windows)).sum() == pytest.approx(1, abs=1e-5)
 
 
 def test_the_gradient_matches_finite_differences():
     rng = np.random.default_rng(1)
     windows, _ = SMALL.windows(rng.integers(1, 5, 23), np.array([9, 14]))
-    weights = 3 * AttentionModel(SMALL, 5).weights
+    weights = 3 * small_network(5).weights
 
     def likelihood(moved: np.ndarray) -> float:
-        return AttentionModel(SMALL, 5, moved).log10_probabilities(windows).sum() * math.log(10)
+        return small_network(5, moved).log10_probabilities(windows).sum() * math.log(10)
 
     slopes = [(likelihood(weights + step) - likelihood(weights - step)) / 0.02 for step in 0.01 * np.eye(len(weights))]
-    assert AttentionModel(SMALL, 5, weights).gradient(windows) == pytest.approx(slopes, abs=2e-3)
+    assert small_network(5, weights).gradient(windows) == pytest.approx(slopes, abs=2e-3)
 
 
 def test_subwords_spell_the_text_whether_looked_up_or_encoded():

@@ -4,10 +4,10 @@ import numpy as np
 
 
 class Adam:
-    """Gradient ascent on an array, in place (Kingma and Ba, 2015)."""
+    """Gradient ascent on an array, in place (Kingma and Ba, 2015). ``paces`` scale the rate of each weight."""
 
-    def __init__(self, weights: np.ndarray):
-        self._weights = weights
+    def __init__(self, weights: np.ndarray, paces: np.ndarray | float = 1.0):
+        self._weights, self._paces = weights, paces
         self._mean, self._square = np.zeros_like(weights), np.zeros_like(weights)
         self.steps = 0
 
@@ -16,4 +16,4 @@ class Adam:
         self._mean += 0.1 * (gradient - self._mean)
         self._square += 0.01 * (gradient * gradient - self._square)
         unbiased_rate = rate * (1 - 0.99**self.steps) ** 0.5 / (1 - 0.9**self.steps)
-        self._weights += unbiased_rate * self._mean / np.sqrt(self._square + 1e-6)
+        self._weights += unbiased_rate * self._paces * self._mean / np.sqrt(self._square + 1e-6)

@@ -2,8 +2,10 @@
 
 With one layer, a token's query, key, value and residual depend on that token alone, so they are learnt as tables
 instead of as projections of an embedding. Attention is masked to the past and has a learnt bias per distance. Its
-output weighs a few latent classes, each a distribution over the whole vocabulary. Probabilities therefore sum to
-one exactly, while the work per token does not depend on the vocabulary's size.
+output weighs a mixture of softmaxes (Yang et al., "Breaking the Softmax Bottleneck", 2018). An *open* class is a
+distribution over the whole vocabulary. A *paired* class has a distribution for each token, over the few ids that are
+listed as its successors, which lets the model spell words. Probabilities therefore sum to one exactly, while the work
+per token does not depend on the vocabulary's size.
 """
 
 from collections.abc import Iterator
@@ -11,6 +13,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 from numpy.lib.stride_tricks import sliding_window_view
 
 from tickloom.llm.batches import ranges, starts_of
@@ -20,24 +23,34 @@ BOUNDARY = 0
 PADDING = -1
 
 _LOGIT_LIMIT = 16
-_SQUARINGS = 5
-_WINDOWS_AT_ONCE = 2048
+_WINDOWS_AT_ONCE = 512
+
+# Attention starts nearly blind to content, with a taste for near tokens, and learns more slowly than the rest. At the
+# full rate it fixes on arbitrary tokens before the classes have a meaning, and seldom recovers.
+_CONTENT_PACE = 0.15
+_DISTANCE_PACE = 0.35
+_DISTANCE_SLOPE = -0.25
 
 
 @dataclass(frozen=True)
 class Architecture:
-    """A window has ``context`` inputs and scores the successors of the last ``stride``; the rest is overlap."""
+    """A window has ``context`` inputs and scores the successors of the last ``stride``; the rest is overlap.
+
+    The paired classes have weights for up to ``max_pairs`` pairs of ids. The open classes score all other pairs.
+    """
 
     context: int = 16
     stride: int = 12
     key_width: int = 8
-    classes: int = 16
+    open_classes: int = 8
+    paired_classes: int = 4
+    max_pairs: int = 2**15
 
     def __post_init__(self) -> None:
         if not 0 < self.stride <= self.context:
             raise ValueError("stride must lie from 1 to context")
-        if self.key_width % 2 or self.classes % 2:
-            raise ValueError("key_width and classes must be even")
+        if any(width <= 0 or width % 2 for width in (self.key_width, self.open_classes, self.paired_classes)):
+            raise ValueError("key_width and the numbers of classes must be positive and even")
 
     def windows(self, ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Cut texts of ``lengths`` ids into rows of ``context + 1``, and count each text's rows.
@@ -55,6 +68,30 @@ class Architecture:
         return sliding_window_view(stream, self.context + 1)[ranges(first, counts) * self.stride], counts
 
 
+class Successors:
+    """Numbers the given pairs of ids, and each of ``size`` ids before ``BOUNDARY``, so that all have a successor."""
+
+    def __init__(self, size: int, firsts: np.ndarray, seconds: np.ndarray):
+        self.size = size
+        keys = np.union1d(self._keys(firsts, seconds), self._keys(np.arange(size), BOUNDARY))
+        self._index = pd.Index(keys)
+        self._per_id = np.bincount(keys // size)
+
+    def __len__(self) -> int:
+        return len(self._index)
+
+    def find(self, firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+        """Each pair's number, or -1 if it is not listed."""
+        return self._index.get_indexer(self._keys(firsts, seconds).ravel()).reshape(firsts.shape)
+
+    def rival_sums(self, table: np.ndarray) -> np.ndarray:
+        """For each pair's row, the sum of the rows of all pairs with the same first id."""
+        return np.repeat(np.add.reduceat(table, starts_of(self._per_id)), self._per_id, axis=0)
+
+    def _keys(self, firsts: np.ndarray, seconds: np.ndarray | int) -> np.ndarray:
+        return firsts.astype(np.int64, copy=False) * self.size + seconds
+
+
 class Tables(NamedTuple):
     """The parts of a flat vector of weights or gradients."""
 
@@ -63,6 +100,7 @@ class Tables(NamedTuple):
     value: np.ndarray
     residual: np.ndarray
     emission: np.ndarray
+    succession: np.ndarray
     distance: np.ndarray
 
 
@@ -72,6 +110,14 @@ class _Ids(NamedTuple):
     seen: np.ndarray
     current: np.ndarray
     following: np.ndarray
+    pairs: np.ndarray
+
+
+class _Classes(NamedTuple):
+    """Each class's probabilities as a column. ``paired`` ends in a row of zeros, for the pairs that are not listed."""
+
+    open: np.ndarray
+    paired: np.ndarray
 
 
 class _Activations(NamedTuple):
@@ -81,50 +127,55 @@ class _Activations(NamedTuple):
     keys: np.ndarray
     values: np.ndarray
     attention: np.ndarray
-    attention_base: np.ndarray
     mixture: np.ndarray
-    mixture_base: np.ndarray
     mixture_sum: np.ndarray
     joint: np.ndarray
     joint_sum: np.ndarray
 
 
 class AttentionModel:
-    """The weights for a vocabulary of ``size`` ids, random unless given as a flat vector."""
-
-    def __init__(self, architecture: Architecture, size: int, weights: np.ndarray | None = None):
-        self.architecture = architecture
-        widths = [architecture.key_width] * 2 + [architecture.classes] * 3
-        self._shapes = [*((size, width) for width in widths), (architecture.context,)]
+    """The weights for the ids and pairs of ``successors``, random unless given as a flat vector."""
+
+    def __init__(self, architecture: Architecture, successors: Successors, weights: np.ndarray | None = None):
+        self.architecture, self.successors = architecture, successors
+        classes = architecture.open_classes + architecture.paired_classes
+        widths = [architecture.key_width] * 2 + [classes] * 2 + [architecture.open_classes]
+        self._shapes = [(successors.size, width) for width in widths]
+        self._shapes += [(len(successors), architecture.paired_classes), (architecture.context,)]
         self._ends = np.cumsum([np.prod(shape) for shape in self._shapes])
+        self.paces = np.ones(self._ends[-1], np.float32)
+        paces = self._split(self.paces)
+        paces.query[:], paces.key[:], paces.distance[:] = _CONTENT_PACE, _CONTENT_PACE, _DISTANCE_PACE
         if weights is None:
-            weights = np.random.default_rng(0).normal(0, 0.3, self._ends[-1])
+            weights = np.random.default_rng(0).normal(0, 0.3, self._ends[-1]) * self.paces
+            self._split(weights).distance[:] = _DISTANCE_SLOPE * np.arange(architecture.context)
         self.weights = weights.astype(np.float32)
         self.tables = self._split(self.weights)
 
         distances = np.arange(architecture.context)[-architecture.stride :, None] - np.arange(architecture.context)
         self._causal_mask = (distances >= 0).astype(np.float32)
         self._distances = np.maximum(distances, 0)
-        self._pair_slots = {width: np.arange(size * width // 2).reshape(size, -1) for width in widths}
+        self._slots = {shape: np.arange(np.prod(shape) // 2).reshape(shape[0], -1) for shape in self._shapes[:-1]}
 
     def log10_probabilities(self, windows: np.ndarray) -> np.ndarray:
         """For each window, the sum over the tokens that it scores."""
-        emissions = self._emissions()
+        classes = self._classes()
         totals = [np.empty(0)]
         for ids in self._in_parts(windows):
-            state = self._forward(ids, emissions)
+            state = self._forward(ids, classes)
             logs = np.log10(state.joint_sum / state.mixture_sum) * (ids.following != PADDING)
             totals.append(_row_sums(logs.astype(np.float64)))
         return np.concatenate(totals)
 
     def gradient(self, windows: np.ndarray) -> np.ndarray:
         """The gradient of the natural log-likelihood of all scored tokens, laid out like ``weights``."""
-        emissions = self._emissions()
+        classes = self._classes()
         flat = np.zeros_like(self.weights)
         gradients = self._split(flat)
         for ids in self._in_parts(windows):
-            self._backward(ids, self._forward(ids, emissions), gradients)
-        gradients.emission[:] -= emissions * gradients.emission.sum(axis=0)
+            self._backward(ids, self._forward(ids, classes), gradients)
+        gradients.emission[:] -= classes.open * gradients.emission.sum(axis=0)
+        gradients.succession[:] -= classes.paired[:-1] * self.successors.rival_sums(gradients.succession)
         return flat
 
     def _split(self, flat: np.ndarray) -> Tables:
@@ -134,46 +185,47 @@ class AttentionModel:
         stride = self.architecture.stride
         for start in range(0, len(windows), _WINDOWS_AT_ONCE):
             part = windows[start : start + _WINDOWS_AT_ONCE]
-            yield _Ids(*(ids.astype(np.intp) for ids in (part[:, :-1], part[:, -stride - 1 : -1], part[:, -stride:])))
+            columns = (part[:, :-1], part[:, -stride - 1 : -1], part[:, -stride:])
+            seen, current, following = (ids.astype(np.intp) for ids in columns)
+            yield _Ids(seen, current, following, self.successors.find(current, following))
 
-    def _emissions(self) -> np.ndarray:
-        """Each class's distribution over the ids, as a column."""
-        odds = np.exp(np.clip(self.tables.emission, -2 * _LOGIT_LIMIT, 2 * _LOGIT_LIMIT))
-        return odds / odds.sum(axis=0)
+    def _classes(self) -> _Classes:
+        emission, succession = _odds(self.tables.emission.copy()), _odds(self.tables.succession.copy())
+        succession /= self.successors.rival_sums(succession)
+        return _Classes(emission / emission.sum(axis=0), np.vstack([succession, np.zeros_like(succession[:1])]))
 
-    def _forward(self, ids: _Ids, emissions: np.ndarray) -> _Activations:
+    def _forward(self, ids: _Ids, classes: _Classes) -> _Activations:
         tables = self.tables
-        seen, current, following = ids
+        seen, current, following, pairs = ids
         queries, keys, values = _rows(tables.query, current), _rows(tables.key, seen), _rows(tables.value, seen)
         affinities = queries @ keys.mT
         affinities += tables.distance[self._distances]
-        attention, attention_base = _odds(affinities)
+        attention = _odds(affinities)
         attention *= self._causal_mask
         attention *= (1 / _row_sums(attention))[..., None]
 
         hidden = attention @ values
         hidden += _rows(tables.residual, current)
-        mixture, mixture_base = _odds(hidden)
-        joint = _rows(emissions, following)
+        mixture = _odds(hidden)
+        joint = np.concatenate([_rows(classes.open, following), _rows(classes.paired, pairs)], axis=-1)
         joint *= mixture
-        attending = (queries, keys, values, attention, attention_base)
-        return _Activations(*attending, mixture, mixture_base, _row_sums(mixture), joint, _row_sums(joint))
+        return _Activations(queries, keys, values, attention, mixture, _row_sums(mixture), joint, _row_sums(joint))
 
     def _backward(self, ids: _Ids, state: _Activations, gradients: Tables) -> None:
         """Add to ``gradients``, using up the arrays of ``state``."""
-        seen, current, following = ids
+        seen, current, following, pairs = ids
         posterior, prior, is_scored = state.joint, state.mixture, following != PADDING
         posterior *= (is_scored / state.joint_sum)[..., None]
         prior *= (is_scored / state.mixture_sum)[..., None]
         d_hidden = np.subtract(posterior, prior, out=prior)
-        d_hidden /= state.mixture_base
 
         d_affinities = d_hidden @ state.values.mT
         d_affinities -= np.einsum("...i,...i->...", d_affinities, state.attention)[..., None]
         d_affinities *= state.attention
-        d_affinities /= state.attention_base
 
-        self._add_rows(gradients.emission, following, posterior)
+        open_posterior, paired_posterior = np.split(posterior, [self.architecture.open_classes], axis=-1)
+        self._add_rows(gradients.emission, following, open_posterior)
+        self._add_rows(gradients.succession, pairs, paired_posterior)
         self._add_rows(gradients.residual, current, d_hidden)
         self._add_rows(gradients.value, seen, state.attention.mT @ d_hidden)
         self._add_rows(gradients.query, current, d_affinities @ state.keys)
@@ -182,28 +234,21 @@ class AttentionModel:
 
     def _add_rows(self, table: np.ndarray, ids: np.ndarray, rows: np.ndarray) -> None:
         """``table[ids] += rows`` with repeats. NumPy does this fastest on flat arrays, two floats at a time."""
-        slots = _rows(self._pair_slots[table.shape[1]], ids)
+        slots = _rows(self._slots[table.shape], ids)
         np.add.at(table.ravel().view(np.complex64), slots.ravel(), rows.ravel().view(np.complex64))
 
 
 def _rows(table: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """``PADDING`` reads row 0, to no effect."""
-    return table.take(ids, 0, mode="clip")
+    """``PADDING`` and unlisted pairs read the last row, to no effect."""
+    return table.take(ids, 0, mode="wrap")
 
 
 def _row_sums(array: np.ndarray) -> np.ndarray:
-    return np.einsum("...i->...", array)
+    """A product with ones is several times faster than a sum along so short an axis."""
+    width = array.shape[-1]
+    return (array.reshape(-1, width) @ np.ones(width, array.dtype)).reshape(array.shape[:-1])
 
 
-def _odds(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The numerators of a softmax, with ``(1 + x / 32) ** 32`` for ``exp(x)``, since five squarings cost far less.
-
-    Also returns the base ``1 + x / 32``, by which the usual gradient must be divided. Overwrites ``logits``.
-    """
-    base = np.clip(logits, -_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits)
-    base *= 0.5**_SQUARINGS
-    base += 1
-    odds = np.square(base)
-    for _ in range(_SQUARINGS - 1):
-        np.square(odds, out=odds)
-    return odds, base
+def _odds(logits: np.ndarray) -> np.ndarray:
+    """The numerators of a softmax. Overwrites ``logits``."""
+    return np.exp(np.clip(logits, -_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.adam import Adam
-from tickloom.llm.attention import BOUNDARY, Architecture, AttentionModel
+from tickloom.llm.attention import BOUNDARY, Architecture, AttentionModel, Successors
 from tickloom.llm.batches import by_bytes, sums
 from tickloom.llm.joins import join_groups
 from tickloom.llm.sampling import lot
@@ -34,7 +34,7 @@ _MAX_LEXICON_WORD_BYTES = 40
 # Each phase's share of the documents and its learning rate. Short early phases let the tasks agree on the
 # meaning of the latent classes before they go their own ways for long.
 _PHASES = ((0.03, 0.05), (0.12, 0.04), (0.85, 0.025))
-_WINDOWS_PER_STEP = (32, 2048)
+_WINDOWS_PER_STEP = (32, 8192)
 
 # Subwords that no word of the lexicon has share this id, and its probability in equal parts.
 _OTHER = BOUNDARY + 1
@@ -45,7 +45,7 @@ _WEIGHTS_PER_ROW = 32
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``vocabulary`` holds the BPE ranks, the model's id of each subword, and the fields of the lexicon.
+    """``vocabulary`` holds the BPE ranks, the model's id of each subword, its pairs, and the lexicon's fields.
 
     ``rare_counts`` has the ``count`` of each ``word`` that the lexicon lacks.
     """
@@ -82,12 +82,11 @@ def train_language_model(
     is_known = frequencies > 0
     model_ids = (_OTHER + np.cumsum(is_known) * is_known).astype(np.int32)
 
-    # Every class starts near the plain frequencies of the subwords.
-    log_frequencies = np.log1p([ends, 0, *frequencies[is_known]])
-    network = AttentionModel(architecture, len(log_frequencies))
-    network.tables.emission[:] += (log_frequencies - log_frequencies.mean())[:, None]
+    firsts, seconds, pair_counts = lexicon.frequent_pairs(architecture.max_pairs)
+    pairs = model_ids[firsts], model_ids[seconds]
+    network = _initial_network(architecture, np.array([ends, 0, *frequencies[is_known]]), pairs, pair_counts)
 
-    vocabulary = docs.sparkSession.sparkContext.broadcast((ranks, model_ids, *lexicon))
+    vocabulary = docs.sparkSession.sparkContext.broadcast((ranks, model_ids, pairs, *lexicon))
     totals = (ends, words + ends, distinct_words + (ends > 0))
     model = LanguageModel(architecture, vocabulary, network.weights, word_counts.where(~is_frequent), *totals)
     phase = sum((lot("doc_id") >= float(end)).cast("int") for end in np.cumsum([share for share, _ in _PHASES[:-1]]))
@@ -137,10 +136,10 @@ class _Worker:
     """One task's copy of the tokenizer and the network."""
 
     def __init__(self, architecture: Architecture, vocabulary: tuple, weights: np.ndarray):
-        ranks, self._model_ids, *lexicon = vocabulary
+        ranks, self._model_ids, pairs, *lexicon = vocabulary
         self._tokenizer, self._lexicon = Tokenizer(ranks), Lexicon(*lexicon)
-        self.network = AttentionModel(architecture, int(self._model_ids.max()) + 1, weights)
-        self.optimiser = Adam(self.network.weights)
+        self.network = AttentionModel(architecture, Successors(int(self._model_ids.max()) + 1, *pairs), weights)
+        self.optimiser = Adam(self.network.weights, self.network.paces)
         self.windows_seen = 0
 
     def _windows(self, encoded: EncodedTexts) -> tuple[np.ndarray, np.ndarray]:
@@ -152,7 +151,7 @@ class _Worker:
         waiting = np.random.default_rng(self.windows_seen).permutation(len(windows))
         self.windows_seen += len(windows)
         while len(waiting):
-            size = np.clip((earlier_steps + self.optimiser.steps) ** 2 // 1000, *_WINDOWS_PER_STEP)
+            size = np.clip((earlier_steps + self.optimiser.steps) ** 2 // 300, *_WINDOWS_PER_STEP)
             self.optimiser.ascend(self.network.gradient(windows[waiting[:size]]), rate)
             waiting = waiting[size:]
 
@@ -203,6 +202,19 @@ def _is_frequent(word_counts: DataFrame, limit: int) -> Column:
     return is_short & (F.col("count") > int(counts[np.cumsum(words) > limit].max(initial=0)))
 
 
+def _initial_network(
+    architecture: Architecture, id_counts: np.ndarray, pairs: tuple[np.ndarray, np.ndarray], pair_counts: np.ndarray
+) -> AttentionModel:
+    """A random network whose classes start near the plain frequencies of the ids and of the pairs."""
+    successors = Successors(len(id_counts), *pairs)
+    network = AttentionModel(architecture, successors)
+    listed_counts = np.bincount(successors.find(*pairs), pair_counts, len(successors))
+    for table, counts in ((network.tables.emission, id_counts), (network.tables.succession, listed_counts)):
+        logs = np.log1p(counts)
+        table += (logs - logs.max() / 2)[:, None]
+    return network
+
+
 def _train_phase(model: LanguageModel, texts: DataFrame, rate: float) -> LanguageModel:
     """Train a copy in each task, and average the copies in proportion to what each has seen."""
     architecture, vocabulary, earlier_steps = model.architecture, model.vocabulary, model.steps

@@ -75,6 +75,15 @@ class Lexicon(NamedTuple):
     subwords: np.ndarray
     subwords_per_word: np.ndarray
 
+    def frequent_pairs(self, limit: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The first and second subword, and the count, of the ``limit`` pairs that meet most often inside words."""
+        seconds = ranges(starts_of(self.subwords_per_word) + 1, self.subwords_per_word - 1)
+        keys = self.subwords[seconds - 1].astype(np.int64) * 2**32 + self.subwords[seconds]
+        keys, pair_of = np.unique(keys, return_inverse=True)
+        counts = np.bincount(pair_of, np.repeat(self.counts, self.subwords_per_word - 1))
+        chosen = np.argsort(-counts, kind="stable")[:limit]
+        return *np.divmod(keys[chosen], 2**32), counts[chosen]
+
     def encode(self, texts: pa.Array, tokenizer: Tokenizer) -> EncodedTexts:
         words, words_per_text = split_words(texts)
         entries = pc.index_in(words, self.words.cast(words.type)).fill_null(-1).to_numpy()

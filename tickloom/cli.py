@@ -16,7 +16,7 @@ from tickloom.queries.catalog import QUERIES, purpose
 from tickloom.session import build_session
 from tickloom.sources import raw_files
 from tickloom.sources.file_streams import file_stream
-from tickloom.sources.folders import batched_listing, require_separate
+from tickloom.sources.folders import batched_listing, require_separate, temporary_workspaces
 from tickloom.sources.lake import read_stored_bars
 from tickloom.sources.topic import read_messages
 from tickloom.streaming import alerts, enrichment, tables, transport, windows
@@ -307,11 +307,12 @@ _add_topic_job("topic-health", tables.run_topic_health, "keep counts of malforme
 
 
 def _run_query(spark, args):
-    result = QUERIES[args.name](spark, args.archive)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=False)
+    with temporary_workspaces(spark):
+        result = QUERIES[args.name](spark, args.archive)
+        if args.output:
+            result.write.parquet(args.output)
+        else:
+            result.show(truncate=False)
 
 
 def _add_queries() -> None:

@@ -7,7 +7,7 @@ passes grows with the logarithm of a component's size, not with the length of it
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.plans.workspace import materialize
+from tickloom.plans.workspace import stored
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -15,9 +15,9 @@ def component_roots(links: DataFrame) -> DataFrame:
 
     That least node gets no row of its own.
     """
-    links = materialize(links.select("node", "root").distinct())
+    links = stored(links.select("node", "root").distinct(), "links")
     while not _are_stars(links):
-        links = materialize(_link_lesser_neighbours(_link_greater_neighbours(links)))
+        links = stored(_link_lesser_neighbours(_link_greater_neighbours(links)), "links")
     return links
 
 

@@ -4,11 +4,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_parent_folder: ContextVar[str | None] = ContextVar("parent_folder", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -28,7 +31,17 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_workspace(spark: SparkSession, label: str) -> str:
     """An unused folder name under the shared root."""
-    return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{_parent_folder.get() or shared_root(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def workspaces_inside(workspace: str) -> Iterator[None]:
+    """Nest this thread's new workspaces in another."""
+    token = _parent_folder.set(workspace)
+    try:
+        yield
+    finally:
+        _parent_folder.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -39,7 +52,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def stored(rows: DataFrame, label: str = "table") -> DataFrame:
     """Like :func:`materialize`, but as Parquet: compressed, readable by column, and of a size the planner knows."""
-    path = new_workspace(rows.sparkSession, label)
+    return stored_at(rows, new_workspace(rows.sparkSession, label))
+
+
+def stored_at(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` to a new Parquet folder and read them from there."""
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

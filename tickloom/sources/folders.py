@@ -1,12 +1,12 @@
 """Metadata operations on a folder of any file system that Spark can reach."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from itertools import permutations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.plans.workspace import new_workspace, session_settings
+from tickloom.plans.workspace import new_workspace, session_settings, stored_at, workspaces_inside
 
 
 def batched_listing(spark: SparkSession) -> AbstractContextManager:
@@ -70,6 +70,20 @@ def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
         folder._system.delete(folder._path, True)
 
 
+@contextmanager
+def temporary_workspaces(spark: SparkSession) -> Iterator[None]:
+    """Remove the workspaces that a step makes when it is over, by which time its result must be written elsewhere."""
+    with scratch_folder(spark, "step") as folder, workspaces_inside(folder):
+        yield
+
+
+def stored_result(spark: SparkSession, compute: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Store what ``compute`` returns, and remove the tables that it stored on the way there."""
+    path = new_workspace(spark, label)
+    with temporary_workspaces(spark):
+        return stored_at(compute(), path)
+
+
 def require_separate(spark: SparkSession, *paths: str) -> None:
     """Refuse paths of which one is, or lies inside, another: replacing a target must never remove a source."""
     addresses = [Folder(spark, path).address() for path in paths]

@@ -7,9 +7,9 @@ one writer at a time.
 """
 
 from collections.abc import Callable, Collection
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tickloom.plans.workspace import cached
@@ -19,6 +19,9 @@ _JOURNAL = "_journal/rows"
 _PENDING = "_pending-"
 _APPLIED = "_applied-"
 
+# What Spark puts in a folder's name for a null partition value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def upsert(
     changes: DataFrame,
@@ -30,7 +33,7 @@ def upsert(
 ) -> list:
     """Replace the touched partitions with ``merge(their stored rows, changes)`` and return their values.
 
-    ``partition_by`` must have few values, such as dates or hash buckets. ``change_id`` is part of a file name;
+    ``partition_by`` must hold a few dates or whole numbers, such as hash buckets. ``change_id`` is part of a file name;
     if it is that of the latest upsert, the table is left as it is.
     """
     spark = changes.sparkSession
@@ -42,7 +45,7 @@ def upsert(
         touched = [row[0] for row in changes.select(partition_by).distinct().collect()]
         if not touched or journal.holds(_APPLIED + change_id):
             return touched
-        stored = spark.read.schema(schema).parquet(path).where(is_among(partition_by, touched))
+        stored = read_partitions(spark, path, schema, partition_by, touched)
         merged = merge(stored, changes).hint("rebalance", partition_by)
         merged.write.mode("overwrite").parquet(f"{path}/{_JOURNAL}")
 
@@ -51,10 +54,16 @@ def upsert(
     return touched
 
 
-def is_among(column: str, values: Collection) -> Column:
-    """Like ``isin``, but a null value matches nulls."""
-    listed = F.col(column).isin([value for value in values if value is not None])
-    return listed | F.col(column).isNull() if None in values else listed
+def read_partitions(
+    spark: SparkSession, path: str, schema: StructType | str, column: str, values: Collection[date | int | None]
+) -> DataFrame:
+    """The rows with one of ``values`` in the partition ``column``. Unlike a filter, this lists no other files."""
+    if any(value is not None and type(value) not in (date, int) for value in values):
+        raise TypeError(f"{column} must hold dates or whole numbers")
+    wanted = ",".join(_NULL_PARTITION if value is None else str(value) for value in values)
+    names = Folder(spark, path).names(f"{column}={{{wanted}}}")
+    with batched_listing(spark):
+        return spark.read.schema(schema).option("basePath", path).parquet(*(f"{path}/{name}" for name in names))
 
 
 def _apply_journal(spark: SparkSession, path: str, schema: StructType | str, partition_by: str) -> None:

@@ -15,9 +15,10 @@ from tickloom.operators.stamps import with_event_time, with_ingestion_time, with
 from tickloom.operators.ticks import DEFAULT_LATENESS, decode_ticks, inspect_messages, is_future, is_late, past_ticks
 from tickloom.plans.workspace import cached
 from tickloom.sources.folders import parallel_writes
-from tickloom.sources.lake import AVERAGES_CSV, for_symbol_folders, read_table
+from tickloom.sources.lake import AVERAGES_CSV, for_symbol_folders
 from tickloom.sources.stream_sinks import BatchId, for_each_batch, start_stream
 from tickloom.sources.totals import TotalsTable
+from tickloom.sources.upsert import read_partitions
 
 LIVE_SILVER = f"{schemas.SILVER}, bar_count bigint, last_landed_at timestamp"
 LATEST_PRICES = "symbol string, price double, timestamp double, arrived_at timestamp, tick_count bigint"
@@ -140,9 +141,9 @@ def run_revised_moving_average(
             panes.add(changes, batch_id)
             revised = [row[0] for row in changes.select(F.explode(F.sequence(first_hour, "hour"))).distinct().collect()]
         needed = {hour + ahead for hour in revised for ahead in hours_spanned}
-        stored = read_table(batch.sparkSession, panes.path, changes.schema.toDDL())
+        stored = read_partitions(batch.sparkSession, panes.path, changes.schema, "hour", needed)
         averages = (
-            window_averages(stored.where(F.col("hour").isin(needed)), window, slide)
+            window_averages(stored, window, slide)
             .withColumn("hour", bucket_number("window_start", "1 hour"))
             .where(F.col("hour").isin(revised))
             .hint("rebalance", "hour")

@@ -5,6 +5,8 @@ and ``benchmark``, and returns the rows of ``docs`` that it keeps, with all thei
 text as empty and accepts an empty table. A row that is repeated as a whole leaves the second stage once at most.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.llm.decontamination import drop_contaminated
@@ -13,7 +15,7 @@ from tickloom.llm.mixing import mix
 from tickloom.llm.quality import drop_low_quality, fit_quality_model
 from tickloom.llm.queries import read_table, training_labels
 from tickloom.llm.simhash import drop_near_copies
-from tickloom.plans.workspace import stored
+from tickloom.sources.folders import stored_result
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,8 +53,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, writing each result to the shared folder for the next to read."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
-    return docs
+    """Apply all stages to ``documents``, writing each result to the shared folder for the next to read.
+
+    Once a stage's result is written, its working tables and its predecessor's result are removed. The folder thus holds
+    two versions of the corpus at most, and in the end only the last.
+    """
+    return _result_of(STAGES, spark, sf_dir)
+
+
+def _result_of(stages: Sequence[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:
+    if not stages:
+        return read_table(spark, sf_dir, "documents")
+    *earlier, (name, stage) = stages
+    return stored_result(spark, lambda: stage(spark, _result_of(earlier, spark, sf_dir), sf_dir), name)

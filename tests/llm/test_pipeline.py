@@ -15,7 +15,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
 )
 from tickloom.llm.queries import BENCHMARK_OVERLAP_SQL
-from tickloom.plans.workspace import stored
+from tickloom.plans.workspace import stored, workspaces_inside
 
 JUNK, EXACT_COPY, NEAR_COPY, LEAK = -1, -2, 10**9, 10**9 + 1
 
@@ -54,6 +54,14 @@ def test_the_filters_keep_clean_documents(archive, survivors):
     assert dict(survivors[4]).keys() == dict(survivors[3]).keys() - contaminated
 
 
+def test_a_run_leaves_only_its_result_behind(spark, tiny_archive, tmp_path):
+    with workspaces_inside(str(tmp_path)):
+        result = corpus_pipeline.run(spark, tiny_archive)
+    assert [folder.name.partition("-")[0] for folder in tmp_path.iterdir()] == ["source_mixing"]
+    kept = {row[:2] for row in result.collect()}
+    assert kept and kept < set(table_rows(tiny_archive, "documents", "doc_id", "text"))
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, tiny_archive, tmp_path):
     pq.write_table(documents_table([]), tmp_path / "documents.parquet")
     for table in ("labels", "benchmark"):

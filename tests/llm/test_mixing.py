@@ -51,6 +51,8 @@ def test_the_draw_depends_on_no_partitioning_or_broadcast(skewed_docs, monkeypat
     mixture = Mixture(TARGETS, max_sweeps=5)
     expected = mixing_plan(skewed_docs, mixture, first_word()).collect()
     monkeypatch.setattr(mixing, "_CELLS_PER_TASK", 4)
+    # With more cells than one task should hold, no level may be gathered in a window.
+    monkeypatch.delattr(mixing, "Window")
     monkeypatch.setattr(lookup, "MAX_BROADCAST_VALUES", 0)
     assert_rows(mixing_plan(skewed_docs.repartition(5), mixture, first_word()), expected)
 

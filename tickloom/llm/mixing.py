@@ -6,11 +6,10 @@ probability with which each document of the cell is drawn. The limit is applied
 make up for an exhausted one. Everything is done in DataFrame functions.
 """
 
-import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.documents import IDENTITY, text_hash, whole_row
@@ -23,6 +22,8 @@ from tickloom.plans.workspace import stored
 MARGINS = ("topic", "lang", "source")
 
 _SWEEPS_PER_JOB = 5
+
+# Up to this many cells are fitted in one task, which needs no shuffle between the steps of a sweep.
 _CELLS_PER_TASK = 500_000
 
 # The weight of a level that cannot reach its target would otherwise grow without end.
@@ -83,19 +84,17 @@ def lexical_topic(words: Column, topics: int = 8, min_word_bytes: int = 6) -> Co
 
 def rake(cells: DataFrame, mixture: Mixture) -> DataFrame:
     """Fit a ``probability`` to each ``cell`` of a stored table with its ``tokens``."""
-    # Cells that fit one task need no shuffle between the steps of a sweep.
-    tasks = max(1, math.ceil(cells.count() / _CELLS_PER_TASK))
-    cells = _with_targets(cells, mixture, tasks)
+    fit_one_task = cells.count() <= _CELLS_PER_TASK
+    cells = _with_targets(cells, mixture, fit_one_task)
     cells = cells.withColumn("weight", F.when(F.col("tokens") > 0, float(mixture.token_share)).otherwise(0.0))
     probability = F.least("weight", F.lit(1.0))
     for _ in range(0, mixture.max_sweeps, _SWEEPS_PER_JOB):
-        cells = cells.coalesce(tasks)
         for _ in range(_SWEEPS_PER_JOB):
             cells = cells.withColumn("before", probability)
             for margin in MARGINS:
-                expected = F.sum(probability * F.col("tokens")).over(_level(margin))
-                scaled = F.coalesce(F.try_divide(F.col("weight") * F.col(f"{margin}_target"), expected), F.lit(0.0))
-                cells = cells.withColumn("weight", F.least(scaled, F.lit(_MAX_WEIGHT)))
+                cells = _with_level_sum(cells, margin, probability * F.col("tokens"), fit_one_task)
+                scaled = F.coalesce(F.try_divide(F.col("weight") * F.col(f"{margin}_target"), "level_sum"), F.lit(0.0))
+                cells = cells.withColumn("weight", F.least(scaled, F.lit(_MAX_WEIGHT))).drop("level_sum")
         cells = stored(cells, "weights")
         if cells.where(F.abs(probability - F.col("before")) > mixture.tolerance * probability).isEmpty():
             break
@@ -127,21 +126,31 @@ def _drawn(rows: DataFrame, mixture: Mixture) -> DataFrame:
     return look_up(rows, rake(cells, mixture), "cell", "doc_id").withColumn("sampled", sampled)
 
 
-def _level(margin: str) -> WindowSpec:
-    return Window.partitionBy(f"cell.{margin}")
+def _with_level_sum(cells: DataFrame, margin: str, value: Column, fit_one_task: bool) -> DataFrame:
+    """Add ``level_sum``, the sum of ``value`` over all cells in the same level of ``margin``.
+
+    One language may have most of the cells, so a window serves only while they all fit one task. Otherwise the sums
+    are aggregated and looked up.
+    """
+    level = F.struct(f"cell.{margin}")
+    if fit_one_task:
+        return cells.coalesce(1).withColumn("level_sum", F.sum(value).over(Window.partitionBy(level)))
+    keyed = stored(cells.withColumns({"level": level, "cell_hash": F.xxhash64("cell")}), "cells")
+    sums = stored(keyed.groupBy("level").agg(F.sum(value).alias("level_sum")), "levels")
+    return look_up(keyed, sums, "level", "cell_hash").drop("level", "cell_hash")
 
 
-def _with_targets(cells: DataFrame, mixture: Mixture, tasks: int) -> DataFrame:
+def _with_targets(cells: DataFrame, mixture: Mixture, fit_one_task: bool) -> DataFrame:
     """Add ``<margin>_target``: the tokens that the sample should have in the cell's level of that margin."""
-    cells = cells.coalesce(tasks)
+    level_tokens = F.col("level_sum")
     for margin in MARGINS:
-        level_tokens = F.sum("tokens").over(_level(margin))
+        cells = _with_level_sum(cells, margin, F.col("tokens"), fit_one_task)
         wish = F.pow(level_tokens, 1 / mixture.temperature)
         if margin in mixture.targets:
             wish = _listed_weight(F.col(f"cell.{margin}"), mixture.targets[margin])
         # Each cell holds a part of its level's wish, so that the sum over cells counts every level once.
         part = wish * F.try_divide("tokens", level_tokens)
-        cells = cells.withColumns({f"{margin}_wish": wish, f"{margin}_part": part})
+        cells = cells.withColumns({f"{margin}_wish": wish, f"{margin}_part": part}).drop("level_sum")
 
     totals = cells.agg(F.sum("tokens").alias("tokens"), *(F.sum(f"{m}_part").alias(m) for m in MARGINS)).first()
     budget = mixture.token_share * (totals["tokens"] or 0)

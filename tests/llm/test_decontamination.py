@@ -35,6 +35,13 @@ def test_hits_are_the_same_whether_the_windows_are_broadcast_or_joined(spark, ma
     assert_rows(report.drop("text_hash", "spans"), [(doc_id, *row) for doc_id, row in enumerate(cases.values())])
 
 
+def test_a_window_that_a_third_of_the_documents_quote_is_joined_with_salts(spark, plan_of):
+    rows = [(no, "Dear reader, the red fox ran" if no % 3 == 0 else f"Dear reader, red {no}") for no in range(3000)]
+    report = contamination_report(documents(spark, rows), benchmark(spark, (1, "red fox")), max_broadcast_bytes=0)
+    assert "salt" in plan_of(report)
+    assert_rows(report.select("doc_id", "n_hit"), [(no, 0 if no % 3 else 2) for no in range(3000)])
+
+
 def test_spans_are_cut_out_and_the_rest_keeps_its_spelling(spark):
     texts = {
         "  Keep, RED fox! Née red-fox\nred fox End.": "  Keep, Née End.",

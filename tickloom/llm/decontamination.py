@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.documents import IDENTITY, drop_documents, join_documents, text_hash
-from tickloom.llm.joins import with_sieve_flag
+from tickloom.llm.joins import join_groups, with_sieve_flag
 from tickloom.llm.text import ascii_lower, text_or_empty
 from tickloom.plans.barrier import with_columns_once
 from tickloom.plans.workspace import stored
@@ -119,16 +119,20 @@ def _candidates(docs: DataFrame, windows: DataFrame) -> DataFrame:
 
 
 def _probe(candidates: DataFrame, windows: DataFrame, max_broadcast_bytes: int) -> DataFrame:
-    """Left-join the windows by hash. Of a benchmark too large to broadcast, only a fixed-size bitmap is sent."""
+    """Left-join the windows by hash.
+
+    Of a benchmark too large to broadcast, only a fixed-size bitmap is sent. The candidates that pass it are then
+    joined with salts, since one window may be quoted by a large share of all documents.
+    """
     row_bytes = F.octet_length(F.array_join("window", "")) + 16 * (F.size("window") + F.size("item_ids") + 4)
     if (windows.agg(F.sum(row_bytes)).first()[0] or 0) <= max_broadcast_bytes:
         return candidates.join(F.broadcast(windows), "window_hash", "left")
 
     flagged = with_sieve_flag(candidates, windows, ["window_hash"], "likely")
-    # Rows that merely stand for their document would otherwise meet on one key.
-    scattered = F.when(F.col("likely"), F.col("window_hash")).otherwise(F.xxhash64(*IDENTITY))
-    likely = flagged.where(F.col("likely") | (F.col("start") == 0)).withColumn("window_hash", scattered)
-    return likely.join(windows, "window_hash", "left")
+    likely = stored(flagged.where(F.col("likely") | (F.col("start") == 0)), "candidates")
+    sizes = likely.groupBy("window_hash").agg(F.count("*").alias("group_size")).join(windows, "window_hash", "left")
+    groups = stored(sizes.where(F.col("window").isNotNull() | (F.col("group_size") > 1)), "groups")
+    return join_groups(likely, groups, ["window_hash"], "doc_id", "left")
 
 
 def _union(arrays: Column) -> Column:

@@ -24,3 +24,11 @@ def test_command_writes_its_target(spark, tiny_archive, tmp_path, monkeypatch, c
     tables, target = {name: f"{tiny_archive}/{name}.parquet" for name in names}, str(tmp_path / "out")
     cli.main([*(word.format(**tables) for word in command.split()), target])
     assert not spark.read.parquet(target).isEmpty()
+
+
+def test_documents_without_repeated_lines_can_be_mixed_by_a_topic_column(spark, tiny_archive, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    lines, mixed = str(tmp_path / "lines"), str(tmp_path / "mixed")
+    cli.main(["dedup-lines", f"{tiny_archive}/documents.parquet", "--max-edits", "0", lines])
+    cli.main(["mix", lines, "--topic-column", "lang", "--targets", '{"topic": {"de": 1}}', mixed])
+    assert {row.lang for row in spark.read.parquet(mixed).collect()} == {"de"}

@@ -5,9 +5,9 @@ import pyarrow as pa
 import pytest
 
 from tests.comparing import assert_rows
-from tests.llm.corpus import ODD_ROWS, documents, prose, table_rows
+from tests.llm.corpus import ODD_ROWS, documents, ids_and_texts, prose, table_rows
 from tickloom.llm import queries
-from tickloom.llm.line_dedup import deduplicate_lines
+from tickloom.llm.line_dedup import deduplicate_lines, remove_repeated_lines
 
 
 def by_brute_force(rows: list[tuple[int, str]], max_edits: int = 1) -> list[tuple]:
@@ -76,7 +76,8 @@ def test_odd_rows(odd_docs):
     changes = {1: (None, 0, 0), 3: (" \t\n", 2, 0), 4: ("", 1, 1), 10: ("", 1, 1)}
     expected = [(doc_id, *changes.get(doc_id, (text, 1, 0))) for doc_id, text in ODD_ROWS]
     assert_rows(deduplicate_lines(odd_docs), expected)
+    assert_rows(ids_and_texts(remove_repeated_lines(odd_docs)), [row[:2] for row in expected])
 
 
 def test_no_rows(no_docs):
-    assert deduplicate_lines(no_docs).collect() == []
+    assert deduplicate_lines(no_docs).collect() == ids_and_texts(remove_repeated_lines(no_docs)) == []

@@ -6,6 +6,7 @@ import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickloom.llm import (
     decontamination,
@@ -20,6 +21,7 @@ from tickloom.llm import (
     transcripts,
 )
 from tickloom.session import build_session
+from tickloom.sources.folders import temporary_workspaces
 
 
 def extract_html(pages: DataFrame, min_pages: int = site_templates.TemplateRule.min_pages) -> DataFrame:
@@ -48,8 +50,8 @@ def dedup_near(documents: DataFrame, max_distance: int = simhash.MAX_DISTANCE) -
 
 
 def dedup_lines(documents: DataFrame, max_edits: int = line_dedup.MAX_EDITS) -> DataFrame:
-    """each text without the lines that nearly repeat an earlier one"""
-    return line_dedup.deduplicate_lines(documents, max_edits)
+    """all documents, without the lines that nearly repeat an earlier one"""
+    return line_dedup.remove_repeated_lines(documents, max_edits)
 
 
 def decontaminate(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -72,9 +74,12 @@ def score(documents: DataFrame, training: DataFrame, vocabulary: str = "") -> Da
     return language_model.score_texts(documents, language_model.train_language_model(training, vocabulary or None))
 
 
-def mix(documents: DataFrame, token_share: float = mixing.Mixture.token_share, targets: str = "{}") -> DataFrame:
+def mix(
+    documents: DataFrame, token_share: float = mixing.Mixture.token_share, targets: str = "{}", topic_column: str = ""
+) -> DataFrame:
     """a sample that meets targets such as {"lang": {"en": 3, "de": 1}}"""
-    return mixing.mix(documents, mixing.Mixture(json.loads(targets), token_share))
+    topic = F.col(topic_column) if topic_column else None
+    return mixing.mix(documents, mixing.Mixture(json.loads(targets), token_share), topic)
 
 
 # A parameter without a default is the path of a Parquet table, and any other is an option.
@@ -100,7 +105,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         name: spark.read.parquet(getattr(args, name)) if parameter.default is parameter.empty else getattr(args, name)
         for name, parameter in inspect.signature(args.run).parameters.items()
     }
-    args.run(**inputs).write.parquet(args.target)
+    with temporary_workspaces(spark):
+        args.run(**inputs).write.parquet(args.target)
 
 
 def _parser() -> argparse.ArgumentParser:

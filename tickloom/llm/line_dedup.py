@@ -42,21 +42,29 @@ def deduplicate_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_near_char
     Above one edit, a line of n characters emits about n ** max_edits variants, which suits only short lines.
     """
     texts = docs.select("doc_id", "text")
-    removals = stored(
-        repeated_lines(texts, max_edits, min_near_chars).groupBy(*IDENTITY).agg(F.collect_set("line_no").alias("gone")),
-        "removals",
-    )
+    removals = _removals(texts, max_edits, min_near_chars)
     gone = F.coalesce("gone", F.array())
     joined = join_documents(texts, removals, "left").select("doc_id", F.split("text", "\n").alias("lines"), "gone")
-    staying = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), gone)
     return joined.select(
         "doc_id",
-        F.array_join(F.transform(staying, lambda line_no: F.get("lines", line_no)), "\n").alias("text"),
+        _text_without(F.col("lines"), gone).alias("text"),
         F.coalesce(F.array_size("lines"), F.lit(0)).cast("long").alias("n_lines"),
         F.size(gone).cast("long").alias("n_removed"),
     )
 
 
+def remove_repeated_lines(
+    docs: DataFrame, max_edits: int = MAX_EDITS, min_near_chars: int = MIN_NEAR_CHARS
+) -> DataFrame:
+    """``docs`` with the ``text`` that :func:`deduplicate_lines` leaves. All other columns are unchanged."""
+    removals = _removals(docs, max_edits, min_near_chars)
+    gone = removals["gone"]
+    # Passing the lines through a one-element array splits the text once instead of once per line.
+    remaining = F.transform(F.array(F.split("text", "\n")), lambda lines: _text_without(lines, gone))[0]
+    cleaned = F.when(gone.isNull(), F.col("text")).otherwise(remaining)
+    return join_documents(docs, removals, "left").withColumn("text", cleaned).drop(gone)
+
+
 def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_near_chars: int = MIN_NEAR_CHARS) -> DataFrame:
     """The lines that :func:`deduplicate_lines` removes, as ``doc_id``, ``text_hash`` and ``line_no`` from 0."""
     if max_edits < 0:
@@ -73,6 +81,17 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_near_chars:
     return places.select("place.*")
 
 
+def _removals(docs: DataFrame, max_edits: int, min_near_chars: int) -> DataFrame:
+    """Store the numbers of the lines that are ``gone``, for each document that loses any."""
+    places = repeated_lines(docs, max_edits, min_near_chars)
+    return stored(places.groupBy(*IDENTITY).agg(F.collect_set("line_no").alias("gone")), "removals")
+
+
+def _text_without(lines: Column, gone: Column) -> Column:
+    staying = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), gone)
+    return F.array_join(F.transform(staying, lambda line_no: F.get(lines, line_no)), "\n")
+
+
 def _trimmed(line: Column) -> Column:
     # Trimming a set of characters decodes the whole line, so it is kept for the lines that need it.
     padded = F.lit(False)

@@ -5,7 +5,8 @@ each, all tasks start from the same weights and run Adam over their own document
 (McMahan et al., 2017). A lost task is simply run again, and no text is shuffled.
 
 An add-one word unigram model over exact counts is scored alongside as a baseline. A null text counts as empty,
-and an empty one consists of the end token alone. Repeated rows count, and are scored, each time.
+and an empty one consists of the end token alone. Repeated rows count, and are scored, each time. Bytes that are not
+UTF-8 are read as U+FFFD.
 """
 
 from collections.abc import Iterator
@@ -24,7 +25,7 @@ from tickloom.llm.batches import by_bytes, sums
 from tickloom.llm.joins import join_groups
 from tickloom.llm.sampling import lot
 from tickloom.llm.subwords import EncodedTexts, Lexicon, Tokenizer, read_ranks, split_words
-from tickloom.llm.text import text_or_empty
+from tickloom.llm.text import decodable_text
 from tickloom.plans.workspace import stored
 
 # The broadcast lexicon holds at most this many words of at most this length. All other words are joined.
@@ -67,7 +68,7 @@ def train_language_model(
     max_lexicon_words: int = MAX_LEXICON_WORDS,
 ) -> LanguageModel:
     """Count the words of all ``docs`` and train on them. With no documents, the weights stay random."""
-    texts = docs.select("doc_id", text_or_empty().alias("text"))
+    texts = docs.select("doc_id", decodable_text().alias("text"))
     partial_counts = texts.select("text").mapInArrow(_count_words, "word string, count long")
     word_counts = stored(partial_counts.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
     distinct_words, words = word_counts.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
@@ -109,7 +110,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
             yield pa.record_batch({"doc_id": batch["doc_id"], **worker.score(batch["text"])})
 
     columns = "n_words long, n_known long, log_counts double, rare_words array<string>, n_subwords long, score double"
-    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), decodable_text().alias("text"))
     scored = texts.mapInArrow(score, f"doc_id long, {columns}")
     scored = stored(scored.withColumn("row_no", F.monotonically_increasing_id()), "scores")
 

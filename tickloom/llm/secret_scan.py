@@ -2,6 +2,7 @@
 
 The patterns give spans that can be relied on and audited. The field tags every token as the beginning, inside or
 outside of a secret, and adds what the patterns do not cover. A scan is one pass over whole texts with no shuffle.
+Bytes that are not UTF-8 are read, and written back, as U+FFFD.
 """
 
 import re
@@ -20,7 +21,7 @@ from tickloom.llm.crf import BEGIN, INSIDE, OUTSIDE, ChainCrf, fit_crf
 from tickloom.llm.sampling import bounded_sample
 from tickloom.llm.secret_examples import Example, plant_secrets
 from tickloom.llm.secret_features import Tokens
-from tickloom.llm.text import text_or_empty
+from tickloom.llm.text import decodable_text
 
 KINDS = ("assign", "access", "hex", "crf")
 
@@ -52,7 +53,7 @@ def train_secret_tagger(
 
     The passages teach it what ordinary text looks like in this corpus. It can be trained without any.
     """
-    excerpts = docs.select("doc_id", F.substring(text_or_empty(), 1, _PASSAGE_CHARS).alias("passage"))
+    excerpts = docs.select("doc_id", F.substring(decodable_text(), 1, _PASSAGE_CHARS).alias("passage"))
     sample = bounded_sample(excerpts, max_passages, seed).collect()
     passages = [row.passage for row in sample if not pattern_spans(row.passage)]
     return fit_secret_tagger(plant_secrets(passages, examples, seed))
@@ -78,10 +79,10 @@ def find_secrets(docs: DataFrame, tagger: ChainCrf) -> DataFrame:
     @F.arrow_udf("array<struct<kind: string, start: long, end: long>>")
     def spans(texts: pa.Array) -> pa.Array:
         span_type = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
-        parts = (scan(texts[part].fill_null("").to_pylist(), tagger) for part in by_bytes(texts, _BYTES_AT_ONCE))
+        parts = (scan(texts[part].to_pylist(), tagger) for part in by_bytes(texts, _BYTES_AT_ONCE))
         return pa.array([found for part in parts for found in part], pa.list_(span_type))
 
-    return docs.select("doc_id", spans("text").alias("spans"))
+    return docs.select("doc_id", spans(decodable_text()).alias("spans"))
 
 
 def redact_secrets(docs: DataFrame, tagger: ChainCrf, mask: str = "[SECRET]") -> DataFrame:
@@ -96,7 +97,7 @@ def redact_secrets(docs: DataFrame, tagger: ChainCrf, mask: str = "[SECRET]") ->
             results += [_masked(text, spans, mask) if spans else text for text, spans in zip(originals, found)]
         return pa.array(results, pa.string())
 
-    return docs.withColumn("text", redacted("text"))
+    return docs.withColumn("text", redacted(F.make_valid_utf8("text")))
 
 
 def scan(texts: Sequence[str], tagger: ChainCrf) -> list[list[Span]]:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.joins import join_groups, shared_groups, sieve
 from tickloom.llm.page_layout import Draft, Page
-from tickloom.llm.text import text_or_empty
+from tickloom.llm.text import decodable_text
 from tickloom.plans.workspace import stored
 
 _HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]+)"
@@ -53,7 +53,7 @@ def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule()) ->
     keyed = pages.select(
         "page_id",
         "url",
-        F.make_valid_utf8(text_or_empty("html")).alias("html"),
+        decodable_text("html").alias("html"),
         F.when(host != "", F.xxhash64(host)).alias("site"),
         F.xxhash64("page_id", "url", "html").alias("page_key"),
     )

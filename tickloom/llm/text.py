@@ -10,8 +10,19 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
+def decodable_text(name: str = "text") -> Column:
+    """Like :func:`text_or_empty`, with U+FFFD for bytes that are not UTF-8, which Python would refuse to read."""
+    return F.make_valid_utf8(text_or_empty(name))
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and nothing else, so that the result depends on no locale or Unicode version."""
-    # On pure ASCII the two agree, and lower is many times faster.
+
+    def translated(characters: Column) -> Column:
+        return F.translate(characters, string.ascii_uppercase, string.ascii_lowercase)
+
+    # Latin-1 has a character for every byte, so those that are not UTF-8 come back as they were.
+    bytewise = F.encode(translated(F.decode(text.cast("binary"), "ISO-8859-1")), "ISO-8859-1").cast("string")
+    # On pure ASCII, lower does the same many times faster.
     is_ascii = F.octet_length(text) == F.length(text)
-    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
+    return F.when(~F.is_valid_utf8(text), bytewise).when(is_ascii, F.lower(text)).otherwise(translated(text))

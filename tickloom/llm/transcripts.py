@@ -5,6 +5,7 @@ none, and a few line features. Viterbi decoding weighs these against the usual o
 "Note: ..." inside an answer from a new speaker, and assigns roles to speakers who are only named.
 
 A transcript is one row with a column ``text``. Parsing needs no shuffle, and training shuffles only counts.
+Bytes that are not UTF-8 are read as U+FFFD.
 """
 
 from collections.abc import Iterator, Sequence
@@ -79,7 +80,8 @@ def fit_transcript_model(labelled: DataFrame) -> TranscriptModel:
         states, events = np.nonzero(counts)
         yield pa.record_batch({"state": states, "event": events, "count": counts[states, events]})
 
-    partial = labelled.select("text", "openings").mapInArrow(count, "state long, event long, count long")
+    examples = labelled.select(F.make_valid_utf8("text").alias("text"), "openings")
+    partial = examples.mapInArrow(count, "state long, event long, count long")
     totals = np.zeros((_STATES, _SECTIONS[-1]))
     for state, event, total in partial.groupBy("state", "event").sum("count").collect():
         totals[state, event] = total
@@ -97,7 +99,7 @@ def parse_turns(text: Column, model: TranscriptModel) -> Column:
             turns += map(_cut_turns, transcripts, model.decode(transcripts))
         return pa.array(turns, pa.list_(pa.struct({"role": pa.string(), "content": pa.string()})))
 
-    return parse(text)
+    return parse(F.make_valid_utf8(text))
 
 
 def render_turns(turns: Column) -> Column:

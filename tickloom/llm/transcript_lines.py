@@ -3,6 +3,7 @@
 import re
 from bisect import bisect_left
 from collections import Counter
+from collections.abc import Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +17,10 @@ _ROLE_LABELS = (
     "assistant ai bot chatbot agent model answer a",
 )
 _ROLE_OF_LABEL = {label: role for role, labels in enumerate(_ROLE_LABELS) for label in labels.split()}
+ROLE_LABELS = tuple(_ROLE_OF_LABEL)
+
+# In finding a transcript's usual style, a marker with a role label counts as this many with a name.
+ROLE_LABEL_WEIGHT = 3
 
 # The ways of marking a speaker: "## Ann", "**Ann:**", "[Ann]", "<Ann>" or "<|Ann|>", "Ann>" and "Ann:".
 _LABEL = r"([^\W\d_][\w.'-]{0,19}(?: [\w.'-]{1,20})?)"
@@ -46,10 +51,37 @@ class Lines(NamedTuple):
     texts: list[str]
     marker_ends: list[int]
     features: np.ndarray
+    opens_chat: bool
+
+
+def observe(transcript: str | None, habits: dict | None = None) -> Lines:
+    """Describe each line. A null or empty transcript has none.
+
+    A part of a longer chat is judged by that chat's ``habits``: its deciding ``markers`` in the order in which they
+    first appear, and whether this part ``opens_chat``.
+    """
+    texts, markers = _marked_lines(transcript)
+    found = list(map(_use, markers))
+    if habits is None:
+        uses = Counter(filter(None, found))
+    else:
+        uses = {(marker["style"], marker["label"]): marker["count"] for marker in habits["markers"] or ()}
+    ends = [marker.end() if marker else 0 for marker in markers]
+    features = [
+        (speaker, bisect_left(_LENGTH_LIMITS, len(text) - end), _ending(text), not before.strip())
+        for speaker, text, end, before in zip(_speakers(found, uses), texts, ends, ["", *texts])
+    ]
+    opens_chat = habits is None or habits["opens_chat"]
+    return Lines(texts, ends, np.array(features, np.int8).reshape(-1, len(FEATURE_SIZES)), opens_chat)
 
 
-def observe(transcript: str | None) -> Lines:
-    """Describe each line. A null or empty transcript has none."""
+def count_markers(transcript: str | None) -> list[tuple[int, str, int]]:
+    """The style, label and count of each marker, in the order in which they first appear."""
+    _, markers = _marked_lines(transcript)
+    return [(*use, count) for use, count in Counter(filter(None, map(_use, markers))).items()]
+
+
+def _marked_lines(transcript: str | None) -> tuple[list[str], list[re.Match | None]]:
     texts = transcript.replace("\r\n", "\n").split("\n") if transcript else []
     markers, in_code = [], False
     for text in texts:
@@ -58,13 +90,11 @@ def observe(transcript: str | None) -> Lines:
     if in_code:
         # A fence that is never closed must not hide the rest of the conversation.
         markers = list(map(_MARKER.match, texts))
+    return texts, markers
 
-    ends = [marker.end() if marker else 0 for marker in markers]
-    features = [
-        (speaker, bisect_left(_LENGTH_LIMITS, len(text) - end), _ending(text), not before.strip())
-        for speaker, text, end, before in zip(_speakers(markers), texts, ends, ["", *texts])
-    ]
-    return Lines(texts, ends, np.array(features, np.int8).reshape(-1, len(FEATURE_SIZES)))
+
+def _use(marker: re.Match | None) -> tuple[int, str] | None:
+    return (marker.lastindex, marker[marker.lastindex].lower()) if marker else None
 
 
 def _ending(text: str) -> int:
@@ -72,20 +102,21 @@ def _ending(text: str) -> int:
     return _ENDINGS.index(last) if last in _ENDINGS else len(_ENDINGS)
 
 
-def _speakers(markers: list[re.Match | None]) -> list[int]:
-    """Judge each marker against the transcript's habits: its usual style, and the names that do the talking."""
-    found = [(marker.lastindex, marker[marker.lastindex].lower()) if marker else None for marker in markers]
-    uses = Counter(filter(None, found))
+def _speakers(found: list[tuple[int, str] | None], uses: Mapping[tuple[int, str], int]) -> list[int]:
+    """Judge each marker against the chat's habits: its usual style, and the names that do the talking."""
     styles: Counter[int] = Counter()
     for (style, label), count in uses.items():
-        styles[style] += count * (3 if label in _ROLE_OF_LABEL else 1)
-    usual = [use for use in uses if use[0] == styles.most_common(1)[0][0]]
+        styles[style] += count * (ROLE_LABEL_WEIGHT if label in _ROLE_OF_LABEL else 1)
+    usual_style = max(styles, key=styles.get, default=None)
 
-    speakers = dict.fromkeys(uses, STRAY_MARKER) | {use: _ROLE_OF_LABEL.get(use[1], OTHER_NAME) for use in usual}
+    speakers = {
+        (style, label): _ROLE_OF_LABEL.get(label, OTHER_NAME) if style == usual_style else STRAY_MARKER
+        for style, label in {*uses, *filter(None, found)}
+    }
     # Names stand in for whichever of the two parties has no role label, in the order in which they appear.
     parties = {ROLES.index("user"): FIRST_NAME, ROLES.index("assistant"): SECOND_NAME}
     vacant = [name for role, name in parties.items() if role not in speakers.values()]
-    names = [use for use in usual if speakers[use] == OTHER_NAME]
+    names = [use for use in uses if speakers[use] == OTHER_NAME]
     busiest = sorted(names, key=uses.get, reverse=True)[: len(vacant)]
     speakers.update(zip((use for use in names if use in busiest), vacant))
     return [speakers.get(use, NO_MARKER) for use in found]

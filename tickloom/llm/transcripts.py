@@ -5,6 +5,7 @@ none, and a few line features. Viterbi decoding weighs these against the usual o
 "Note: ..." inside an answer from a new speaker, and assigns roles to speakers who are only named.
 
 A transcript is one row with a column ``text``. Parsing needs no shuffle, and training shuffles only counts.
+A chat that is too long for one row can come in parts, which :func:`with_chat_habits` ties together.
 Bytes that are not UTF-8 are read as U+FFFD.
 """
 
@@ -14,22 +15,27 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.llm.batches import by_bytes
+from tickloom.llm.batches import by_bytes, starts_of
+from tickloom.llm.joins import join_groups, shared_groups, with_sieve_flag
 from tickloom.llm.transcript_lines import (
     FEATURE_SIZES,
     FIRST_NAME,
     NO_MARKER,
     OTHER_NAME,
+    ROLE_LABEL_WEIGHT,
+    ROLE_LABELS,
     ROLES,
     SECOND_NAME,
     STRAY_MARKER,
     Lines,
+    count_markers,
     observe,
 )
 from tickloom.llm.viterbi import best_paths
+from tickloom.plans.workspace import stored
 
 # State 2 * r opens a turn of role r and state 2 * r + 1 continues it.
 _STATES = 2 * len(ROLES)
@@ -37,6 +43,8 @@ _STATES = 2 * len(ROLES)
 # The table of counts has a row per state. Its columns: first lines, each next state, each value of each feature.
 _SECTIONS = np.cumsum([1, _STATES, *FEATURE_SIZES])
 
+_HABITS = "struct<markers: array<struct<style: int, label: string, count: long>>, opens_chat: boolean>"
+
 _BYTES_AT_ONCE = 4 * 2**20
 
 
@@ -61,26 +69,52 @@ class TranscriptModel:
         features = np.concatenate([lines.features for lines in transcripts])
         lengths = np.array([len(lines.texts) for lines in transcripts])
         scores = sum(table.T[values] for table, values in zip(self.emissions, features.T))
-        states = best_paths(scores, lengths, self.opening, self.transitions, np.zeros(_STATES))
+        # Any role may take the first turn of a later part, however seldom it opens a chat.
+        opens_chat = np.array([lines.opens_chat for lines in transcripts]) & (lengths > 0)
+        scores[starts_of(lengths)[opens_chat]] += self.opening
+        any_turn = np.tile([0, -np.inf], len(ROLES))
+        states = best_paths(scores, lengths, any_turn, self.transitions, np.zeros(_STATES))
         return np.split(states, np.cumsum(lengths)[:-1])
 
 
-def fit_transcript_model(labelled: DataFrame) -> TranscriptModel:
+def with_chat_habits(parts: DataFrame, chat_id: str, part_no: str) -> DataFrame:
+    """Add ``habits``, with which a speaker has the same role in all parts of a chat. Parts must be cut between turns.
+
+    The marker style and the order of the names are settled once for all rows with the same ``chat_id``, null being
+    an id like any other, in the order of ``part_no``. A chat of one part needs none, and gets null.
+    """
+    keyed = parts.drop("habits").withColumn("chat_key", F.struct(chat_id))
+    divided = shared_groups(keyed, ["chat_key"], F.min(F.struct(part_no)).alias("first_part"))
+    flagged = with_sieve_flag(keyed, divided, ["chat_key"], "may_be_divided")
+    columns = parts.drop("habits").columns
+    candidates = flagged.where("may_be_divided").select(
+        "chat_key", F.struct(part_no).alias("part_key"), F.struct(*columns).alias("row")
+    )
+    chats = stored(divided.join(_deciding_markers(candidates), "chat_key", "left"), "habits")
+
+    opens_chat = (F.col("part_key") == F.col("first_part")).alias("opens_chat")
+    habits = F.when(F.col("group_size").isNotNull(), F.struct("markers", opens_chat)).alias("habits")
+    tied = join_groups(candidates, chats, ["chat_key"], "part_key", "left").select("row.*", habits)
+    return tied.unionByName(flagged.where(~F.col("may_be_divided")).select(*columns), allowMissingColumns=True)
+
+
+def fit_transcript_model(labelled: DataFrame, habits: Column | None = None) -> TranscriptModel:
     """Count states and features over all ``labelled`` transcripts.
 
     Beside ``text`` they have ``openings``, an array of the ``line_no`` from 0 and ``role`` of each turn. A transcript
     is left out if it has no turn at line 0, or one with a null or unknown role or line. Repeated rows count each time.
+    Parts of chats need the ``habits`` that :func:`with_chat_habits` adds.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((_STATES, _SECTIONS[-1]), np.int64)
         for batch in batches:
-            for text, openings in zip(batch["text"], batch["openings"]):
-                _add_counts(counts, observe(text.as_py()), openings.as_py() or [])
+            for text, openings, shared in zip(batch["text"], batch["openings"], batch["habits"]):
+                _add_counts(counts, observe(text.as_py(), shared.as_py()), openings.as_py() or [])
         states, events = np.nonzero(counts)
         yield pa.record_batch({"state": states, "event": events, "count": counts[states, events]})
 
-    examples = labelled.select(F.make_valid_utf8("text").alias("text"), "openings")
+    examples = labelled.select(F.make_valid_utf8("text").alias("text"), "openings", _or_null(habits).alias("habits"))
     partial = examples.mapInArrow(count, "state long, event long, count long")
     totals = np.zeros((_STATES, _SECTIONS[-1]))
     for state, event, total in partial.groupBy("state", "event").sum("count").collect():
@@ -88,18 +122,19 @@ def fit_transcript_model(labelled: DataFrame) -> TranscriptModel:
     return TranscriptModel.from_counts(totals)
 
 
-def parse_turns(text: Column, model: TranscriptModel) -> Column:
+def parse_turns(text: Column, model: TranscriptModel, habits: Column | None = None) -> Column:
     """An array of each turn's ``role`` and ``content``, without its marker and the white space around it."""
 
     @F.arrow_udf("array<struct<role: string, content: string>>")
-    def parse(texts: pa.Array) -> pa.Array:
+    def parse(texts: pa.Array, shared: pa.Array) -> pa.Array:
         turns = []
         for part in by_bytes(texts, _BYTES_AT_ONCE):
-            transcripts = [observe(text and text.strip()) for text in texts[part].to_pylist()]
+            stripped = (text and text.strip() for text in texts[part].to_pylist())
+            transcripts = list(map(observe, stripped, shared[part].to_pylist()))
             turns += map(_cut_turns, transcripts, model.decode(transcripts))
         return pa.array(turns, pa.list_(pa.struct({"role": pa.string(), "content": pa.string()})))
 
-    return parse(F.make_valid_utf8(text))
+    return parse(F.make_valid_utf8(text), _or_null(habits))
 
 
 def render_turns(turns: Column) -> Column:
@@ -112,16 +147,50 @@ def render_turns(turns: Column) -> Column:
     return F.array_join(F.transform(turns, render), "")
 
 
-def format_chats(transcripts: DataFrame, model: TranscriptModel | None = None) -> DataFrame:
+def format_chats(
+    transcripts: DataFrame, model: TranscriptModel | None = None, habits: Column | None = None
+) -> DataFrame:
     """Give every row of ``transcripts`` its ``turns`` and the rendered ``chat``, replacing columns of those names.
 
     A null or blank transcript has no turns and an empty chat. Text before the first marker, or without any, becomes a
-    turn of the likeliest role, so no content is lost.
+    turn of the likeliest role, so no content is lost. Parts of chats need the ``habits`` that
+    :func:`with_chat_habits` adds.
     """
-    parsed = transcripts.withColumn("turns", parse_turns(F.col("text"), model or TranscriptModel.from_counts()))
+    parsed = transcripts.withColumn("turns", parse_turns(F.col("text"), model or TranscriptModel.from_counts(), habits))
     return parsed.withColumn("chat", render_turns(F.col("turns")))
 
 
+def _or_null(habits: Column | None) -> Column:
+    return F.lit(None).cast(_HABITS) if habits is None else habits
+
+
+def _deciding_markers(parts: DataFrame) -> DataFrame:
+    """Each chat's ``markers`` of its usual style by first appearance: the role labels and the two busiest names.
+
+    No further name can stand for the user or the assistant, so the list is short however many people speak.
+    """
+
+    @F.arrow_udf("array<struct<style: int, label: string, count: long>>")
+    def counted(texts: pa.Array) -> pa.Array:
+        marker = pa.struct({"style": pa.int32(), "label": pa.string(), "count": pa.int64()})
+        return pa.array([count_markers((text.as_py() or "").strip()) for text in texts], pa.list_(marker))
+
+    found = parts.select("chat_key", "part_key", F.posexplode(counted(F.make_valid_utf8("row.text"))))
+    totals = F.sum("col.count").alias("count"), F.min(F.struct("part_key", "pos")).alias("first")
+    uses = stored(found.groupBy("chat_key", "col.style", "col.label").agg(*totals), "markers")
+
+    is_role = F.col("label").isin(*ROLE_LABELS)
+    weight = F.sum(F.col("count") * F.when(is_role, ROLE_LABEL_WEIGHT).otherwise(1))
+    styles = uses.groupBy("chat_key", "style").agg(F.struct(-weight, F.min("first")).alias("rank"))
+    usual = styles.groupBy("chat_key").agg(F.min_by("style", "rank").alias("style"))
+
+    rank = F.row_number().over(Window.partitionBy("chat_key", "style").orderBy(F.desc("count"), "first"))
+    names = uses.where(~is_role).withColumn("rank", rank).where(F.col("rank") <= 2).drop("rank")
+    in_order = F.sort_array(F.collect_list(F.struct("first", F.struct("style", "label", "count").alias("marker"))))
+    deciding = uses.where(is_role).union(names).join(usual, ["chat_key", "style"])
+    return deciding.groupBy("chat_key").agg(in_order["marker"].alias("markers"))
+
+
 def _prior_counts() -> np.ndarray:
     counts = np.full((_STATES, _SECTIONS[-1]), 5.0)
     opening, transitions, speakers, *_ = np.split(counts, _SECTIONS[:-1], axis=1)

@@ -1,6 +1,7 @@
 import math
 import zlib
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -69,6 +70,16 @@ def test_pairs_are_counted_inside_words_only():
     assert list(zip(*lexicon.frequent_pairs(1))) == [(1, 2, 7)]
 
 
+def test_words_outside_the_lexicon_give_the_model_their_subwords_and_pairs(spark):
+    words = ["the", "the", "zebrafish", "quixotic", "語言模型" * 5]
+    model = train_language_model(documents(spark, [(1, " ".join(words))]), max_lexicon_words=1)
+    ranks, model_ids, pairs, lexicon_words, *_ = model.vocabulary.value
+    spellings = [Tokenizer(ranks).encode(pa.array([word]))[0] for word in set(words)]
+    assert lexicon_words.to_pylist() == ["the"]
+    assert (np.bincount(model_ids)[model_ids[np.concatenate(spellings)]] == 1).all()
+    assert set(zip(*pairs)) == {pair for subwords in spellings for pair in pairwise(model_ids[subwords])}
+
+
 def test_averaged_tasks_learn_what_only_attention_can_see(spark):
     """The third word of each phrase repeats the first, which the word between them does not tell."""
     rng = np.random.default_rng(0)

@@ -28,7 +28,8 @@ from tickloom.llm.subwords import EncodedTexts, Lexicon, Tokenizer, read_ranks,
 from tickloom.llm.text import decodable_text
 from tickloom.plans.workspace import stored
 
-# The broadcast lexicon holds at most this many words of at most this length. All other words are joined.
+# The broadcast lexicon holds at most this many words of at most this length. All other words are joined,
+# and encoded where they occur. The model is the same whatever the lexicon holds.
 MAX_LEXICON_WORDS = 500_000
 _MAX_LEXICON_WORD_BYTES = 40
 
@@ -37,9 +38,12 @@ _MAX_LEXICON_WORD_BYTES = 40
 _PHASES = ((0.03, 0.05), (0.12, 0.04), (0.85, 0.025))
 _WINDOWS_PER_STEP = (32, 8192)
 
-# Subwords that no word of the lexicon has share this id, and its probability in equal parts.
+# Subwords that no training word has share this id, and its probability in equal parts.
 _OTHER = BOUNDARY + 1
 
+# In the table of subword counts, this stands for the second of a pair where the first is counted by itself.
+_ALONE = -1
+
 _BYTES_AT_ONCE = 6 * 2**20
 _WEIGHTS_PER_ROW = 32
 
@@ -79,11 +83,10 @@ def train_language_model(
     is_frequent = _is_frequent(word_counts, max_lexicon_words)
     frequent, counts = (column.combine_chunks() for column in word_counts.where(is_frequent).toArrow().columns)
     lexicon = Lexicon(frequent, counts.to_numpy(), *tokenizer.encode(frequent))
-    frequencies = np.bincount(lexicon.subwords, np.repeat(lexicon.counts, lexicon.subwords_per_word), len(tokenizer))
+    frequencies, (firsts, seconds, pair_counts) = _subword_statistics(word_counts, ranks, architecture.max_pairs)
     is_known = frequencies > 0
     model_ids = (_OTHER + np.cumsum(is_known) * is_known).astype(np.int32)
 
-    firsts, seconds, pair_counts = lexicon.frequent_pairs(architecture.max_pairs)
     pairs = model_ids[firsts], model_ids[seconds]
     network = _initial_network(architecture, np.array([ends, 0, *frequencies[is_known]]), pairs, pair_counts)
 
@@ -195,6 +198,31 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(pc.value_counts(words).flatten(), ["word", "count"])
 
 
+def _subword_statistics(
+    word_counts: DataFrame, ranks: dict[bytes, int], max_pairs: int
+) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Over all words, each subword's count, and the first, second and count of the commonest pairs inside words."""
+    shared_ranks = word_counts.sparkSession.sparkContext.broadcast(ranks)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = None
+        for batch in (whole[part] for whole in batches for part in by_bytes(whole["word"], _BYTES_AT_ONCE)):
+            tokenizer = tokenizer or Tokenizer(shared_ranks.value)
+            words = Lexicon(batch["word"], batch["count"].to_numpy(), *tokenizer.encode(batch["word"]))
+            totals = np.bincount(words.subwords, np.repeat(words.counts, words.subwords_per_word))
+            seen = np.flatnonzero(totals)
+            for columns in ((seen, np.full(len(seen), _ALONE), totals[seen]), words.frequent_pairs(None)):
+                yield pa.record_batch([column.astype(np.int64) for column in columns], ["first", "second", "count"])
+
+    partial_counts = word_counts.mapInArrow(count, "first long, second long, count long")
+    counts = stored(partial_counts.groupBy("first", "second").agg(F.sum("count").alias("count")), "subword-counts")
+    shared_ranks.destroy()
+    singles = counts.where(F.col("second") == _ALONE).toArrow()
+    pairs = counts.where(F.col("second") != _ALONE).orderBy(F.desc("count"), "first", "second").limit(max_pairs)
+    frequencies = np.bincount(singles["first"].to_numpy(), singles["count"].to_numpy(), max(ranks.values()) + 1)
+    return frequencies, [column.to_numpy() for column in pairs.toArrow().columns]
+
+
 def _is_frequent(word_counts: DataFrame, limit: int) -> Column:
     """True for the short words above the lowest count that leaves no more than ``limit`` of them."""
     is_short = F.octet_length("word") <= _MAX_LEXICON_WORD_BYTES

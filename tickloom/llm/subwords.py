@@ -75,7 +75,7 @@ class Lexicon(NamedTuple):
     subwords: np.ndarray
     subwords_per_word: np.ndarray
 
-    def frequent_pairs(self, limit: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def frequent_pairs(self, limit: int | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The first and second subword, and the count, of the ``limit`` pairs that meet most often inside words."""
         seconds = ranges(starts_of(self.subwords_per_word) + 1, self.subwords_per_word - 1)
         keys = self.subwords[seconds - 1].astype(np.int64) * 2**32 + self.subwords[seconds]

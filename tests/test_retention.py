@@ -1,5 +1,8 @@
 """Expiry loses no tick and counts none twice, wherever a run stops."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from tests.building import at
@@ -26,8 +29,14 @@ def tables(spark, tmp_path) -> tuple[str, str]:
     return str(tmp_path / "ticks"), str(tmp_path / "minutes")
 
 
+def file_rows(file: Path) -> list[dict]:
+    return pq.ParquetFile(file).read(["tick_id"]).to_pylist()
+
+
 def assert_state(spark, tables, tick_ids: list[int], summary: tuple) -> None:
     assert_rows(retention.read_tick_archive(spark, tables[0])[["tick_id"]], [(tick_id,) for tick_id in tick_ids])
+    in_files = [row["tick_id"] for file in Path(tables[0]).rglob("*.parquet") for row in file_rows(file)]
+    assert sorted(in_files) == tick_ids
     assert_rows(read_table(spark, tables[1], retention.MINUTE_SUMMARIES), [("A", MINUTE, *summary)])
 
 
@@ -39,7 +48,7 @@ def test_a_later_run_continues_a_summary_and_a_repeated_one_changes_nothing(spar
     assert_state(spark, tables, [], (30.0, 10.0, 60.0, 3))
 
 
-@pytest.mark.parametrize("finished_steps", [0, 1])
+@pytest.mark.parametrize("finished_steps", [0, 1, 2, 3])
 def test_a_run_that_stops_is_finished_by_the_next(spark, tables, monkeypatch, finished_steps):
     """Every step ends by renaming a marker, so failing a rename stops the run after that step's writes."""
     rename, allowed = Folder.rename, iter(range(finished_steps))
@@ -56,18 +65,33 @@ def test_a_run_that_stops_is_finished_by_the_next(spark, tables, monkeypatch, fi
     assert_state(spark, tables, [5], (30.0, 10.0, 60.0, 3))
 
 
+def test_a_stop_while_the_survivors_are_written_loses_none(spark, tables, monkeypatch):
+    write = retention.write_partitioned
+
+    def write_a_part(rows, *target) -> None:
+        write(rows.where("tick_id = 3"), *target)
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(retention, "write_partitioned", write_a_part)
+        retention.run_retention(spark, *tables, at("2024-03-02 12:00"))
+    assert_rows(retention.read_tick_archive(spark, tables[0])[["tick_id"]], [(3,), (5,)])
+    retention.run_retention(spark, *tables, at("2024-03-02 12:00"))
+    assert_state(spark, tables, [3, 5], (15.0, 10.0, 20.0, 2))
+
+
 def test_ticks_added_behind_an_earlier_cutoff_stay_until_a_run_has_summarised_them(spark, tables):
-    def reclaimable() -> list[str]:
-        return [folder.removeprefix(tables[0]) for folder in retention.reclaimable_folders(spark, tables[0])]
+    def groups_with_the_first_day() -> list[str]:
+        return [day.parent.name for day in Path(tables[0]).glob("*/arrival_date=2024-03-01")]
 
     retention.run_retention(spark, *tables, at("2024-03-02 12:00"))
     retention.archive_ticks(spark.createDataFrame([(6, "A", 3.0, MINUTE, MINUTE)], schemas.ARCHIVED_TICKS), tables[0])
     assert_state(spark, tables, [3, 5, 6], (15.0, 10.0, 20.0, 2))
-    assert reclaimable() == ["/next_run=0/arrival_date=2024-03-01"]
+    assert groups_with_the_first_day() == ["next_run=1"]
 
     retention.run_retention(spark, *tables, at("2024-03-02"))
     assert_state(spark, tables, [3, 5], (11.0, 3.0, 20.0, 3))
-    assert reclaimable() == [f"/next_run={run}/arrival_date=2024-03-01" for run in (0, 1)]
+    assert groups_with_the_first_day() == []
 
 
 def test_a_table_of_another_layout_is_refused(spark, tmp_path):

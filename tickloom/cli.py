@@ -199,10 +199,8 @@ def archive_ticks(spark, args):
     cutoff={"type": datetime.fromisoformat, "required": True, "help": "ticks that arrived earlier expire (UTC)"},
 )
 def expire(spark, args):
-    """fold old ticks into minute summaries, delete them, and list the folders that are no longer needed"""
+    """fold old ticks into minute summaries and delete them from the archive"""
     retention.run_retention(spark, args.tick_archive, args.summaries, args.cutoff)
-    for folder in retention.reclaimable_folders(spark, args.tick_archive):
-        print(folder)
 
 
 @_command("ticks", "topic")

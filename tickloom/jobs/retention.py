@@ -1,11 +1,9 @@
 """Keeps the tick archive from growing without end, by folding expired ticks into minute summaries.
 
-A run notes its cutoff in a hidden marker, adds the expired ticks to the summaries, and closes the marker. Closing it
-deletes those ticks from the archive all at once, without rewriting a file. Both steps can be repeated, and the next
-run first finishes one that was left open, so a stop at any point loses no tick and counts none twice.
-
-As with table formats, giving the space back is a step of its own, and is left to the owner of the storage:
-:func:`reclaimable_folders` names the folders that hold deleted ticks only. The archive has one writer at a time.
+A run notes its cutoff in a hidden marker, adds the expired ticks to the summaries, and then writes the surviving
+ticks as the archive's new content. They are first saved in a hidden journal and copied from there. Every step can be
+repeated, and the next run first finishes one that was left open, so a stop at any point loses no tick and counts none
+twice. The archive has one writer at a time.
 """
 
 import uuid
@@ -25,7 +23,8 @@ from tickloom.sources.totals import TotalsTable
 MINUTE_SUMMARIES = "symbol string, event_timestamp timestamp, price double, low double, high double, tick_count bigint"
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
-_OPEN, _CLOSED = "_expiring_", "_expired_"
+_OPEN, _SUMMARISED, _CLOSED = "_expiring_", "_expired_", "_deleted_"
+_JOURNAL, _PENDING, _APPLIED = "_journal/rows", "_pending-", "_applied-"
 
 
 class _Run(NamedTuple):
@@ -49,14 +48,18 @@ class _Run(NamedTuple):
 
 def archive_ticks(ticks: DataFrame, archive: str) -> None:
     """Append ticks to the archive, in a folder per day of arrival."""
-    next_run = sum(len(_runs(ticks.sparkSession, archive, state)) for state in (_OPEN, _CLOSED))
+    next_run = sum(len(_runs(ticks.sparkSession, archive, state)) for state in (_OPEN, _SUMMARISED, _CLOSED))
     dated = ticks.withColumn("arrival_date", utc_date("arrived_at"))
     write_partitioned(dated, f"{archive}/next_run={next_run}", "arrival_date", "append")
 
 
 def read_tick_archive(spark: SparkSession, archive: str) -> DataFrame:
     """The ticks that no run has deleted."""
-    return _live_ticks(spark, archive).drop("next_run", "arrival_date")
+    ticks = _stored_ticks(spark, archive)
+    for group in _pending_groups(spark, archive):
+        # A run stopped while it replaced this group, of which only the journal is sure to be complete.
+        ticks = ticks.where(F.col("next_run") != group).union(_stored_ticks(spark, f"{archive}/{_JOURNAL}"))
+    return ticks.drop("next_run", "arrival_date")
 
 
 def run_retention(spark: SparkSession, archive: str, summaries: str, cutoff: datetime) -> None:
@@ -67,9 +70,11 @@ def run_retention(spark: SparkSession, archive: str, summaries: str, cutoff: dat
         raise ValueError(f"{archive} is not a tick archive that archive_ticks wrote")
 
     def finish_open_run() -> None:
+        _delete_summarised(spark, archive)
         for run in _runs(spark, archive, _OPEN):
-            _summarise(_live_ticks(spark, archive).where(run.expires()), summaries, str(run))
-            folder.rename(f"{_OPEN}{run}", f"{_CLOSED}{run}")
+            _summarise(_stored_ticks(spark, archive).where(run.expires()), summaries, str(run))
+            folder.rename(f"{_OPEN}{run}", f"{_SUMMARISED}{run}")
+            _delete_summarised(spark, archive)
 
     finish_open_run()
     cutoff_micros = (as_instant(cutoff) - _EPOCH) // timedelta(microseconds=1)
@@ -77,36 +82,41 @@ def run_retention(spark: SparkSession, archive: str, summaries: str, cutoff: dat
     finish_open_run()
 
 
-def reclaimable_folders(spark: SparkSession, archive: str) -> list[str]:
-    """The folders whose ticks have all been deleted. Removing them changes nothing that a reader sees."""
-    runs, folders = _deciding_runs(spark, archive), []
-    for group in Folder(spark, archive).names("next_run=*"):
-        reaching = [run.cutoff.date() for run in runs if run.number >= int(group.partition("=")[2])]
-        first_live = f"arrival_date={max(reaching, default=date.min)}"
-        days = Folder(spark, f"{archive}/{group}").names("arrival_date=[0-9]*")
-        folders += [f"{archive}/{group}/{day}" for day in days if day < first_live]
-    return folders
-
-
 def _runs(spark: SparkSession, archive: str, state: str) -> list[_Run]:
     markers = (name.removeprefix(state).split("_") for name in Folder(spark, archive).names(f"{state}*"))
     return sorted(_Run(int(number), int(cutoff), token) for number, cutoff, token in markers)
 
 
-def _deciding_runs(spark: SparkSession, archive: str) -> list[_Run]:
-    """The closed runs that no later one covers. While cutoffs only rise, that is just the last."""
-    deciding: list[_Run] = []
-    for run in reversed(_runs(spark, archive, _CLOSED)):
-        if not deciding or run.cutoff_micros > deciding[-1].cutoff_micros:
-            deciding.append(run)
-    return deciding
+def _stored_ticks(spark: SparkSession, path: str) -> DataFrame:
+    return read_table(spark, path, f"{schemas.ARCHIVED_TICKS}, next_run int, arrival_date date")
+
+
+def _pending_groups(spark: SparkSession, archive: str) -> list[int]:
+    return [int(name.removeprefix(_PENDING)) for name in Folder(spark, f"{archive}/{_JOURNAL}").names(f"{_PENDING}*")]
+
+
+def _delete_summarised(spark: SparkSession, archive: str) -> None:
+    """Close the runs whose summaries are stored, by rewriting each group of ticks in which any have expired."""
+    journal = f"{archive}/{_JOURNAL}"
+    for run in _runs(spark, archive, _SUMMARISED):
+        _apply_journal(spark, archive)
+        for (group,) in _stored_ticks(spark, archive).where(run.expires()).select("next_run").distinct().collect():
+            ticks = _stored_ticks(spark, archive).where(F.col("next_run") == group)
+            ticks.where(~run.expires() | F.col("arrived_at").isNull()).write.mode("overwrite").parquet(journal)
+            Folder(spark, journal).touch(f"{_PENDING}{group}")
+            _apply_journal(spark, archive)
+        if Folder(spark, journal).holds(f"{_APPLIED}*"):
+            # Otherwise the surviving ticks would be stored twice.
+            _stored_ticks(spark, archive).limit(0).write.mode("overwrite").parquet(journal)
+        Folder(spark, archive).rename(f"{_SUMMARISED}{run}", f"{_CLOSED}{run}")
 
 
-def _live_ticks(spark: SparkSession, archive: str) -> DataFrame:
-    ticks = read_table(spark, archive, f"{schemas.ARCHIVED_TICKS}, next_run int, arrival_date date")
-    for run in _deciding_runs(spark, archive):
-        ticks = ticks.where(~run.expires() | F.col("arrived_at").isNull())
-    return ticks
+def _apply_journal(spark: SparkSession, archive: str) -> None:
+    journal = f"{archive}/{_JOURNAL}"
+    for group in _pending_groups(spark, archive):
+        survivors = _stored_ticks(spark, journal).drop("next_run")
+        write_partitioned(survivors, f"{archive}/next_run={group}", "arrival_date", "overwrite")
+        Folder(spark, journal).rename(f"{_PENDING}{group}", f"{_APPLIED}{group}")
 
 
 def _summarise(ticks: DataFrame, summaries: str, change_id: str) -> None:

@@ -7,10 +7,11 @@ import pytest
 
 from tests.comparing import assert_rows
 from tests.llm.corpus import ODD_ROWS, documents, ids_and_texts, table_rows
-from tickloom.llm import queries
+from tickloom.llm import queries, secret_scan
 from tickloom.llm.secret_examples import plant_secrets
 from tickloom.llm.secret_scan import (
     find_secrets,
+    harmless_passages,
     pattern_spans,
     redact_secrets,
     scan,
@@ -102,3 +103,16 @@ def test_odd_rows(odd_docs):
 
 def test_no_rows(no_docs):
     assert find_secrets(no_docs, train_secret_tagger(no_docs, examples=100)).collect() == []
+
+
+def test_training_sees_passages_from_every_depth_of_the_texts(spark, monkeypatch):
+    text = "".join(f"depth{depth} " * 200 for depth in range(10))
+    monkeypatch.setattr(secret_scan, "fit_secret_tagger", lambda examples: " ".join(text for text, _ in examples))
+    seen = train_secret_tagger(documents(spark, enumerate([text] * 200)))
+    assert set(text.split()) <= set(seen.split())
+
+
+def test_no_passage_holds_a_part_of_a_secret(spark):
+    text = f"{'~ ' * 30}password={RANDOM_KEY}{' ~' * 30}"
+    passages = harmless_passages(documents(spark, enumerate([text] * 200)), passage_chars=20)
+    assert set(passages) == {"~ " * 10, " ~" * 10}

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.batches import by_bytes
 from tickloom.llm.crf import BEGIN, INSIDE, OUTSIDE, ChainCrf, fit_crf
-from tickloom.llm.sampling import bounded_sample
+from tickloom.llm.sampling import bounded_sample, lot
 from tickloom.llm.secret_examples import Example, plant_secrets
 from tickloom.llm.secret_features import Tokens
 from tickloom.llm.text import decodable_text
@@ -27,6 +27,7 @@ KINDS = ("assign", "access", "hex", "crf")
 
 TRAINING_EXAMPLES = 4000
 MAX_PASSAGES = 400
+PASSAGE_CHARS = 1000
 
 # A value assigned to a telling name, a cloud access key id, and a long hexadecimal number.
 _ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
@@ -34,7 +35,6 @@ _ACCESS = r"AKIA[A-Z0-9]{16,}"
 _HEX = r"[0-9a-f]{24,}"
 _MIN_ASSIGNED_CHARS = 6
 
-_PASSAGE_CHARS = 1000
 _BYTES_AT_ONCE = 2**20
 
 
@@ -47,16 +47,42 @@ class Span(NamedTuple):
 
 
 def train_secret_tagger(
-    docs: DataFrame, examples: int = TRAINING_EXAMPLES, max_passages: int = MAX_PASSAGES, seed: int = 0
+    docs: DataFrame,
+    examples: int = TRAINING_EXAMPLES,
+    max_passages: int = MAX_PASSAGES,
+    seed: int = 0,
+    passage_chars: int = PASSAGE_CHARS,
 ) -> ChainCrf:
     """Fit the field to made-up secrets, planted in passages from a sample of at most ``max_passages`` documents.
 
-    The passages teach it what ordinary text looks like in this corpus. It can be trained without any.
+    The passages, of up to ``passage_chars`` characters from anywhere in a text, teach it what ordinary text looks
+    like in this corpus. It can be trained without any.
     """
-    excerpts = docs.select("doc_id", F.substring(decodable_text(), 1, _PASSAGE_CHARS).alias("passage"))
-    sample = bounded_sample(excerpts, max_passages, seed).collect()
-    passages = [row.passage for row in sample if not pattern_spans(row.passage)]
-    return fit_secret_tagger(plant_secrets(passages, examples, seed))
+    return fit_secret_tagger(plant_secrets(harmless_passages(docs, max_passages, passage_chars, seed), examples, seed))
+
+
+def harmless_passages(
+    docs: DataFrame, max_passages: int = MAX_PASSAGES, passage_chars: int = PASSAGE_CHARS, seed: int = 0
+) -> list[str]:
+    """One passage of each sampled document, from an offset that the hash of its id picks in the whole text.
+
+    A passage is left out if it overlaps a pattern span of the whole text, since a part of a secret may match nothing.
+    """
+    if passage_chars < 1:
+        raise ValueError("passage_chars must be at least 1")
+
+    def cut(text: str, place: float) -> str | None:
+        start = int(place * max(len(text) - passage_chars + 1, 0))
+        end = start + passage_chars
+        return None if any(span.start < end and start < span.end for span in pattern_spans(text)) else text[start:end]
+
+    @F.arrow_udf("string")
+    def passage(texts: pa.Array, places: pa.Array) -> pa.Array:
+        return pa.array([cut(text.as_py(), place.as_py()) for text, place in zip(texts, places)], pa.string())
+
+    place = lot(F.lit("offset"), F.lit(seed), "doc_id")
+    excerpts = docs.select("doc_id", passage(decodable_text(), place).alias("passage"))
+    return [row.passage for row in bounded_sample(excerpts, max_passages, seed).collect() if row.passage is not None]
 
 
 def fit_secret_tagger(examples: Sequence[Example]) -> ChainCrf:

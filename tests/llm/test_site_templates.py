@@ -67,6 +67,16 @@ def test_recurrence_alone_removes_a_template_that_nothing_labels(spark, use_mark
     assert_rows(texts.select("page_id", "text"), expected)
 
 
+def test_a_notice_in_the_content_of_one_layout_goes_though_most_of_the_host_lacks_it(spark):
+    notice, saying = "Free delivery this week", "A much quoted saying."
+    news = [prose(no, 20) for no in range(40)] + [f"{prose(40, 20)} <p>{notice}"]
+    shop = [prose(no, 20) for no in range(50, 56)] + [f"{prose(no, 20)} <p>{saying}" for no in range(56, 60)]
+    pages = [f"<main><p>{story}</main>" for story in news]
+    pages += [f"<div><main><p>{story}<p>{notice}</main></div>" for story in shop]
+    texts = extract_main_text(pages_of(spark, [(no, f"//big.example/{no}", page) for no, page in enumerate(pages)]))
+    assert_rows(texts.select("page_id", "text"), enumerate(story.replace("<p>", "") for story in news + shop))
+
+
 @pytest.mark.parametrize("page, text", MARKUP.items(), ids=range(len(MARKUP)))
 def test_markup_is_read_as_a_browser_would(page, text):
     assert Page(page).draft().text() == text

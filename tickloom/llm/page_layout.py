@@ -40,6 +40,12 @@ class Page:
         self._furniture = {e for e in self.elements if use_markup and e.is_furniture and e not in self._wrappers}
         self._visible = _outside(self.elements, self._furniture)
         self._marked = self._marked_articles() if use_markup else []
+        self._content = self._marked or self._densest()
+
+    @property
+    def layout(self) -> int:
+        """A hash of the seed and of the tags that lead to the content, or 0 if there is none."""
+        return min((element.path for element in self._content), default=0)
 
     def draft(self) -> Draft:
         """The text without declared furniture and, if the page marks its article, without what lies outside that."""
@@ -50,7 +56,7 @@ class Page:
         pieces = [piece if is_kept else "" for piece, is_kept in zip(self._pieces, kept)]
         offsets = list(accumulate(map(len, pieces), initial=0))
 
-        content = self._marked or self._densest()
+        content = self._content
         start, stop = min((e.start for e in content), default=0), max((e.stop for e in content), default=0)
         subtrees = [
             (e.digest, offsets[e.start], offsets[e.stop], e.stop <= start or e.start >= stop)

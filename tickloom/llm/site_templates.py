@@ -29,8 +29,9 @@ _HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]+)"
 class TemplateRule:
     """A subtree beside the content is template once it is on ``min_pages`` pages of its host.
 
-    Within the content it must also be on ``min_content_share`` of them. Pages with the same main text count as one,
-    so that a much-copied article is not taken for template. Without ``use_markup``, only recurrence removes text.
+    Within the content it must also be on ``min_content_share`` of them, or meet both bounds among the host's pages
+    of the same layout, which is the path of tags to the content. Pages with the same main text count as one, so that
+    a much-copied article is not taken for template. Without ``use_markup``, only recurrence removes text.
     """
 
     min_pages: int = 3
@@ -68,43 +69,67 @@ def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule()) ->
 
 
 def _page_templates(outlines: DataFrame, rule: TemplateRule) -> DataFrame:
-    """For each ``page_key``, the digests of its ``recurring`` subtrees, and of those that are even ``site_wide``."""
+    """For each ``page_key``, the digests of its ``recurring`` subtrees, and of those that are even ``site_wide``.
+
+    What prevails among the pages of one layout counts as site-wide on those pages.
+    """
     n_pages = F.count_distinct("edition")
-    subtrees = outlines.select("page_key", "site", "edition", F.explode("digests").alias("digest"))
+    subtrees = outlines.select("page_key", "site", "layout", "edition", F.explode("digests").alias("digest"))
     # Digests are seeded with the site, so grouping by them counts per host.
     repeated = sieve(subtrees, shared_groups(subtrees, ["digest"]), ["digest"])
     counts = shared_groups(repeated, ["site", "digest"], n_pages.alias("n_pages"))
     counts = counts.where(F.col("n_pages") >= rule.min_pages).withColumnRenamed("group_size", "occurrences")
 
-    sites = shared_groups(outlines, ["site"], n_pages.alias("site_pages"))
+    is_varied = (F.min("layout") < F.max("layout")).alias("is_varied")
+    sites = shared_groups(outlines, ["site"], n_pages.alias("site_pages"), is_varied)
     recurring = join_groups(counts, sites, ["site"], "digest").select(
         "digest",
         F.col("occurrences").alias("group_size"),
         (F.col("n_pages") / F.col("site_pages") >= rule.min_content_share).alias("is_site_wide"),
     )
     found = join_groups(repeated.select("page_key", "digest"), stored(recurring, "recurring"), ["digest"], "page_key")
+    # On a site with one layout, counting by layout would only find the same again.
+    varied = sites.where("is_varied")
+    if not varied.isEmpty():
+        by_layout = _layout_templates(sieve(outlines, varied, ["site"]), sieve(repeated, varied, ["site"]), rule)
+        found = found.unionByName(by_layout.withColumn("is_site_wide", F.lit(True)), allowMissingColumns=True)
     return found.groupBy("page_key").agg(
         F.collect_set("digest").alias("recurring"),
         F.collect_set(F.when(F.col("is_site_wide"), F.col("digest"))).alias("site_wide"),
     )
 
 
+def _layout_templates(outlines: DataFrame, subtrees: DataFrame, rule: TemplateRule) -> DataFrame:
+    """The ``page_key`` and ``digest`` of the ``subtrees`` that prevail among the pages with their page's layout."""
+    n_pages, keys = F.count_distinct("edition"), ["layout", "digest"]
+    # Layouts are seeded with the site too.
+    layouts = shared_groups(outlines, ["layout"], n_pages.alias("layout_pages"))
+    counts = shared_groups(subtrees, keys, n_pages.alias("n_pages"))
+    counts = counts.where(F.col("n_pages") >= rule.min_pages).withColumnRenamed("group_size", "occurrences")
+    shares = join_groups(counts, layouts, ["layout"], "digest")
+    prevailing = shares.where(F.col("n_pages") / F.col("layout_pages") >= rule.min_content_share)
+    prevailing = stored(prevailing.select(*keys, F.col("occurrences").alias("group_size")), "prevailing")
+    candidates = sieve(subtrees.select("page_key", *keys), prevailing, keys)
+    return join_groups(candidates, prevailing, keys, "page_key").select("page_key", "digest")
+
+
 def _read(html: pa.Scalar, site: pa.Scalar, rule: TemplateRule) -> Page:
     return Page(html.as_py(), (site.as_py() or 0) % 2**64, rule.use_markup)
 
 
 def _outline(rule: TemplateRule) -> Column:
-    """The ``digests`` of a page's subtrees, and its ``edition``, which pages with the same main text share."""
+    """The ``digests`` of a page's subtrees, its ``layout``, and the ``edition`` that equal main texts share."""
 
-    @F.arrow_udf("edition long, digests array<long>")
+    @F.arrow_udf("edition long, layout long, digests array<long>")
     def outline(htmls: pa.Array, sites: pa.Array) -> pa.Array:
-        editions, digests = [], []
+        editions, layouts, digests = [], [], []
         for html, site in zip(htmls, sites):
             page = _read(html, site, rule)
             editions.append(xxhash.xxh64_intdigest(page.draft().text().encode()) >> 1)
+            layouts.append(page.layout >> 1)
             digests.append(list({element.digest for element in page.elements}))
-        fields = pa.array(editions, pa.int64()), pa.array(digests, pa.list_(pa.int64()))
-        return pa.StructArray.from_arrays(fields, ["edition", "digests"])
+        fields = pa.array(editions, pa.int64()), pa.array(layouts, pa.int64()), pa.array(digests, pa.list_(pa.int64()))
+        return pa.StructArray.from_arrays(fields, ["edition", "layout", "digests"])
 
     return outline("html", "site")
 

@@ -1,11 +1,12 @@
 """Operators that cut busy symbols into slices give the same result wherever the cuts fall."""
 
 import random
+import re
 from datetime import timedelta
 from itertools import groupby
 
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tests.building import at
@@ -15,7 +16,7 @@ from tickloom.analytics.price_moves import price_moves
 from tickloom.operators.asof import attach_latest_bar
 from tickloom.operators.averages import time_weighted_price
 from tickloom.operators.trailing import trailing_average
-from tickloom.plans import lookup
+from tickloom.plans import lookup, slicing
 from tickloom.plans.ranking import with_global_rank
 from tickloom.plans.slicing import Slicer
 from tickloom.plans.workspace import session_settings
@@ -45,6 +46,22 @@ def test_seams_between_slices_are_mended(spark, awkward_archive, name, slice_row
     assert_matches_sql(result, awkward_archive, statement(name))
 
 
+@pytest.mark.parametrize("ticks", [10_000, 60_000])
+def test_a_task_of_the_trailing_average_gets_no_more_rows_from_a_larger_archive(spark, monkeypatch, ticks):
+    monkeypatch.setattr(slicing, "ROWS_PER_TASK", 2000, raising=False)
+    monkeypatch.setattr(slicing, "MIN_SLICE_ROWS", 200)
+    tick_id, on_pile = F.col("id"), F.col("id") % 3 == 0
+    rows = spark.range(ticks).select(
+        tick_id.alias("tick_id"),
+        F.when(on_pile, "BUSY").otherwise((tick_id % 20).cast("string")).alias("symbol"),
+        F.timestamp_seconds(F.when(on_pile, 0).otherwise(tick_id)).alias("event_timestamp"),
+        F.lit(1.0).alias("price"),
+    )
+    per_task = [row["count"] for row in trailing_average(rows).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == ticks
+    assert max(per_task) < 2000
+
+
 def test_a_key_with_a_third_of_all_rows_on_one_instant_is_cut_evenly_and_in_order(spark):
     row_no = F.col("id")
     key = F.when(row_no % 3 > 0, row_no % 1000)
@@ -92,6 +109,23 @@ def test_price_moves_match_a_walk_through_every_tick(spark, any_archive, slice_r
     assert_rows(moves, moves_one_by_one(run_sql(any_archive, ordered).fetchall()))
 
 
+@pytest.mark.parametrize("slice_rows", [None, 25])
+@pytest.mark.parametrize("name", [*SLICED, "price_move_events"])
+def test_more_tasks_cost_no_shuffle_and_change_no_row(spark, awkward_archive, monkeypatch, capsys, name, slice_rows):
+    def shuffle_widths(rows: DataFrame) -> list[int]:
+        rows.explain()
+        return [int(width) for width in re.findall(r"Exchange hashpartitioning.*, (\d+)\), ", capsys.readouterr().out)]
+
+    operator, names = SLICED.get(name, (price_moves, ["tick_history"]))
+    tables = [load(spark, awkward_archive, table) for table in names]
+    plain = operator(*tables, slice_rows=slice_rows)
+    monkeypatch.setattr(slicing, "ROWS_PER_TASK", tables[0].count() // 10)
+    dealt = operator(*tables, slice_rows=slice_rows)
+    before, after = shuffle_widths(plain), shuffle_widths(dealt)
+    assert len(after) == len(before) and max(after) >= 10 > max(before)
+    assert_rows(dealt, plain.collect())
+
+
 def test_price_moves_carry_their_anchor_through_quiet_and_creeping_slices(spark):
     rng = random.Random(5)
     paths = {

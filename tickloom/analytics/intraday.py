@@ -100,7 +100,7 @@ def vwap_through_day(bars: DataFrame, slice_rows: int | None = None) -> DataFram
     bars, day = slicer.assign(bars), ["symbol", "date"]
     summands = {"day_volume": F.col("volume"), "day_turnover": F.col("close") * F.col("volume")}
     so_far = Window.partitionBy(*day, "slice").orderBy("event_timestamp").rowsBetween(Window.unboundedPreceding, 0)
-    running = with_trade_date(_traded_bars(bars, "slice"))
+    running = slicer.deal(with_trade_date(_traded_bars(bars, "slice")), "date")
     running = running.withColumns({name: F.sum(value).over(so_far) for name, value in summands.items()})
     if slicer.cuts is not None:
         cut_symbols = with_trade_date(_traded_bars(bars.where(F.col("last_slice") > 0), "slice"))

@@ -37,7 +37,7 @@ def price_moves(ticks: DataFrame, share: float = 0.005, slice_rows: int | None =
     # Times cross into Python as plain numbers, to which Arrow cannot attach the session's zone.
     ticks = ticks.withColumn("event_timestamp", F.unix_micros("event_timestamp"))
 
-    slices = ticks.drop("last_slice").groupBy("symbol", "slice")
+    slices = slicer.deal(ticks.drop("last_slice")).groupBy("symbol", "slice")
     if slicer.cuts is None:
         events = slices.applyInArrow(lambda part: _slice_events(part, limit), _EVENTS)
     else:

@@ -44,7 +44,8 @@ def attach_latest_bar(
     latest = F.col("latest")
     match = F.when(latest["bar_timestamp"] >= shifted("event_timestamp", -micros(tolerance)), latest)
     return (
-        timeline.withColumn("latest", F.last("bar", ignorenulls=True).over(so_far))
+        slicer.deal(timeline)
+        .withColumn("latest", F.last("bar", ignorenulls=True).over(so_far))
         .where(F.col("bar").isNull())
         .select(
             "tick_id",

@@ -125,10 +125,10 @@ def time_weighted_price(ticks: DataFrame, max_hold: Duration = "5 minutes", slic
     hour, limit = micros("1 hour"), micros(max_hold)
     at, price, stretch = F.unix_micros("event_timestamp"), F.col("price"), ["symbol", "slice", "own_hour"]
     held = F.least(F.zeroifnull("gap"), F.lit(limit))
+    slicer = Slicer.fit(ticks, ["symbol"], TICK_ORDER, slice_rows)
+    ticks = slicer.assign(usable_ticks(ticks)).withColumn("own_hour", floor_to(at, hour))
     stretches = (
-        Slicer.fit(ticks, ["symbol"], TICK_ORDER, slice_rows)
-        .assign(usable_ticks(ticks))
-        .withColumn("own_hour", floor_to(at, hour))
+        slicer.deal(ticks, "own_hour")
         .withColumn("gap", F.lead(at).over(Window.partitionBy(*stretch).orderBy(*TICK_ORDER)) - at)
         .groupBy(*stretch)
         .agg(

@@ -38,7 +38,7 @@ def trailing_average(ticks: DataFrame, span: Duration = DEFAULT_WINDOW, slice_ro
     together = Window.partitionBy("group_hash", *_BLOCK, "slice")
     up_to_now = together.orderBy("at")
     expiring_later = together.orderBy(F.desc("at"), expiry).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    spans = moments.withColumn("group_hash", F.hash(*_BLOCK, scatter)).withColumns(
+    spans = slicer.deal(moments.withColumn("group_hash", F.hash(*_BLOCK, scatter)), "group_hash").withColumns(
         {name: total.over(up_to_now) for name, total in _totals("head", ~expiry & ~on_cut).items()}
         | {name: total.over(expiring_later) for name, total in _totals("tail", expiry & ~on_cut).items()}
     )

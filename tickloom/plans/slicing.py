@@ -4,6 +4,9 @@ A window partitioned by symbol sends a busy symbol's whole history to one task,
 as soon as rows pile up on one instant. A :class:`Slicer` takes its cut points from a sample instead, so a
 slice is small whatever the distribution. Operators work inside ``(key, slice)`` and then mend the seams from
 a few rows per slice. Their results do not depend on where the cuts fall.
+
+A task sorts all of its slices at once, so small slices alone do not bound its memory. They are therefore dealt to a
+number of tasks that grows with the rows.
 """
 
 import math
@@ -16,9 +19,11 @@ from pyspark.sql import functions as F
 from tickloom.plans.barrier import with_columns_once
 from tickloom.plans.workspace import materialize
 
-# By default a slice gets half of an average task's rows, within these limits.
+# An average task gets at most this many rows, however few shuffle partitions the session has.
+ROWS_PER_TASK = 500_000
+
+# By default a slice gets half of an average task's rows, and at least this many.
 MIN_SLICE_ROWS = 50_000
-MAX_SLICE_ROWS = 2_000_000
 
 # Bounds the sample and the broadcast cut points; beyond it slices grow instead of multiplying.
 MAX_SLICES = 2**18
@@ -28,10 +33,14 @@ _SAMPLES_PER_SLICE = 32
 
 @dataclass(frozen=True)
 class Slicer:
-    """Cut points for the keys that have more rows than one slice should hold."""
+    """Cut points for the keys that have more rows than one slice should hold.
+
+    ``tasks`` is None if all rows fit into one, which leaves their number to Spark.
+    """
 
     keys: Sequence[str]
     order: Sequence[str]
+    tasks: int | None = None
     cuts: DataFrame | None = None
     most_cuts: int = 0
 
@@ -50,12 +59,13 @@ class Slicer:
         table also suit anything filtered or deduplicated from it. An estimate of their ``total`` spares the count.
         """
         total = rows.count() if total is None else total
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = max(partitions, math.ceil(total / ROWS_PER_TASK)) if total > ROWS_PER_TASK else None
         if slice_rows is None:
-            share = total // (2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-            slice_rows = min(max(share, MIN_SLICE_ROWS), MAX_SLICE_ROWS)
+            slice_rows = max(total // (2 * (tasks or partitions)), MIN_SLICE_ROWS)
         slice_rows = max(slice_rows, math.ceil(total / MAX_SLICES))
         if total <= slice_rows:
-            return cls(keys, order)
+            return cls(keys, order, tasks)
 
         stride = min(_SAMPLES_PER_SLICE, slice_rows)
         cuts = materialize(
@@ -67,7 +77,7 @@ class Slicer:
             .agg(F.sort_array(F.collect_set("position")).alias("cut_points"))
         )
         most_cuts = cuts.agg(F.max(F.size("cut_points"))).first()[0]
-        return cls(keys, order, cuts, most_cuts) if most_cuts else cls(keys, order)
+        return cls(keys, order, tasks, cuts, most_cuts) if most_cuts else cls(keys, order, tasks)
 
     def assign(self, rows: DataFrame, mark_cuts: bool = False) -> DataFrame:
         """Add ``slice``, which rises from 0 along each key's order, and the key's ``last_slice``.
@@ -95,6 +105,14 @@ class Slicer:
             sliced = sliced.withColumn("on_cut", opening_cut.eqNullSafe(F.struct(*self.order)))
         return sliced.drop(*self.cuts.columns)
 
+    def deal(self, sliced: DataFrame, *more_keys: str) -> DataFrame:
+        """Shuffle assigned rows by key, slice and ``more_keys``. A window or grouping by these adds no shuffle."""
+        if self.tasks is None:
+            return sliced
+        # Without cuts the slice is a constant. Spark drops it from a window's keys, and would then shuffle again.
+        slices = [] if self.cuts is None else ["slice"]
+        return sliced.repartition(self.tasks, *self.keys, *more_keys, *slices)
+
 
 def with_carried_totals(
     rows: DataFrame,

@@ -18,13 +18,14 @@ def skipped_quotes(quotes: DataFrame, slice_rows: int | None = None) -> DataFram
     Each slice of a symbol's polls reports its longest run and the runs that touch its two ends. A pass over
     those reports then finds the runs that span slices.
     """
-    polls = inspect_quotes(Slicer.fit(quotes, ["symbol"], POLL_ORDER, slice_rows).assign(quotes))
+    slicer = Slicer.fit(quotes, ["symbol"], POLL_ORDER, slice_rows)
+    polls = inspect_quotes(slicer.assign(quotes))
     in_slice = Window.partitionBy("symbol", "date", "slice").orderBy(*POLL_ORDER)
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     reason, poll_no = F.col("skip_reason"), F.col("poll_no")
     published_no = F.when(reason.isNull(), poll_no)
     slices = (
-        polls.withColumn("date", utc_date("polled_at"))
+        slicer.deal(polls.withColumn("date", utc_date("polled_at")), "date")
         .withColumn("poll_no", F.row_number().over(in_slice))
         .withColumn("run", poll_no - F.coalesce(F.max(published_no).over(so_far), F.lit(0)))
         .groupBy("symbol", "date", "slice")

@@ -19,7 +19,8 @@ def frozen_quote_runs(ticks: DataFrame, min_ticks: int = 5, slice_rows: int | No
     Runs are measured inside slices. Those that touch the edge of a slice are kept however short, and are then
     joined with their continuations.
     """
-    ticks = Slicer.fit(ticks, ["symbol"], _ARRIVAL_ORDER, slice_rows).assign(usable_ticks(ticks))
+    slicer = Slicer.fit(ticks, ["symbol"], _ARRIVAL_ORDER, slice_rows)
+    ticks = slicer.deal(slicer.assign(usable_ticks(ticks)))
     in_slice = Window.partitionBy("symbol", "slice").orderBy(*_ARRIVAL_ORDER)
     quote = F.struct("price", "event_timestamp")
     # Null where the slice has no tick on that side.
@@ -77,7 +78,8 @@ def bad_prints(
     Most ticks find all their neighbours inside their slice. The outermost ``2 * reach`` ticks of every slice
     then meet in a second window, which holds all neighbours of the outermost ``reach``.
     """
-    ticks = Slicer.fit(ticks, ["symbol"], TICK_ORDER, slice_rows).assign(usable_ticks(ticks))
+    slicer = Slicer.fit(ticks, ["symbol"], TICK_ORDER, slice_rows)
+    ticks = slicer.assign(usable_ticks(ticks))
     in_slice = Window.partitionBy("symbol", "date", "slice").orderBy(*TICK_ORDER)
     in_lane = Window.partitionBy("symbol", "date", "lane").orderBy(*TICK_ORDER)
 
@@ -95,7 +97,7 @@ def bad_prints(
     count = F.size(neighbours)
     median = (F.get(neighbours, F.floor((count - 1) / 2)) + F.get(neighbours, F.floor(count / 2))) / 2
     return (
-        with_trade_date(ticks)
+        slicer.deal(with_trade_date(ticks), "date")
         .withColumns(
             {"neighbours": neighbours_in(in_slice), "cut_off": near_seam(reach), "at_edge": near_seam(2 * reach)}
         )

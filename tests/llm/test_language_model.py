@@ -1,7 +1,9 @@
 import math
+import tracemalloc
 import zlib
 from collections import Counter
 from itertools import pairwise
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +12,7 @@ import pytest
 from tests.comparing import assert_rows
 from tests.llm.corpus import ODD_ROWS, documents, table_rows
 from tickloom.llm import queries
+from tickloom.llm.adam import Adam
 from tickloom.llm.attention import BOUNDARY, PADDING, Architecture, AttentionModel, Successors
 from tickloom.llm.language_model import score_texts, train_language_model
 from tickloom.llm.subwords import Lexicon, Tokenizer, read_ranks
@@ -130,6 +133,40 @@ def test_subwords_spell_the_text_whether_looked_up_or_encoded():
     assert [text.decode() for text in spelt[:-1]] == [" the naïve   <|endoftext|>", "", " " + "É" * 300]
 
 
+def test_a_repeated_rare_word_reaches_the_tokenizer_once():
+    tokenizer, known = Tokenizer(read_ranks()), pa.array(["absent", "the"])
+    lexicon, watched = Lexicon(known, np.array([1, 2]), *tokenizer.encode(known)), Mock(wraps=tokenizer)
+    words = ["zebrafish", "the", "quixotic", "zebrafish"]
+    encoded = lexicon.encode(pa.array([" ".join(words)] * 50), watched)
+    assert [call.args[0].to_pylist() for call in watched.encode.call_args_list] == [["zebrafish", "quixotic"]]
+    assert encoded.subwords.tolist() == tokenizer.encode(pa.array(words * 50))[0].tolist()
+    assert encoded.entries.tolist() == [-1, 1, -1, -1] * 50
+    assert encoded.rare_words.to_pylist() == ["zebrafish", "quixotic", "zebrafish"] * 50
+
+
+def test_exactly_the_listed_pairs_are_found_even_where_their_hashes_collide():
+    size = 600
+    firsts, seconds = np.random.default_rng(2).integers(0, size, (2, 5000))
+    is_listed = np.zeros((size, size), bool)
+    is_listed[firsts, seconds] = is_listed[:, BOUNDARY] = True
+    expected = np.where(is_listed, is_listed.cumsum().reshape(size, size) - 1, -1)
+    assert np.array_equal(Successors(size, firsts, seconds).find(*np.indices((size, size))), expected)
+
+
+def test_an_optimiser_step_moves_every_weight_without_copying_them_all():
+    gradient = np.random.default_rng(3).normal(size=1_000_003).astype(np.float32)
+    weights, paces = np.zeros_like(gradient), np.linspace(0.1, 1, len(gradient), dtype=np.float32)
+    optimiser = Adam(weights, paces)
+    tracemalloc.start()
+    try:
+        optimiser.ascend(gradient, 0.05)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < weights.nbytes / 2
+    np.testing.assert_allclose(weights, 0.05 * paces * gradient / np.sqrt(gradient**2 + 1e-4), rtol=1e-5)
+
+
 def test_odd_rows_with_most_words_outside_the_lexicon(odd_docs):
     scores = score_texts(odd_docs, train_language_model(odd_docs, max_lexicon_words=500)).collect()
     assert_rows([row[:5] for row in scores], baseline(ODD_ROWS, ODD_ROWS), tolerance=1e-6)

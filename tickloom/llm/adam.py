@@ -2,18 +2,31 @@
 
 import numpy as np
 
+# A step passes over the weights a dozen times, so it works on pieces that stay in the processor's cache.
+_WEIGHTS_AT_ONCE = 2**15
+
 
 class Adam:
     """Gradient ascent on an array, in place (Kingma and Ba, 2015). ``paces`` scale the rate of each weight."""
 
     def __init__(self, weights: np.ndarray, paces: np.ndarray | float = 1.0):
-        self._weights, self._paces = weights, paces
+        self._weights, self._paces = weights, np.broadcast_to(np.asarray(paces, weights.dtype), weights.shape)
         self._mean, self._square = np.zeros_like(weights), np.zeros_like(weights)
         self.steps = 0
 
     def ascend(self, gradient: np.ndarray, rate: float) -> None:
         self.steps += 1
-        self._mean += 0.1 * (gradient - self._mean)
-        self._square += 0.01 * (gradient * gradient - self._square)
         unbiased_rate = rate * (1 - 0.99**self.steps) ** 0.5 / (1 - 0.9**self.steps)
-        self._weights += unbiased_rate * self._paces * self._mean / np.sqrt(self._square + 1e-6)
+        for start in range(0, len(gradient), _WEIGHTS_AT_ONCE):
+            piece = slice(start, start + _WEIGHTS_AT_ONCE)
+            slope, mean, square = gradient[piece], self._mean[piece], self._square[piece]
+            change = slope - mean
+            mean += np.multiply(change, 0.1, out=change)
+            np.square(slope, out=change)
+            change -= square
+            square += np.multiply(change, 0.01, out=change)
+
+            step, spread = unbiased_rate * self._paces[piece], square + 1e-6
+            step *= mean
+            step /= np.sqrt(spread, out=spread)
+            self._weights[piece] += step

@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 from numpy.lib.stride_tricks import sliding_window_view
 
 from tickloom.llm.batches import ranges, starts_of
@@ -25,6 +24,11 @@ PADDING = -1
 _LOGIT_LIMIT = 16
 _WINDOWS_AT_ONCE = 512
 
+# Pairs are found by Fibonacci hashing, in a table so sparse that most have a slot to themselves.
+_HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_SLOTS_PER_PAIR = 8
+_SHARED_SLOT = -1
+
 # Attention starts nearly blind to content, with a taste for near tokens, and learns more slowly than the rest. At the
 # full rate it fixes on arbitrary tokens before the classes have a meaning, and seldom recovers.
 _CONTENT_PACE = 0.15
@@ -73,16 +77,24 @@ class Successors:
 
     def __init__(self, size: int, firsts: np.ndarray, seconds: np.ndarray):
         self.size = size
-        keys = np.union1d(self._keys(firsts, seconds), self._keys(np.arange(size), BOUNDARY))
-        self._index = pd.Index(keys)
-        self._per_id = np.bincount(keys // size)
+        self._listed = np.union1d(self._keys(firsts, seconds), self._keys(np.arange(size), BOUNDARY))
+        self._per_id = np.bincount(self._listed // size)
+
+        self._slot_bits = (_SLOTS_PER_PAIR * len(self)).bit_length()
+        slots, numbers, sharers = np.unique(self._slots(self._listed), return_index=True, return_counts=True)
+        self._by_slot = np.zeros(2**self._slot_bits, np.int32)
+        self._by_slot[slots] = np.where(sharers > 1, _SHARED_SLOT, numbers)
 
     def __len__(self) -> int:
-        return len(self._index)
+        return len(self._listed)
 
     def find(self, firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
-        """Each pair's number, or -1 if it is not listed."""
-        return self._index.get_indexer(self._keys(firsts, seconds).ravel()).reshape(firsts.shape)
+        """Each pair's number, or -1 if it is not listed. Only the few whose hash is shared need a search."""
+        keys = self._keys(firsts, seconds).ravel()
+        numbers = self._by_slot.take(self._slots(keys)).astype(np.intp)
+        (unsure,) = (numbers == _SHARED_SLOT).nonzero()
+        numbers[unsure] = self._listed.searchsorted(keys[unsure])
+        return np.where(self._listed.take(numbers, mode="clip") == keys, numbers, -1).reshape(firsts.shape)
 
     def rival_sums(self, table: np.ndarray) -> np.ndarray:
         """For each pair's row, the sum of the rows of all pairs with the same first id."""
@@ -91,6 +103,9 @@ class Successors:
     def _keys(self, firsts: np.ndarray, seconds: np.ndarray | int) -> np.ndarray:
         return firsts.astype(np.int64, copy=False) * self.size + seconds
 
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.view(np.uint64) * _HASH_FACTOR >> (64 - self._slot_bits)).view(np.int64)
+
 
 class Tables(NamedTuple):
     """The parts of a flat vector of weights or gradients."""
@@ -155,7 +170,6 @@ class AttentionModel:
         distances = np.arange(architecture.context)[-architecture.stride :, None] - np.arange(architecture.context)
         self._causal_mask = (distances >= 0).astype(np.float32)
         self._distances = np.maximum(distances, 0)
-        self._slots = {shape: np.arange(np.prod(shape) // 2).reshape(shape[0], -1) for shape in self._shapes[:-1]}
 
     def log10_probabilities(self, windows: np.ndarray) -> np.ndarray:
         """For each window, the sum over the tokens that it scores."""
@@ -174,7 +188,7 @@ class AttentionModel:
         gradients = self._split(flat)
         for ids in self._in_parts(windows):
             self._backward(ids, self._forward(ids, classes), gradients)
-        gradients.emission[:] -= classes.open * gradients.emission.sum(axis=0)
+        gradients.emission[:] -= classes.open * _column_sums(gradients.emission)
         gradients.succession[:] -= classes.paired[:-1] * self.successors.rival_sums(gradients.succession)
         return flat
 
@@ -192,22 +206,22 @@ class AttentionModel:
     def _classes(self) -> _Classes:
         emission, succession = _odds(self.tables.emission.copy()), _odds(self.tables.succession.copy())
         succession /= self.successors.rival_sums(succession)
-        return _Classes(emission / emission.sum(axis=0), np.vstack([succession, np.zeros_like(succession[:1])]))
+        return _Classes(emission / _column_sums(emission), np.vstack([succession, np.zeros_like(succession[:1])]))
 
     def _forward(self, ids: _Ids, classes: _Classes) -> _Activations:
         tables = self.tables
         seen, current, following, pairs = ids
         queries, keys, values = _rows(tables.query, current), _rows(tables.key, seen), _rows(tables.value, seen)
-        affinities = queries @ keys.mT
+        affinities = queries @ _transposed(keys)
         affinities += tables.distance[self._distances]
         attention = _odds(affinities)
         attention *= self._causal_mask
-        attention *= (1 / _row_sums(attention))[..., None]
+        attention *= _along_rows(1 / _row_sums(attention), attention)
 
         hidden = attention @ values
         hidden += _rows(tables.residual, current)
         mixture = _odds(hidden)
-        joint = np.concatenate([_rows(classes.open, following), _rows(classes.paired, pairs)], axis=-1)
+        joint = _side_by_side(_rows(classes.open, following), _rows(classes.paired, pairs))
         joint *= mixture
         return _Activations(queries, keys, values, attention, mixture, _row_sums(mixture), joint, _row_sums(joint))
 
@@ -215,27 +229,48 @@ class AttentionModel:
         """Add to ``gradients``, using up the arrays of ``state``."""
         seen, current, following, pairs = ids
         posterior, prior, is_scored = state.joint, state.mixture, following != PADDING
-        posterior *= (is_scored / state.joint_sum)[..., None]
-        prior *= (is_scored / state.mixture_sum)[..., None]
+        posterior *= _along_rows(is_scored / state.joint_sum, posterior)
+        prior *= _along_rows(is_scored / state.mixture_sum, prior)
         d_hidden = np.subtract(posterior, prior, out=prior)
 
-        d_affinities = d_hidden @ state.values.mT
-        d_affinities -= np.einsum("...i,...i->...", d_affinities, state.attention)[..., None]
+        d_affinities = d_hidden @ _transposed(state.values)
+        d_affinities -= _along_rows(np.einsum("...i,...i->...", d_affinities, state.attention), d_affinities)
         d_affinities *= state.attention
 
         open_posterior, paired_posterior = np.split(posterior, [self.architecture.open_classes], axis=-1)
-        self._add_rows(gradients.emission, following, open_posterior)
-        self._add_rows(gradients.succession, pairs, paired_posterior)
-        self._add_rows(gradients.residual, current, d_hidden)
-        self._add_rows(gradients.value, seen, state.attention.mT @ d_hidden)
-        self._add_rows(gradients.query, current, d_affinities @ state.keys)
-        self._add_rows(gradients.key, seen, d_affinities.mT @ state.queries)
+        _add_rows(gradients.emission, following, open_posterior)
+        _add_rows(gradients.succession, pairs, paired_posterior)
+        _add_rows(gradients.residual, current, d_hidden)
+        _add_rows(gradients.value, seen, state.attention.mT @ d_hidden)
+        _add_rows(gradients.query, current, d_affinities @ state.keys)
+        _add_rows(gradients.key, seen, d_affinities.mT @ state.queries)
         np.add.at(gradients.distance, self._distances.ravel(), d_affinities.sum(axis=0).ravel())
 
-    def _add_rows(self, table: np.ndarray, ids: np.ndarray, rows: np.ndarray) -> None:
-        """``table[ids] += rows`` with repeats. NumPy does this fastest on flat arrays, two floats at a time."""
-        slots = _rows(self._slots[table.shape], ids)
-        np.add.at(table.ravel().view(np.complex64), slots.ravel(), rows.ravel().view(np.complex64))
+
+def _add_rows(table: np.ndarray, ids: np.ndarray, rows: np.ndarray) -> None:
+    """``table[ids] += rows`` with repeats. NumPy does this fastest column by column, two floats at a time."""
+    ids = ids.ravel()
+    for column, summands in zip(table.view(np.complex64).T, rows.reshape(len(ids), -1).view(np.complex64).T):
+        np.add.at(column, ids, summands)
+
+
+def _side_by_side(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Products with the identity's rows are exact, and several times faster than concatenating so short an axis."""
+    first, second = left.shape[-1], right.shape[-1]
+    places = np.eye(first + second, dtype=left.dtype)
+    joined = left.reshape(-1, first) @ places[:first]
+    joined += right.reshape(-1, second) @ places[first:]
+    return joined.reshape(*left.shape[:-1], -1)
+
+
+def _transposed(matrices: np.ndarray) -> np.ndarray:
+    """Products of small matrices gain more from a contiguous right side than the copy costs."""
+    return np.ascontiguousarray(matrices.mT)
+
+
+def _along_rows(values: np.ndarray, array: np.ndarray) -> np.ndarray:
+    """Repeat one value along each row of ``array``, which is faster than broadcasting over so short an axis."""
+    return values.repeat(array.shape[-1]).reshape(array.shape)
 
 
 def _rows(table: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -249,6 +284,11 @@ def _row_sums(array: np.ndarray) -> np.ndarray:
     return (array.reshape(-1, width) @ np.ones(width, array.dtype)).reshape(array.shape[:-1])
 
 
+def _column_sums(table: np.ndarray) -> np.ndarray:
+    """The sum of all rows, repeated for each row, since broadcasting so short a row is slow."""
+    return np.einsum("ij->j", table)[None].repeat(len(table), axis=0)
+
+
 def _odds(logits: np.ndarray) -> np.ndarray:
     """The numerators of a softmax. Overwrites ``logits``."""
     return np.exp(np.clip(logits, -_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)

@@ -85,15 +85,24 @@ class Lexicon(NamedTuple):
         return *np.divmod(keys[chosen], 2**32), counts[chosen]
 
     def encode(self, texts: pa.Array, tokenizer: Tokenizer) -> EncodedTexts:
+        """Each distinct word of ``texts`` is looked up once, and given to the tokenizer once if it is rare."""
         words, words_per_text = split_words(texts)
-        entries = pc.index_in(words, self.words.cast(words.type)).fill_null(-1).to_numpy()
-        is_rare = entries < 0
-        rare_words = words.filter(is_rare)
-        rare_subwords, rare_lengths = tokenizer.encode(rare_words)
-
-        places = entries.copy()
-        places[is_rare] = len(self.words) + np.arange(len(rare_words))
-        lengths = np.concatenate([self.subwords_per_word, rare_lengths])
-        picked = ranges(starts_of(lengths)[places], lengths[places])
-        subwords = np.concatenate([self.subwords, rare_subwords])[picked]
-        return EncodedTexts(subwords, sums(lengths[places], words_per_text), words_per_text, entries, rare_words)
+        coded = pc.dictionary_encode(words)
+        distinct, codes = coded.dictionary, coded.indices.to_numpy().astype(np.intp)
+        places = self._entries(distinct)
+        entries, is_rare = places[codes], places < 0
+        rare_subwords, rare_lengths = tokenizer.encode(distinct.filter(is_rare))
+
+        places[is_rare] = len(self.words) + np.arange(len(rare_lengths))
+        all_lengths = np.concatenate([self.subwords_per_word, rare_lengths])
+        starts, lengths = starts_of(all_lengths)[places][codes], all_lengths[places][codes]
+        subwords = np.concatenate([self.subwords, rare_subwords])[ranges(starts, lengths)]
+        return EncodedTexts(subwords, sums(lengths, words_per_text), words_per_text, entries, words.filter(entries < 0))
+
+    def _entries(self, distinct: pa.Array) -> np.ndarray:
+        """Each word's place, or -1. Arrow builds a hash table on every call, so it gets the batch, not the lexicon."""
+        met_as = pc.index_in(self.words.cast(distinct.type), distinct).fill_null(-1).to_numpy()
+        met = np.flatnonzero(met_as >= 0)
+        entries = np.full(len(distinct), -1, np.int32)
+        entries[met_as[met]] = met
+        return entries

@@ -11,7 +11,7 @@ import pytest
 
 from tests.comparing import assert_rows
 from tests.llm.corpus import ODD_ROWS, documents, table_rows
-from tickloom.llm import queries
+from tickloom.llm import language_model, queries
 from tickloom.llm.adam import Adam
 from tickloom.llm.attention import BOUNDARY, PADDING, Architecture, AttentionModel, Successors
 from tickloom.llm.language_model import score_texts, train_language_model
@@ -167,6 +167,26 @@ def test_an_optimiser_step_moves_every_weight_without_copying_them_all():
     np.testing.assert_allclose(weights, 0.05 * paces * gradient / np.sqrt(gradient**2 + 1e-4), rtol=1e-5)
 
 
+def test_many_small_partitions_train_one_copy_per_core_on_all_texts(spark, monkeypatch):
+    cores, train_phase = spark.sparkContext.defaultParallelism, Mock(side_effect=lambda model, texts, rate: model)
+    monkeypatch.setattr(language_model, "_train_phase", train_phase)
+    docs = spark.range(600, numPartitions=3 * cores).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    train_language_model(docs)
+    phases = [call.args[1] for call in train_phase.call_args_list]
+    assert [texts.rdd.getNumPartitions() for texts in phases] == [cores] * 3
+    assert Counter(row.text for texts in phases for row in texts.collect()) == {f"text {n}": 1 for n in range(600)}
+
+    monkeypatch.setattr(language_model, "_WORDS_PER_TASK", 1)
+    train_language_model(docs)
+    assert train_phase.call_args.args[1].rdd.getNumPartitions() == 3 * cores
+
+
+def test_rare_words_meet_their_counts_without_being_sorted(spark, plan_of):
+    docs = documents(spark, [(1, "the the zebrafish"), (2, "quixotic")])
+    plan = plan_of(score_texts(docs, train_language_model(docs, max_lexicon_words=1)))
+    assert "ShuffledHashJoin [word" in plan
+
+
 def test_odd_rows_with_most_words_outside_the_lexicon(odd_docs):
     scores = score_texts(odd_docs, train_language_model(odd_docs, max_lexicon_words=500)).collect()
     assert_rows([row[:5] for row in scores], baseline(ODD_ROWS, ODD_ROWS), tolerance=1e-6)

@@ -15,19 +15,17 @@ from typing import NamedTuple
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tickloom.llm.batches import ranges, starts_of
+from tickloom.llm.batches import hash_slots, ranges, starts_of
 
 # The id that precedes and ends every text, and the filler behind the end, which is never scored.
 BOUNDARY = 0
 PADDING = -1
 
 _LOGIT_LIMIT = 16
-_WINDOWS_AT_ONCE = 512
+_WINDOWS_AT_ONCE = 4096
 
-# Pairs are found by Fibonacci hashing, in a table so sparse that most have a slot to themselves.
-_HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
-_SLOTS_PER_PAIR = 8
-_SHARED_SLOT = -1
+# Pairs are found in a hash table so sparse that most have a slot to themselves.
+_SLOTS_PER_PAIR = 4
 
 # Attention starts nearly blind to content, with a taste for near tokens, and learns more slowly than the rest. At the
 # full rate it fixes on arbitrary tokens before the classes have a meaning, and seldom recovers.
@@ -77,35 +75,38 @@ class Successors:
 
     def __init__(self, size: int, firsts: np.ndarray, seconds: np.ndarray):
         self.size = size
-        self._listed = np.union1d(self._keys(firsts, seconds), self._keys(np.arange(size), BOUNDARY))
+        given = np.append(self._keys(firsts, seconds), self._keys(np.arange(size), BOUNDARY))
+        self._listed = np.unique(given)
         self._per_id = np.bincount(self._listed // size)
+        self._starts = starts_of(self._per_id)
 
         self._slot_bits = (_SLOTS_PER_PAIR * len(self)).bit_length()
-        slots, numbers, sharers = np.unique(self._slots(self._listed), return_index=True, return_counts=True)
-        self._by_slot = np.zeros(2**self._slot_bits, np.int32)
-        self._by_slot[slots] = np.where(sharers > 1, _SHARED_SLOT, numbers)
+        slots = hash_slots(self._slot_bits, self._listed)
+        self._shares_slot = np.bincount(slots)[slots] > 1
+        self._by_slot = np.full(2**self._slot_bits, self._shares_slot.argmin(), np.min_scalar_type(len(self)))
+        taken, earliest = np.unique(hash_slots(self._slot_bits, given), return_index=True)
+        self._by_slot[taken] = self._listed.searchsorted(given[earliest])
 
     def __len__(self) -> int:
         return len(self._listed)
 
     def find(self, firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
-        """Each pair's number, or -1 if it is not listed. Only the few whose hash is shared need a search."""
+        """Each pair's number, or -1 if it is not listed. A slot holds its first given pair; others need a search."""
         keys = self._keys(firsts, seconds).ravel()
-        numbers = self._by_slot.take(self._slots(keys)).astype(np.intp)
-        (unsure,) = (numbers == _SHARED_SLOT).nonzero()
+        numbers = self._by_slot.take(hash_slots(self._slot_bits, keys)).astype(np.intp)
+        is_listed = self._listed.take(numbers) == keys
+        (unsure,) = (self._shares_slot.take(numbers) & ~is_listed).nonzero()
         numbers[unsure] = self._listed.searchsorted(keys[unsure])
-        return np.where(self._listed.take(numbers, mode="clip") == keys, numbers, -1).reshape(firsts.shape)
+        is_listed[unsure] = self._listed.take(numbers[unsure], mode="clip") == keys[unsure]
+        return ((numbers + 1) * is_listed - 1).reshape(firsts.shape)
 
     def rival_sums(self, table: np.ndarray) -> np.ndarray:
         """For each pair's row, the sum of the rows of all pairs with the same first id."""
-        return np.repeat(np.add.reduceat(table, starts_of(self._per_id)), self._per_id, axis=0)
+        return np.repeat(np.add.reduceat(table, self._starts), self._per_id, axis=0)
 
     def _keys(self, firsts: np.ndarray, seconds: np.ndarray | int) -> np.ndarray:
         return firsts.astype(np.int64, copy=False) * self.size + seconds
 
-    def _slots(self, keys: np.ndarray) -> np.ndarray:
-        return (keys.view(np.uint64) * _HASH_FACTOR >> (64 - self._slot_bits)).view(np.int64)
-
 
 class Tables(NamedTuple):
     """The parts of a flat vector of weights or gradients."""
@@ -129,7 +130,7 @@ class _Ids(NamedTuple):
 
 
 class _Classes(NamedTuple):
-    """Each class's probabilities as a column. ``paired`` ends in a row of zeros, for the pairs that are not listed."""
+    """Each class's probabilities as a column. ``paired`` opens with a row of zeros, for pairs that are not listed."""
 
     open: np.ndarray
     paired: np.ndarray
@@ -189,7 +190,7 @@ class AttentionModel:
         for ids in self._in_parts(windows):
             self._backward(ids, self._forward(ids, classes), gradients)
         gradients.emission[:] -= classes.open * _column_sums(gradients.emission)
-        gradients.succession[:] -= classes.paired[:-1] * self.successors.rival_sums(gradients.succession)
+        gradients.succession[:] -= classes.paired[1:] * self.successors.rival_sums(gradients.succession)
         return flat
 
     def _split(self, flat: np.ndarray) -> Tables:
@@ -204,24 +205,27 @@ class AttentionModel:
             yield _Ids(seen, current, following, self.successors.find(current, following))
 
     def _classes(self) -> _Classes:
-        emission, succession = _odds(self.tables.emission.copy()), _odds(self.tables.succession.copy())
+        emission = _odds(self.tables.emission.copy())
+        paired = np.vstack([np.zeros_like(self.tables.succession[:1]), self.tables.succession])
+        succession = _odds(paired[1:])
         succession /= self.successors.rival_sums(succession)
-        return _Classes(emission / _column_sums(emission), np.vstack([succession, np.zeros_like(succession[:1])]))
+        return _Classes(emission / _column_sums(emission), paired)
 
     def _forward(self, ids: _Ids, classes: _Classes) -> _Activations:
         tables = self.tables
         seen, current, following, pairs = ids
-        queries, keys, values = _rows(tables.query, current), _rows(tables.key, seen), _rows(tables.value, seen)
-        affinities = queries @ _transposed(keys)
+        queries, keys = _rows(tables.query, current), _rows(tables.key, seen)
+        affinities = queries @ keys.mT
         affinities += tables.distance[self._distances]
         attention = _odds(affinities)
         attention *= self._causal_mask
         attention *= _along_rows(1 / _row_sums(attention), attention)
 
+        values = _rows(tables.value, seen)
         hidden = attention @ values
         hidden += _rows(tables.residual, current)
         mixture = _odds(hidden)
-        joint = _side_by_side(_rows(classes.open, following), _rows(classes.paired, pairs))
+        joint = _side_by_side(_rows(classes.open, following), _rows(classes.paired, pairs + 1))
         joint *= mixture
         return _Activations(queries, keys, values, attention, mixture, _row_sums(mixture), joint, _row_sums(joint))
 
@@ -232,16 +236,14 @@ class AttentionModel:
         posterior *= _along_rows(is_scored / state.joint_sum, posterior)
         prior *= _along_rows(is_scored / state.mixture_sum, prior)
         d_hidden = np.subtract(posterior, prior, out=prior)
+        _add_rows(gradients.emission, following, posterior[..., : self.architecture.open_classes])
+        _add_rows(gradients.succession, pairs, posterior[..., self.architecture.open_classes :])
+        _add_rows(gradients.residual, current, d_hidden)
+        _add_rows(gradients.value, seen, state.attention.mT @ d_hidden)
 
-        d_affinities = d_hidden @ _transposed(state.values)
+        d_affinities = d_hidden @ state.values.mT
         d_affinities -= _along_rows(np.einsum("...i,...i->...", d_affinities, state.attention), d_affinities)
         d_affinities *= state.attention
-
-        open_posterior, paired_posterior = np.split(posterior, [self.architecture.open_classes], axis=-1)
-        _add_rows(gradients.emission, following, open_posterior)
-        _add_rows(gradients.succession, pairs, paired_posterior)
-        _add_rows(gradients.residual, current, d_hidden)
-        _add_rows(gradients.value, seen, state.attention.mT @ d_hidden)
         _add_rows(gradients.query, current, d_affinities @ state.keys)
         _add_rows(gradients.key, seen, d_affinities.mT @ state.queries)
         np.add.at(gradients.distance, self._distances.ravel(), d_affinities.sum(axis=0).ravel())
@@ -255,17 +257,11 @@ def _add_rows(table: np.ndarray, ids: np.ndarray, rows: np.ndarray) -> None:
 
 
 def _side_by_side(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Products with the identity's rows are exact, and several times faster than concatenating so short an axis."""
-    first, second = left.shape[-1], right.shape[-1]
-    places = np.eye(first + second, dtype=left.dtype)
-    joined = left.reshape(-1, first) @ places[:first]
-    joined += right.reshape(-1, second) @ places[first:]
-    return joined.reshape(*left.shape[:-1], -1)
-
-
-def _transposed(matrices: np.ndarray) -> np.ndarray:
-    """Products of small matrices gain more from a contiguous right side than the copy costs."""
-    return np.ascontiguousarray(matrices.mT)
+    """Copying each row as one item is several times faster than concatenating so short an axis."""
+    first, second = (side.view(f"V{side.shape[-1] * side.itemsize}") for side in (left, right))
+    joined = np.empty(first.shape, [("left", first.dtype), ("right", second.dtype)])
+    joined["left"], joined["right"] = first, second
+    return joined.view(left.dtype)
 
 
 def _along_rows(values: np.ndarray, array: np.ndarray) -> np.ndarray:
@@ -274,7 +270,7 @@ def _along_rows(values: np.ndarray, array: np.ndarray) -> np.ndarray:
 
 
 def _rows(table: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """``PADDING`` and unlisted pairs read the last row, to no effect."""
+    """``PADDING`` reads the last row, to no effect."""
     return table.take(ids, 0, mode="wrap")
 
 
@@ -291,4 +287,4 @@ def _column_sums(table: np.ndarray) -> np.ndarray:
 
 def _odds(logits: np.ndarray) -> np.ndarray:
     """The numerators of a softmax. Overwrites ``logits``."""
-    return np.exp(np.clip(logits, -_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
+    return np.exp(logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)

@@ -7,6 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+_HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
 
 def by_bytes(texts: pa.Array, limit: int) -> Iterator[slice]:
     """Cut ``texts`` into runs of about ``limit`` bytes, which bounds a kernel's memory. No text is divided."""
@@ -32,3 +34,11 @@ def sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     filled = lengths > 0
     totals[filled] = np.add.reduceat(values, starts_of(lengths)[filled], dtype=totals.dtype)
     return totals
+
+
+def hash_slots(bits: int, *keys: np.ndarray) -> np.ndarray:
+    """Spread rows of one or more 64-bit ``keys`` over ``2**bits`` slots by Fibonacci hashing."""
+    mixed = keys[0].view(np.uint64) * _HASH_FACTOR
+    for key in keys[1:]:
+        mixed = (mixed ^ mixed >> 32 ^ key.view(np.uint64)) * _HASH_FACTOR
+    return (mixed >> (64 - bits)).view(np.int64)

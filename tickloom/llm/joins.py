@@ -45,12 +45,12 @@ def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def join_groups(
-    rows: DataFrame, groups: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner", hashed: bool = False
 ) -> DataFrame:
     """Join ``rows`` to their group's row in the stored table ``groups``, which has a ``group_size``.
 
     The rows of a large group are spread over many tasks by the hash of ``spread_by``, and the group's own row
-    is repeated for each of them.
+    is repeated for each of them. With ``hashed``, each task hashes its share of the groups, which spares a sort.
     """
     size, key_hash = F.col("group_size"), F.xxhash64(*keys)
     most_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -67,4 +67,5 @@ def join_groups(
 
     salts = F.coalesce("salts", F.lit(1))
     spread = with_salt(rows, F.pmod(F.xxhash64(spread_by), salts))
-    return spread.join(with_salt(groups, F.explode(F.sequence(F.lit(0), salts - 1))), [*keys, "salt"], how).drop("salt")
+    repeated = with_salt(groups, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(repeated.hint("shuffle_hash") if hashed else repeated, [*keys, "salt"], how).drop("salt")

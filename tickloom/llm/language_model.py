@@ -24,9 +24,11 @@ from tickloom.llm.attention import BOUNDARY, Architecture, AttentionModel, Succe
 from tickloom.llm.batches import by_bytes, sums
 from tickloom.llm.joins import join_groups
 from tickloom.llm.sampling import lot
-from tickloom.llm.subwords import EncodedTexts, Lexicon, Tokenizer, read_ranks, split_words
+from tickloom.llm.subwords import EncodedTexts, Lexicon, Tokenizer, read_ranks
 from tickloom.llm.text import decodable_text
-from tickloom.plans.workspace import stored
+from tickloom.llm.word_counts import count_words
+from tickloom.llm.word_index import WordIndex
+from tickloom.plans.workspace import session_settings, stored
 
 # The broadcast lexicon holds at most this many words of at most this length. All other words are joined,
 # and encoded where they occur. The model is the same whatever the lexicon holds.
@@ -38,6 +40,10 @@ _MAX_LEXICON_WORD_BYTES = 40
 _PHASES = ((0.03, 0.05), (0.12, 0.04), (0.85, 0.025))
 _WINDOWS_PER_STEP = (32, 8192)
 
+# However few words a task has, it builds a copy of the model, begins with the smallest steps, each of which moves all
+# weights, and shuffles its copy. So a phase merges partitions up to this many words, as long as all cores have work.
+_WORDS_PER_TASK = 2**24
+
 # Subwords that no training word has share this id, and its probability in equal parts.
 _OTHER = BOUNDARY + 1
 
@@ -47,6 +53,9 @@ _ALONE = -1
 _BYTES_AT_ONCE = 6 * 2**20
 _WEIGHTS_PER_ROW = 32
 
+# A batch is copied several times outside the heap on its way to Python, and merged partitions fill it to its limit.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * _BYTES_AT_ONCE)}
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -73,15 +82,16 @@ def train_language_model(
 ) -> LanguageModel:
     """Count the words of all ``docs`` and train on them. With no documents, the weights stay random."""
     texts = docs.select("doc_id", decodable_text().alias("text"))
-    partial_counts = texts.select("text").mapInArrow(_count_words, "word string, count long")
-    word_counts = stored(partial_counts.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
+    with session_settings(docs.sparkSession, _SMALL_BATCHES):
+        word_counts = stored(count_words(texts), "word-counts")
     distinct_words, words = word_counts.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
     ends = texts.count()
 
     ranks = read_ranks(vocabulary_path)
     tokenizer = Tokenizer(ranks)
     is_frequent = _is_frequent(word_counts, max_lexicon_words)
-    frequent, counts = (column.combine_chunks() for column in word_counts.where(is_frequent).toArrow().columns)
+    commonest_first = word_counts.where(is_frequent).toArrow().sort_by([("count", "descending")])
+    frequent, counts = (column.combine_chunks() for column in commonest_first.columns)
     lexicon = Lexicon(frequent, counts.to_numpy(), *tokenizer.encode(frequent))
     frequencies, (firsts, seconds, pair_counts) = _subword_statistics(word_counts, ranks, architecture.max_pairs)
     is_known = frequencies > 0
@@ -94,8 +104,9 @@ def train_language_model(
     totals = (ends, words + ends, distinct_words + (ends > 0))
     model = LanguageModel(architecture, vocabulary, network.weights, word_counts.where(~is_frequent), *totals)
     phase = sum((lot("doc_id") >= float(end)).cast("int") for end in np.cumsum([share for share, _ in _PHASES[:-1]]))
-    for number, (_, rate) in enumerate(_PHASES):
-        model = _train_phase(model, texts.where(phase == number).select("text"), rate)
+    for number, (share, rate) in enumerate(_PHASES):
+        tasks = max(docs.sparkSession.sparkContext.defaultParallelism, round(share * words / _WORDS_PER_TASK))
+        model = _train_phase(model, texts.where(phase == number).select("text").coalesce(tasks), rate)
     return model
 
 
@@ -115,11 +126,13 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     columns = "n_words long, n_known long, log_counts double, rare_words array<string>, n_subwords long, score double"
     texts = docs.select(F.col("doc_id").cast("long"), decodable_text().alias("text"))
     scored = texts.mapInArrow(score, f"doc_id long, {columns}")
-    scored = stored(scored.withColumn("row_no", F.monotonically_increasing_id()), "scores")
+    with session_settings(docs.sparkSession, _SMALL_BATCHES):
+        scored = stored(scored.withColumn("row_no", F.monotonically_increasing_id()), "scores")
 
     rare_words = scored.select("row_no", F.explode("rare_words").alias("word"))
+    rare_counts = model.rare_counts.withColumnRenamed("count", "group_size")
     rare = (
-        join_groups(rare_words, model.rare_counts.withColumnRenamed("count", "group_size"), ["word"], "row_no")
+        join_groups(rare_words, rare_counts, ["word"], "row_no", hashed=True)
         .groupBy("row_no")
         .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("group_size") + 1)).alias("rare_log_counts"))
     )
@@ -137,47 +150,55 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 class _Worker:
-    """One task's copy of the tokenizer and the network."""
+    """One task's copy of the network, and the tokenizer that feeds it."""
 
-    def __init__(self, architecture: Architecture, vocabulary: tuple, weights: np.ndarray):
-        ranks, self._model_ids, pairs, *lexicon = vocabulary
-        self._tokenizer, self._lexicon = Tokenizer(ranks), Lexicon(*lexicon)
-        self.network = AttentionModel(architecture, Successors(int(self._model_ids.max()) + 1, *pairs), weights)
+    def __init__(self, architecture: Architecture, vocabulary: Broadcast, weights: np.ndarray):
+        self._model_ids, self._tokenizer, self._lexicon, self._index, successors = _lookups(vocabulary)
+        self._log_counts = np.append(np.log10(self._lexicon.counts + 1), 0)
+        self.network = AttentionModel(architecture, successors, weights)
         self.optimiser = Adam(self.network.weights, self.network.paces)
         self.windows_seen = 0
 
     def _windows(self, encoded: EncodedTexts) -> tuple[np.ndarray, np.ndarray]:
-        return self.network.architecture.windows(self._model_ids[encoded.subwords], encoded.subwords_per_text)
+        return self.network.architecture.windows(self._model_ids.take(encoded.subwords), encoded.subwords_per_text)
 
     def learn(self, texts: pa.Array, rate: float, earlier_steps: int) -> None:
         """Take steps over all windows of ``texts`` in random order. Batches grow as the model matures."""
-        windows, _ = self._windows(self._lexicon.encode(texts, self._tokenizer))
+        windows, _ = self._windows(self._lexicon.encode(texts, self._tokenizer, self._index))
         waiting = np.random.default_rng(self.windows_seen).permutation(len(windows))
         self.windows_seen += len(windows)
         while len(waiting):
             size = np.clip((earlier_steps + self.optimiser.steps) ** 2 // 300, *_WINDOWS_PER_STEP)
-            self.optimiser.ascend(self.network.gradient(windows[waiting[:size]]), rate)
+            self.optimiser.ascend(self.network.gradient(windows.take(waiting[:size], 0)), rate)
             waiting = waiting[size:]
 
     def score(self, texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
-        encoded = self._lexicon.encode(texts, self._tokenizer)
+        encoded = self._lexicon.encode(texts, self._tokenizer, self._index)
         windows, windows_per_text = self._windows(encoded)
         is_other = self._model_ids == _OTHER
-        sharing = sums(is_other[encoded.subwords], encoded.subwords_per_text) * np.log10(max(is_other.sum(), 1))
+        sharing = sums(is_other.take(encoded.subwords), encoded.subwords_per_text) * np.log10(max(is_other.sum(), 1))
 
         n_known = sums(encoded.entries >= 0, encoded.words_per_text)
-        log_counts = np.append(np.log10(self._lexicon.counts + 1), 0)
         rare_offsets = np.append(0, np.cumsum(encoded.words_per_text - n_known)).astype(np.int32)
         return {
             "n_words": encoded.words_per_text,
             "n_known": n_known,
-            "log_counts": sums(log_counts[encoded.entries], encoded.words_per_text),
+            "log_counts": sums(self._log_counts.take(encoded.entries), encoded.words_per_text),
             "rare_words": pa.ListArray.from_arrays(rare_offsets, encoded.rare_words),
             "n_subwords": encoded.subwords_per_text + 1,
             "score": sums(self.network.log10_probabilities(windows), windows_per_text) - sharing,
         }
 
 
+def _lookups(vocabulary: Broadcast) -> tuple[np.ndarray, Tokenizer, Lexicon, WordIndex, Successors]:
+    """Read-only tables that stay on the broadcast's handle, so a process builds them once and drops them with it."""
+    if not hasattr(vocabulary, "lookups"):
+        ranks, model_ids, pairs, *fields = vocabulary.value
+        lexicon, successors = Lexicon(*fields), Successors(int(model_ids.max()) + 1, *pairs)
+        vocabulary.lookups = model_ids, Tokenizer(ranks), lexicon, WordIndex(lexicon.words), successors
+    return vocabulary.lookups
+
+
 def _bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch[part] for batch in batches for part in by_bytes(batch["text"], _BYTES_AT_ONCE))
 
@@ -188,16 +209,10 @@ def _with_worker(
     """Pair a task's batches with its worker, which a task without rows never builds."""
     worker = None
     for batch in _bounded(batches):
-        worker = worker or _Worker(architecture, vocabulary.value, weights.value)
+        worker = worker or _Worker(architecture, vocabulary, weights.value)
         yield worker, batch
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in _bounded(batches):
-        words, _ = split_words(batch["text"])
-        yield pa.record_batch(pc.value_counts(words).flatten(), ["word", "count"])
-
-
 def _subword_statistics(
     word_counts: DataFrame, ranks: dict[bytes, int], max_pairs: int
 ) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -256,7 +271,8 @@ def _train_phase(model: LanguageModel, texts: DataFrame, rate: float) -> Languag
         if worker is not None:
             yield _as_rows(np.append(np.float32(worker.optimiser.steps), worker.network.weights), worker.windows_seen)
 
-    mean = _weighted_mean(texts.mapInArrow(learn, "row_no long, share long, values array<float>"))
+    with session_settings(texts.sparkSession, _SMALL_BATCHES):
+        mean = _weighted_mean(texts.mapInArrow(learn, "row_no long, share long, values array<float>"))
     weights.destroy()
     if not len(mean):
         return model

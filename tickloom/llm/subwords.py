@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 import tiktoken
 
 from tickloom.llm.batches import ranges, starts_of, sums
+from tickloom.llm.word_index import WordIndex
 
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
@@ -84,25 +85,18 @@ class Lexicon(NamedTuple):
         chosen = np.argsort(-counts, kind="stable")[:limit]
         return *np.divmod(keys[chosen], 2**32), counts[chosen]
 
-    def encode(self, texts: pa.Array, tokenizer: Tokenizer) -> EncodedTexts:
-        """Each distinct word of ``texts`` is looked up once, and given to the tokenizer once if it is rare."""
+    def encode(self, texts: pa.Array, tokenizer: Tokenizer, index: WordIndex | None = None) -> EncodedTexts:
+        """Each distinct rare word is given to the tokenizer once. For many calls, pass an ``index`` of ``words``."""
         words, words_per_text = split_words(texts)
-        coded = pc.dictionary_encode(words)
-        distinct, codes = coded.dictionary, coded.indices.to_numpy().astype(np.intp)
-        places = self._entries(distinct)
-        entries, is_rare = places[codes], places < 0
-        rare_subwords, rare_lengths = tokenizer.encode(distinct.filter(is_rare))
-
-        places[is_rare] = len(self.words) + np.arange(len(rare_lengths))
+        entries = (index or WordIndex(self.words)).find(words)
+        rare = np.flatnonzero(entries < 0)
+        rare_words = words.take(rare)
+        coded = pc.dictionary_encode(rare_words)
+        rare_subwords, rare_lengths = tokenizer.encode(coded.dictionary)
+
+        places = entries.astype(np.intp)
+        places[rare] = len(self.words) + coded.indices.to_numpy()
         all_lengths = np.concatenate([self.subwords_per_word, rare_lengths])
-        starts, lengths = starts_of(all_lengths)[places][codes], all_lengths[places][codes]
-        subwords = np.concatenate([self.subwords, rare_subwords])[ranges(starts, lengths)]
-        return EncodedTexts(subwords, sums(lengths, words_per_text), words_per_text, entries, words.filter(entries < 0))
-
-    def _entries(self, distinct: pa.Array) -> np.ndarray:
-        """Each word's place, or -1. Arrow builds a hash table on every call, so it gets the batch, not the lexicon."""
-        met_as = pc.index_in(self.words.cast(distinct.type), distinct).fill_null(-1).to_numpy()
-        met = np.flatnonzero(met_as >= 0)
-        entries = np.full(len(distinct), -1, np.int32)
-        entries[met_as[met]] = met
-        return entries
+        starts, lengths = starts_of(all_lengths).take(places), all_lengths.take(places)
+        subwords = np.concatenate([self.subwords, rare_subwords]).take(ranges(starts, lengths))
+        return EncodedTexts(subwords, sums(lengths, words_per_text), words_per_text, entries, rare_words)

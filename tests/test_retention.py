@@ -1,9 +1,11 @@
 """Expiry loses no tick and counts none twice, wherever a run stops."""
 
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.building import at
 from tests.comparing import assert_rows
@@ -94,6 +96,54 @@ def test_ticks_added_behind_an_earlier_cutoff_stay_until_a_run_has_summarised_th
     assert groups_with_the_first_day() == []
 
 
+def test_a_day_that_has_wholly_expired_is_read_only_to_summarise_it(spark, tables, monkeypatch):
+    summarise = retention._summarise
+
+    def summarise_and_spoil_the_first_day(*arguments) -> None:
+        summarise(*arguments)
+        (file,) = Path(tables[0]).glob("*/arrival_date=2024-03-01/*.parquet")
+        # The damage is made up for the test: any further scan of this file fails.
+        file.write_text("not Parquet")
+
+    monkeypatch.setattr(retention, "_summarise", summarise_and_spoil_the_first_day)
+    retention.run_retention(spark, *tables, at("2024-03-02 12:00"))
+    assert_state(spark, tables, [3, 5], (15.0, 10.0, 20.0, 2))
+
+
+def test_a_cutoff_at_midnight_summarises_without_scanning_the_day_that_it_opens(spark, tables, monkeypatch, capsys):
+    monkeypatch.setattr(retention, "_summarise", lambda ticks, *_: ticks.explain("formatted"))
+    retention.run_retention(spark, *tables, at("2024-03-02"))
+    assert re.search(r"PartitionFilters: .*arrival_date#\d+ <= 2024-03-01", capsys.readouterr().out)
+
+
+def test_a_group_without_expired_ticks_keeps_its_files(spark, tables):
+    files = set(Path(tables[0]).rglob("*.parquet"))
+    for cutoff in ("2024-02-29 23:00", "2024-03-01", "2024-03-01 10:00:06"):
+        retention.run_retention(spark, *tables, at(cutoff))
+    assert set(Path(tables[0]).rglob("*.parquet")) == files
+
+
+def test_repeated_ticks_count_and_missing_or_far_future_arrivals_never_expire(spark, tmp_path):
+    tables = str(tmp_path / "ticks"), str(tmp_path / "minutes")
+    # Epoch seconds: none, after the year 9999, before the year 1, in the year 702, and just before 1970.
+    arrivals = [None, 10**12, -(10**11), -4 * 10**10, -1]
+    rows = [(tick_id, "A", 2.0, MINUTE, arrival) for tick_id, arrival in enumerate(arrivals)] * 2
+    ticks = spark.createDataFrame(rows, schemas.ARCHIVED_TICKS.replace("arrived_at timestamp", "arrived_at bigint"))
+    retention.archive_ticks(ticks.withColumn("arrived_at", F.timestamp_seconds("arrived_at")), tables[0])
+
+    retention.run_retention(spark, *tables, at("1950-01-01"))
+    assert_state(spark, tables, [0, 0, 1, 1, 4, 4], (2.0, 2.0, 2.0, 4))
+    retention.run_retention(spark, *tables, at("1970-01-01"))
+    assert_state(spark, tables, [0, 0, 1, 1], (2.0, 2.0, 2.0, 6))
+
+
+def test_an_empty_archive_stays_empty(spark, tmp_path):
+    archive = str(tmp_path / "ticks")
+    retention.archive_ticks(spark.createDataFrame([], schemas.ARCHIVED_TICKS), archive)
+    retention.run_retention(spark, archive, str(tmp_path / "minutes"), at("2030-01-01"))
+    assert retention.read_tick_archive(spark, archive).isEmpty()
+
+
 def test_a_table_of_another_layout_is_refused(spark, tmp_path):
     spark.createDataFrame(TICKS, schemas.ARCHIVED_TICKS).write.parquet(str(tmp_path / "flat"))
     with pytest.raises(ValueError, match="not a tick archive"):

@@ -42,9 +42,15 @@ class _Run(NamedTuple):
         return _EPOCH + timedelta(microseconds=self.cutoff_micros)
 
     def expires(self) -> Column:
-        is_in_reach = (F.col("next_run") <= self.number) & (F.col("arrival_date") <= self.cutoff.date())
+        last_day = utc_date(F.timestamp_micros(F.lit(self.cutoff_micros - 1)))
+        is_in_reach = (F.col("next_run") <= self.number) & (F.col("arrival_date") <= last_day)
         return is_in_reach & (F.col("arrived_at") < self.cutoff)
 
+    def spares(self) -> Column:
+        """True for the survivors of a group in reach. The test of the day keeps earlier folders out of the scan."""
+        day, arrival = F.col("arrival_date"), F.col("arrived_at")
+        return (day.isNull() | (day >= self.cutoff.date())) & (arrival.isNull() | (arrival >= self.cutoff))
+
 
 def archive_ticks(ticks: DataFrame, archive: str) -> None:
     """Append ticks to the archive, in a folder per day of arrival."""
@@ -95,14 +101,33 @@ def _pending_groups(spark: SparkSession, archive: str) -> list[int]:
     return [int(name.removeprefix(_PENDING)) for name in Folder(spark, f"{archive}/{_JOURNAL}").names(f"{_PENDING}*")]
 
 
+def _groups_with_expired_ticks(spark: SparkSession, archive: str, run: _Run) -> list[int]:
+    """The names of its folders decide for a group, unless it begins on the cutoff's day. Only then are ticks read."""
+    cutoff_day, expired, undecided = f"arrival_date={run.cutoff.date()}", [], []
+    for name in Folder(spark, archive).names("next_run=*"):
+        group = int(name.removeprefix("next_run="))
+        # Ticks without an arrival, or with one after the year 9999, never expire.
+        days = Folder(spark, f"{archive}/{name}").names("arrival_date=[!_+]*")
+        if group > run.number or not days:
+            continue
+        if min(days) < cutoff_day:
+            expired.append(group)
+        elif min(days) == cutoff_day:
+            undecided.append(group)
+    if undecided:
+        ticks = _stored_ticks(spark, archive).where(F.col("next_run").isin(undecided) & run.expires())
+        expired += [group for (group,) in ticks.select("next_run").distinct().collect()]
+    return expired
+
+
 def _delete_summarised(spark: SparkSession, archive: str) -> None:
     """Close the runs whose summaries are stored, by rewriting each group of ticks in which any have expired."""
     journal = f"{archive}/{_JOURNAL}"
     for run in _runs(spark, archive, _SUMMARISED):
         _apply_journal(spark, archive)
-        for (group,) in _stored_ticks(spark, archive).where(run.expires()).select("next_run").distinct().collect():
+        for group in _groups_with_expired_ticks(spark, archive, run):
             ticks = _stored_ticks(spark, archive).where(F.col("next_run") == group)
-            ticks.where(~run.expires() | F.col("arrived_at").isNull()).write.mode("overwrite").parquet(journal)
+            ticks.where(run.spares()).write.mode("overwrite").parquet(journal)
             Folder(spark, journal).touch(f"{_PENDING}{group}")
             _apply_journal(spark, archive)
         if Folder(spark, journal).holds(f"{_APPLIED}*"):

@@ -89,6 +89,8 @@ def test_budget_of_the_as_of_join_with_slicing_on(spark, tiny_archive, plan):
         "return_autoregression": 2,
         "bar_feed_reconciliation": 2,
         "publish_delivery_audit": 2,
+        "period_candles": 2,
+        "split_adjusted_closes": 2,
     }.items(),
 )
 def test_shuffle_budget(plan, name, shuffles):

period_candles: shuffle each bar and each day once

Symptom: Building candles from 27 MB of bars wrote and read 109 MB of shuffle.
Evidence: Picking each bar's version (66 MB) scattered a day over all tasks, so 696,647 partial days were shuffled again (33 MB), and then the days once per period (10 MB).
Fix: Partition by the coarser key first: bars by symbol and day, then days by symbol. A day with too many rows for one task is still combined first and spread by bar; an extra scan of symbol and time finds such days.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 304 -> 190 s, shuffle 1.27 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.38 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 319 -> 235 MB; at 6 GB of input CPU 863 -> 610 s, shuffle 9.50 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 1.94 -> 4.20 GB, longest task 18 -> 6 s, peak JVM execution memory of a task 537 -> 302 MB; with hot keys, at 1 GB of input CPU 272 -> 222 s, shuffle 1.13 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.39 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 252 -> 235 MB.

@@ -6,11 +6,12 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.checks import is_price, is_volume
+from tickloom.functions.checks import is_keyed, is_price, is_volume
 from tickloom.functions.times import Duration, bucket_start, floor_to, micros, utc_date
 from tickloom.operators.revisions import current_bars
 from tickloom.operators.stamps import with_trade_date
 from tickloom.operators.ticks import TICK_ORDER, usable_ticks
+from tickloom.plans.crowding import find_crowded
 from tickloom.plans.slicing import Slicer, with_carried_totals
 from tickloom.schemas import PRICES
 
@@ -55,32 +56,49 @@ def thin_for_chart(ticks: DataFrame, bucket: Duration = "15 minutes") -> DataFra
 
 
 def _candle(time: str) -> list[Column]:
+    """Unlike ``min_by``, the least pair is taken in passing from sorted rows, with no hash table beside the sort."""
     return [
-        F.min_by("open", time).alias("open"),
+        F.min(F.struct(time, "open"))["open"].alias("open"),
         F.max("high").alias("high"),
         F.min("low").alias("low"),
-        F.max_by("close", time).alias("close"),
+        F.max(F.struct(time, "close"))["close"].alias("close"),
         F.sum("volume").alias("volume"),
     ]
 
 
-def daily_candles(bars: DataFrame) -> DataFrame:
-    """True daily candles from the current version of each fully priced bar. Unusable volume counts as 0."""
-    priced = bars.where(reduce(and_, map(is_price, PRICES)))
-    priced = priced.withColumn("volume", F.when(is_volume("volume"), F.col("volume")).otherwise(0.0))
+def _candles_by_day(priced: DataFrame) -> DataFrame:
     return (
-        with_trade_date(current_bars(priced))
+        current_bars(priced, key=["symbol", "date", "event_timestamp"])
         .groupBy("symbol", "date")
         .agg(*_candle("event_timestamp"), F.count("*").alias("bar_count"))
     )
 
 
+def daily_candles(bars: DataFrame, condition: Column | bool = True) -> DataFrame:
+    """True daily candles from the current version of each fully priced bar. Unusable volume counts as 0.
+
+    One shuffle by symbol and day serves both to pick the versions and to sum them up. Only a day that is too crowded
+    for that is combined first and spread over the tasks bar by bar, which takes a second shuffle. To leave bars out,
+    pass a ``condition``: filtering them beforehand would add its columns to the scan that finds the crowded days.
+    """
+    dated = with_trade_date(bars.where(is_keyed()))
+    is_crowded = find_crowded(dated, ["symbol", "date"])
+    priced = dated.where(reduce(and_, map(is_price, PRICES)) & condition)
+    priced = priced.withColumn("volume", F.when(is_volume("volume"), F.col("volume")).otherwise(0.0))
+    whole_days = priced.where(~is_crowded).repartition("symbol", "date")
+    return _candles_by_day(whole_days).union(_candles_by_day(priced.where(is_crowded)))
+
+
 def calendar_candles(bars: DataFrame) -> DataFrame:
-    """Daily, weekly and monthly candles. The longer ones are built from the days, not from the bars again."""
+    """Daily, weekly and monthly candles. The longer ones are built from the days, not from the bars again.
+
+    A symbol's days, which the calendar bounds, are brought together before each is repeated for its three periods.
+    """
     starts = {"day": F.col("date"), "week": F.trunc("date", "week"), "month": F.trunc("date", "month")}
     periods = (F.struct(F.lit(name).alias("period"), day.alias("period_start")) for name, day in starts.items())
     return (
         daily_candles(bars)
+        .repartition("symbol")
         .select("*", F.inline(F.array(*periods)))
         .groupBy("symbol", "period", "period_start")
         .agg(*_candle("date"), F.sum("bar_count").alias("bar_count"))

@@ -24,7 +24,7 @@ def symbol_scorecard(bars: DataFrame, trend_days: int = 20) -> DataFrame:
     """
     close, change = F.col("close"), F.col("daily_return")
     is_dated = F.col("event_timestamp") > F.timestamp_seconds(F.lit(0))
-    candles = with_splits(daily_candles(bars.where(is_dated & _is_in_range("open") & _is_in_range("close"))))
+    candles = with_splits(daily_candles(bars, is_dated & _is_in_range("open") & _is_in_range("close")))
     shares = F.col("shares_today")
     restated = {price: F.col(price) / shares for price in PRICES} | {"volume": F.col("volume") * shares}
     days = candles.withColumns(restated).withColumns(

@@ -16,19 +16,23 @@ BAR_KEY = ("symbol", "event_timestamp")
 _TIE_BREAKERS = ("close", "high", "low", "open", "volume")
 
 
-def _greatest_per_bar(bars: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _greatest_per_bar(bars: DataFrame, columns: Sequence[str], key: Sequence[str] = BAR_KEY) -> DataFrame:
     """An aggregation rather than a ranking window, so that copies of a bar collapse before the shuffle."""
     return (
         bars.where(is_keyed())
-        .groupBy(*BAR_KEY)
+        .groupBy(*key)
         .agg(F.max(F.struct(*columns)).alias("version"), F.count("*").alias("stored_rows"))
-        .select(*BAR_KEY, "version.*", "stored_rows")
+        .select(*key, "version.*", "stored_rows")
     )
 
 
-def current_bars(bars: DataFrame, values: Sequence[str] = _TIE_BREAKERS) -> DataFrame:
-    """The latest load's version of each bar, with ``stored_rows``, the number of rows that it stands for."""
-    return _greatest_per_bar(bars, ("ingestion_timestamp", *values))
+def current_bars(bars: DataFrame, values: Sequence[str] = _TIE_BREAKERS, key: Sequence[str] = BAR_KEY) -> DataFrame:
+    """The latest load's version of each bar, with ``stored_rows``, the number of rows that it stands for.
+
+    ``key`` may add a column that follows from symbol and time, such as the date, so that bars which are already
+    partitioned by it are not shuffled again.
+    """
+    return _greatest_per_bar(bars, ("ingestion_timestamp", *values), key)
 
 
 def last_delivered_bars(csv_bars: DataFrame) -> DataFrame:

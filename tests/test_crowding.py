@@ -11,6 +11,7 @@ from tests.building import at
 from tests.comparing import assert_matches_sql, assert_rows
 from tickloom import schemas
 from tickloom.analytics.intraday import calendar_candles, daily_candles
+from tickloom.operators.revisions import revision_history
 from tickloom.plans import crowding
 from tickloom.queries.catalog import QUERIES, statement
 
@@ -60,7 +61,9 @@ def test_the_largest_crowds_are_found_and_a_null_key_is_one_like_any_other(spark
     assert_rows(crowded_keys(), [(None,)])
 
 
-@pytest.mark.parametrize("name", ["period_candles", "split_adjusted_closes", "submitted_analytics_job"])
+@pytest.mark.parametrize(
+    "name", ["period_candles", "split_adjusted_closes", "submitted_analytics_job", "bar_revision_history"]
+)
 def test_a_query_with_crowded_keys_matches_its_sql(spark, any_archive, monkeypatch, name):
     count_as_crowded(monkeypatch, 2)
     assert_matches_sql(QUERIES[name](spark, any_archive), any_archive, statement(name))
@@ -81,3 +84,23 @@ def test_candles_of_odd_bars(odd_bars):
     expected = [(symbol, *period, *candle) for symbol, candle in candles.items() for period in starts.items()]
     assert_rows(calendar_candles(odd_bars), expected)
     assert_rows(calendar_candles(odd_bars.limit(0)), [])
+
+
+def test_only_the_reports_of_a_crowded_bar_are_combined_before_the_shuffle(spark, monkeypatch, capsys):
+    bars = spark.createDataFrame([("A", TEN, *[1.0] * 5, LOADS[0])] * 3, schemas.STORED_BARS)
+    for limit, is_combined in ((2, True), (3, False)):
+        count_as_crowded(monkeypatch, limit)
+        revision_history(bars).explain()
+        assert ("partial_max" in capsys.readouterr().out) == is_combined
+
+
+def test_revisions_of_odd_bars(odd_bars):
+    expected = [
+        ("A", TEN, 1, 9.0, None, LOADS[0]),
+        ("A", TEN, 2, 5.0, LOADS[0], LOADS[2]),
+        ("A", TEN, 3, 9.0, LOADS[2], None),
+        ("A", ELEVEN, 1, 3.0, LOADS[0], None),
+        ("a", TEN, 1, 2.0, None, None),
+    ]
+    assert_rows(revision_history(odd_bars), expected)
+    assert_rows(revision_history(odd_bars.limit(0)), [])

@@ -83,6 +83,7 @@ def test_budget_of_the_as_of_join_with_slicing_on(spark, tiny_archive, plan):
         "chart_points": 1,
         "trailing_average_per_tick": 1,
         "frequent_price_levels_approx": 1,
+        "bar_revision_history": 1,
         "crossover_backtest": 2,
         "max_drawdown": 2,
         "relative_strength_index": 2,

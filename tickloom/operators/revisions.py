bar_revision_history: shuffle the bars once

Symptom: The history of 27 MB of bars wrote and read 64 MB of shuffle.
Evidence: Grouping by bar and load left 1,973,754 of 1,998,061 rows. They were shuffled for that grouping (30 MB) and again for the window over each bar (34 MB).
Fix: Take a load's greatest close inside the window over the bar, which shares its shuffle and sort. A bar with too many rows for one task is still combined per load first; an extra scan of symbol and time finds such bars.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 274 -> 236 s, shuffle 0.78 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.15 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 201 -> 168 MB; at 6 GB of input CPU 974 -> 657 s, shuffle 4.75 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.88 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 604 -> 336 MB; with hot keys, at 1 GB of input CPU 255 -> 233 s, shuffle 0.67 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.17 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 201 -> 168 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.checks import is_finite, is_keyed
 from tickloom.operators.raw_bars import DELIVERY_ORDER
 from tickloom.operators.stamps import with_trade_date
+from tickloom.plans.crowding import find_crowded
 from tickloom.schemas import PRICES
 
 BAR_KEY = ("symbol", "event_timestamp")
@@ -60,12 +61,20 @@ def revision_history(bars: DataFrame) -> DataFrame:
     """Every version of each bar's close, with the period ``[valid_from, valid_to)`` in which it was current.
 
     A load reports the greatest of its closes for a bar, and opens a version only if that close is a change.
+
+    Every row takes its load's close, so the test for a change also drops a load's further rows, all in one shuffle.
+    Only a bar with too many rows for one task is reduced to a row per load beforehand.
     """
+    keyed = bars.where(is_keyed()).select(*BAR_KEY, F.col("ingestion_timestamp").alias("valid_from"), "close")
+    is_crowded = find_crowded(keyed, BAR_KEY)
+    reports = keyed.where(is_finite("close"))
+    combined = reports.where(is_crowded).groupBy(*BAR_KEY, "valid_from").agg(F.max("close").alias("close"))
     loads = Window.partitionBy(*BAR_KEY).orderBy("valid_from")
+    same_load = loads.rangeBetween(Window.currentRow, Window.currentRow)
     return (
-        bars.where(is_keyed() & is_finite("close"))
-        .groupBy(*BAR_KEY, F.col("ingestion_timestamp").alias("valid_from"))
-        .agg(F.max("close").alias("close"))
+        reports.where(~is_crowded)
+        .unionByName(combined)
+        .withColumn("close", F.max("close").over(same_load))
         .withColumn("previous_close", F.lag("close").over(loads))
         .where(~F.col("close").eqNullSafe(F.col("previous_close")))
         .select(
